@@ -1,6 +1,7 @@
 """What the batch and the streaming branch share: the gold step and access to stored tables."""
 
 from abc import ABC, abstractmethod
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,12 +65,18 @@ class Branch(ABC):
         return overview({spec: self.gold(spec) for spec in GOLD_SPECS})
 
     def tables(self) -> dict[tuple[str, str], DataFrame]:
-        """Every table by layer and name, as it stands now."""
-        return {
-            **{("bronze", dataset.name): self.bronze(dataset) for dataset in self.bronze_datasets},
-            **{("silver", dataset.name): self.silver(dataset) for dataset in CORE_DATASETS},
-            **{("gold", spec.name): self.gold(spec) for spec in GOLD_SPECS},
-        }
+        """Every table by layer and name, as it stands now. Tables that no run has reached are left out."""
+        layers = (
+            ("bronze", self.bronze, self.bronze_datasets),
+            ("silver", self.silver, CORE_DATASETS),
+            ("gold", self.gold, GOLD_SPECS),
+        )
+        found = {}
+        for layer, read, members in layers:
+            for member in members:
+                with suppress(FileNotFoundError):
+                    found[layer, member.name] = read(member)
+        return found
 
     def row_counts(self) -> DataFrame:
         """``layer``, ``dataset`` and ``row_count`` of every table."""

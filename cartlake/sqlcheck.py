@@ -51,3 +51,8 @@ def expand(sql: str) -> str:
 def statement(name: str) -> str:
     """The self-contained statement of the given name."""
     return expand(_sources()[name])
+
+
+def names() -> set[str]:
+    """The names of all statements."""
+    return set(_sources())

@@ -8,6 +8,7 @@ from cartlake.layers.bronze import bronze_schema, with_ingestion_time
 from cartlake.operators.keyed import union_all
 from cartlake.sources.base import FileSource, TopicSource
 from cartlake.sources.topic import unpack_orders
+from cartlake.storage.files import Folder
 from cartlake.streaming.runner import run_available
 
 
@@ -37,6 +38,8 @@ class BronzeStream:
 
     def read(self) -> DataFrame:
         """All committed rows."""
+        if not Folder(self._spark, self._path).has("_spark_metadata"):
+            raise FileNotFoundError(f"table {self._path} has not been written")
         return self._spark.read.schema(self._schema).parquet(self._path)
 
     def read_stream(self) -> DataFrame:
