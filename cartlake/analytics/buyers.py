@@ -1,4 +1,8 @@
-"""Buyers: the people behind the accounts, how loyal they are and how much they spend."""
+"""Buyers: the people behind the accounts, how loyal they are and how much they spend.
+
+Orders are added up per account before the person is looked up, so a reseller's account is no
+heavier in that join than any other.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,74 +10,89 @@ from pyspark.sql import functions as F
 from cartlake.functions.money import to_cents
 from cartlake.functions.text import normal_email
 from cartlake.functions.times import month_number, utc_date
-from cartlake.layers.silver import PURCHASED_AT, Silver
+from cartlake.layers.silver import BUYER, PURCHASE_MONTH, PURCHASED_AT, Silver
 from cartlake.operators.components import component_roots
 from cartlake.operators.joins import lookup
 from cartlake.operators.quantiles import value_ranks
 from cartlake.storage.scratch import materialize
 
-BUYER = "customer_unique_id"
 SCORE_LEVELS = 5
 
 
 def cohort_retention(silver: Silver) -> DataFrame:
     """For the buyers who began in each month, how many have a delivered order in each later month."""
-    active = silver.with_buyer(silver.delivered_orders).groupBy(BUYER, "purchase_month").count()
-    cohorts = (
-        active.withColumn("cohort_month", F.min("purchase_month").over(Window.partitionBy(BUYER)))
-        .groupBy("cohort_month", (month_number("purchase_month") - month_number("cohort_month")).alias("months_since"))
-        .agg(F.count("*").alias("active_buyers"), F.sum("count").alias("order_count"))
+    buyer_months = (
+        silver.delivered_orders("customer_id", PURCHASE_MONTH)
+        .groupBy("customer_id", PURCHASE_MONTH)
+        .agg(F.count("*").alias("orders"))
+        .join(silver.buyers(), "customer_id")
+        .groupBy(BUYER, PURCHASE_MONTH)
+        .agg(F.sum("orders").alias("orders"))
+    )
+    months_since = month_number(PURCHASE_MONTH) - month_number("cohort_month")
+    return (
+        buyer_months.withColumn("cohort_month", F.min(PURCHASE_MONTH).over(Window.partitionBy(BUYER)))
+        .groupBy("cohort_month", months_since.alias("months_since"))
+        .agg(F.count("*").alias("active_buyers"), F.sum("orders").alias("order_count"))
+        # A cohort's busiest month is its first, in which all of it is active.
+        .withColumn("cohort_size", F.max("active_buyers").over(Window.partitionBy("cohort_month")))
+        .withColumn("retention", F.col("active_buyers") / F.col("cohort_size"))
     )
-    sized = cohorts.withColumn("cohort_size", F.max("active_buyers").over(Window.partitionBy("cohort_month")))
-    return sized.withColumn("retention", F.col("active_buyers") / F.col("cohort_size"))
 
 
 def buyer_measures(silver: Silver) -> DataFrame:
     """Each buyer's ``recency_days`` before anyone's last purchase, ``order_count`` and ``spend_cents``."""
-    values = silver.items.groupBy("order_id").agg(F.sum(to_cents("price")).alias("cents"))
-    buyers = (
-        silver.with_buyer(silver.delivered_orders.join(values, "order_id"))
-        .groupBy(BUYER)
-        .agg(
-            F.max(utc_date(PURCHASED_AT)).alias("last_purchase"),
-            F.count("*").alias("order_count"),
-            F.zeroifnull(F.sum("cents")).alias("spend_cents"),
-        )
+    values = silver.items("order_id", "price").groupBy("order_id").agg(F.sum(to_cents("price")).alias("spend_cents"))
+    orders = silver.delivered_orders("order_id", "customer_id", PURCHASED_AT).join(values, "order_id")
+    totals = (
+        F.max(PURCHASED_AT).alias(PURCHASED_AT),
+        F.sum("order_count").alias("order_count"),
+        F.zeroifnull(F.sum("spend_cents")).alias("spend_cents"),
     )
-    buyers = materialize(buyers, "buyers")
-    recency = F.date_diff(buyers.agg(F.max("last_purchase")).scalar(), "last_purchase")
+    accounts = orders.withColumn("order_count", F.lit(1)).groupBy("customer_id").agg(*totals)
+    buyers = materialize(accounts.join(silver.buyers(), "customer_id").groupBy(BUYER).agg(*totals), "buyers")
+
+    last_day = buyers.agg(utc_date(F.max(PURCHASED_AT))).scalar()
+    recency = F.date_diff(last_day, utc_date(PURCHASED_AT))
     return buyers.select(BUYER, recency.alias("recency_days"), "order_count", "spend_cents")
 
 
 def rfm_scores(measures: DataFrame) -> DataFrame:
-    """Add scores from 1 to 5 by the share of buyers who are strictly worse on each measure."""
+    """Add scores from 1 to 5 by the share of buyers who are strictly worse on each measure.
+
+    Only the distinct values of each measure are ranked; buyers then look up the score of theirs.
+    """
     merits = {
         "r_score": -F.col("recency_days").cast("bigint"),
         "f_score": F.col("order_count"),
         "m_score": F.col("spend_cents"),
     }
     values = measures.withColumns(merits).unpivot([], list(merits), "scale", "merit")
-    ranks = value_ranks(values, ["scale"], "merit")
-    scales = materialize(ranks.selectExpr("scale", "merit", f"int(1 + {SCORE_LEVELS} * below div total) AS score"), "scales")
+    score = F.expr(f"int(1 + {SCORE_LEVELS} * below div total)").alias("score")
+    scales = materialize(value_ranks(values, ["scale"], "merit").select("scale", "merit", score), "scales")
     for name, merit in merits.items():
         scale = scales.where(F.col("scale") == name).select("merit", F.col("score").alias(name))
         measures = lookup(measures.withColumn("merit", merit), scale, "merit").drop("merit")
     return measures
 
 
-def identity_clusters(customers: DataFrame) -> DataFrame:
+def identity_clusters(silver: Silver) -> DataFrame:
     """Group the accounts that are linked, through chains of any length, by a person id or an e-mail address.
 
     Each id and each address is represented by its smallest account, so an account is one edge between
     two representatives, however many others share its address.
     """
-    accounts = customers.select("customer_id", BUYER, normal_email(F.col("customer_email")).alias("address"))
-    hubs = accounts = materialize(accounts, "accounts")
-    for token, hub in ((BUYER, "person_hub"), ("address", "address_hub")):
-        hubs = lookup(hubs, accounts.groupBy(token).agg(F.min("customer_id").alias(hub)), token)
+    address = normal_email(F.col("customer_email")).alias("address")
+    accounts = silver.customers("customer_id", BUYER, "customer_email").select("customer_id", BUYER, address)
+    accounts = materialize(accounts, "accounts")
+
+    person_hubs = accounts.groupBy(BUYER).agg(F.min("customer_id").alias("person_hub"))
+    address_hubs = accounts.groupBy("address").agg(F.min("customer_id").alias("address_hub"))
+    hubs = lookup(lookup(accounts, person_hubs, BUYER), address_hubs, "address")
     hubs = materialize(hubs.select("customer_id", "person_hub", "address_hub"), "hubs")
 
     roots = component_roots(hubs.select("person_hub", "address_hub"))
     entries = hubs.select("customer_id", F.coalesce("person_hub", "address_hub", "customer_id").alias("node"))
     members = lookup(entries, roots, "node").select("customer_id", F.coalesce("root", "node").alias("cluster_id"))
-    return lookup(members, members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size")), "cluster_id")
+    sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
+    return lookup(members, sizes, "cluster_id")

@@ -15,14 +15,18 @@ _SENT = (KAFKA_TIMESTAMP, KAFKA_PARTITION, KAFKA_OFFSET)
 
 
 def status_history(messages: DataFrame) -> DataFrame:
-    """One validity period per run of equal statuses of an order, with the ``next_status``."""
+    """One validity period per run of equal statuses of an order, with the ``next_status``.
+
+    Only the first message of each run is kept. The distance to the next one's position is the run's
+    number of messages, which saves grouping by run.
+    """
     statuses = STREAM_ORDERS.clean(unpack_orders(messages)).select("order_id", "order_status", *_SENT).dropna()
-    one = F.lit(1)
+    one, run = F.lit(1), F.struct(KAFKA_TIMESTAMP, "order_status", "position")
     runs = (
         Sequences.by_range(materialize(statuses, "statuses"), ["order_id"], _SENT)
         .with_measures(status_before=previous("order_status"), position=sum_before(one), messages=overall(F.sum, one))
         .where(~F.col("order_status").eqNullSafe(F.col("status_before")))
-        .with_measures(runs_before=sum_before(one), next=following(F.struct(KAFKA_TIMESTAMP, "order_status", "position")))
+        .with_measures(runs_before=sum_before(one), next=following(run))
     )
     return runs.rows.select(
         "order_id",
@@ -82,5 +86,6 @@ def daily_status_counts(history: DataFrame) -> DataFrame:
         moves.withColumns({"order_count": F.sum("change").over(by_day), "until": holds_until})
         .where("order_count > 0")
         .withColumn("snapshot_date", F.explode(F.sequence("day", "until")))
-        .selectExpr("snapshot_date", "order_status", "order_count", "if(snapshot_date = day, entered, 0) AS entered_count")
+        .withColumn("entered_count", F.expr("if(snapshot_date = day, entered, 0)"))
+        .select("snapshot_date", "order_status", "order_count", "entered_count")
     )

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from cartlake.functions.money import exact_sum, rounded_sum
 from cartlake.functions.parsing import to_integer, to_number
 from cartlake.functions.times import DAY, micros, micros_between
-from cartlake.layers.silver import DELIVERED_AT, PURCHASED_AT, Silver, is_late, latest_seller_value
+from cartlake.layers.silver import DELIVERED_AT, PROMISED_AT, PURCHASED_AT, Silver, is_late, latest_seller_value
+from cartlake.layers.specs import LATEST_REVIEWS
 from cartlake.operators.joins import lookup
 from cartlake.operators.quantiles import exact_quantiles
 from cartlake.storage.scratch import materialize
@@ -16,7 +17,8 @@ EARTH_RADIUS_KM = 6371
 
 def delivery_performance(silver: Silver) -> DataFrame:
     """Per customer state, the share of late deliveries and the mean, median and 90th percentile of days taken."""
-    timed = silver.delivered_orders.where(F.col(DELIVERED_AT) >= F.col(PURCHASED_AT)).select(
+    orders = silver.delivered_orders("customer_id", PURCHASED_AT, DELIVERED_AT, PROMISED_AT)
+    timed = orders.where(F.col(DELIVERED_AT) >= F.col(PURCHASED_AT)).select(
         "customer_id",
         (micros_between(PURCHASED_AT, DELIVERED_AT) / micros(DAY)).alias("days"),
         F.when(is_late(), 1).otherwise(0).alias("late_count"),
@@ -33,15 +35,21 @@ def delivery_performance(silver: Silver) -> DataFrame:
     )
 
 
-def seller_scorecard(silver: Silver, bronze_sellers: DataFrame, reviews: DataFrame) -> DataFrame:
+def seller_scorecard(silver: Silver, bronze_sellers: DataFrame, bronze_reviews: DataFrame) -> DataFrame:
     """Each seller's items and revenue, with lateness and review scores counted once per order."""
     orders = (
-        silver.sales.dropna(subset=["seller_id"])
-        .groupBy("seller_id", "order_id")
-        .agg(F.count("*").alias("items"), exact_sum("price").alias("amount"), F.max(is_late()).alias("late"))
+        silver.delivered_orders("order_id", DELIVERED_AT, PROMISED_AT)
+        .select("order_id", is_late().alias("late"))
+        .join(LATEST_REVIEWS.current(bronze_reviews, ["order_id", "review_score"]), "order_id", "left")
+    )
+    parcels = (
+        silver.items("order_id", "seller_id", "price")
+        .where(F.isnotnull("seller_id"))
+        .groupBy("order_id", "seller_id")
+        .agg(F.count("*").alias("items"), exact_sum("price").alias("amount"))
     )
     sellers = (
-        lookup(orders, reviews.select("order_id", "review_score"), "order_id")
+        lookup(parcels, orders, "order_id", "inner")
         .groupBy("seller_id")
         .agg(
             F.sum("items").alias("item_count"),
@@ -78,15 +86,19 @@ def great_circle_km(start: Column, end: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.when(chord > 1, 1.0).otherwise(chord))
 
 
-def sales_with_distance(silver: Silver, bronze_sellers: DataFrame, centroids: DataFrame) -> DataFrame:
-    """The sold items with the ``km`` from seller to customer, null if either place is unknown."""
+def with_distance(sales: DataFrame, silver: Silver, bronze_sellers: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Replace ``seller_id`` and ``customer_id`` by the ``km`` between them, null if either place is unknown."""
     places = materialize(centroids.select("zip_code_prefix", F.struct("lat", "lng").alias("place")), "places")
-    prefixes = latest_seller_value(bronze_sellers, to_integer(F.col("seller_zip_code_prefix")).alias("zip_code_prefix"))
-    origins = lookup(prefixes, places, "zip_code_prefix", "inner").selectExpr("seller_id", "place AS origin")
-    accounts = silver.customers.selectExpr("customer_id", "customer_zip_code_prefix AS zip_code_prefix")
-    homes = lookup(accounts, places, "zip_code_prefix", "inner").selectExpr("customer_id", "place AS home")
-    routes = lookup(lookup(silver.sales, origins, "seller_id"), homes, "customer_id")
-    return routes.withColumn("km", great_circle_km(F.col("origin"), F.col("home"))).drop("origin", "home")
+
+    seller_prefix = to_integer(F.col("seller_zip_code_prefix")).alias("zip_code_prefix")
+    sellers = lookup(latest_seller_value(bronze_sellers, seller_prefix), places, "zip_code_prefix", "inner")
+    accounts = silver.customers("customer_id", "customer_zip_code_prefix").toDF("customer_id", "zip_code_prefix")
+    customers = lookup(accounts, places, "zip_code_prefix", "inner")
+
+    routes = lookup(sales, sellers.selectExpr("seller_id", "place AS origin"), "seller_id")
+    routes = lookup(routes, customers.selectExpr("customer_id", "place AS home"), "customer_id")
+    distance = great_circle_km(F.col("origin"), F.col("home"))
+    return routes.withColumn("km", distance).drop("seller_id", "customer_id", "origin", "home")
 
 
 def freight_by_band(shipped: DataFrame, band_km: int = 250) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.money import rounded_sum, to_cents
 from cartlake.functions.times import utc_date
-from cartlake.layers.silver import PURCHASED_AT, Silver
+from cartlake.layers.silver import BUYER, PURCHASE_MONTH, PURCHASED_AT, Silver
 from cartlake.operators.keyed import union_all
 
 TOLERANCE_CENTS = 1
@@ -14,25 +14,38 @@ MAX_INSTALLMENTS = 60
 
 def order_facts(silver: Silver) -> DataFrame:
     """One wide row per order of any status. Items and payments are totalled first, so neither multiplies the other."""
-    billed = silver.items.groupBy("order_id").agg(
-        F.count("*").alias("item_count"),
-        F.count_distinct("product_id").alias("product_count"),
-        rounded_sum("price").alias("goods_value"),
-        rounded_sum("freight_value").alias("freight_total"),
+    billed = (
+        silver.items("order_id", "product_id", "price", "freight_value")
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias("item_count"),
+            F.count_distinct("product_id").alias("product_count"),
+            rounded_sum("price").alias("goods_value"),
+            rounded_sum("freight_value").alias("freight_total"),
+        )
     )
     largest_first = F.struct(-F.col("payment_value"), F.isnull("payment_type"), "payment_type")
-    paid = silver.payments.groupBy("order_id").agg(
-        F.count("*").alias("payment_count"),
-        rounded_sum("payment_value").alias("paid_value"),
-        F.min(largest_first)["payment_type"].alias("main_payment_type"),
+    paid = (
+        silver.payments("order_id", "payment_type", "payment_value")
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias("payment_count"),
+            rounded_sum("payment_value").alias("paid_value"),
+            F.min(largest_first)["payment_type"].alias("main_payment_type"),
+        )
     )
     totals = ["item_count", "product_count", "goods_value", "freight_total", "payment_count", "paid_value"]
-    orders = silver.orders.join(billed, "order_id", "left").join(paid, "order_id", "left").fillna(0, totals)
-    return silver.with_customer(orders, "customer_unique_id", "customer_state").select(
+    orders = (
+        silver.orders("order_id", "customer_id", "order_status", PURCHASED_AT)
+        .join(billed, "order_id", "left")
+        .join(paid, "order_id", "left")
+        .fillna(0, totals)
+    )
+    return silver.with_customer(orders, BUYER, "customer_state").select(
         "order_id",
         "order_status",
         utc_date(PURCHASED_AT).alias("purchase_date"),
-        "customer_unique_id",
+        BUYER,
         "customer_state",
         *totals,
         "main_payment_type",
@@ -42,12 +55,9 @@ def order_facts(silver: Silver) -> DataFrame:
 def payment_mismatches(silver: Silver) -> DataFrame:
     """The orders that are unpaid, unbilled, or paid more than a cent off their goods and freight."""
     charge = to_cents("price") + F.zeroifnull(to_cents("freight_value"))
-    entries = union_all(
-        [
-            silver.items.select("order_id", charge.alias("billed")),
-            silver.payments.select("order_id", to_cents("payment_value").alias("paid")),
-        ]
-    )
+    charges = silver.items("order_id", "price", "freight_value").select("order_id", charge.alias("billed"))
+    receipts = silver.payments("order_id", "payment_value").select("order_id", to_cents("payment_value").alias("paid"))
+
     billed, paid = F.zeroifnull(F.sum("billed")), F.zeroifnull(F.sum("paid"))
     verdict = (
         F.when(F.count("paid") == 0, "unpaid")
@@ -55,13 +65,17 @@ def payment_mismatches(silver: Silver) -> DataFrame:
         .when(paid - billed > TOLERANCE_CENTS, "overpaid")
         .when(billed - paid > TOLERANCE_CENTS, "underpaid")
     )
-    accounts = entries.groupBy("order_id").agg(
-        billed.alias("billed_cents"),
-        paid.alias("paid_cents"),
-        (paid - billed).alias("difference_cents"),
-        verdict.alias("verdict"),
+    return (
+        union_all([charges, receipts])
+        .groupBy("order_id")
+        .agg(
+            billed.alias("billed_cents"),
+            paid.alias("paid_cents"),
+            (paid - billed).alias("difference_cents"),
+            verdict.alias("verdict"),
+        )
+        .where(F.isnotnull("verdict"))
     )
-    return accounts.dropna(subset=["verdict"])
 
 
 def installments_due(silver: Silver) -> DataFrame:
@@ -71,14 +85,21 @@ def installments_due(silver: Silver) -> DataFrame:
     """
     stated = F.col("payment_installments")
     plans = (
-        silver.settled_payments.withColumns(
-            {"months": F.when(stated.between(1, MAX_INSTALLMENTS), stated).otherwise(1), "cents": to_cents("payment_value")}
+        silver.settled_payments(PURCHASE_MONTH, "payment_type", "payment_installments", "payment_value")
+        .withColumn("months", F.when(stated.between(1, MAX_INSTALLMENTS), stated).otherwise(1))
+        .withColumn("cents", to_cents("payment_value"))
+        .groupBy(PURCHASE_MONTH, "payment_type", "months")
+        .agg(
+            F.count("*").alias("payments"),
+            F.expr("sum(cents div months)").alias("even"),
+            F.expr("sum(cents % months)").alias("odd"),
         )
-        .groupBy("purchase_month", "payment_type", "months")
-        .agg(F.expr("count(*) AS payments"), F.expr("sum(cents div months) AS even"), F.expr("sum(cents % months) AS odd"))
     )
     return (
         plans.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("months") - 1)))
-        .groupBy(F.add_months("purchase_month", F.col("step")).alias("due_month"), "payment_type")
-        .agg(F.sum("payments").alias("installment_count"), F.expr("sum(even + if(step = 0, odd, 0)) AS due_cents"))
+        .groupBy(F.add_months(PURCHASE_MONTH, F.col("step")).alias("due_month"), "payment_type")
+        .agg(
+            F.sum("payments").alias("installment_count"),
+            F.expr("sum(even + if(step = 0, odd, 0))").alias("due_cents"),
+        )
     )

@@ -1,5 +1,7 @@
 """Which products earn the most, which are mispriced, and which are bought together."""
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from cartlake.operators.joins import lookup
 from cartlake.operators.keyed import top_per_key
 from cartlake.operators.quantiles import exact_quantiles
 from cartlake.operators.sequences import Sequences, overall, sum_before
+from cartlake.session import in_parallel
 from cartlake.storage.scratch import materialize
 
 CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
@@ -18,20 +21,24 @@ CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
 
 def top_products(silver: Silver, count: int = 5) -> DataFrame:
     """The best-earning products of each category, with their share of its revenue."""
-    sold = silver.sales.dropna(subset=["product_id"]).groupBy("product_id")
-    earnings = sold.agg(F.count("*").alias("item_count"), rounded_sum("price").alias("revenue"))
+    earnings = (
+        silver.sales("product_id", "price")
+        .where(F.isnotnull("product_id"))
+        .groupBy("product_id")
+        .agg(F.count("*").alias("item_count"), rounded_sum("price").alias("revenue"))
+    )
     products = materialize(silver.with_category(earnings), "products")
     totals = products.groupBy(CATEGORY).agg(exact_sum("revenue").alias("total"))
     best = top_per_key(products, [CATEGORY], [F.desc("revenue"), F.asc("product_id")], count, "product_rank")
-    return best.join(totals, CATEGORY).select(
-        CATEGORY, "product_rank", "product_id", "item_count", "revenue", F.try_divide("revenue", "total").alias("category_share")
-    )
+    share = F.try_divide("revenue", "total").alias("category_share")
+    return best.join(totals, CATEGORY).select(CATEGORY, "product_rank", "product_id", "item_count", "revenue", share)
 
 
 def abc_classes(silver: Silver) -> DataFrame:
     """All sold products ranked by revenue: A makes the first 80 percent, B the next 15 and C the rest."""
     products = (
-        silver.sales.dropna(subset=["product_id"])
+        silver.sales("product_id", "price")
+        .where(F.isnotnull("product_id"))
         .groupBy("product_id")
         .agg(F.sum(to_cents("price")).alias("revenue_cents"))
         .withColumn("descending", -F.col("revenue_cents"))
@@ -41,21 +48,23 @@ def abc_classes(silver: Silver) -> DataFrame:
         better=sum_before(F.lit(1)), ahead=sum_before(cents), total=overall(F.sum, cents)
     )
     ahead, total = F.col("ahead"), F.col("total")
+    abc_class = (
+        F.when(ahead * 100 < total * CLASS_A_PERCENT, "A")
+        .when(ahead * 100 < total * CLASS_B_PERCENT, "B")
+        .otherwise("C")
+    )
     return ranked.rows.select(
         "product_id",
         (F.col("better") + 1).alias("product_rank"),
         "revenue_cents",
         F.try_divide((ahead + cents).cast("double"), total.cast("double")).alias("cumulative_share"),
-        F.when(ahead * 100 < total * CLASS_A_PERCENT, "A")
-        .when(ahead * 100 < total * CLASS_B_PERCENT, "B")
-        .otherwise("C")
-        .alias("abc_class"),
+        abc_class.alias("abc_class"),
     )
 
 
-def price_outliers(items: DataFrame, factor: float = 4, min_items: int = 5) -> DataFrame:
+def price_outliers(silver: Silver, factor: float = 4, min_items: int = 5) -> DataFrame:
     """The order lines priced over ``factor`` times above or below the median of a well-sold product."""
-    lines = items.select("order_id", "order_item_id", "product_id", "price").dropna(subset=["product_id"])
+    lines = silver.items("order_id", "order_item_id", "product_id", "price").where(F.isnotnull("product_id"))
     lines = materialize(lines, "lines")
     usual = (
         exact_quantiles(lines, ["product_id"], "price", {"median_price": 0.5})
@@ -64,34 +73,42 @@ def price_outliers(items: DataFrame, factor: float = 4, min_items: int = 5) -> D
     )
     price, median = F.col("price"), F.col("median_price")
     direction = F.when(price > median * factor, "high").when(price < median / factor, "low")
-    return lookup(lines, usual, "product_id", "inner").withColumn("direction", direction).dropna(subset=["direction"])
+    judged = lookup(lines, usual, "product_id", "inner").withColumn("direction", direction)
+    return judged.where(F.isnotnull("direction"))
 
 
-def pair_affinity(items: DataFrame, min_orders: int = 3) -> DataFrame:
+def _baskets(silver: Silver) -> Baskets:
+    return Baskets(silver.items("order_id", "product_id"), "order_id", "product_id")
+
+
+def pair_affinity(silver: Silver, min_orders: int = 3) -> DataFrame:
     """The pairs of products that share at least ``min_orders`` orders, with their lift."""
-    baskets = Baskets(items, "order_id", "product_id")
+    baskets = _baskets(silver)
     pairs = baskets.frequent_pairs(min_orders).toDF("product_a", "product_b", "pair_orders")
-    for side in ("a", "b"):
-        pairs = lookup(pairs, baskets.supports.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}", "inner")
+    pairs = lookup(pairs, baskets.supports.toDF("product_a", "orders_a"), "product_a", "inner")
+    pairs = lookup(pairs, baskets.supports.toDF("product_b", "orders_b"), "product_b", "inner")
     all_orders = baskets.members.agg(F.count_distinct("basket").cast("double")).scalar()
     by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
     return pairs.withColumn("lift", F.col("pair_orders") * all_orders / by_chance)
 
 
-def copurchase_rank(items: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
+def copurchase_rank(silver: Silver, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """How central each product is in the graph of products bought together, by weighted PageRank."""
-    baskets = Baskets(items, "order_id", "product_id")
-    ranked = baskets.neighbour_counts().join(baskets.page_rank(iterations, damping), "item")
-    return ranked.withColumnRenamed("item", "product_id")
+    graph = _baskets(silver).graph()
+    neighbours, scores = in_parallel(graph.spark, graph.neighbour_counts, lambda: graph.page_rank(iterations, damping))
+    return neighbours.join(scores, "item").withColumnRenamed("item", "product_id")
 
 
 def frequent_category_sets(silver: Silver, min_baskets: int = 5, one_in: int = 500) -> DataFrame:
     """Every set of categories found in at least ``min_baskets`` orders and in ``one_in`` so many, by FP-growth."""
-    lines = lookup(silver.items, silver.products.select("product_id", CATEGORY), "product_id", "inner")
-    # A basket holds each category once, however many lines its order has.
-    baskets = materialize(lines.groupBy("order_id").agg(F.collect_set(CATEGORY).alias("items")).drop("order_id"), "baskets")
+    categories = silver.products("product_id", CATEGORY)
+    lines = lookup(silver.items("order_id", "product_id"), categories, "product_id", "inner")
+    # A basket holds each category once, so its size is bounded by the catalogue's categories, not by its lines.
+    baskets = lines.groupBy("order_id").agg(F.collect_set(CATEGORY).alias("items"))
+    baskets = materialize(baskets.select("items"), "baskets")
+
     total = max(baskets.count(), 1)
-    needed = max(min_baskets, -(-total // one_in))
+    needed = max(min_baskets, math.ceil(total / one_in))
     # FP-growth takes a share and rounds it up to a count; half a basket less is safe from float error.
     found = FPGrowth(minSupport=min((needed - 0.5) / total, 1.0)).fit(baskets).freqItemsets
     return found.where(F.col("freq") >= needed).select(

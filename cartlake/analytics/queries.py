@@ -1,4 +1,9 @@
-"""The reports, run over an archive folder. Those that keep a table store it under ``output_dir``."""
+"""The reports, run over an archive folder. Those that keep a table store it under ``output_dir``.
+
+Unless a report says otherwise, it works on the latest valid version of every order, item, payment,
+customer and product, and revenue is the price, without freight, of the items of delivered orders.
+A buyer is a person, who may hold several accounts. Days and months are those of UTC.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +18,7 @@ from cartlake.datasets import (
     ORDERS,
     SELLERS,
 )
-from cartlake.layers.silver import Silver, latest_reviews
+from cartlake.layers.silver import Silver
 from cartlake.session import side_by_side
 from cartlake.sources.archive import Archive
 from cartlake.storage.scratch import output_folder
@@ -29,139 +34,240 @@ def _store(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
 
 
 def order_status_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every order's statuses as periods of validity."""
+    """Store every order's statuses as periods of validity, since silver remembers only the last.
+
+    One row per unbroken run of one status in an order's messages, taken in the order they were sent.
+    ``version_no`` counts the runs from 1. Each is valid from its first message until the next run
+    begins; the last has no ``valid_to`` and ``is_current``.
+    """
     periods = history.status_history(Archive(spark, data_dir).messages())
     return _store(periods, output_dir, "order_status_history").drop("next_status")
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how orders move between statuses and how long each step takes."""
+    """Measure how orders move between statuses, to find slow steps and steps that go backwards.
+
+    One row per ``from_status`` and ``to_status``, with how many steps and orders took that way, its
+    share of all steps out of ``from_status``, and the mean and exact median of the hours spent before it.
+    """
     return history.status_transitions(history.status_history(Archive(spark, data_dir).messages()))
 
 
 def daily_status_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconstruct the backlog in each status at the end of every day."""
+    """Reconstruct the backlog in each status at the end of every day.
+
+    One row per day, quiet ones included, and status that held an order. ``entered_count`` is the part
+    of ``order_count`` that got there on that day.
+    """
     return history.daily_status_counts(history.status_history(Archive(spark, data_dir).messages()))
 
 
 def order_fact_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store one wide row per order with its buyer, item totals and payment totals."""
+    """Store one wide row per order of any status, so that dashboards need no joins.
+
+    A row holds the order's buyer and state, its item totals, its payment totals and the type of its
+    largest payment. Totals are 0 for an order without items or payments.
+    """
     return _store(orders.order_facts(_silver(spark, data_dir)), output_dir, "order_facts")
 
 
 def order_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the orders whose payments do not match what was billed."""
+    """List, for the finance team, the orders whose payments do not match goods plus freight.
+
+    Amounts are whole cents, and a difference of one cent is tolerated. The ``verdict`` is ``unpaid``,
+    ``unbilled``, ``overpaid`` or ``underpaid``. The order's status plays no role.
+    """
     return orders.payment_mismatches(_silver(spark, data_dir))
 
 
 def installment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spread the payments of delivered orders over the months in which they fall due."""
+    """Show the cash to expect, by spreading the payments of delivered orders over their installments.
+
+    One row per ``due_month`` and payment type. The first installment is due in the month of purchase;
+    a plan of fewer than 1 or more than 60 installments is taken as a single one.
+    """
     return orders.installments_due(_silver(spark, data_dir))
 
 
 def region_revenue_as_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue by the state on record at purchase, so that customers who move do not rewrite the past."""
+    """Revenue by the state on record at purchase, which stays put when a customer moves.
+
+    One row per state. ``moved_items`` counts the items that the gold table by region, which goes by
+    the current address, books under another state.
+    """
     return revenue.revenue_by_state_at_purchase(_silver(spark, data_dir), Archive(spark, data_dir).rows(CUSTOMERS))
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and true order counts by category, state and month, with all subtotals."""
+    """Revenue, items and distinct orders by category, state and month, with every subtotal.
+
+    Order counts cannot be added up by a dashboard, so all eight groupings are delivered. A dimension
+    that is summed over is null and sets a bit of ``rollup_level``: 4 category, 2 state, 1 month.
+    """
     return revenue.cube(_silver(spark, data_dir))
 
 
 def category_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue of each category, with its growth and running total."""
+    """Follow each category's revenue from month to month, under its translated name.
+
+    One row per category and month with sales, beside the calendar month before and the total so far.
+    ``growth_factor`` is null after a month without sales.
+    """
     return revenue.monthly_growth(_silver(spark, data_dir), Archive(spark, data_dir).rows(CATEGORY_NAMES))
 
 
 def category_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five products with the most delivered revenue in each category."""
+    """The five best-earning products of each category, and how much the category depends on each.
+
+    Equal revenues rank by product id. ``category_share`` is measured against all the category's products.
+    """
     return products.top_products(_silver(spark, data_dir))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all sold products by revenue and class them as A, B or C."""
+    """Class all sold products as A, B or C by revenue, to decide which deserve stock and attention.
+
+    One row per product, with its overall rank and the ``cumulative_share`` of revenue down to it.
+    Class A makes the first 80 percent, B the next 15 and C the rest.
+    """
     return products.abc_classes(_silver(spark, data_dir))
 
 
 def item_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the order lines priced far from their product's usual price."""
-    return products.price_outliers(_silver(spark, data_dir).items)
+    """Catch mistyped prices, which are positive and so pass the quality rules.
+
+    One row per order line priced at over four times (``high``) or under a quarter of (``low``) its
+    product's exact median. Products with fewer than five lines have no usual price and are skipped.
+    """
+    return products.price_outliers(_silver(spark, data_dir))
 
 
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the products that are bought together, with their support and lift."""
-    return products.pair_affinity(_silver(spark, data_dir).items)
+    """Find candidates for bundles: the pairs of products that share at least three orders.
+
+    ``lift`` says how many times more often a pair occurs than if the two sold independently. Orders
+    of every size and status count.
+    """
+    return products.pair_affinity(_silver(spark, data_dir))
 
 
 def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank products by how central they are among products bought together."""
-    return products.copurchase_rank(_silver(spark, data_dir).items)
+    """Rank products by how much they pull others into the basket.
+
+    One row per product that ever shared an order, with its number of distinct companions and its
+    PageRank after ten iterations. A link weighs the orders that two products share; scores add up to 1.
+    """
+    return products.copurchase_rank(_silver(spark, data_dir))
 
 
 def frequent_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every set of categories that is often bought in one order."""
+    """Find every combination of categories that is often bought in one order.
+
+    Often means in at least five orders and in one of every 500. A row names its ``categories`` in
+    ascending order, joined by ``|``. Items of unknown products are ignored.
+    """
     return products.frequent_category_sets(_silver(spark, data_dir))
 
 
 def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each monthly cohort of new buyers through later months."""
+    """Show whether buyers come back, by the month of their first delivered order.
+
+    One row per ``cohort_month`` and ``months_since`` with orders. ``retention`` is the share of the
+    cohort that bought in that month.
+    """
     return buyers.cohort_retention(_silver(spark, data_dir))
 
 
 def buyer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every buyer from 1 to 5 on how recently, how often and how much they bought."""
+    """Score every buyer on recency, frequency and spend, to pick the audience of a campaign.
+
+    Each score is the buyer's fifth among all buyers, 5 being the best; equal values score equally.
+    Recency is counted back from the last day on which anybody bought.
+    """
     return buyers.rfm_scores(buyers.buyer_measures(_silver(spark, data_dir)))
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve accounts into groups linked by a shared person id or e-mail address."""
-    return buyers.identity_clusters(_silver(spark, data_dir).customers)
+    """Find the accounts that belong together because they share a person id or a valid e-mail address.
+
+    Links are followed through chains of any length. One row per account, with the smallest account of
+    its cluster as ``cluster_id``, and the ``cluster_size``.
+    """
+    return buyers.identity_clusters(_silver(spark, data_dir))
 
 
 def delivery_performance_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivery times and the share of late deliveries for each customer state."""
+    """Show where parcels are slow or late.
+
+    One row per customer state, with the orders that arrived after the promised day, and the mean, exact
+    median and 90th percentile of the days from purchase to arrival.
+    """
     return logistics.delivery_performance(_silver(spark, data_dir))
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, late deliveries and review scores for each seller."""
+    """Set each seller's revenue beside its late deliveries and review scores.
+
+    An order counts once for every seller that has an item in it, and brings its latest valid review.
+    """
     archive = Archive(spark, data_dir)
-    reviews = latest_reviews(archive.rows(ORDER_REVIEWS))
-    return logistics.seller_scorecard(Silver.from_archive(archive), archive.rows(SELLERS), reviews)
+    return logistics.seller_scorecard(Silver.from_archive(archive), archive.rows(SELLERS), archive.rows(ORDER_REVIEWS))
 
 
 def zip_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the noisy geolocation points to one location per postal prefix."""
+    """Reduce the geolocation points to one location per postal prefix, so that a join multiplies nothing.
+
+    ``lat`` and ``lng`` are the medians of the prefix's distinct points that lie on the globe.
+    """
     return logistics.zip_centroids(Archive(spark, data_dir).rows(GEOLOCATION))
 
 
 def freight_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relate freight charges to the distance between seller and customer."""
-    sellers, centroids = Archive(spark, data_dir).rows(SELLERS), zip_centroids(spark, data_dir)
-    return logistics.freight_by_band(logistics.sales_with_distance(_silver(spark, data_dir), sellers, centroids))
+    """Show how freight charges grow with the distance between seller and customer.
+
+    One row per band of 250 km, and a null band for items with an unknown place. ``freight_ratio`` is
+    freight per unit of price. Items without a valid charge are left out.
+    """
+    archive, silver = Archive(spark, data_dir), _silver(spark, data_dir)
+    sales = silver.sales("seller_id", "customer_id", "price", "freight_value")
+    shipped = logistics.with_distance(sales, silver, archive.rows(SELLERS), zip_centroids(spark, data_dir))
+    return logistics.freight_by_band(shipped)
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a sketch of buying accounts per category and month, and estimate all totals from those."""
+    """Estimate the distinct buying accounts by category and month, from sketches that can be merged.
+
+    A HyperLogLog sketch per category and month is stored. The totals per category, per month and
+    overall, whose other dimensions are null, are read from those sketches without touching the sales.
+    """
     sketches = _store(summaries.buyer_sketches(_silver(spark, data_dir)), output_dir, "buyer_sketches")
     return summaries.roll_up_buyers(sketches)
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper price quantiles of each category."""
+    """Estimate each category's price range, without sorting its order lines.
+
+    ``p50``, ``p90`` and ``p99`` are prices that occur, within 0.1 percent of the true rank.
+    """
     return summaries.price_quantiles(_silver(spark, data_dir))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the customers, products and sellers that hold a percent or more of the raw feeds."""
+    """Find the customers, products and sellers that will skew a join, in bounded memory.
+
+    Every value with 1 percent or more of a raw column is reported, with an estimate of its rows.
+    """
     archive = Archive(spark, data_dir)
     customers = summaries.hot_keys(archive.rows(ORDERS), ["customer_id"])
     return customers.union(summaries.hot_keys(archive.rows(ORDER_ITEMS), ["product_id", "seller_id"]))
 
 
 def consistent_order_sample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write a repeatable tenth of the orders, with their items and payments, as a new small archive."""
+    """Write a repeatable tenth of the orders, with all their items and payments, as an archive to develop on.
+
+    Bad and repeated rows are kept, so that the sample behaves like the real input. Returns each chosen
+    order with its number of rows in the three new tables.
+    """
     source, sample = Archive(spark, data_dir), Archive(spark, output_folder(spark, output_dir))
     datasets = {"order_rows": ORDERS, "item_rows": ORDER_ITEMS, "payment_rows": ORDER_PAYMENTS}
     sampled = summaries.sample_orders(source.rows(ORDERS), [source.rows(ORDER_ITEMS), source.rows(ORDER_PAYMENTS)])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartlake.datasets import FILE_TIME
 from cartlake.functions.money import exact_sum, rounded_sum, running_sum
-from cartlake.layers.silver import CATEGORY, PURCHASED_AT, Silver
+from cartlake.layers.silver import CATEGORY, PURCHASE_MONTH, PURCHASED_AT, Silver
 from cartlake.layers.specs import STREAM_CUSTOMERS
 from cartlake.operators.keyed import latest_per_key, union_all
 from cartlake.operators.sequences import Sequences, max_before, overall
@@ -13,7 +13,8 @@ from cartlake.operators.sequences import Sequences, max_before, overall
 
 def category_months(silver: Silver) -> DataFrame:
     """The unrounded ``amount`` sold in each category and purchase month."""
-    return silver.with_category(silver.sales).groupBy(CATEGORY, "purchase_month").agg(exact_sum("price").alias("amount"))
+    product_months = silver.with_category(silver.sales_by("product_id", PURCHASE_MONTH))
+    return product_months.groupBy(CATEGORY, PURCHASE_MONTH).agg(exact_sum("price").alias("amount"))
 
 
 def cube(silver: Silver) -> DataFrame:
@@ -23,12 +24,17 @@ def cube(silver: Silver) -> DataFrame:
     needs orders counted both with and without it, which doubles the rows instead of multiplying
     them by eight.
     """
-    state, month = "customer_state", "purchase_month"
-    lines = silver.with_category(silver.with_customer(silver.sales, state))
+    state, month = "customer_state", PURCHASE_MONTH
+    sales = silver.sales("order_id", "product_id", "customer_id", month, "price")
     cells = (
-        lines.withColumn(CATEGORY, F.explode(F.array(CATEGORY, F.lit(None))))
+        silver.with_category(silver.with_customer(sales, state))
+        .withColumn(CATEGORY, F.explode(F.array(CATEGORY, F.lit(None))))
         .groupBy(CATEGORY, state, month)
-        .agg(F.count("*").alias("items"), F.count_distinct("order_id").alias("orders"), exact_sum("price").alias("amount"))
+        .agg(
+            F.count("*").alias("items"),
+            F.count_distinct("order_id").alias("orders"),
+            exact_sum("price").alias("amount"),
+        )
     )
     subsets = [[CATEGORY, state, month], [CATEGORY, state], [CATEGORY, month], [CATEGORY]]
     totals = cells.groupingSets(subsets, CATEGORY, state, month).agg(
@@ -43,17 +49,18 @@ def cube(silver: Silver) -> DataFrame:
 def monthly_growth(silver: Silver, bronze_category_names: DataFrame) -> DataFrame:
     """Each category's monthly revenue under its translated name, with growth and a running total."""
     offered = bronze_category_names.select(F.trim(CATEGORY).alias(CATEGORY), FILE_TIME, "translated_name").dropna()
-    translations = latest_per_key(offered, [CATEGORY], [FILE_TIME])
-    by_month = Window.partitionBy(CATEGORY).orderBy("purchase_month")
-    follows_on = F.add_months(F.lag("purchase_month").over(by_month), 1) == F.col("purchase_month")
-    months = category_months(silver).join(translations, CATEGORY, "left")
+    months = category_months(silver).join(latest_per_key(offered, [CATEGORY], [FILE_TIME]), CATEGORY, "left")
+
+    by_month = Window.partitionBy(CATEGORY).orderBy(PURCHASE_MONTH)
+    follows_on = F.add_months(F.lag(PURCHASE_MONTH).over(by_month), 1) == F.col(PURCHASE_MONTH)
+    month_before = F.when(follows_on, F.lag("amount").over(by_month)).otherwise(0.0)
     return months.select(
         CATEGORY,
-        "purchase_month",
+        PURCHASE_MONTH,
         F.coalesce("translated_name", CATEGORY).alias("translated_name"),
         F.round("amount", 2).alias("revenue"),
-        F.round(F.when(follows_on, F.lag("amount").over(by_month)).otherwise(0.0), 2).alias("previous_revenue"),
-        F.round(running_sum("amount", by_month), 2).alias("running_revenue"),
+        F.round(month_before, 2).alias("previous_revenue"),
+        running_sum("amount", by_month).alias("running_revenue"),
     ).withColumn("growth_factor", F.try_divide("revenue", "previous_revenue"))
 
 
@@ -63,12 +70,10 @@ def revenue_by_state_at_purchase(silver: Silver, bronze_customers: DataFrame) ->
     An order older than all versions of its customer takes the first. The as-of match sorts orders and
     versions into one timeline per customer, so no order is compared with every version.
     """
-    versions = STREAM_CUSTOMERS.per_delivery(bronze_customers).select(
+    versions = STREAM_CUSTOMERS.per_delivery(bronze_customers, ["customer_id", FILE_TIME, "customer_state"]).select(
         "customer_id", F.col(FILE_TIME).alias("at"), F.struct(FILE_TIME, "customer_state").alias("version")
     )
-    purchases = silver.sales.groupBy("customer_id", F.col(PURCHASED_AT).alias("at")).agg(
-        F.count("*").alias("items"), exact_sum("price").alias("amount")
-    )
+    purchases = silver.sales_by("customer_id", PURCHASED_AT).withColumnRenamed(PURCHASED_AT, "at")
     events = union_all([versions, purchases]).withColumn("is_purchase", F.isnull("version"))
     timeline = Sequences.by_range(events, ["customer_id"], ["at", "is_purchase"]).with_measures(
         on_record=max_before("version"), oldest=overall(F.min, "version"), newest=overall(F.max, "version")
@@ -79,8 +84,8 @@ def revenue_by_state_at_purchase(silver: Silver, bronze_customers: DataFrame) ->
         .withColumn("customer_state", F.coalesce("on_record", "oldest")["customer_state"])
         .groupBy("customer_state")
         .agg(
-            F.sum("items").alias("item_count"),
-            rounded_sum("amount").alias("revenue"),
-            F.sum(F.when(moved, F.col("items")).otherwise(0)).alias("moved_items"),
+            F.sum("item_count").alias("item_count"),
+            rounded_sum("price").alias("revenue"),
+            F.sum(F.when(moved, F.col("item_count")).otherwise(0)).alias("moved_items"),
         )
     )

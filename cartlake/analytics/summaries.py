@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.layers.silver import CATEGORY, Silver
+from cartlake.layers.silver import CATEGORY, PURCHASE_MONTH, Silver
 from cartlake.operators.joins import having_keys
 from cartlake.operators.keyed import union_all
 
@@ -15,21 +15,23 @@ HLL_BITS = 14
 QUANTILE_ACCURACY = 1_000
 # The frequent-items sketch is then off by at most 0.1 percent of all rows.
 TRACKED_KEYS = 4_096
+# Halfway between the 1 percent that must be found and the 0.5 percent that must not be reported.
 HOT_SHARE = 0.0075
 SAMPLE_SEED = 20230101
+_LOTS = 1_000_000_000
 
 
 def buyer_sketches(silver: Silver) -> DataFrame:
     """Per category and month, the items sold and a HyperLogLog sketch of the buying accounts."""
     # The sketch would skip an empty id, but not its hash.
     accounts = F.hll_sketch_agg(F.xxhash64("customer_id"), HLL_BITS)
-    cells = silver.with_category(silver.sales).groupBy(CATEGORY, "purchase_month")
-    return cells.agg(F.count("*").alias("item_count"), accounts.alias("accounts"))
+    sales = silver.with_category(silver.sales("product_id", "customer_id", PURCHASE_MONTH))
+    return sales.groupBy(CATEGORY, PURCHASE_MONTH).agg(F.count("*").alias("item_count"), accounts.alias("accounts"))
 
 
 def roll_up_buyers(sketches: DataFrame) -> DataFrame:
     """Estimated distinct accounts per cell, category, month and overall, from the sketches alone."""
-    return sketches.cube(CATEGORY, "purchase_month").agg(
+    return sketches.cube(CATEGORY, PURCHASE_MONTH).agg(
         F.sum("item_count").alias("item_count"),
         F.hll_sketch_estimate(F.hll_union_agg("accounts")).alias("customer_estimate"),
     )
@@ -40,7 +42,7 @@ def price_quantiles(silver: Silver) -> DataFrame:
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     estimates = F.percentile_approx("price", list(shares.values()), QUANTILE_ACCURACY)
     return (
-        silver.with_category(silver.items)
+        silver.with_category(silver.items("product_id", "price"))
         .groupBy(CATEGORY)
         .agg(F.count("*").alias("item_count"), *(estimates[index].alias(name) for index, name in enumerate(shares)))
     )
@@ -71,7 +73,8 @@ def sample_orders(orders: DataFrame, details: Sequence[DataFrame], share: float
 
     An order's fate depends only on a hash of its id, so every table is thinned before any shuffle.
     """
-    chosen = F.isnotnull("order_id") & (F.shiftrightunsigned(F.xxhash64(F.lit(SAMPLE_SEED), "order_id"), 11) < share * 2**53)
+    draw = F.pmod(F.xxhash64(F.lit(SAMPLE_SEED), "order_id"), F.lit(_LOTS))
+    chosen = F.isnotnull("order_id") & (draw < share * _LOTS)
     sampled = orders.where(chosen)
     known = having_keys(sampled.select("order_id").distinct(), "order_id")
     return [sampled, *(known(rows.where(chosen)) for rows in details)]

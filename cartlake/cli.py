@@ -2,7 +2,10 @@
 
 import argparse
 import inspect
+import json
+import logging
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,69 +19,128 @@ from cartlake.sources.topic import KafkaTopic, TopicSettings
 SHOWN_ROWS = 40
 
 
+def _landing(spark: SparkSession, options: argparse.Namespace) -> LandingFolder:
+    headers = json.loads(Path(options.headers).read_text(encoding="utf-8")) if options.headers else {}
+    return LandingFolder(spark, options.landing, not options.single_line, options.max_files_per_batch, headers)
+
+
+def _topic(spark: SparkSession, options: argparse.Namespace) -> KafkaTopic | None:
+    return KafkaTopic(spark, TopicSettings.from_file(options.topic_settings)) if options.topic_settings else None
+
+
+def _show(rows: DataFrame) -> None:
+    rows.show(SHOWN_ROWS, truncate=False)
+
+
+def _daily(options: argparse.Namespace) -> None:
+    spark = build_session(options.master)
+    job = DailyJob(spark, options.output, options.keep, options.strict)
+    job.run(_landing(spark, options), _topic(spark, options), options.tasks)
+    _show(job.row_counts())
+
+
+def _batch(options: argparse.Namespace) -> None:
+    spark = build_session(options.master)
+    branch = DailyJob(spark, options.output).batch
+    branch.run(_landing(spark, options))
+    _show(branch.row_counts())
+
+
+def _stream(options: argparse.Namespace) -> None:
+    spark = build_session(options.master)
+    branch = DailyJob(spark, options.output, options.keep, options.strict).stream
+    run = branch.refresh if options.refresh else branch.update
+    run(_landing(spark, options), _topic(spark, options))
+    _show(branch.row_counts())
+    _show(branch.rule_totals())
+
+
+def _obsolete(options: argparse.Namespace) -> None:
+    for path in DailyJob(build_session(options.master), options.output).obsolete_paths():
+        print(path)
+
+
+def _sql(options: argparse.Namespace) -> None:
+    spark = build_session(options.master)
+    job = DailyJob(spark, options.output)
+    job.batch.register_views("batch_")
+    job.stream.register_views("stream_")
+    _show(spark.sql(options.statement))
+
+
+def _query(options: argparse.Namespace) -> None:
+    query = queries()[options.name]
+    if options.output and "output_dir" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{options.name} keeps no tables; use --save to store its result")
+    spark = build_session(options.master)
+    result = query(spark, options.archive, **({"output_dir": options.output} if options.output else {}))
+    if options.save:
+        result.write.parquet(options.save)
+        result = spark.read.parquet(options.save)
+    _show(result)
+
+
+def _list(options: argparse.Namespace) -> None:
+    if options.name:
+        print(inspect.getdoc(queries()[options.name]))
+        return
+    for name, query in queries().items():
+        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+
+
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cartlake", description=__doc__)
-    parser.add_argument("--master", help="Spark master, such as 'local[*]'; leave out under spark-submit")
-    commands = parser.add_subparsers(dest="command", required=True)
+    tables = argparse.ArgumentParser(add_help=False)
+    tables.add_argument("--output", required=True, help="folder of the tables and read positions")
+
+    files = argparse.ArgumentParser(add_help=False)
+    files.add_argument("--landing", required=True, help="folder in which the CSV exports land")
+    files.add_argument("--headers", help="JSON file with the header of each dataset that has its own layout")
+    files.add_argument("--single-line", action="store_true", help="no value holds a line break, so files can be split")
 
-    job = argparse.ArgumentParser(add_help=False)
-    job.add_argument("--landing", required=True, help="folder in which the CSV exports land")
-    job.add_argument("--output", required=True, help="folder of the tables and read positions")
-    job.add_argument("--single-line", action="store_true", help="no value holds a line break, so files can be split")
-    job.set_defaults(topic_settings=None, keep="latest", strict=False)
     streams = argparse.ArgumentParser(add_help=False)
     streams.add_argument("--topic-settings", help="JSON file with brokers, topic and credentials")
     streams.add_argument("--keep", choices=FLOWS, default="latest", help="which version of each key silver holds")
     streams.add_argument("--strict", action="store_true", help="stop at a row that breaks a fail rule")
+    streams.add_argument("--max-files-per-batch", type=int, help="record progress after so many landed files")
+
+    parser = argparse.ArgumentParser(prog="cartlake", description=__doc__)
+    parser.add_argument("--master", help="Spark master, such as 'local[*]'; leave out under spark-submit")
+    command = parser.add_subparsers(required=True).add_parser
 
-    daily = commands.add_parser("daily", parents=[job, streams], help="run the batch branch and refresh the streaming one")
+    daily = command("daily", parents=[files, tables, streams], help="run the batch branch and refresh the stream")
     daily.add_argument("--tasks", nargs="+", choices=TASKS, default=TASKS, help="run only these tasks")
-    commands.add_parser("batch", parents=[job], help="run the batch branch")
-    stream = commands.add_parser("stream", parents=[job, streams], help="take new input through the streaming branch")
+    daily.set_defaults(run=_daily)
+
+    batch = command("batch", parents=[files, tables], help="run the batch branch")
+    batch.set_defaults(run=_batch, max_files_per_batch=None)
+
+    stream = command("stream", parents=[files, tables, streams], help="take new input through the streaming branch")
     stream.add_argument("--refresh", action="store_true", help="rebuild every table from the start of its sources")
+    stream.set_defaults(run=_stream)
+
+    sql = command("sql", parents=[tables], help="run SQL over the stored tables, such as stream_silver_orders")
+    sql.add_argument("statement")
+    sql.set_defaults(run=_sql)
 
-    query = commands.add_parser("query", help="run one query over an archive")
+    obsolete = command("obsolete", parents=[tables], help="print the folders that a retention job may delete")
+    obsolete.set_defaults(run=_obsolete)
+
+    query = command("query", help="run one query over an archive")
     query.add_argument("name", choices=queries(), metavar="NAME", help="one of those that 'list' prints")
     query.add_argument("--archive", required=True, help="folder of the archived Parquet tables")
     query.add_argument("--output", help="folder in which the query keeps its own tables between runs")
     query.add_argument("--save", help="new folder to write the result to as Parquet")
-    commands.add_parser("list", help="name and describe the queries")
-    return parser
+    query.set_defaults(run=_query)
 
-
-def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    job = DailyJob(spark, options.output, options.keep, options.strict)
-    files = LandingFolder(spark, options.landing, multiline=not options.single_line)
-    topic = KafkaTopic(spark, TopicSettings.from_file(options.topic_settings)) if options.topic_settings else None
-    if options.command == "batch":
-        job.batch.run(files)
-        return job.batch.row_counts()
-    if options.command == "stream":
-        (job.stream.refresh if options.refresh else job.stream.update)(files, topic)
-        return job.stream.row_counts()
-    job.run(files, topic, options.tasks)
-    return job.row_counts()
-
-
-def _run_query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    storage = {"output_dir": options.output} if options.output else {}
-    result = queries()[options.name](spark, options.archive, **storage)
-    if not options.save:
-        return result
-    result.write.parquet(options.save)
-    return spark.read.parquet(options.save)
+    listing = command("list", help="name the queries, or describe one in full")
+    listing.add_argument("name", nargs="?", choices=queries(), metavar="NAME")
+    listing.set_defaults(run=_list)
+    return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and show the head of what it produced."""
-    parser = _parser()
-    options = parser.parse_args(arguments)
-    if options.command == "list":
-        for name, query in queries().items():
-            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
-        return
-    is_query = options.command == "query"
-    if is_query and options.output and "output_dir" not in inspect.signature(queries()[options.name]).parameters:
-        parser.error(f"{options.name} keeps no tables; use --save to store its result")
-    run = _run_query if is_query else _run_job
-    run(build_session(options.master), options).show(SHOWN_ROWS, truncate=False)
+    logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger("cartlake").setLevel(logging.INFO)
+    options = _parser().parse_args(arguments)
+    options.run(options)

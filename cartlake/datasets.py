@@ -1,5 +1,6 @@
 """The nine datasets that the marketplace exports, and the metadata bronze adds to them."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql.types import StringType, StructField, StructType
@@ -13,6 +14,11 @@ KAFKA_PARTITION = "_kafka_partition"
 PAYLOAD = "_payload"
 
 
+def text_schema(columns: Iterable[str]) -> StructType:
+    """A schema in which every column is text."""
+    return StructType([StructField(column, StringType()) for column in columns])
+
+
 @dataclass(frozen=True)
 class Dataset:
     """A CSV export: how the names of its files end, and its columns in file order."""
@@ -24,7 +30,7 @@ class Dataset:
     @property
     def schema(self) -> StructType:
         """Every column as text; typing is left to silver so that bronze loses nothing."""
-        return StructType([StructField(column, StringType()) for column in self.columns])
+        return text_schema(self.columns)
 
 
 ORDERS = Dataset(

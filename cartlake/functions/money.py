@@ -1,43 +1,58 @@
 """Totals of money that do not depend on the order of adding.
 
-Amounts are stored as doubles. A plain sum of doubles changes with the partitioning and can tip
-a half cent either way, so these aggregates add the amounts' decimal values instead. A group
-with an amount beyond 26 digits falls back to double arithmetic rather than failing the job.
+Amounts are stored as doubles. A plain sum of doubles changes with the partitioning and can tip a
+half cent either way, and a sum of decimals is several times slower. Doubles do add whole numbers
+exactly, so each amount is split into whole cents and whole millionths of a cent, which are summed
+apart. That equals decimal arithmetic for amounts with up to eight decimals and totals below
+90 trillion. Beyond that it loses precision as any double does, but never fails the job.
 """
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-_EXACT = "decimal(38,12)"
-_EXACT_LIMIT = 1e26
+_PARTS_PER_CENT = 1e6
 
 
-def _decimal_sum(amount: str) -> Column:
-    return F.when(F.max(F.abs(amount)) < _EXACT_LIMIT, F.try_sum(F.col(amount).try_cast(_EXACT)))
+def _cents_and_parts(amount: str) -> tuple[Column, Column]:
+    value = F.col(amount)
+    cents = F.rint(value * 100)
+    return cents, F.rint((value - cents / 100) * (100 * _PARTS_PER_CENT))
 
 
-def exact_sum(amount: str) -> Column:
-    """The unrounded sum; subtotals of up to 15 digits can be summed again without loss."""
-    return F.coalesce(_decimal_sum(amount).cast("double"), F.sum(amount))
+def _total_cents(amount: str) -> Column:
+    cents, parts = _cents_and_parts(amount)
+    return F.sum(cents) + F.sum(parts) / _PARTS_PER_CENT
 
 
-def running_sum(amount: str, window: WindowSpec) -> Column:
-    """The unrounded sum over a window."""
-    exact = F.try_sum(F.col(amount).try_cast(_EXACT)).over(window).cast("double")
-    return F.coalesce(F.when(F.max(F.abs(amount)).over(window) < _EXACT_LIMIT, exact), F.sum(amount).over(window))
+def _round_half_up(cents: Column) -> Column:
+    """Like ``F.round``, which would turn every value into a decimal first."""
+    nearest = F.rint(cents)
+    return F.when(F.abs(cents - nearest) == 0.5, cents + F.signum(cents) / 2).otherwise(nearest)
+
+
+def exact_sum(amount: str) -> Column:
+    """The unrounded sum. Such subtotals can be summed again without loss."""
+    cents, parts = map(F.sum, _cents_and_parts(amount))
+    return F.when(parts == 0, cents / 100).otherwise((cents * _PARTS_PER_CENT + parts) / (100 * _PARTS_PER_CENT))
 
 
 def rounded_sum(amount: str) -> Column:
     """The sum, rounded half up to two decimals; null if every amount is."""
-    return F.coalesce(F.round(_decimal_sum(amount), 2).cast("double"), F.sum(amount))
+    return _round_half_up(_total_cents(amount)) / 100
 
 
 def rounded_mean(amount: str) -> Column:
     """The sum divided by the number of rows, those without an amount included, rounded likewise."""
-    rows = F.count("*")
-    return F.coalesce(F.round(_decimal_sum(amount) / rows, 2).cast("double"), F.sum(amount) / rows)
+    return _round_half_up(_total_cents(amount) / F.count("*")) / 100
+
+
+def running_sum(amount: str, window: WindowSpec) -> Column:
+    """The sum over a window, rounded likewise."""
+    cents, parts = (F.sum(piece).over(window) for piece in _cents_and_parts(amount))
+    return _round_half_up(cents + parts / _PARTS_PER_CENT) / 100
 
 
 def to_cents(amount: str) -> Column:
     """One amount in whole cents, halves away from zero; null if that exceeds 64 bits."""
-    return F.rint(F.round(amount, 2) * 100).try_cast("bigint")
+    cents, parts = _cents_and_parts(amount)
+    return _round_half_up(cents + parts / _PARTS_PER_CENT).try_cast("bigint")

@@ -2,18 +2,18 @@
 
 Spark's casts accept more than an export should contain (``NaN``, ``1d``, a lone year, tabs as
 padding), so each reader checks the shape of the text first. Outer spaces are ignored. No reader
-raises, and none depends on the session's time zone or ANSI mode.
+raises, and no result depends on the session's time zone or ANSI mode.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"[+-]?[0-9]+"
-_DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_MINUTE = _DATE + r"[ T][0-9]{2}:[0-9]{2}"
-_SECONDS = r":[0-9]{2}(?:\.[0-9]+)?"
-_ZONE = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
+_INTEGER = r"[+-]?\d+"
+_DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
+_DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+_TIME = r"[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
+_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_MIDNIGHT = "0000-00-00 00:00:00"
 
 
 def _is(text: Column, pattern: str) -> Column:
@@ -36,11 +36,13 @@ def to_number(raw: Column) -> Column:
 def to_instant(raw: Column) -> Column:
     """An ISO date or date-time with a space or ``T``, taken as UTC unless it carries a zone."""
     text = F.trim(raw)
-    zoned = (
-        F.when(_is(text, _MINUTE + _SECONDS), F.concat(text, F.lit("Z")))
-        .when(_is(text, _DATE), F.concat(text, F.lit("T00:00:00Z")))
-        .when(_is(text, _MINUTE + _SECONDS + _ZONE), text)
-        .when(_is(text, _MINUTE), F.concat(text, F.lit(":00Z")))
-        .when(_is(text, _MINUTE + _ZONE), F.regexp_replace(text, _MINUTE, "$0:00"))
+    # Spark reads a zone only after the seconds, so a shorter text is filled up first.
+    marked_as_utc = F.concat(text, F.substr(F.lit(_MIDNIGHT), F.length(text) + 1), F.lit("Z"))
+    with_own_zone = F.regexp_replace(text, r"\A.{16}(?!:)", "$0:00")
+    # Looking up a zone doubles the cost of the cast; the optimizer drops it for a session in UTC.
+    zoneless = F.when(F.expr("current_timezone() IN ('UTC', 'Etc/UTC')"), raw).otherwise(marked_as_utc)
+    return (
+        F.when(_is(raw, f" *{_DATE}(?:{_TIME})? *"), zoneless)
+        .when(_is(text, _DATE + _TIME + _ZONE), with_own_zone)
+        .try_cast("timestamp")
     )
-    return zoned.try_cast("timestamp")

@@ -1,6 +1,8 @@
 """Bronze rows: the input as it came, with a record of where it came from."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +21,11 @@ from cartlake.operators.keyed import union_all
 from cartlake.sources.archive import Archive
 from cartlake.sources.topic import unpack_orders
 
+ARRIVAL_TIME = "arrival_time"
+
+# A function from a dataset to its bronze rows, such as ``Branch.bronze`` or ``Archive.rows``.
+Bronze = Callable[[Dataset], DataFrame]
+
 
 def bronze_schema(dataset: Dataset, with_messages: bool = False) -> StructType:
     """The columns of a stored bronze table; ``with_messages`` adds those of rows from the topic."""
@@ -34,6 +41,12 @@ def with_ingestion_time(rows: DataFrame) -> DataFrame:
     return rows.withColumn(INGESTION_TIME, F.current_timestamp())
 
 
+def arrival_time(bronze: DataFrame) -> Column:
+    """When each row reached the marketplace: its message's time or its file's."""
+    times = [name for name in (KAFKA_TIMESTAMP, FILE_TIME) if name in bronze.columns]
+    return F.coalesce(*times).alias(ARRIVAL_TIME)
+
+
 def received_rows(archive: Archive, dataset: Dataset) -> DataFrame:
     """Every archived row of a dataset; for orders, the file records and the topic's messages."""
     rows = archive.rows(dataset)

@@ -6,48 +6,49 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.money import exact_sum, rounded_mean, rounded_sum
-from cartlake.layers.silver import CATEGORY, Silver
+from cartlake.functions.money import rounded_mean, rounded_sum
+from cartlake.layers.silver import CATEGORY, PURCHASE_MONTH, Silver
 from cartlake.operators.keyed import union_all
 
-SALES_COLUMNS = ("product_id", "customer_id", "purchase_month", "price", "freight_value")
-
-
-def _subtotals(sales: DataFrame, key: str) -> DataFrame:
-    """One row per key, so that a best seller or a reseller is a single row in the join that follows."""
-    amounts = (exact_sum(amount).alias(amount) for amount in ("price", "freight_value"))
-    return sales.groupBy(key).agg(F.count("*").alias("lines"), *amounts)
+SALES_COLUMNS = ("product_id", "customer_id", PURCHASE_MONTH, "price", "freight_value")
 
 
 def _totals() -> list[Column]:
-    return [F.sum("lines").alias("total_orders"), rounded_sum("price").alias("total_revenue")]
+    return [F.sum("item_count").alias("total_orders"), rounded_sum("price").alias("total_revenue")]
 
 
 def revenue_by_category(silver: Silver) -> DataFrame:
-    """Items, revenue and freight per product category."""
-    products = silver.with_category(_subtotals(silver.sales, "product_id"))
+    """Items, revenue and freight per product category.
+
+    Each product is totalled before its category is looked up, so a best seller is one row in that join.
+    """
+    products = silver.with_category(silver.sales_by("product_id", amounts=("price", "freight_value")))
     return products.groupBy(CATEGORY).agg(*_totals(), rounded_sum("freight_value").alias("total_freight"))
 
 
 def revenue_by_region(silver: Silver) -> DataFrame:
-    """Items and revenue per current state of the customer; unknown customers are left out."""
-    customers = silver.with_customer(_subtotals(silver.sales, "customer_id"), "customer_state", how="inner")
+    """Items and revenue per current state of the customer; unknown customers are left out.
+
+    Each account is totalled before its state is looked up, so a reseller is one row in that join.
+    """
+    customers = silver.with_customer(silver.sales_by("customer_id"), "customer_state", how="inner")
     return customers.groupBy("customer_state").agg(*_totals())
 
 
 def monthly_trends(silver: Silver) -> DataFrame:
     """Items and revenue per UTC month of purchase."""
-    months = silver.sales.groupBy("purchase_month").agg(
-        F.count("*").alias("total_orders"), rounded_sum("price").alias("total_revenue")
-    )
-    return months.selectExpr(
-        "year(purchase_month) AS order_year", "month(purchase_month) AS order_month", "total_orders", "total_revenue"
+    return silver.sales_by(PURCHASE_MONTH).select(
+        F.year(PURCHASE_MONTH).alias("order_year"),
+        F.month(PURCHASE_MONTH).alias("order_month"),
+        F.col("item_count").alias("total_orders"),
+        F.round("price", 2).alias("total_revenue"),
     )
 
 
 def payment_breakdown(silver: Silver) -> DataFrame:
     """Number, value and average size of payments per payment type."""
-    return silver.settled_payments.groupBy("payment_type").agg(
+    payments = silver.settled_payments("payment_type", "payment_value")
+    return payments.groupBy("payment_type").agg(
         F.count("*").alias("total_transactions"),
         rounded_sum("payment_value").alias("total_value"),
         rounded_mean("payment_value").alias("avg_transaction_value"),

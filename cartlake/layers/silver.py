@@ -1,8 +1,7 @@
 """The five silver tables together, and the joins that most reports start from."""
 
-from collections.abc import Callable
-from copy import copy
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,85 +16,118 @@ from cartlake.datasets import (
     PRODUCTS,
     Dataset,
 )
+from cartlake.functions.money import exact_sum
 from cartlake.functions.times import utc_date, utc_month
-from cartlake.layers.bronze import received_rows
-from cartlake.layers.specs import HAS_KNOWN_STATUS, LATEST_REVIEWS, QUALITY_FLAG, STREAM_ORDERS, STREAM_SPECS
+from cartlake.layers.bronze import arrival_time, received_rows
+from cartlake.layers.specs import HAS_KNOWN_STATUS, QUALITY_FLAG, STREAM_ORDERS, STREAM_SPECS
 from cartlake.operators.joins import lookup
 from cartlake.operators.keyed import latest_per_key
 from cartlake.sources.archive import Archive
-from cartlake.storage.scratch import materialize
 
 CATEGORY = "product_category_name"
 UNCATEGORIZED = "uncategorized"
+BUYER = "customer_unique_id"
 PURCHASED_AT = "order_purchase_timestamp"
 DELIVERED_AT = "order_delivered_customer_date"
 PROMISED_AT = "order_estimated_delivery_date"
+PURCHASE_MONTH = "purchase_month"
 
 
+@dataclass(frozen=True)
 class Silver:
-    """Current orders, customers, items, payments and products, each loaded when first used."""
+    """Current orders, customers, items, payments and products.
 
-    def __init__(self, load: Callable[[Dataset], DataFrame]):
-        self._load = load
+    Every method returns just the columns that it is asked for. When the tables are computed from
+    raw rows, that spares reading, parsing and shuffling the others.
+    """
+
+    read: Callable[[Dataset, Sequence[str]], DataFrame]
+    stored_sales: DataFrame | None = None
+
+    @classmethod
+    def from_tables(cls, table: Callable[[Dataset], DataFrame]) -> "Silver":
+        """Stored tables, such as those of ``Branch.silver``."""
+        return cls(lambda dataset, columns: table(dataset).select(*columns))
 
     @classmethod
     def from_archive(cls, archive: Archive) -> "Silver":
         """The tables that the streaming branch would hold, computed from the archive without storing them."""
-        return cls(lambda dataset: STREAM_SPECS[dataset].current(received_rows(archive, dataset)))
-
-    @cached_property
-    def orders(self) -> DataFrame:
-        return self._load(ORDERS)
-
-    @cached_property
-    def customers(self) -> DataFrame:
-        return self._load(CUSTOMERS)
-
-    @cached_property
-    def items(self) -> DataFrame:
-        return self._load(ORDER_ITEMS)
-
-    @cached_property
-    def payments(self) -> DataFrame:
-        return self._load(ORDER_PAYMENTS)
+        return cls(lambda dataset, columns: STREAM_SPECS[dataset].current(received_rows(archive, dataset), columns))
 
-    @cached_property
-    def products(self) -> DataFrame:
-        return self._load(PRODUCTS)
-
-    @cached_property
-    def delivered_orders(self) -> DataFrame:
-        """The orders whose current status is delivered, with their ``purchase_month``."""
-        return self.orders.where(is_delivered()).withColumn("purchase_month", utc_month(PURCHASED_AT))
-
-    @cached_property
-    def sales(self) -> DataFrame:
-        """The items of delivered orders, each with the columns of its order."""
-        return lookup(self.items.drop(FILE_TIME), self.delivered_orders, "order_id", "inner")
-
-    @cached_property
-    def settled_payments(self) -> DataFrame:
-        """The payments of delivered orders, each with the columns of its order."""
-        return lookup(self.payments.drop(FILE_TIME), self.delivered_orders, "order_id", "inner")
-
-    def sharing_sales(self, *columns: str) -> "Silver":
-        """The same tables with these columns of ``sales`` computed once, for several reports to read."""
-        shared = copy(self)
-        shared.sales = materialize(self.sales.select(*columns), "sales")
-        return shared
+    @classmethod
+    def first_arrivals(cls, archive: Archive) -> "Silver":
+        """Like ``from_archive``, for a streaming branch that keeps the first version of each key."""
+        return cls.from_tables(lambda dataset: STREAM_SPECS[dataset].first(received_rows(archive, dataset)))
+
+    def orders(self, *columns: str) -> DataFrame:
+        """One row per order."""
+        return self.read(ORDERS, columns)
+
+    def customers(self, *columns: str) -> DataFrame:
+        """One row per customer account."""
+        return self.read(CUSTOMERS, columns)
+
+    def items(self, *columns: str) -> DataFrame:
+        """One row per order line, whatever became of its order."""
+        return self.read(ORDER_ITEMS, columns)
+
+    def payments(self, *columns: str) -> DataFrame:
+        """One row per payment, whatever became of its order."""
+        return self.read(ORDER_PAYMENTS, columns)
+
+    def products(self, *columns: str) -> DataFrame:
+        """One row per product."""
+        return self.read(PRODUCTS, columns)
+
+    def buyers(self) -> DataFrame:
+        """Each ``customer_id`` that has a person behind it, with that person's id."""
+        return self.customers("customer_id", BUYER).where(F.isnotnull(BUYER))
+
+    def delivered_orders(self, *columns: str) -> DataFrame:
+        """The orders whose current status is delivered. They also have a ``purchase_month``."""
+        fields = dict.fromkeys(name for name in ("order_status", PURCHASED_AT, *columns) if name != PURCHASE_MONTH)
+        delivered = self.orders(*fields).where(is_delivered())
+        return delivered.select(*(utc_month(PURCHASED_AT).alias(c) if c == PURCHASE_MONTH else c for c in columns))
+
+    def sales(self, *columns: str) -> DataFrame:
+        """The items of delivered orders, with columns of the item and of its order."""
+        if self.stored_sales is not None:
+            return self.stored_sales.select(*columns)
+        return self._of_delivered_orders(ORDER_ITEMS, columns)
+
+    def settled_payments(self, *columns: str) -> DataFrame:
+        """The payments of delivered orders, with columns of the payment and of its order."""
+        return self._of_delivered_orders(ORDER_PAYMENTS, columns)
+
+    def sales_by(self, *keys: str, amounts: Sequence[str] = ("price",)) -> DataFrame:
+        """Subtotals of ``sales``: per key, the ``item_count`` and the exact sum of each of ``amounts``.
+
+        Where the keys allow it, an order's items are added up before they meet the order.
+        """
+        sums = [exact_sum(amount).alias(amount) for amount in amounts]
+        item_count = F.count("*").alias("item_count")
+        if self.stored_sales is not None or set(keys) & set(ORDER_ITEMS.columns):
+            return self.sales(*keys, *amounts).groupBy(*keys).agg(item_count, *sums)
+        per_order = self.items("order_id", *amounts).groupBy("order_id").agg(item_count, *sums)
+        orders = self.delivered_orders("order_id", *keys).join(per_order, "order_id")
+        return orders.groupBy(*keys).agg(F.sum("item_count").alias("item_count"), *sums)
+
+    def with_stored_sales(self, sales: DataFrame) -> "Silver":
+        """The same tables, reading ``sales`` from a stored copy so that several reports share one join."""
+        return replace(self, stored_sales=sales)
 
     def with_category(self, rows: DataFrame) -> DataFrame:
         """Add the category of each row's ``product_id``; unknown products are uncategorized."""
-        joined = lookup(rows, self.products.select("product_id", CATEGORY), "product_id")
-        return joined.fillna({CATEGORY: UNCATEGORIZED})
+        return lookup(rows, self.products("product_id", CATEGORY), "product_id").fillna({CATEGORY: UNCATEGORIZED})
 
     def with_customer(self, rows: DataFrame, *columns: str, how: str = "left") -> DataFrame:
         """Add columns of the account that each row's ``customer_id`` names."""
-        return lookup(rows, self.customers.select("customer_id", *columns), "customer_id", how)
+        return lookup(rows, self.customers("customer_id", *columns), "customer_id", how)
 
-    def with_buyer(self, rows: DataFrame) -> DataFrame:
-        """Add the person behind each row's account, leaving out the rows that have none."""
-        return self.with_customer(rows, "customer_unique_id", how="inner").dropna(subset=["customer_unique_id"])
+    def _of_delivered_orders(self, details: Dataset, columns: Sequence[str]) -> DataFrame:
+        own = [name for name in columns if name in details.columns and name != "order_id"]
+        orders = self.delivered_orders("order_id", *(name for name in columns if name not in details.columns))
+        return lookup(self.read(details, ["order_id", *own]), orders, "order_id", "inner").select(*columns)
 
 
 def is_delivered() -> Column:
@@ -114,18 +146,11 @@ def order_versions(bronze_orders: DataFrame) -> DataFrame:
         *ORDERS.columns,
         QUALITY_FLAG,
         F.when(F.col(KAFKA_TIMESTAMP).isNull(), "file").otherwise("topic").alias("origin"),
-        F.coalesce(KAFKA_TIMESTAMP, FILE_TIME).alias("arrival_time"),
+        arrival_time(bronze_orders),
         HAS_KNOWN_STATUS.broken.alias("status_warning"),
     )
 
 
-def latest_reviews(bronze_reviews: DataFrame) -> DataFrame:
-    """The last valid review of each order."""
-    spec = LATEST_REVIEWS
-    latest = latest_per_key(spec.accepted(bronze_reviews).select(*spec.keys, *spec.sequence), spec.keys, spec.sequence)
-    return latest.select("order_id", "review_id", "review_score", "review_text", "review_answered_at")
-
-
 def latest_seller_value(bronze_sellers: DataFrame, value: Column) -> DataFrame:
     """Each ``seller_id`` with a named value from its newest file, the greatest if the file has several."""
     versions = bronze_sellers.select("seller_id", FILE_TIME, value)

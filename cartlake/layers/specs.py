@@ -4,7 +4,7 @@ The streaming branch and the batch branch treat the same datasets a little diffe
 first applies 14 quality rules, the second rejects almost nothing. Both are declared here.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -20,12 +20,14 @@ from cartlake.datasets import (
     ORDER_REVIEWS,
     ORDERS,
     PRODUCTS,
+    SELLERS,
     Dataset,
 )
 from cartlake.functions.parsing import to_instant, to_integer, to_number
 from cartlake.functions.text import normal_status
+from cartlake.layers.bronze import arrival_time
 from cartlake.operators.expectations import Action, Expectation, broken_rules, is_accepted, is_rejected
-from cartlake.operators.keyed import latest_per_key
+from cartlake.operators.keyed import earliest_per_key, latest_per_key
 
 
 @dataclass(frozen=True)
@@ -73,18 +75,31 @@ class SilverSpec:
         """Add the derived columns."""
         return cleaned.selectExpr("*", *(f"{sql} AS {name}" for name, sql in self.derived.items()))
 
-    def latest(self, versions: DataFrame) -> DataFrame:
-        """The winning version of each key among cleaned rows."""
-        return self.derive(latest_per_key(versions.select(*self.version_columns), self.keys, self.sequence))
+    def latest(self, versions: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+        """The winning version of each key among cleaned rows, or only the named columns of it."""
+        ranked = versions.select(*self.version_columns)
+        if columns and self.derived.keys().isdisjoint(columns):
+            return latest_per_key(ranked, self.keys, self.sequence, columns)
+        return self.derive(latest_per_key(ranked, self.keys, self.sequence)).select(*(columns or ["*"]))
 
-    def current(self, bronze: DataFrame) -> DataFrame:
+    def current(self, bronze: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """The silver rows that these bronze rows give."""
-        return self.latest(self.accepted(bronze))
+        return self.latest(self.accepted(bronze), columns)
 
-    def per_delivery(self, bronze: DataFrame) -> DataFrame:
+    def per_delivery(self, bronze: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """The winning version of each key among the rows that landed at one time."""
         versions = self.accepted(bronze).select(*self.version_columns)
-        return latest_per_key(versions, [*self.keys, FILE_TIME], [name for name in self.sequence if name != FILE_TIME])
+        sequence = [name for name in self.sequence if name != FILE_TIME]
+        return latest_per_key(versions, [*self.keys, FILE_TIME], sequence, columns)
+
+    def arrivals(self, bronze: DataFrame) -> DataFrame:
+        """Every cleaned row, led by the columns that put the rows of a key in order of arrival."""
+        offset = [KAFKA_OFFSET] if KAFKA_OFFSET in bronze.columns else []
+        return self.clean(bronze).select(arrival_time(bronze), *offset, *self.dataset.columns)
+
+    def first(self, bronze: DataFrame) -> DataFrame:
+        """The first row that arrived for each key, provided that this very row is accepted."""
+        return self.derive(earliest_per_key(self.arrivals(bronze), self.keys).where(is_accepted(self.rules)))
 
 
 QUALITY_FLAG = "_quality_flag"
@@ -184,6 +199,12 @@ LATEST_REVIEWS = SilverSpec(
     rules=(HAS_ORDER_ID, Expectation("valid_score", "review_score BETWEEN 1 AND 5")),
     sequence=("review_answered_at", FILE_TIME, "review_id", "review_score", "review_text"),
 )
+LATEST_SELLERS = SilverSpec(
+    SELLERS,
+    keys=("seller_id",),
+    conversions={"seller_zip_code_prefix": to_integer, "seller_state": F.trim},
+    rules=(Expectation("non_null_seller_id", "seller_id IS NOT NULL"),),
+)
 
 STREAM_SPECS = {
     spec.dataset: spec

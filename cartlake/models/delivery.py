@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.times import DAY, micros, micros_between, period_number
+from cartlake.functions.times import DAY, micros, micros_between, period_number, utc_date
 from cartlake.layers.silver import DELIVERED_AT, PROMISED_AT, PURCHASED_AT, Silver, is_late
 from cartlake.models.linear import fit_linear
 from cartlake.operators.joins import lookup
@@ -33,11 +33,12 @@ def late_probabilities(silver: Silver, cutoff: datetime) -> DataFrame:
     A score uses only what is known at purchase: the month, the promise and the customer's state.
     """
     end_of_promised_day = (period_number(PROMISED_AT, DAY) + 1) * micros(DAY)
-    orders = silver.with_customer(silver.delivered_orders.where(is_late().isNotNull()), "customer_state").select(
+    delivered = silver.delivered_orders("order_id", "customer_id", PURCHASED_AT, DELIVERED_AT, PROMISED_AT)
+    orders = silver.with_customer(delivered.where(is_late().isNotNull()), "customer_state").select(
         "order_id",
         is_late().alias("is_late"),
         F.upper("customer_state").alias("state"),
-        F.month("purchase_month").alias("month"),
+        F.month(utc_date(PURCHASED_AT)).alias("month"),
         _log_days(end_of_promised_day - F.unix_micros(PURCHASED_AT)).alias("allowed"),
         _log_days(micros_between(PURCHASED_AT, DELIVERED_AT)).alias("taken"),
         ((F.col(DELIVERED_AT) < F.lit(cutoff)) & (F.col(DELIVERED_AT) >= F.col(PURCHASED_AT))).alias("is_past"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.times import month_number
-from cartlake.layers.silver import CATEGORY
+from cartlake.layers.silver import CATEGORY, PURCHASE_MONTH
 from cartlake.storage.scratch import materialize
 
 # How much a month weighs against the one after it, and how much of the trend each further month keeps.
@@ -21,7 +21,7 @@ DAMPING = 0.9
 
 def revenue_forecast(category_months: DataFrame, first_month: date, horizon: int = 3) -> DataFrame:
     """Forecast ``horizon`` months from the ``amount`` sold before ``first_month``, beside what came."""
-    age = month_number(F.lit(first_month)) - month_number("purchase_month") - 1
+    age = month_number(F.lit(first_month)) - month_number(PURCHASE_MONTH) - 1
     months = materialize(category_months.withColumn("age", age), "months")
     past = months.where("age >= 0")
 
@@ -30,10 +30,10 @@ def revenue_forecast(category_months: DataFrame, first_month: date, horizon: int
     weights = past.groupBy(CATEGORY).agg(F.sum(F.col("amount") * F.pow(SHARE_MEMORY, "age")).alias("weight"))
     share = F.zeroifnull(F.try_divide("weight", weights.agg(F.sum("weight")).scalar()))
     forecasts = weights.select(CATEGORY, share.alias("share"), F.posexplode(F.lit(totals)).alias("step", "total"))
-    dated = forecasts.withColumn("purchase_month", F.add_months(F.lit(first_month), F.col("step")))
-    return dated.join(months, [CATEGORY, "purchase_month"], "left").select(
+    dated = forecasts.withColumn(PURCHASE_MONTH, F.add_months(F.lit(first_month), F.col("step")))
+    return dated.join(months, [CATEGORY, PURCHASE_MONTH], "left").select(
         CATEGORY,
-        F.col("purchase_month").alias("forecast_month"),
+        F.col(PURCHASE_MONTH).alias("forecast_month"),
         F.round(F.zeroifnull("amount"), 2).alias("actual_revenue"),
         (F.col("share") * F.col("total")).alias("forecast_revenue"),
     )
@@ -48,5 +48,6 @@ def _total_trend(past: DataFrame) -> tuple[float, float]:
     def mean(value: Column) -> Column:
         return F.sum(weight * value) / F.sum(weight)
 
-    slope = -F.zeroifnull(F.try_divide(mean(age * amount) - mean(age) * mean(amount), mean(age * age) - mean(age) ** 2))
+    covariance, variance = mean(age * amount) - mean(age) * mean(amount), mean(age * age) - mean(age) ** 2
+    slope = -F.zeroifnull(F.try_divide(covariance, variance))
     return tuple(totals.agg(F.zeroifnull(mean(amount) + slope * mean(age)), slope).first())

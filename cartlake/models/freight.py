@@ -5,11 +5,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.layers.silver import PURCHASED_AT
+from cartlake.analytics.logistics import with_distance
+from cartlake.layers.silver import PURCHASED_AT, Silver
 from cartlake.models.linear import fit_linear
 from cartlake.operators.joins import lookup
 from cartlake.storage.scratch import materialize
 
+_SIDES = ("product_length_cm", "product_height_cm", "product_width_cm")
 # No real parcel or charge comes near this in any unit used here.
 _IMPLAUSIBLE = 1e7
 
@@ -18,13 +20,15 @@ def _plausible(value: Column) -> Column:
     return F.when((value >= 0) & (value < _IMPLAUSIBLE), value)
 
 
-def freight_quotes(shipped: DataFrame, products: DataFrame, cutoff: datetime) -> DataFrame:
-    """Learn from valid charges before ``cutoff``; quote later lines and those without a valid charge.
-
-    ``shipped`` holds sold items with their distance in ``km``.
-    """
-    volume = F.col("product_length_cm") * F.col("product_height_cm") * F.col("product_width_cm")
-    parcels = products.select("product_id", F.col("product_weight_g").alias("weight"), volume.alias("volume"))
+def freight_quotes(silver: Silver, bronze_sellers: DataFrame, centroids: DataFrame, cutoff: datetime) -> DataFrame:
+    """Learn from valid charges before ``cutoff``; quote later lines and those without a valid charge."""
+    sales = silver.sales(
+        "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value", "customer_id", PURCHASED_AT
+    )
+    shipped = with_distance(sales, silver, bronze_sellers, centroids)
+    parcels = silver.products("product_id", "product_weight_g", *_SIDES).selectExpr(
+        "product_id", "product_weight_g AS weight", f"{' * '.join(_SIDES)} AS volume"
+    )
     features = ["weight", "volume", "km", "price"]
     is_past = (F.col(PURCHASED_AT) < F.lit(cutoff)) & (F.col("freight_value") >= 0)
     lines = lookup(shipped, parcels, "product_id").select(

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.analytics.buyers import buyer_measures
-from cartlake.analytics.logistics import sales_with_distance, zip_centroids
+from cartlake.analytics.logistics import zip_centroids
 from cartlake.analytics.revenue import category_months
 from cartlake.datasets import GEOLOCATION, PRODUCTS, SELLERS
 from cartlake.layers.silver import Silver
@@ -25,34 +25,54 @@ NEW_PRODUCTS_SINCE = datetime(2024, 1, 1, tzinfo=UTC)
 
 
 def late_delivery_model(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
-    """Score how likely each new order is to arrive after its promised date."""
+    """Score, from what is known at checkout, how likely an order is to miss its promised day.
+
+    One row per delivered order purchased since the cutoff, with its ``late_probability`` beside
+    whether it ``is_late`` in fact.
+    """
     return late_probabilities(Silver.from_archive(Archive(spark, data_dir)), cutoff)
 
 
 def freight_cost_model(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
-    """Quote the freight of new order lines, and of those whose charge is missing or invalid."""
+    """Quote the freight of an order line from its parcel, its price and the distance that it travels.
+
+    One row per sold line that was purchased since the cutoff or whose charge is missing or negative,
+    with ``predicted_freight`` beside its own ``freight_value``.
+    """
     archive = Archive(spark, data_dir)
-    silver = Silver.from_archive(archive)
-    shipped = sales_with_distance(silver, archive.rows(SELLERS), zip_centroids(archive.rows(GEOLOCATION)))
-    return freight_quotes(shipped, silver.products, cutoff)
+    centroids = zip_centroids(archive.rows(GEOLOCATION))
+    return freight_quotes(Silver.from_archive(archive), archive.rows(SELLERS), centroids, cutoff)
 
 
 def product_category_model(spark: SparkSession, data_dir: str, cutoff: datetime = NEW_PRODUCTS_SINCE) -> DataFrame:
-    """Propose a category for products that lack one, and as a check on newly listed ones."""
+    """Propose a category from a product's measurements, to fill gaps in the catalogue and to check new listings.
+
+    One row per product that has no category or was first listed since the cutoff, with the
+    ``predicted_category`` beside any ``known_category``.
+    """
     return category_proposals(Archive(spark, data_dir).rows(PRODUCTS), cutoff)
 
 
 def category_revenue_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
-    """Forecast each category's delivered revenue for three months, starting with the cutoff's."""
+    """Forecast each category's delivered revenue for three months, starting with the cutoff's.
+
+    Three rows per category that had sold by then, with ``forecast_revenue`` beside ``actual_revenue``.
+    """
     first_month = cutoff.astimezone(UTC).date().replace(day=1)
     return revenue_forecast(category_months(Silver.from_archive(Archive(spark, data_dir))), first_month)
 
 
 def buyer_product_suggestions(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
-    """Suggest ten products to each buyer."""
+    """Suggest to every buyer ten products that they have not bought, best first.
+
+    Suggestions come from what other buyers bought next, filled up with best sellers.
+    """
     return product_suggestions(Silver.from_archive(Archive(spark, data_dir)), cutoff)
 
 
 def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group buyers into five segments of similar recency, frequency and spend."""
+    """Group buyers into five segments of similar recency, frequency and spend.
+
+    One row per buyer with those three measures. Segment 1 spends least on average and segment 5 most.
+    """
     return with_segments(buyer_measures(Silver.from_archive(Archive(spark, data_dir))))

@@ -30,9 +30,8 @@ def with_segments(measures: DataFrame, segments: int = 5) -> DataFrame:
     model = KMeans(k=segments, seed=SEED, tol=0.01).fit(buyers.select(array_to_vector("point").alias("features")))
     centres, spends = _occupied(buyers, [centre.tolist() for centre in model.clusterCenters()], segments)
     by_spend = sorted(spends, key=lambda index: (spends[index], index))
-    return buyers.withColumn("segment", F.array_position(F.lit(by_spend), _nearest(centres)["index"]).cast("int")).drop(
-        "point"
-    )
+    segment = F.array_position(F.lit(by_spend), _nearest(centres)["index"]).cast("int")
+    return buyers.withColumn("segment", segment).drop("point")
 
 
 def _nearest(centres: Sequence[Point]) -> Column:

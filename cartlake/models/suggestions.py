@@ -11,12 +11,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.analytics.buyers import BUYER
-from cartlake.layers.silver import PURCHASED_AT, Silver
+from cartlake.layers.silver import BUYER, PURCHASED_AT, Silver
 from cartlake.operators.joins import lookup
 from cartlake.operators.keyed import top_per_key, union_all
 from cartlake.operators.sequences import Sequences, following, overall, sum_before
-from cartlake.session import side_by_side
+from cartlake.session import in_parallel
 from cartlake.storage.scratch import materialize
 
 POPULARITY_WEIGHT = 3
@@ -29,13 +28,18 @@ def product_suggestions(silver: Silver, cutoff: datetime, count: int = 10) -> Da
 
     A buyer gets fewer than ``count`` only if no more such products exist.
     """
-    sold = silver.sales.where((F.col(PURCHASED_AT) < F.lit(cutoff)) & F.isnotnull("product_id"))
-    owned = silver.with_buyer(sold).groupBy(BUYER, "product_id").agg(F.min(PURCHASED_AT).alias("since"))
+    sold = silver.sales("customer_id", "product_id", PURCHASED_AT).where(F.isnotnull("product_id"))
+    owned = (
+        lookup(sold.where(F.col(PURCHASED_AT) < F.lit(cutoff)), silver.buyers(), "customer_id", "inner")
+        .groupBy(BUYER, "product_id")
+        .agg(F.min(PURCHASED_AT).alias("since"))
+    )
     owned = materialize(owned, "owned")
     chart = _popularity_chart(owned)
 
-    sources = (lambda: _related_candidates(owned, chart), lambda: _popular_candidates(owned, chart, count))
-    candidates = side_by_side(owned.sparkSession, lambda source: source(), sources)
+    candidates = in_parallel(
+        owned.sparkSession, lambda: _related_candidates(owned, chart), lambda: _popular_candidates(owned, chart, count)
+    )
     scores = (
         union_all([*candidates, owned])
         .groupBy(BUYER, "product_id")

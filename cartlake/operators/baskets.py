@@ -1,33 +1,28 @@
-"""Exact measures of which items occur together, without pairing up the members of a bulk basket."""
+"""Exact measures of which items occur together, without pairing up the members of a bulk basket.
 
-from functools import cached_property
+Pairs are formed directly only in baskets of at most ``bulk_size`` members, so their number stays
+linear in the input. Larger baskets take another route to the same result; none is cut or left out.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import having_keys, lookup
 from cartlake.operators.keyed import top_per_key
-from cartlake.storage.scratch import materialize
+from cartlake.session import in_parallel
+from cartlake.storage.scratch import Scratch, materialize
 
 BULK_SIZE = 64
 _TILE_SIZE = 1_000
 
 
 class Baskets:
-    """The distinct members of baskets. Those above ``bulk_size`` take another route to the same result."""
+    """The distinct ``members`` of baskets, and the ``supports`` that count the baskets of each item."""
 
     def __init__(self, rows: DataFrame, basket: str, item: str, bulk_size: int = BULK_SIZE):
         self.members = materialize(rows.select(basket, item).toDF("basket", "item").dropna().distinct(), "members")
-        self._is_bulk = F.col("size") > bulk_size
-
-    @cached_property
-    def supports(self) -> DataFrame:
-        """Each ``item`` with its ``support``, the number of baskets that hold it."""
-        return self.members.groupBy("item").agg(F.count("*").alias("support"))
-
-    @cached_property
-    def _shared(self) -> DataFrame:
-        return _in_company(self.members)
+        self.supports = self.members.groupBy("item").agg(F.count("*").alias("support"))
+        self._bulk_size = bulk_size
 
     def frequent_pairs(self, min_support: int) -> DataFrame:
         """Each ``item`` and greater ``other`` that are ``together`` in at least ``min_support`` baskets.
@@ -36,32 +31,58 @@ class Baskets:
         largest bulk baskets; a frequent pair must still meet in the smallest basket that it shares.
         The baskets that were sat out are then checked for just the pairs that met.
         """
-        members = _in_company(having_keys(self.supports.where(F.col("support") >= min_support), "item")(self.members))
-        largest_first = [F.desc("size"), F.desc("basket")]
-        sat_out = top_per_key(members.where(self._is_bulk), ["item"], largest_first, min_support - 1)
-        present = lookup(members, sat_out.select("basket", "item"), ["basket", "item"], "left_anti")
+        frequent = self.members.transform(having_keys(self.supports.where(F.col("support") >= min_support), "item"))
+        members = materialize(lookup(frequent, _shared_baskets(frequent), "basket", "inner"), "members")
+        in_bulk = members.where(F.col("size") > self._bulk_size)
+
+        sat_out = top_per_key(in_bulk, ["item"], [F.desc("size"), F.desc("basket")], min_support - 1)
+        still_in_bulk = lookup(in_bulk, sat_out.select("basket", "item"), ["basket", "item"], "left_anti")
+        present = members.where(F.col("size") <= self._bulk_size).union(still_in_bulk)
         met = _pair_up(present, present).where("item < other").groupBy("item", "other").count()
         met = materialize(met, "pairs")
 
         either = met.select("item", "other", F.explode(F.array("item", "other")).alias("absent"))
-        to_check = lookup(either, sat_out.selectExpr("item AS absent", "basket"), "absent", "inner")
-        partner = to_check.withColumn("partner", F.expr("if(absent = item, other, item)"))
-        bulk_members = members.where(self._is_bulk).selectExpr("basket", "item AS partner")
-        confirmed = having_keys(bulk_members, "basket", "partner")(partner).select("item", "other", "basket").distinct()
-        return (
-            met.union(confirmed.select("item", "other", F.lit(1)))
+        missed = (
+            lookup(either, sat_out.selectExpr("item AS absent", "basket"), "absent", "inner")
+            .withColumn("partner", F.expr("if(absent = item, other, item)"))
+            .transform(having_keys(in_bulk.selectExpr("basket", "item AS partner"), "basket", "partner"))
             .groupBy("item", "other")
-            .agg(F.sum("count").alias("together"))
-            .where(F.col("together") >= min_support)
+            .agg(F.count_distinct("basket").alias("count"))
+        )
+        together = met.union(missed).groupBy("item", "other").agg(F.sum("count").alias("together"))
+        return together.where(F.col("together") >= min_support)
+
+    def graph(self) -> "BasketGraph":
+        """The graph that links items by the baskets they share."""
+        return BasketGraph(self.members, self._bulk_size)
+
+
+class BasketGraph:
+    """Items linked by shared baskets, held as memberships rather than as links.
+
+    Baskets and items are numbered once, so that the many shuffles that follow carry 8-byte keys.
+    """
+
+    def __init__(self, members: DataFrame, bulk_size: int):
+        self.spark = members.sparkSession
+        self._is_bulk = F.col("size") > bulk_size
+        # The numbers depend on the partitioning, so they are stored before anything refers to them.
+        number = F.monotonically_increasing_id()
+        baskets, self._items = in_parallel(
+            self.spark,
+            lambda: materialize(_shared_baskets(members).withColumn("basket_no", number), "baskets"),
+            lambda: materialize(members.select("item").distinct().withColumn("item_no", number), "items"),
         )
+        numbered = lookup(lookup(members, baskets, "basket", "inner"), self._items, "item", "inner")
+        self._members = materialize(numbered.selectExpr("basket_no AS basket", "item_no AS item", "size"), "members")
 
     def neighbour_counts(self) -> DataFrame:
         """Each ``item`` that shares a basket, with its ``neighbour_count`` of distinct other items.
 
-        Items that lie in exactly the same bulk baskets reach the same items through them, so that set
-        is worked out once for all of them, keyed by a 128-bit digest of the baskets.
+        Items that lie in exactly the same bulk baskets form a circle, known by a 128-bit digest of those
+        baskets. They all reach the same items through them, so that set is worked out once per circle.
         """
-        bulk, small = self._shared.where(self._is_bulk), self._shared.where(~self._is_bulk)
+        bulk, small = self._members.where(self._is_bulk), self._members.where(~self._is_bulk)
         digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2)))
         circles = bulk.groupBy("item").agg(digest.alias("circle"))
         delegates = lookup(bulk, circles.groupBy("circle").agg(F.min("item").alias("item")), "item", "inner")
@@ -72,7 +93,7 @@ class Baskets:
         nearby = _pair_up(small, small).where("item != other").select("item", "other").distinct()
         only_nearby = lookup(lookup(nearby, circles, "item"), reach, ["circle", "other"], "left_anti")
         found = through_bulk.union(only_nearby.select("item", F.lit(1)))
-        return found.groupBy("item").agg(F.sum("found").alias("neighbour_count"))
+        return self._named(found.groupBy("item").agg(F.sum("found").alias("neighbour_count")), "neighbour_count")
 
     def page_rank(self, iterations: int, damping: float) -> DataFrame:
         """The PageRank ``score`` of each ``item``, where a link weighs the number of shared baskets.
@@ -80,24 +101,30 @@ class Baskets:
         Links are never formed. Each item puts its score per unit of link weight into each of its
         baskets and takes out what the others put in, so an iteration is linear in the memberships.
         """
-        members = self._shared
         link_weight = F.sum(F.col("size") - 1).alias("link_weight")
-        items = members.groupBy("item").agg(link_weight)
+        items = self._members.groupBy("item").agg(link_weight)
         even_share = 1 / max(items.count(), 1)
         scores = items.withColumn("score", F.lit(even_share))
-        score = (1 - damping) * even_share + damping * F.sum(F.col("pool") - F.col("stake"))
-        for _ in range(iterations):
-            stakes = lookup(members, scores.selectExpr("item", "score / link_weight AS stake"), "item", "inner")
-            pools = stakes.groupBy("basket").agg(F.sum("stake").alias("pool"))
-            taken = lookup(stakes, pools, "basket", "inner").groupBy("item").agg(link_weight, score.alias("score"))
-            scores = materialize(taken, "scores")
-        return scores.select("item", "score")
-
-
-def _in_company(members: DataFrame) -> DataFrame:
-    """The members of baskets with more than one, each with its basket's ``size``."""
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
-    return materialize(lookup(members, sizes, "basket", "inner"), "members")
+        new_score = (1 - damping) * even_share + damping * F.sum(F.col("pool") - F.col("stake"))
+
+        with Scratch(self.spark, "scores") as scratch:
+            for _ in range(iterations):
+                item_stakes = scores.selectExpr("item", "score / link_weight AS stake")
+                stakes = lookup(self._members, item_stakes, "item", "inner")
+                pools = stakes.groupBy("basket").agg(F.sum("stake").alias("pool"))
+                shares = lookup(stakes, pools, "basket", "inner")
+                scores = scratch.keep(shares.groupBy("item").agg(link_weight, new_score.alias("score")))
+            return self._named(scores, "score")
+
+    def _named(self, measured: DataFrame, measure: str) -> DataFrame:
+        """Store a measure of numbered items under their own names."""
+        numbered = measured.withColumnRenamed("item", "item_no")
+        return materialize(self._items.join(numbered, "item_no").select("item", measure), measure)
+
+
+def _shared_baskets(members: DataFrame) -> DataFrame:
+    """The baskets with more than one member, each with its ``size``."""
+    return members.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
 
 
 def _pair_up(left: DataFrame, right: DataFrame) -> DataFrame:

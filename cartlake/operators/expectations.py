@@ -26,6 +26,7 @@ class Expectation:
 
     @property
     def broken(self) -> Column:
+        """Whether a row breaks the rule; never null."""
         return F.expr(f"({self.condition}) IS NOT TRUE")
 
 
@@ -51,14 +52,18 @@ def is_rejected(rules: Sequence[Expectation]) -> Column:
     return ~is_accepted(rules).eqNullSafe(True)
 
 
-def broken_rules(rules: Sequence[Expectation]) -> Column:
-    """The names of the drop and fail rules that a row breaks, ascending and joined by commas."""
+def broken_rules(rules: Sequence[Expectation], in_group: bool = False) -> Column:
+    """The names of the drop and fail rules that a row breaks, ascending and joined by commas.
+
+    With ``in_group``, an aggregate of the rules that any row of the group breaks.
+    """
     ordered = sorted(_rejecting(rules), key=lambda rule: rule.name)
-    return F.concat_ws(",", *(F.when(rule.broken, rule.name) for rule in ordered))
+    names = (F.when(F.bool_or(rule.broken) if in_group else rule.broken, rule.name) for rule in ordered)
+    return F.concat_ws(",", *names)
 
 
-def rule_counts(rows: DataFrame, rules: Sequence[Expectation]) -> DataFrame:
-    """One row per rule with ``rule_name``, ``action``, ``passed`` and ``failed``, from one pass."""
+def rule_counts(rows: DataFrame, rules: Sequence[Expectation], by: Sequence[str] = ()) -> DataFrame:
+    """One row per rule, and per group of ``by``, with ``rule_name``, ``action``, ``passed`` and ``failed``."""
     outcomes = (
         F.struct(
             F.lit(rule.name).alias("rule_name"),
@@ -68,7 +73,7 @@ def rule_counts(rows: DataFrame, rules: Sequence[Expectation]) -> DataFrame:
         )
         for rule in rules
     )
-    return rows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    return rows.groupBy(*by).agg(F.array(*outcomes).alias("outcomes")).select(*by, F.inline("outcomes"))
 
 
 def enforce(rows: DataFrame, rules: Sequence[Expectation]) -> None:

@@ -15,26 +15,39 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def _pick_per_key(
-    rows: DataFrame, keys: Sequence[str], sequence: Sequence[str], pick: Callable[[Column], Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    sequence: Sequence[str],
+    columns: Sequence[str],
+    pick: Callable[[Column], Column],
 ) -> DataFrame:
     ranking = [*sequence, *(name for name in rows.columns if name not in (*keys, *sequence))]
+    while ranking and ranking[-1] not in columns:
+        ranking.pop()
     picked = rows.groupBy(*keys).agg(pick(F.struct(*ranking)).alias("_row"))
-    return picked.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))
+    return picked.select(*(name if name in keys else f"_row.{name}" for name in columns))
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], sequence: Sequence[str] = ()) -> DataFrame:
-    """The greatest whole row of each key by ``sequence``, then by the other columns in order.
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], sequence: Sequence[str] = (), columns: Sequence[str] | None = None
+) -> DataFrame:
+    """The greatest row of each key by ``sequence``, then by the other columns in order.
 
     The order is total, so the result does not depend on row order or on how the rows were cut into
     batches. Nulls rank lowest and null keys are equal. As an aggregate it reduces a hot key in
     every task before the shuffle.
+
+    Name the wanted ``columns`` here rather than selecting them afterwards. A column that ranks after
+    all of them cannot change their values and is never read, which the optimizer cannot work out.
     """
-    return _pick_per_key(rows, keys, sequence, F.max)
+    return _pick_per_key(rows, keys, sequence, columns or rows.columns, F.max)
 
 
-def earliest_per_key(rows: DataFrame, keys: Sequence[str], sequence: Sequence[str] = ()) -> DataFrame:
-    """The smallest whole row of each key, in the order of ``latest_per_key``."""
-    return _pick_per_key(rows, keys, sequence, F.min)
+def earliest_per_key(
+    rows: DataFrame, keys: Sequence[str], sequence: Sequence[str] = (), columns: Sequence[str] | None = None
+) -> DataFrame:
+    """The smallest row of each key, in the order of ``latest_per_key``."""
+    return _pick_per_key(rows, keys, sequence, columns or rows.columns, F.min)
 
 
 def top_per_key(

@@ -70,3 +70,7 @@ class BatchBranch(Branch):
 
     def silver(self, dataset: Dataset) -> DataFrame:
         return self.silver_table(dataset).read().drop(SILVER_TIME)
+
+    def obsolete_paths(self) -> list[str]:
+        tables = [*map(self.bronze_table, ALL_DATASETS), *map(self.silver_table, CORE_DATASETS)]
+        return [path for table in tables for path in table.obsolete_paths()] + super().obsolete_paths()

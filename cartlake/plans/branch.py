@@ -11,6 +11,7 @@ from cartlake.layers.gold import GOLD_SPECS, SALES_COLUMNS, GoldSpec, overview
 from cartlake.layers.silver import Silver
 from cartlake.operators.keyed import union_all
 from cartlake.session import side_by_side
+from cartlake.storage.scratch import Scratch
 from cartlake.storage.tables import Table
 
 GOLD_TIME = "_gold_time"
@@ -53,12 +54,14 @@ class Branch(ABC):
 
     def build_gold(self) -> None:
         """Rebuild the four gold tables, joining items with orders only once."""
-        silver = Silver(self.silver).sharing_sales(*SALES_COLUMNS)
-        side_by_side(
-            self.spark,
-            lambda spec: publish_gold(gold_table(self.spark, self.root, spec), spec.build(silver)),
-            GOLD_SPECS,
-        )
+        silver = Silver.from_tables(self.silver)
+        with Scratch(self.spark, "sales") as scratch:
+            silver = silver.with_stored_sales(scratch.keep(silver.sales(*SALES_COLUMNS)))
+            side_by_side(
+                self.spark,
+                lambda spec: publish_gold(gold_table(self.spark, self.root, spec), spec.build(silver)),
+                GOLD_SPECS,
+            )
 
     def gold_overview(self) -> DataFrame:
         """The rows of all four gold tables together."""
@@ -89,3 +92,7 @@ class Branch(ABC):
         """Offer the tables as they stand now to SQL, under names such as ``silver_orders``."""
         for (layer, name), table in self.tables().items():
             table.createOrReplaceTempView(f"{prefix}{layer}_{name}")
+
+    def obsolete_paths(self) -> list[str]:
+        """The folders that later runs have superseded. Nothing here deletes them, as a reader may still be at work."""
+        return [path for spec in GOLD_SPECS for path in gold_table(self.spark, self.root, spec).obsolete_paths()]

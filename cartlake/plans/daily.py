@@ -4,7 +4,9 @@
             +-> stream_refresh
 """
 
-from collections.abc import Collection
+import logging
+import time
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +14,13 @@ from pyspark.sql import functions as F
 from cartlake.operators.keyed import union_all
 from cartlake.plans.batch import BatchBranch
 from cartlake.plans.stream import StreamBranch
-from cartlake.session import side_by_side
+from cartlake.session import in_parallel
 from cartlake.sources.base import FileSource, TopicSource
 
 TASKS = ("ingest", "batch_silver", "batch_gold", "stream_refresh")
 
+_log = logging.getLogger(__name__)
+
 
 class DailyJob:
     """Both branches under one output folder; ``keep`` and ``strict`` are those of ``StreamBranch``."""
@@ -29,28 +33,38 @@ class DailyJob:
     def run(self, files: FileSource, topic: TopicSource | None = None, tasks: Collection[str] = TASKS) -> None:
         """Run the named tasks. A failure stops the tasks that depend on it, but not the other branch.
 
-        Tasks hand over data only through stored tables, so a failed one can be run again alone.
+        Tasks hand over data only through stored tables, so a failed one can be run again alone. The
+        error that is raised has a note with its name.
         """
         if unknown := set(tasks) - set(TASKS):
             raise ValueError(f"unknown tasks {sorted(unknown)}; choose from {TASKS}")
 
-        def batch_branch() -> None:
-            if "batch_silver" in tasks:
-                self.batch.build_silver()
-            if "batch_gold" in tasks:
-                self.batch.build_gold()
+        def task(name: str, work: Callable[..., object], *arguments: object) -> None:
+            if name not in tasks:
+                return
+            started = time.monotonic()
+            try:
+                work(*arguments)
+            except Exception as error:
+                _log.error("task %s failed", name)
+                error.add_note(f"in task {name} of the daily job")
+                raise
+            _log.info("task %s took %.1f s", name, time.monotonic() - started)
 
-        def stream_branch() -> None:
-            if "stream_refresh" in tasks:
-                self.stream.refresh(files, topic)
+        def batch_branch() -> None:
+            task("batch_silver", self.batch.build_silver)
+            task("batch_gold", self.batch.build_gold)
 
-        if "ingest" in tasks:
-            self.batch.ingest(files)
-        side_by_side(self.spark, lambda branch: branch(), (batch_branch, stream_branch))
+        task("ingest", self.batch.ingest, files)
+        in_parallel(self.spark, batch_branch, lambda: task("stream_refresh", self.stream.refresh, files, topic))
 
     def row_counts(self) -> DataFrame:
-        """``branch``, ``layer``, ``dataset`` and ``row_count`` of all 32 stored tables."""
+        """``branch``, ``layer``, ``dataset`` and ``row_count`` of the stored tables; 32 after a whole run."""
         branches = {"batch": self.batch, "stream": self.stream}
         return union_all(
             branch.row_counts().select(F.lit(name).alias("branch"), "*") for name, branch in branches.items()
         )
+
+    def obsolete_paths(self) -> list[str]:
+        """The folders of both branches that a retention job may delete."""
+        return self.batch.obsolete_paths() + self.stream.obsolete_paths()

@@ -146,3 +146,13 @@ class CustomerFeed:
         )
         self.feed.append(changes)
         return self.feed.read()
+
+    def periods(self) -> DataFrame:
+        """The published versions, each valid from its delivery until the customer's next change."""
+        next_change = F.lead("file_time").over(Window.partitionBy("customer_id").orderBy("file_time"))
+        return self.feed.read().select(
+            *CUSTOMERS.columns,
+            F.col("file_time").alias("valid_from"),
+            next_change.alias("valid_to"),
+            next_change.isNull().alias("is_current"),
+        )

@@ -1,7 +1,8 @@
 """The table-building jobs, run over an archive folder.
 
 Each stores its tables under ``output_dir``, or in scratch space without one, and returns what it
-built. Some replay history in two steps, first as the archive stood at an earlier date and then in full.
+built. Some replay history in two steps, first as the archive stood at an earlier date and then in
+full. A delivery is all rows that landed at one time.
 """
 
 from datetime import UTC, datetime
@@ -9,15 +10,27 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.datasets import CUSTOMERS, ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS, ORDERS, PRODUCTS, Dataset
+from cartlake.datasets import (
+    CUSTOMERS,
+    ORDER_ITEMS,
+    ORDER_PAYMENTS,
+    ORDER_REVIEWS,
+    ORDERS,
+    PRODUCTS,
+    SELLERS,
+    SOURCE_FILE,
+    Dataset,
+)
 from cartlake.layers import gold
 from cartlake.layers.bronze import received_rows
-from cartlake.layers.silver import Silver, latest_reviews, order_versions
+from cartlake.layers.silver import Silver, order_versions
+from cartlake.layers.specs import LATEST_REVIEWS, LATEST_SELLERS
 from cartlake.plans.batch import BatchBranch
 from cartlake.plans.branch import gold_table, publish_gold
 from cartlake.plans.deliveries import CustomerFeed, OrderGate, OrderMerge
 from cartlake.plans.restatement import MonthlyRestatement
 from cartlake.plans.stream import StreamBranch
+from cartlake.plans.uploads import UploadLoad
 from cartlake.sources.archive import Archive
 from cartlake.storage.scratch import output_folder
 from cartlake.storage.tables import Table
@@ -27,10 +40,39 @@ THIRD_QUARTER_CLOSE = datetime(2024, 10, 1, tzinfo=UTC)
 PREVIEW_ROWS = 10
 
 
+def stream_medallion_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take all new messages and files through the streaming branch, and return its four gold tables together.
+
+    One row per ``gold_table`` and ``group_label``, which is the category, state, month or payment type.
+    Orders without a readable purchase time are set aside rather than stopping the run.
+    """
+    archive, branch = Archive(spark, data_dir), StreamBranch(spark, output_folder(spark, output_dir))
+    branch.update(files=archive, topic=archive)
+    return branch.gold_overview()
+
+
+def stream_full_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, built_at: datetime = THIRD_QUARTER_CLOSE
+) -> DataFrame:
+    """Rebuild a streaming branch from the start of its sources, as is needed after a change of its rules.
+
+    Returns the size of each of the 14 tables before and after, and for bronze the source rows read.
+    If the folder holds no branch yet, one is first built as the archive stood at ``built_at``.
+    """
+    archive, branch = Archive(spark, data_dir), StreamBranch(spark, output_folder(spark, output_dir))
+    if not branch.is_built():
+        branch.update(files=archive.before(built_at), topic=archive.before(built_at))
+    before = branch.row_counts().withColumnRenamed("row_count", "rows_before")
+    rows_read = branch.refresh(files=archive, topic=archive)
+    after = branch.row_counts().withColumnRenamed("row_count", "rows_after")
+    read = F.coalesce(*(F.when(F.col("dataset") == name, rows) for name, rows in rows_read.items())).cast("bigint")
+    return before.join(after, ["layer", "dataset"]).withColumn("rows_read", F.when(F.col("layer") == "bronze", read))
+
+
 def _backfill(
     archive: Archive, output_dir: str | None, dataset: Dataset, first_close: datetime = HALF_YEAR_CLOSE
 ) -> DataFrame:
-    """Build a batch silver table as of ``first_close``, then merge the whole archive into it."""
+    """Build a batch silver table as of ``first_close`` unless it exists, then merge the whole archive into it."""
     branch = BatchBranch(archive.spark, output_folder(archive.spark, output_dir))
     runs = [archive] if branch.silver_table(dataset).exists() else [archive.before(first_close), archive]
     for files in runs:
@@ -40,45 +82,83 @@ def _backfill(
 
 
 def batch_silver_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean the order files and merge them by order id."""
+    """Load the order files into bronze and merge them into the batch branch's silver table.
+
+    One row per order, from the file that landed last, with typed times, a lower-case status and a
+    ``_quality_flag``. Rows without an order id, a customer id or a readable purchase time are dropped.
+    """
     return _backfill(Archive(spark, data_dir), output_dir, ORDERS)
 
 
 def batch_silver_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Type the customer files and merge them by account id and person id."""
+    """Load the customer files into bronze and merge them into the batch branch's silver table.
+
+    The key is the account together with the person, so an account that changed hands has two rows.
+    No row is rejected. As in SQL's MERGE, a row with a null in its key is inserted again by every run.
+    """
     return _backfill(Archive(spark, data_dir), output_dir, CUSTOMERS)
 
 
 def batch_silver_order_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Type the order lines and merge them by order and line number."""
+    """Load the order lines into bronze and merge them into the batch branch's silver table.
+
+    The key is the order with the line number, and the file that landed last wins, whatever its price.
+    As in SQL's MERGE, a row with a null in its key is inserted again by every run.
+    """
     return _backfill(Archive(spark, data_dir), output_dir, ORDER_ITEMS)
 
 
 def batch_silver_order_payments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Type the payments and merge them by order and payment number."""
+    """Load the payments into bronze and merge them into the batch branch's silver table.
+
+    The key is the order with the payment number, and the file that landed last wins, whatever its value.
+    As in SQL's MERGE, a row with a null in its key is inserted again by every run.
+    """
     return _backfill(Archive(spark, data_dir), output_dir, ORDER_PAYMENTS)
 
 
 def batch_silver_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Type the product files and merge them by product id, keeping products without a category."""
+    """Load the product files into bronze and merge them into the batch branch's silver table.
+
+    One row per product with typed measurements, even if it has no category. As in SQL's MERGE, a row
+    without a product id is inserted again by every run.
+    """
     return _backfill(Archive(spark, data_dir), output_dir, PRODUCTS)
 
 
 def silver_orders_preview(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the orders and show any ten rows of the merged table."""
+    """Load the orders and show any ten rows of the merged table, as a quick look at the outcome."""
     return batch_silver_orders(spark, data_dir, output_dir).limit(PREVIEW_ROWS)
 
 
+def _silver_table(spark: SparkSession, output_dir: str | None, dataset: Dataset) -> Table:
+    return Table(spark, f"{output_folder(spark, output_dir)}/silver/{dataset.name}")
+
+
 def latest_order_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Take reviews on to silver: the last valid one of each order."""
-    table = Table(spark, f"{output_folder(spark, output_dir)}/silver/{ORDER_REVIEWS.name}")
-    return table.overwrite(latest_reviews(Archive(spark, data_dir).rows(ORDER_REVIEWS)))
+    """Store one review per order, so that joining reviews cannot multiply orders.
+
+    Of an order's reviews with a score from 1 to 5, the one answered last is kept, with its text unchanged.
+    """
+    columns = ["order_id", "review_id", "review_score", "review_text", "review_answered_at"]
+    reviews = LATEST_REVIEWS.current(Archive(spark, data_dir).rows(ORDER_REVIEWS), columns)
+    return _silver_table(spark, output_dir, ORDER_REVIEWS).overwrite(reviews)
+
+
+def latest_sellers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each seller's current address, as a dimension that order lines can be joined with.
+
+    One whole row per seller, from the file that landed last, with a numeric postal prefix and a trimmed state.
+    """
+    sellers = LATEST_SELLERS.current(Archive(spark, data_dir).rows(SELLERS), SELLERS.columns)
+    return _silver_table(spark, output_dir, SELLERS).overwrite(sellers)
 
 
 def order_versions_view(spark: SparkSession, data_dir: str, name: str = "order_versions") -> DataFrame:
-    """Offer every accepted version of every order to SQL as a view that stores nothing.
+    """Offer every accepted version of every order to SQL, as a view that stores nothing.
 
-    Spark caches file listings; after ``REFRESH TABLE order_versions`` the view includes new files.
+    A row tells its ``origin`` (``file`` or ``topic``), its ``arrival_time`` and whether its status is
+    unknown. Spark caches file listings; after ``REFRESH TABLE order_versions`` the view includes new files.
     """
     order_versions(received_rows(Archive(spark, data_dir), ORDERS)).createOrReplaceTempView(name)
     return spark.table(name)
@@ -90,70 +170,109 @@ def _rebuild_gold(spec: gold.GoldSpec, spark: SparkSession, data_dir: str, outpu
 
 
 def gold_revenue_by_category(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Revenue and freight of delivered orders by product category, greatest revenue first."""
+    """Rebuild the revenue and freight of delivered orders by product category, greatest revenue first.
+
+    Items of unknown products are ``uncategorized``. ``total_orders`` counts item rows.
+    """
     return _rebuild_gold(gold.REVENUE_BY_CATEGORY, spark, data_dir, output_dir)
 
 
 def gold_revenue_by_region(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Revenue of delivered orders by the customer's current state, greatest first."""
+    """Rebuild the revenue of delivered orders by the customer's current state, greatest first.
+
+    Orders of unknown customers are left out. ``total_orders`` counts item rows.
+    """
     return _rebuild_gold(gold.REVENUE_BY_REGION, spark, data_dir, output_dir)
 
 
 def gold_monthly_trends(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Volume and revenue of delivered orders by month of purchase, in calendar order."""
+    """Rebuild the volume and revenue of delivered orders by UTC month of purchase, in calendar order.
+
+    An order counts in its own month however late its rows arrive. ``total_orders`` counts item rows.
+    """
     return _rebuild_gold(gold.MONTHLY_TRENDS, spark, data_dir, output_dir)
 
 
 def gold_payment_breakdown(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The payments of delivered orders by type, greatest value first."""
+    """Rebuild the number, value and average size of delivered orders' payments by type, greatest value first.
+
+    An order that was paid in several ways counts under each. Unknown types are kept as they were sent.
+    """
     return _rebuild_gold(gold.PAYMENT_BREAKDOWN, spark, data_dir, output_dir)
 
 
 def gold_monthly_restatement(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, published_at: datetime = THIRD_QUARTER_CLOSE
 ) -> DataFrame:
-    """Restate the monthly table, first published at an earlier close, and list the months that changed."""
+    """Correct the published monthly figures after new and late rows, and list what their readers must be told.
+
+    One row per month that was ``added``, ``removed`` or ``changed``, with its figures before and after.
+    If the folder holds no table yet, one is first published as the archive stood at ``published_at``.
+    """
     archive, months = Archive(spark, data_dir), MonthlyRestatement(spark, output_folder(spark, output_dir))
     if not months.table.exists():
         months.publish(Silver.from_archive(archive.before(published_at)))
     return months.restate(Silver.from_archive(archive))
 
 
-def stream_medallion_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Update the whole streaming branch and return its four gold tables together."""
-    archive, branch = Archive(spark, data_dir), StreamBranch(spark, output_folder(spark, output_dir))
-    branch.update(files=archive, topic=archive)
-    return branch.gold_overview()
-
-
-def stream_full_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, built_at: datetime = THIRD_QUARTER_CLOSE
-) -> DataFrame:
-    """Refresh a streaming branch in full, and compare the size of every table before and after.
+def incremental_order_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge only the new deliveries of orders into silver, instead of reading all of bronze again.
 
-    If the folder holds no branch yet, one is first built as the archive stood at ``built_at``.
+    Returns the ledger: per delivery, the orders inserted, updated and left unchanged, and the table's
+    size afterwards. ``lost_delivery_times`` exposes stale exports that erased a known delivery time.
     """
-    archive, branch = Archive(spark, data_dir), StreamBranch(spark, output_folder(spark, output_dir))
-    if not branch.is_built():
-        branch.update(files=archive.before(built_at), topic=archive.before(built_at))
-    before = branch.row_counts().withColumnRenamed("row_count", "rows_before")
-    rows_read = branch.refresh(files=archive, topic=archive)
-    after = branch.row_counts().withColumnRenamed("row_count", "rows_after")
-    read = F.coalesce(*(F.when(F.col("dataset") == name, rows) for name, rows in rows_read.items())).cast("bigint")
-    return before.join(after, ["layer", "dataset"]).withColumn("rows_read", F.when(F.col("layer") == "bronze", read))
-
-
-def incremental_order_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge each new delivery of orders, and report what it inserted, changed and lost."""
     return OrderMerge(spark, output_folder(spark, output_dir)).load(Archive(spark, data_dir).rows(ORDERS))
 
 
 def fail_rule_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load each new delivery of orders unless a row breaks the fail rule, and report the outcomes."""
+    """Load each new delivery of orders whole or not at all; one unreadable purchase time aborts it.
+
+    Returns the ledger: per delivery, its rows and ``violations``, whether it was ``committed`` or
+    ``aborted``, the rows that it added, and the distinct orders in the table afterwards.
+    """
     ledger = OrderGate(spark, output_folder(spark, output_dir)).load(Archive(spark, data_dir).rows(ORDERS))
     return ledger.drop("broken_rule")
 
 
 def customer_change_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish what each new delivery inserted or changed among the customers."""
+    """Publish what each new delivery changed among the customers, so that consumers need not read them all.
+
+    One row per customer and delivery that was an ``insert`` or a real ``update``, with the new fields and
+    the ``previous_state``. Replayed in time order, the feed gives the silver table.
+    """
     return CustomerFeed(spark, output_folder(spark, output_dir)).load(Archive(spark, data_dir).rows(CUSTOMERS))
+
+
+def customer_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep every version of every customer with its period of validity, for joins as of any past time.
+
+    Brings the change feed up to date and reads it as a type 2 dimension: a version is valid from its
+    delivery until the next one that changed anything, and the last ``is_current``.
+    """
+    feed = CustomerFeed(spark, output_folder(spark, output_dir))
+    feed.load(Archive(spark, data_dir).rows(CUSTOMERS))
+    return feed.periods()
+
+
+def _load_uploads(dataset: Dataset, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+    bronze = UploadLoad(spark, output_folder(spark, output_dir), dataset).load(Archive(spark, data_dir).uploads())
+    return bronze.select(F.col(SOURCE_FILE).alias("file_name"), *dataset.columns, "malformed")
+
+
+def inbox_orders_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load new hand-uploaded order files into bronze, finding columns by header name whatever the layout.
+
+    Returns every loaded record as text. A field that is absent or empty is null, and a record with more
+    or fewer fields than its header is kept but marked ``malformed``.
+    """
+    return _load_uploads(ORDERS, spark, data_dir, output_dir)
+
+
+def inbox_order_items_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the lines of hand-uploaded orders, which arrive in no other way, like ``inbox_orders_ingest``."""
+    return _load_uploads(ORDER_ITEMS, spark, data_dir, output_dir)
+
+
+def inbox_order_payments_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the payments of hand-uploaded orders, which arrive in no other way, like ``inbox_orders_ingest``."""
+    return _load_uploads(ORDER_PAYMENTS, spark, data_dir, output_dir)

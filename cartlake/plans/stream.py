@@ -7,7 +7,8 @@ from copy import copy
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.datasets import CORE_DATASETS, Dataset
+from cartlake.datasets import CORE_DATASETS, ORDERS, Dataset
+from cartlake.layers.silver import is_delivered
 from cartlake.layers.specs import STREAM_SPECS
 from cartlake.operators.keyed import union_all
 from cartlake.plans.branch import Branch
@@ -36,8 +37,7 @@ class StreamBranch(Branch):
         self._folder = Folder(spark, folder)
         self._flow = FLOWS[keep]
         self._strict = strict
-        published = (n for n in self._generations() if self._folder.has(f"generation-{n}/{_PUBLISHED}"))
-        super().__init__(spark, f"{self._folder.path}/generation-{next(published, 0)}")
+        super().__init__(spark, f"{self._folder.path}/generation-{self._published()}")
 
     def update(self, files: FileSource, topic: TopicSource | None = None) -> dict[str, int]:
         """Take all new input and rebuild gold. Returns the source rows read per dataset."""
@@ -63,6 +63,20 @@ class StreamBranch(Branch):
 
         return dict(side_by_side(self.spark, advance, datasets))
 
+    def update_orders(self, files: FileSource, topic: TopicSource | None = None) -> DataFrame:
+        """Take only the new orders as far as silver, which is cheap enough to do every few minutes.
+
+        Returns one row with the ``rows_read``, and the stored ``bronze_rows``, ``silver_rows`` and
+        ``delivered_orders`` afterwards.
+        """
+        rows_read = self.update_silver(files, topic, [ORDERS])[ORDERS.name]
+        return self.silver(ORDERS).agg(
+            F.lit(rows_read).cast("bigint").alias("rows_read"),
+            F.lit(self.bronze(ORDERS).count()).cast("bigint").alias("bronze_rows"),
+            F.count("*").alias("silver_rows"),
+            F.count_if(is_delivered()).alias("delivered_orders"),
+        )
+
     def refresh(self, files: FileSource, topic: TopicSource | None = None) -> dict[str, int]:
         """Replace every table by reading all sources from their beginning; later updates go on from there."""
         name = f"generation-{max(self._generations(), default=0) + 1}"
@@ -97,6 +111,15 @@ class StreamBranch(Branch):
     def silver(self, dataset: Dataset) -> DataFrame:
         return self.silver_flow(dataset).result()
 
+    def obsolete_paths(self) -> list[str]:
+        replaced = [f"{self._folder.path}/generation-{n}" for n in self._generations() if n < self._published()]
+        versions = [path for dataset in CORE_DATASETS for path in self.silver_flow(dataset).table.obsolete_paths()]
+        return replaced + versions + super().obsolete_paths()
+
+    def _published(self) -> int:
+        """The newest generation that a refresh has completed; 0 before the first refresh."""
+        return next((n for n in self._generations() if self._folder.has(f"generation-{n}/{_PUBLISHED}")), 0)
+
     def _generations(self) -> list[int]:
         """The numbers of all generations ever begun, newest first."""
         matches = filter(None, map(_GENERATION.fullmatch, self._folder.names()))

@@ -1,10 +1,14 @@
 """Whether the silver tables agree with themselves and with each other."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.datasets import KAFKA_OFFSET
-from cartlake.functions.times import utc_month
+from cartlake.functions.parsing import to_instant
+from cartlake.functions.times import HOUR, micros, micros_between, utc_month
+from cartlake.layers.gold import monthly_trends
 from cartlake.layers.silver import DELIVERED_AT, PROMISED_AT, PURCHASED_AT, Silver, is_delivered
 from cartlake.layers.specs import QUALITY_FLAG
 from cartlake.operators.keyed import union_all
@@ -20,21 +24,39 @@ LINKS = (
 )
 # The order fields that both branches hold with the same type.
 COMPARED_FIELDS = ("customer_id", "order_status", PURCHASED_AT, "order_approved_at", DELIVERED_AT, PROMISED_AT)
+# The steps of an order, in the sequence in which they must happen.
+STEPS = ("purchased", "approved", "shipped", "delivered")
 
 
-def quality_flags_by_month(orders: DataFrame) -> DataFrame:
+def quality_flags_by_month(silver: Silver) -> DataFrame:
     """Orders per purchase month and quality flag, with how many are called delivered or came from the topic."""
-    counts = orders.groupBy(
-        utc_month(PURCHASED_AT).alias("purchase_month"), F.col(QUALITY_FLAG).alias("quality_flag")
-    ).agg(
-        F.count("*").alias("order_count"),
-        F.count_if(is_delivered()).alias("delivered_count"),
-        F.count(KAFKA_OFFSET).alias("topic_count"),
+    counts = (
+        silver.orders(PURCHASED_AT, "order_status", KAFKA_OFFSET, QUALITY_FLAG)
+        .groupBy(utc_month(PURCHASED_AT).alias("purchase_month"), F.col(QUALITY_FLAG).alias("quality_flag"))
+        .agg(
+            F.count("*").alias("order_count"),
+            F.count_if(is_delivered()).alias("delivered_count"),
+            F.count(KAFKA_OFFSET).alias("topic_count"),
+        )
     )
     month_total = F.sum("order_count").over(Window.partitionBy("purchase_month"))
     return counts.withColumn("month_share", F.col("order_count") / month_total)
 
 
+def timeline_faults(silver: Silver) -> DataFrame:
+    """Every step of a current order that is dated before a step which must precede it."""
+    orders = (
+        silver.orders("order_id", PURCHASED_AT, "order_approved_at", "order_delivered_carrier_date", DELIVERED_AT)
+        .toDF("order_id", *STEPS)
+        .withColumn("shipped", to_instant(F.col("shipped")))
+    )
+    leads = (
+        (micros_between(later, earlier) / micros(HOUR)).alias(f"{later}_before_{earlier}")
+        for earlier, later in combinations(STEPS, 2)
+    )
+    return orders.select("order_id", *leads).unpivot("order_id", None, "fault", "hours_early").where("hours_early > 0")
+
+
 def orphan_keys(silver: Silver) -> DataFrame:
     """For each link, the key values that source rows hold and no target row does.
 
@@ -45,8 +67,15 @@ def orphan_keys(silver: Silver) -> DataFrame:
         keys_of.setdefault(source, set()).add(key)
         keys_of.setdefault(target, set()).add(key)
 
+    tables = {
+        "orders": silver.orders,
+        "customers": silver.customers,
+        "items": silver.items,
+        "payments": silver.payments,
+        "products": silver.products,
+    }
     mentions = union_all(
-        getattr(silver, table).unpivot([], sorted(keys), "key", "missing_key").withColumn("table", F.lit(table))
+        tables[table](*sorted(keys)).unpivot([], None, "key", "missing_key").withColumn("table", F.lit(table))
         for table, keys in keys_of.items()
     )
     counts = mentions.groupBy("key", "missing_key").agg(
@@ -74,3 +103,12 @@ def order_differences(batch_orders: DataFrame, stream_orders: DataFrame) -> Data
         batch["order_status"].alias("batch_status"),
         stream["order_status"].alias("stream_status"),
     )
+
+
+def revenue_gap(first: Silver, latest: Silver) -> DataFrame:
+    """The monthly gold figures from first versions beside those from latest versions; 0 where one has no sales."""
+    month = ["order_year", "order_month"]
+    from_first = monthly_trends(first).toDF(*month, "first_items", "first_revenue")
+    from_latest = monthly_trends(latest).toDF(*month, "latest_items", "latest_revenue")
+    both = from_first.join(from_latest, month, "full").fillna(0)
+    return both.withColumn("revenue_gap", F.round(F.col("latest_revenue") - F.col("first_revenue"), 2))

@@ -1,13 +1,15 @@
-"""Control totals of stored bronze tables, to compare with those of the system that sent the files."""
+"""What the loads brought: control totals to compare with the sender's, repeated rows and late rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.datasets import SOURCE_FILE, Dataset
+from cartlake.datasets import FILE_TIME, SOURCE_FILE, Dataset
+from cartlake.functions.times import month_number, utc_month
+from cartlake.layers.bronze import ARRIVAL_TIME, Bronze
+from cartlake.layers.silver import PURCHASE_MONTH, PURCHASED_AT, order_versions
 from cartlake.operators.keyed import union_all
-from cartlake.quality.rules import Bronze
 
 
 def _characters(name: str) -> Column:
@@ -44,3 +46,34 @@ def column_totals(bronze: Bronze, datasets: Sequence[Dataset]) -> DataFrame:
         bronze(dataset).agg(F.array(*(totals(dataset, name) for name in dataset.columns)).alias("columns"))
         for dataset in datasets
     ).select(F.inline("columns"))
+
+
+def repeated_rows(bronze: Bronze, datasets: Sequence[Dataset]) -> DataFrame:
+    """Per dataset and delivery, how many rows were new and how many were exact copies of a row seen by then."""
+
+    def entries(dataset: Dataset) -> DataFrame:
+        rows = bronze(dataset)
+        debuts = rows.groupBy(*dataset.columns).agg(F.min(FILE_TIME).alias(FILE_TIME))
+        both = union_all([rows.select(FILE_TIME), debuts.select(FILE_TIME, F.lit(True).alias("debut"))])
+        return both.withColumn("dataset", F.lit(dataset.name))
+
+    return (
+        union_all(map(entries, datasets))
+        .groupBy("dataset", F.col(FILE_TIME).alias("file_time"))
+        .agg(F.count_if(F.isnull("debut")).alias("row_count"), F.count("debut").alias("new_rows"))
+        .withColumn("repeated_rows", F.col("row_count") - F.col("new_rows"))
+    )
+
+
+def arrival_delays(bronze_orders: DataFrame) -> DataFrame:
+    """The accepted order rows by month of purchase and ``months_later``, with the share arrived by then."""
+    months_later = month_number(utc_month(ARRIVAL_TIME)) - month_number(PURCHASE_MONTH)
+    counts = (
+        order_versions(bronze_orders)
+        .withColumn(PURCHASE_MONTH, utc_month(PURCHASED_AT))
+        .groupBy(PURCHASE_MONTH, months_later.alias("months_later"))
+        .agg(F.count("*").alias("row_count"))
+    )
+    month = Window.partitionBy(PURCHASE_MONTH)
+    arrived = F.sum("row_count").over(month.orderBy("months_later"))
+    return counts.withColumn("arrived_share", arrived / F.sum("row_count").over(month))

@@ -1,93 +1,187 @@
-"""The audits, run over an archive folder. Those that keep a table store it under ``output_dir``."""
+"""The audits, run over an archive folder. Those that keep a table store it under ``output_dir``.
+
+The rows of the orders dataset are its file records together with the topic's messages, readable or
+not, unless an audit speaks of files or deliveries. A delivery is all rows that landed at one time.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.datasets import CUSTOMERS, ORDERS, SOURCE_FILE
+from cartlake.datasets import CORE_DATASETS, CUSTOMERS, ORDERS
 from cartlake.functions.text import is_valid_email
-from cartlake.layers.bronze import received_rows, with_ingestion_time
+from cartlake.layers.bronze import Bronze, received_rows
 from cartlake.layers.silver import Silver
 from cartlake.layers.specs import BATCH_ORDERS
-from cartlake.quality import consistency, rules, topic
-from cartlake.sources import inbox
+from cartlake.quality import consistency, loads, rules, topic
 from cartlake.sources.archive import Archive
+from cartlake.sources.inbox import check_headers
 from cartlake.storage.scratch import output_folder
 from cartlake.storage.tables import Table
 
 
-def _bronze(spark: SparkSession, data_dir: str) -> rules.Bronze:
+def _bronze(spark: SparkSession, data_dir: str) -> Bronze:
     return partial(received_rows, Archive(spark, data_dir))
 
 
+def _silver(spark: SparkSession, data_dir: str) -> Silver:
+    return Silver.from_archive(Archive(spark, data_dir))
+
+
 def expectation_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count the rows that pass and fail each of the 14 quality rules, and add that to a metrics table."""
+    """Count the rows that pass and fail each of the 14 quality rules, and add that to a metrics table.
+
+    One row per dataset and rule, with the rule's ``action``. Every rule sees every typed row, before
+    any is removed, and a null outcome fails. A broken fail rule is counted here, not raised.
+    """
     metrics = Table(spark, f"{output_folder(spark, output_dir)}/rule_metrics")
     report = rules.rule_report(_bronze(spark, data_dir))
     return metrics.append(report.withColumn("checked_at", F.current_timestamp())).drop("checked_at")
 
 
+def expectation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the outcomes of the quality rules day by day, to see when a feed went bad.
+
+    The rows of ``expectation_report``, split by the UTC ``arrival_date`` of the file or message.
+    """
+    return rules.rule_trend(_bronze(spark, data_dir))
+
+
 def expectation_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every rejected row in full, and list where each came from and which rules it broke."""
+    """Keep the rows that a drop or fail rule rejects, so that they can be repaired at their source.
+
+    The stored table has each row's fields and payload as they came. The result lists each row's dataset,
+    its ``entity_id``, its file or its place in the topic, and all its ``broken_rules``.
+    """
     quarantine = Table(spark, f"{output_folder(spark, output_dir)}/quarantine")
     return quarantine.overwrite(rules.rejected_rows(_bronze(spark, data_dir))).drop("fields", "payload")
 
 
+def lost_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List what silver lacks altogether because every version of it was rejected.
+
+    Most rejected rows do no harm, since a good version of the same key exists; these are the ones to
+    ask for again. One row per dataset and key (``entity_id``, and ``line_id`` for items and payments),
+    with its number of rows, the last one's arrival, and the rules that any of them broke.
+    """
+    return rules.lost_keys(_bronze(spark, data_dir))
+
+
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every bronze row of the streaming branch as rejected, superseded or current."""
+    """Prove that the streaming branch loses no row between bronze and silver.
+
+    One row per dataset, whose ``bronze_rows`` divide into those rejected by a rule, those superseded by
+    another row of their key, and those in silver. ``max_versions`` is the most rows that one key had.
+    """
     return rules.row_accounts(_bronze(spark, data_dir))
 
 
 def cast_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, per delivery and column, how many values are lost when text becomes times and numbers."""
+    """Show how many values silently become null when silver turns text into times and numbers.
+
+    One row per typed column and delivery. Values that were blank anyway are ``missing``, the others
+    ``unreadable``; the smallest of those is given as an example.
+    """
     return rules.cast_failures(Archive(spark, data_dir).rows)
 
 
+def resent_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each delivery had been received before, to catch an exporter that repeats itself.
+
+    One row per dataset and delivery. ``new_rows`` counts the distinct records that no earlier delivery
+    held, and ``repeated_rows`` all others.
+    """
+    return loads.repeated_rows(Archive(spark, data_dir).rows, CORE_DATASETS)
+
+
+def late_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for how long rows keep coming for a month, to decide when its figures can be called final.
+
+    One row per month of purchase and number of calendar months until a row of such an order arrived.
+    ``arrived_share`` is the part of that month's accepted order rows that had come by then.
+    """
+    return loads.arrival_delays(received_rows(Archive(spark, data_dir), ORDERS))
+
+
 def customer_email_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the address of every customer row as well formed or not."""
+    """Flag the e-mail address of every raw customer row as well formed or not.
+
+    Nothing is trimmed, only ASCII is accepted, and ``is_valid`` is false for a missing address.
+    """
     customers = Archive(spark, data_dir).rows(CUSTOMERS)
     return customers.select("customer_id", "customer_email", is_valid_email(F.col("customer_email")).alias("is_valid"))
 
 
 def quality_flag_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the quality flag of current orders by month of purchase."""
-    return consistency.quality_flags_by_month(Silver.from_archive(Archive(spark, data_dir)).orders)
+    """Track how many current orders lack their approval or delivery time.
+
+    One row per month of purchase and quality flag. A ``delivered_count`` under any flag but ``ok``
+    means orders that are called delivered without the times to show for it.
+    """
+    return consistency.quality_flags_by_month(_silver(spark, data_dir))
+
+
+def order_timeline_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the current orders whose times contradict each other, which no rule on a single field can see.
+
+    One row per order and ``fault``, such as ``delivered_before_shipped``, with by how many
+    ``hours_early`` the later step is dated. Such orders distort every report on durations.
+    """
+    return consistency.timeline_faults(_silver(spark, data_dir))
 
 
 def orphan_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the keys that the gold joins cannot match, and how many rows hold each."""
-    return consistency.orphan_keys(Silver.from_archive(Archive(spark, data_dir)))
+    """List the keys that the gold joins cannot match, since their rows drop out of gold without a trace.
+
+    One row per ``link``, such as ``items_to_orders``, and ``missing_key``, with the rows that hold it.
+    """
+    return consistency.orphan_keys(_silver(spark, data_dir))
 
 
 def batch_stream_order_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the orders on which the batch and the streaming branch disagree."""
+    """Explain why the two branches report different figures, order by order.
+
+    One row per order that is ``batch_only``, ``stream_only`` or ``differs``, with the
+    ``changed_columns`` and the status on each side.
+    """
     archive = Archive(spark, data_dir)
     batch_orders = BATCH_ORDERS.current(archive.rows(ORDERS))
-    return consistency.order_differences(batch_orders, Silver.from_archive(archive).orders)
+    return consistency.order_differences(batch_orders, Silver.from_archive(archive).orders(*ORDERS.columns))
+
+
+def first_arrival_revenue_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what keeping the first version of each row, instead of the latest, does to monthly revenue.
+
+    An order rarely arrives as delivered, so the choice matters. One row per month with sales under
+    either rule, with both sets of figures and the ``revenue_gap`` by which the first falls short.
+    """
+    archive = Archive(spark, data_dir)
+    return consistency.revenue_gap(first=Silver.first_arrivals(archive), latest=Silver.from_archive(archive))
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the messages that were lost from the order topic."""
+    """Find the messages that were lost from the order topic, which its reader is set to pass over.
+
+    One row per range of offsets that is absent within a partition, with the times of the messages on
+    either side, which tell a producer what to send again.
+    """
     return topic.offset_gaps(Archive(spark, data_dir).messages())
 
 
 def topic_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover the fields and types that producers really send, including those that bronze discards."""
+    """Discover the fields and types that producers really send, including those that bronze discards.
+
+    One row per top-level field name and JSON type, with whether it is ``in_schema``, how many messages
+    had it, and when it was first and last seen.
+    """
     return topic.field_census(Archive(spark, data_dir).messages())
 
 
 def inbox_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the name and header of every upload against the declared datasets."""
-    return inbox.check_headers(Archive(spark, data_dir).uploads())
-
-
-def inbox_orders_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append the records of order uploads not yet loaded to bronze, flagging malformed ones; return them all."""
-    bronze = Table(spark, f"{output_folder(spark, output_dir)}/bronze/uploaded_orders")
-    uploads = Archive(spark, data_dir).uploads()
-    if bronze.exists():
-        loaded = bronze.read().select(F.col(SOURCE_FILE).alias("file_name")).distinct()
-        uploads = uploads.join(loaded, "file_name", "left_anti")
-    bronze.append(with_ingestion_time(inbox.upload_records(uploads, ORDERS)))
-    return bronze.read().select(F.col(SOURCE_FILE).alias("file_name"), *ORDERS.columns, "malformed")
+    """Check the name and header of every hand upload before it is loaded.
+
+    One row per file, with the dataset that its name points to and the columns that it lacks or adds.
+    The ``verdict`` is ``ignored``, ``empty``, ``ok``, ``reordered`` or ``drifted``.
+    """
+    return check_headers(Archive(spark, data_dir).uploads())

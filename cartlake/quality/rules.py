@@ -1,7 +1,4 @@
-"""What the silver rules and conversions do to the bronze rows.
-
-Each audit takes ``bronze``, a function from a dataset to its bronze rows, such as ``Branch.bronze``.
-"""
+"""What the silver rules and conversions do to the bronze rows."""
 
 from collections.abc import Callable
 
@@ -9,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.datasets import FILE_TIME, KAFKA_OFFSET, KAFKA_PARTITION, PAYLOAD, SOURCE_FILE, Dataset
+from cartlake.functions.times import utc_date
+from cartlake.layers.bronze import Bronze, arrival_time
 from cartlake.layers.specs import BATCH_SPECS, STREAM_SPECS, SilverSpec
-from cartlake.operators.expectations import is_rejected, rule_counts
+from cartlake.operators.expectations import broken_rules, is_rejected, rule_counts
 from cartlake.operators.keyed import union_all
 
-Bronze = Callable[[Dataset], DataFrame]
-
 
 def _for_each(
     specs: dict[Dataset, SilverSpec], bronze: Bronze, audit: Callable[[SilverSpec, DataFrame], DataFrame]
@@ -30,6 +27,16 @@ def rule_report(bronze: Bronze) -> DataFrame:
     return _for_each(STREAM_SPECS, bronze, lambda spec, rows: rule_counts(spec.clean(rows), spec.rules))
 
 
+def rule_trend(bronze: Bronze) -> DataFrame:
+    """The counts of ``rule_report`` for each UTC day on which rows arrived."""
+
+    def audit(spec: SilverSpec, rows: DataFrame) -> DataFrame:
+        dated = spec.clean(rows).withColumn("arrival_date", utc_date(arrival_time(rows)))
+        return rule_counts(dated, spec.rules, by=["arrival_date"])
+
+    return _for_each(STREAM_SPECS, bronze, audit)
+
+
 def rejected_rows(bronze: Bronze) -> DataFrame:
     """Every rejected row with its origin, the rules it broke, its ``fields`` as JSON and any ``payload``."""
 
@@ -50,6 +57,23 @@ def rejected_rows(bronze: Bronze) -> DataFrame:
     )
 
 
+def lost_keys(bronze: Bronze) -> DataFrame:
+    """The keys of which every row is rejected. Rows without an id name nothing that could be asked for again."""
+
+    def audit(spec: SilverSpec, rows: DataFrame) -> DataFrame:
+        keys = [F.col(key).alias(name) for key, name in zip(spec.keys, ("entity_id", "line_id"))]
+        per_key = spec.clean(rows).groupBy(*keys)
+        return per_key.agg(
+            F.count("*").alias("rejected_rows"),
+            F.max(arrival_time(rows)).alias("last_arrival"),
+            broken_rules(spec.rules, in_group=True).alias("broken_rules"),
+            F.bool_and(is_rejected(spec.rules)).alias("is_lost"),
+        )
+
+    lost = _for_each(STREAM_SPECS, bronze, audit).where("is_lost AND entity_id IS NOT NULL")
+    return lost.select("dataset", "entity_id", "line_id", "rejected_rows", "last_arrival", "broken_rules")
+
+
 def row_accounts(bronze: Bronze) -> DataFrame:
     """Per dataset, how its bronze rows divide into rejected, superseded and current ones."""
 

@@ -10,13 +10,20 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Results do not depend on these; adaptive execution is what splits the hot keys of joins.
+# No result depends on these.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Adaptive execution is what splits the hot keys of joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Unlike Spark's default, this type has statistics, so filters on a time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A job runs many similar plans. These let all its streams and batches share their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every column expression takes most of the time of building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -37,6 +44,11 @@ def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Ite
     return [future.result() for future in futures]
 
 
+def in_parallel(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps side by side, and return their results in the same order."""
+    return side_by_side(spark, lambda step: step(), steps)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this machine's single JVM."""
     master = spark.sparkContext.master

@@ -1,24 +1,21 @@
 """The shared folder in which the CSV exports of all datasets land."""
 
 import re
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from cartlake.datasets import FILE_TIME, SOURCE_FILE, Dataset
+from cartlake.datasets import FILE_TIME, SOURCE_FILE, Dataset, text_schema
 from cartlake.storage.files import Folder
 
-# RFC 4180 with a header. A file whose header differs from the declared columns fails the load
-# instead of shifting its values. The null marker occurs in no export; setting one keeps a quoted
-# empty field as empty text, while a field with nothing in it is null.
-_CSV_OPTIONS = {
-    "header": True,
-    "enforceSchema": False,
-    "escape": '"',
-    "nullValue": "\x00null\x00",
-    "recursiveFileLookup": True,
-}
+# RFC 4180 with a header. A file whose header differs from the expected one fails the load instead
+# of shifting its values. The null marker occurs in no export; setting one keeps a quoted empty
+# field as empty text, while a field with nothing in it is null.
+_CSV_OPTIONS = {"header": True, "enforceSchema": False, "escape": '"', "nullValue": "\x00null\x00"}
 
 
 @dataclass(frozen=True)
@@ -26,9 +23,11 @@ class LandingFolder:
     """Headed CSV files at any depth, assigned to datasets by the ending of their names.
 
     A row's ``_source_file`` is its file's path within the folder, and ``_file_time`` the file's
-    modification time. Files that were restored or split have lost both; for them, enclosing
-    Hive-style partition folders take precedence: ``origin`` holds the percent-encoded path and
-    ``landed`` the microseconds since 1970.
+    modification time.
+
+    Files are expected to have their dataset's columns. For a shop that exports another layout,
+    ``headers`` maps the dataset's name to the header of its files. Columns are then matched by name:
+    those that the files lack are null, and those that the dataset lacks are not read.
 
     Spark cannot split a file whose values may hold line breaks. Turn ``multiline`` off for exports
     without any, and one huge file is read by many tasks.
@@ -38,36 +37,48 @@ class LandingFolder:
     folder: str
     multiline: bool = True
     max_files_per_batch: int | None = None
+    headers: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def rows(self, dataset: Dataset) -> DataFrame:
         """The records of all files of a dataset."""
-        return self._with_origin(self.spark.read.options(**self._options(dataset)).csv(self.folder, dataset.schema))
+        return self._read(self.spark.read, dataset)
 
     def row_stream(self, dataset: Dataset) -> DataFrame:
         """The records of a dataset as a stream that takes each file once."""
-        reader = self.spark.readStream.options(**self._options(dataset))
         # Spark would otherwise skip a copied file that kept a modification time over a week old.
-        reader = reader.option("maxFileAge", "36500d")
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return self._with_origin(reader.csv(self.folder, dataset.schema))
+        return self._read(reader, dataset)
 
-    def _options(self, dataset: Dataset) -> dict[str, str | bool]:
-        return {**_CSV_OPTIONS, "multiLine": self.multiline, "pathGlobFilter": f"*{dataset.file_ending}"}
+    def _read(self, reader: DataFrameReader | DataStreamReader, dataset: Dataset) -> DataFrame:
+        header = self.headers.get(dataset.name, dataset.columns)
+        reader = reader.options(**_CSV_OPTIONS, multiLine=self.multiline, pathGlobFilter=f"*{dataset.file_ending}")
+        fields = (name if name in header else F.lit(None).cast("string").alias(name) for name in dataset.columns)
+        return self._scan(reader, text_schema(header)).select(*fields, SOURCE_FILE, FILE_TIME)
 
-    def _with_origin(self, records: DataFrame) -> DataFrame:
+    def _scan(self, reader: DataFrameReader | DataStreamReader, schema: StructType) -> DataFrame:
         depth = len(re.findall("[^/]+", Folder(self.spark, self.folder).path))
-        path = _percent_decode(F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]+/+){{{depth}}}", ""))
-        origin = F.coalesce(_percent_decode(_percent_decode(_folder_tag(path, "origin"))), path)
-        landed = F.timestamp_micros(_folder_tag(path, "landed").try_cast("bigint"))
-        return records.select(
-            "*", origin.alias(SOURCE_FILE), F.coalesce(landed, "_metadata.file_modification_time").alias(FILE_TIME)
+        path = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]+/+){{{depth}}}", "")
+        return reader.csv(self.folder, schema, recursiveFileLookup=True).withColumns(
+            {SOURCE_FILE: _percent_decode(path), FILE_TIME: F.col("_metadata.file_modification_time")}
         )
 
 
-def _folder_tag(path: Column, tag: str) -> Column:
-    return F.nullif(F.regexp_extract(path, f"(?:^|/){tag}=([^/]+)/", 1), F.lit(""))
+class PartitionedLandingFolder(LandingFolder):
+    """Exports that were restored from a backup or split into parts, and so have lost their name and time.
+
+    Hive-style partition folders carry both instead: ``landed=<microseconds since 1970>`` holds
+    ``origin=<percent-encoded name>``, which holds the parts.
+    """
+
+    def _scan(self, reader: DataFrameReader | DataStreamReader, schema: StructType) -> DataFrame:
+        return reader.csv(self.folder, schema.add("landed", "long").add("origin", "string")).withColumns(
+            {SOURCE_FILE: _percent_decode(F.coalesce("origin", F.lit(""))), FILE_TIME: F.timestamp_micros("landed")}
+        )
 
 
 def _percent_decode(text: Column) -> Column:
-    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    # Unlike in a web form, a plus sign in a path stands for itself.
+    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), decoded).otherwise(text)

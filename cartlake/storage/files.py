@@ -1,5 +1,7 @@
 """The few file system calls that the DataFrame API lacks, through the session's Hadoop client."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -33,10 +35,20 @@ class Folder:
         """Create an empty marker file; fails if it exists."""
         self._fs.create(self._at(name), False).close()
 
-    def make_temporary(self, name: str) -> str:
-        """Create a new subfolder that is removed when the application ends, and return its path."""
-        if self.has(name):
-            raise FileExistsError(f"{self.path}/{name}")
-        self._fs.mkdirs(self._at(name))
-        self._fs.deleteOnExit(self._at(name))
-        return f"{self.path}/{name}"
+
+class TemporaryFolder(Folder):
+    """A folder that is created here under a new, random name, and removed when the application ends.
+
+    These are the only folders that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
+        if self._fs.exists(self._at()) or not self._fs.mkdirs(self._at()):
+            raise OSError(f"could not create {self.path}")
+        self._fs.deleteOnExit(self._at())
+
+    def remove(self) -> None:
+        """Remove the folder now, with all that it holds."""
+        self._fs.delete(self._at(), True)
+        self._fs.cancelDeleteOnExit(self._at())

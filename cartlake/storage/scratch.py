@@ -6,7 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.session import is_local
-from cartlake.storage.files import Folder
+from cartlake.storage.files import TemporaryFolder
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -18,18 +18,35 @@ def _shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder that lasts until the application ends."""
-    return Folder(spark, _shared_folder(spark)).make_temporary(f"cartlake-{label}-{uuid4().hex}")
+class Scratch:
+    """A new folder for intermediate tables.
 
+    It is removed when the application ends or, if used in a ``with`` statement, when the block
+    does. Use a block wherever nothing reads the tables afterwards, as in a micro-batch or a loop.
+    """
 
-def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """Where a job keeps its tables: the caller's folder, or scratch space for a one-off run."""
-    return str(output_dir) if output_dir else scratch_folder(spark, "tables")
+    def __init__(self, spark: SparkSession, label: str):
+        self._folder = TemporaryFolder(spark, _shared_folder(spark), f"cartlake-{label}")
+        self.path = self._folder.path
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder.remove()
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once into a table, which cuts lineage and gives Spark its true size."""
+        path = f"{self.path}/{uuid4().hex}"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, which cuts lineage and gives Spark its true size."""
-    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Compute ``rows`` once into a scratch table that lasts until the application ends."""
+    return Scratch(rows.sparkSession, label).keep(rows)
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Where a job keeps its tables: the caller's folder, or scratch space for a one-off run."""
+    return str(output_dir) if output_dir else Scratch(spark, "tables").path

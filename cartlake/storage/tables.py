@@ -7,7 +7,7 @@ writer at a time.
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,12 +49,11 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._live())
+        return self.next_version() > 0
 
     def next_version(self) -> int:
         """The version that follows the last completed write, starting from 0."""
-        live = self._live()
-        return live[-1].version + 1 if live else 0
+        return next((write.version + 1 for write in self._completed()), 0)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before the given version."""
@@ -89,16 +88,18 @@ class Table:
         matches = filter(None, map(_WRITE_NAME.fullmatch, self._folder.names()))
         return sorted(_Write(int(match[1]), int(match[2]), match[3]) for match in matches)
 
-    def _live(self, before: int | None = None) -> list[_Write]:
-        """The last completed attempt of each version since the newest snapshot, oldest first."""
-        live = []
+    def _completed(self, before: int | None = None) -> Iterator[_Write]:
+        """The last completed attempt of each version, newest first and back to a snapshot."""
         for write in reversed(self._attempts()):
             if (before is None or write.version < before) and self._folder.has(f"{write.name}/_SUCCESS"):
-                live.append(write)
+                yield write
                 before = write.version
                 if write.kind == _SNAPSHOT:
-                    break
-        return live[::-1]
+                    return
+
+    def _live(self, before: int | None = None) -> list[_Write]:
+        """The writes that make up the table, oldest first."""
+        return sorted(self._completed(before))
 
     def _scan(self, writes: list[_Write]) -> DataFrame:
         if writes:

@@ -12,6 +12,20 @@ from cartlake.storage.files import Folder
 from cartlake.streaming.runner import run_available
 
 
+def received_stream(dataset: Dataset, files: FileSource | None = None, topic: TopicSource | None = None) -> DataFrame:
+    """A dataset's file records and, for orders, the topic's messages, as one stream with columns matched by name.
+
+    Only a message that names no order keeps its payload, for diagnosis.
+    """
+    streams = [files.row_stream(dataset)] if files else []
+    if topic and dataset == ORDERS:
+        messages = unpack_orders(topic.message_stream())
+        streams.append(messages.withColumn(PAYLOAD, F.when(F.isnull("order_id"), F.col(PAYLOAD))))
+    if not streams:
+        raise ValueError(f"no source for dataset {dataset.name}")
+    return union_all(streams)
+
+
 class BronzeStream:
     """A dataset's bronze table, written through Spark's exactly-once Parquet sink."""
 
@@ -28,12 +42,8 @@ class BronzeStream:
         A table must be given the same kinds of source on every run, since its checkpoint holds one
         read position for each.
         """
-        flows = [files.row_stream(self._dataset)] if files else []
-        if topic and self._dataset == ORDERS:
-            flows.append(_order_messages(topic))
-        if not flows:
-            raise ValueError(f"no source for dataset {self._dataset.name}")
-        writer = with_ingestion_time(union_all(flows)).writeStream.format("parquet").option("path", self._path)
+        rows = with_ingestion_time(received_stream(self._dataset, files, topic))
+        writer = rows.writeStream.format("parquet").option("path", self._path)
         return run_available(self._spark, writer, self._checkpoint)
 
     def read(self) -> DataFrame:
@@ -45,8 +55,3 @@ class BronzeStream:
     def read_stream(self) -> DataFrame:
         """The committed rows as a stream."""
         return self._spark.readStream.schema(self._schema).parquet(self._path)
-
-
-def _order_messages(topic: TopicSource) -> DataFrame:
-    """The unpacked topic. Only a message that names no order keeps its payload, for diagnosis."""
-    return unpack_orders(topic.message_stream()).withColumn(PAYLOAD, F.when(F.isnull("order_id"), F.col(PAYLOAD)))

@@ -17,13 +17,13 @@ RETRY_GAP = timedelta(minutes=10)
 ORDER_HORIZON = timedelta(days=7)
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], sequence: Sequence[str]) -> DataFrame:
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row of each key, remembered without a time limit. Needs the ``update`` output mode.
 
-    Within a micro-batch the smallest row by ``sequence``, then by the other columns, is first.
-    ``dropDuplicates`` would pick any of them, and would send every copy of a hot key to one task.
+    Within a micro-batch, the smallest row by the other columns in order is first. ``dropDuplicates``
+    would pick any of them, and would send every copy of a hot key to one task.
     """
-    ranking = [*sequence, *(name for name in stream.columns if name not in (*keys, *sequence))]
+    ranking = [name for name in stream.columns if name not in keys]
     seen = (
         stream.withColumn("_batch_time", F.current_timestamp())
         .groupBy(*keys)

@@ -19,27 +19,25 @@ from cartlake.datasets import (
     Dataset,
 )
 from cartlake.layers.silver import Silver
-from cartlake.layers.specs import STREAM_SPECS
+from cartlake.layers.specs import STREAM_ORDERS, STREAM_SPECS
 from cartlake.sources.archive import Archive
 from cartlake.storage.scratch import output_folder
-from cartlake.streaming.bronze import BronzeStream
+from cartlake.streaming.bronze import BronzeStream, received_stream
 from cartlake.streaming.dedup import RetryFlow
 from cartlake.streaming.monitors import HourlyCountsFlow, LateMessageFlow, QualityAlertFlow
 from cartlake.streaming.revenue import LiveRevenueFlow
 from cartlake.streaming.runner import Flow
 from cartlake.streaming.sessions import SessionFlow
 from cartlake.streaming.shipments import LateShipmentFlow
-from cartlake.streaming.silver import CheckedFlow, FirstArrivalFlow, LatestVersionFlow
+from cartlake.streaming.silver import FirstArrivalFlow, LatestVersionFlow
 from cartlake.streaming.stalled import StalledOrderFlow
 
 
-def _into_silver(
-    archive: Archive, output_dir: str | None, dataset: Dataset, flow: type[CheckedFlow] = LatestVersionFlow
-) -> DataFrame:
-    spark, root = archive.spark, output_folder(archive.spark, output_dir)
+def _into_silver(dataset: Dataset, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+    archive, root = Archive(spark, data_dir), output_folder(spark, output_dir)
     bronze = BronzeStream(spark, f"{root}/bronze/{dataset.name}", dataset)
     bronze.ingest(files=archive, topic=archive)
-    return flow(spark, f"{root}/silver/{dataset.name}", STREAM_SPECS[dataset]).run(bronze.read_stream())
+    return LatestVersionFlow(spark, f"{root}/silver/{dataset.name}", STREAM_SPECS[dataset]).run(bronze.read_stream())
 
 
 def _over_topic(flow: type[Flow], spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
@@ -47,14 +45,21 @@ def _over_topic(flow: type[Flow], spark: SparkSession, data_dir: str, output_dir
 
 
 def stream_bronze_order_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Unpack every message of the order topic into bronze, readable or not."""
+    """Unpack the order topic into bronze, so that its messages outlive the broker's retention.
+
+    One row per message, with the eight order fields as text and its place in the topic. The fields are
+    all null if the payload is not exactly one JSON object.
+    """
     bronze = BronzeStream(spark, output_folder(spark, output_dir), ORDERS)
     bronze.ingest(topic=Archive(spark, data_dir))
     return bronze.read().select(*ORDERS.columns, KAFKA_TIMESTAMP, KAFKA_OFFSET, KAFKA_PARTITION)
 
 
 def stream_bronze_orders_fan_in(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Feed order messages and order files into one bronze table."""
+    """Feed order messages and order files into one bronze table, so that silver has a single source.
+
+    Nothing is cleaned or merged. A message has no ``_source_file``, and a file row no ``_kafka_`` values.
+    """
     archive = Archive(spark, data_dir)
     bronze = BronzeStream(spark, output_folder(spark, output_dir), ORDERS)
     bronze.ingest(files=archive, topic=archive)
@@ -62,74 +67,130 @@ def stream_bronze_orders_fan_in(spark: SparkSession, data_dir: str, output_dir:
 
 
 def stream_silver_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the latest valid version of every order, from both the topic and the files."""
-    return _into_silver(Archive(spark, data_dir), output_dir, ORDERS)
+    """Keep the latest valid version of every order, from both the topic and the files.
+
+    A valid version has an order id, a customer id and a readable purchase time. The latest purchase time
+    wins; among equals a message beats a file, and the later message or file beats the earlier.
+    ``_quality_flag`` tells whether the approval or the delivery time is missing.
+    """
+    return _into_silver(ORDERS, spark, data_dir, output_dir)
 
 
 def stream_silver_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the latest valid version of every customer account."""
-    return _into_silver(Archive(spark, data_dir), output_dir, CUSTOMERS)
+    """Keep the latest version of every customer account.
+
+    The file that landed last wins. The postal prefix becomes a number and the state is trimmed; a missing
+    state is counted but accepted.
+    """
+    return _into_silver(CUSTOMERS, spark, data_dir, output_dir)
 
 
 def stream_silver_order_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep, of every order line, the valid version with the latest shipping limit."""
-    return _into_silver(Archive(spark, data_dir), output_dir, ORDER_ITEMS)
+    """Keep, of every order line, the valid version with the latest shipping limit.
+
+    A valid version has an order id and a price above 0, so a bad revision leaves the earlier one
+    standing. Missing or negative freight is counted but accepted.
+    """
+    return _into_silver(ORDER_ITEMS, spark, data_dir, output_dir)
 
 
 def stream_silver_order_payments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the latest valid version of every payment."""
-    return _into_silver(Archive(spark, data_dir), output_dir, ORDER_PAYMENTS)
+    """Keep the latest valid version of every payment of every order.
+
+    A valid version has an order id and a value above 0, and the file that landed last wins. An unknown
+    payment type is counted but accepted.
+    """
+    return _into_silver(ORDER_PAYMENTS, spark, data_dir, output_dir)
 
 
 def stream_silver_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the latest version of every product that has a category."""
-    return _into_silver(Archive(spark, data_dir), output_dir, PRODUCTS)
+    """Keep the latest version of every product that has a category.
+
+    The file that landed last wins, unless it has lost the category. Measurements become numbers, except
+    for the length of the description.
+    """
+    return _into_silver(PRODUCTS, spark, data_dir, output_dir)
 
 
 def stream_orders_first_arrival(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each order as it first arrived, dropping all later versions."""
-    return _into_silver(Archive(spark, data_dir), output_dir, ORDERS, FirstArrivalFlow)
+    """Keep each order as it first arrived, for readers who want every order once and never changed.
+
+    Later versions are dropped however much later they come. The rules apply to the first arrival, so an
+    order that first arrived broken stays out for good.
+    """
+    archive = Archive(spark, data_dir)
+    flow = FirstArrivalFlow(spark, output_folder(spark, output_dir), STREAM_ORDERS)
+    return flow.run(received_stream(ORDERS, files=archive, topic=archive))
 
 
 def stream_hourly_status_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count order messages per UTC hour and status."""
+    """Count order messages per UTC hour and status, for a live view of operations.
+
+    A message counts in the hour in which it was sent, however late it arrives. Messages that name no
+    order are ignored.
+    """
     return _over_topic(HourlyCountsFlow, spark, data_dir, output_dir)
 
 
 def stream_quality_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Alert on the sliding days in which more than a tenth of the messages are unusable."""
+    """Alert when a producer breaks: on each day in which silver rejects over a tenth of the messages.
+
+    Days slide in steps of six hours. One row per ``window_start`` with its ``bad_share``.
+    """
     return _over_topic(QualityAlertFlow, spark, data_dir, output_dir)
 
 
 def stream_retry_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Collapse identical payloads sent within ten minutes of each other."""
+    """Collapse a producer's retries while letting real updates of the same order through.
+
+    Copies of a byte-identical payload form one burst as long as each follows the last within ten minutes.
+    One row per burst, with its first message's place, its number of ``copies`` and the last one's time.
+    """
     return _over_topic(RetryFlow, spark, data_dir, output_dir)
 
 
 def stream_late_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List the messages that a lateness limit of one hour would lose."""
+    """List the messages that a lateness limit of one hour would lose, before anyone sets one.
+
+    A message is late if an earlier offset of its partition was sent over an hour after it; the latest
+    such time is its ``high_mark``.
+    """
     return _over_topic(LateMessageFlow, spark, data_dir, output_dir)
 
 
 def stream_stalled_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Alert on open orders that stay silent for more than 14 days, noting when they move again."""
+    """Alert customer service to open orders that stay silent for more than 14 days.
+
+    One row per silence, with the status in which it began. ``resumed_at`` is null while it lasts.
+    """
     return _over_topic(StalledOrderFlow, spark, data_dir, output_dir)
 
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Group each customer's purchases into sessions with pauses of at most 30 minutes."""
+    """Group each customer's purchases into sessions with pauses of at most 30 minutes.
+
+    A session with an ``order_count`` above 1 points to a checkout that was split or sent twice.
+    """
     return _over_topic(SessionFlow, spark, data_dir, output_dir)
 
 
 def stream_late_shipment_join(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Match shipping messages with the order lines whose limit they missed by up to 30 days."""
+    """Catch sellers who ship late, by joining the streams of shipping messages and order lines.
+
+    One row per message and raw line of the same order whose shipping limit it missed by up to 30 days.
+    Either side may arrive first, and any time later.
+    """
     archive = Archive(spark, data_dir)
     flow = LateShipmentFlow(spark, output_folder(spark, output_dir))
     return flow.run(archive.message_stream(), archive.row_stream(ORDER_ITEMS))
 
 
 def stream_live_region_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep delivered revenue by state and month current, taking back orders that stop being delivered."""
+    """Keep delivered revenue by state and month current from the topic, without waiting for a gold rebuild.
+
+    An order counts while its latest message calls it delivered, and is taken back when a newer one
+    changes its status, customer or month.
+    """
     archive = Archive(spark, data_dir)
     flow = LiveRevenueFlow(spark, output_folder(spark, output_dir), Silver.from_archive(archive))
     return flow.run(archive.message_stream())

@@ -3,22 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.datasets import FILE_TIME
+from cartlake.datasets import KAFKA_OFFSET, KAFKA_TIMESTAMP
 from cartlake.functions.money import exact_sum
 from cartlake.functions.times import utc_month
-from cartlake.layers.silver import PURCHASED_AT, Silver, is_delivered
+from cartlake.layers.silver import PURCHASE_MONTH, PURCHASED_AT, Silver, is_delivered
 from cartlake.layers.specs import STREAM_ORDERS
 from cartlake.operators.joins import having_keys, lookup
-from cartlake.operators.keyed import latest_per_key, union_all
-from cartlake.session import side_by_side
+from cartlake.operators.keyed import latest_per_key, union_all, upsert_latest
+from cartlake.session import in_parallel, side_by_side
 from cartlake.sources.topic import unpack_orders
-from cartlake.storage.scratch import materialize
+from cartlake.storage.scratch import Scratch
 from cartlake.storage.tables import KeyedTable, Table
 from cartlake.streaming.runner import Flow
 
+_SEQUENCE = (PURCHASED_AT, KAFKA_TIMESTAMP, KAFKA_OFFSET, "customer_id", "order_status")
+_ORDERS = f"""order_id string, {PURCHASED_AT} timestamp, {KAFKA_TIMESTAMP} timestamp, {KAFKA_OFFSET} bigint,
+    customer_id string, order_status string, item_count bigint, revenue double, customer_state string,
+    customer_found boolean"""
 _TOTALS = "customer_state string, purchase_month date, order_count bigint, item_count bigint, revenue double"
-_SEQUENCE = [name for name in STREAM_ORDERS.sequence if name != FILE_TIME]
-_VERSION = [name for name in STREAM_ORDERS.version_columns if name != FILE_TIME]
 
 
 class LiveRevenueFlow(Flow):
@@ -30,34 +32,36 @@ class LiveRevenueFlow(Flow):
 
     def __init__(self, spark: SparkSession, root: str, silver: Silver):
         super().__init__(spark, root)
+        self.silver = silver
         self.totals = Table(spark, f"{root}/totals", _TOTALS)
-        values = silver.items.groupBy("order_id").agg(
-            F.count("*").alias("item_count"), exact_sum("price").alias("revenue")
+        self.orders = KeyedTable(spark, f"{root}/orders", _latest, _ORDERS)
+        self._lookups: list[DataFrame] = []
+
+    def run(self, *streams: DataFrame) -> DataFrame:
+        """Work out every order's value and every customer's state once, then take all new messages."""
+        values = (
+            self.silver.items("order_id", "price")
+            .groupBy("order_id")
+            .agg(F.count("*").alias("item_count"), exact_sum("price").alias("revenue"))
         )
-        states = silver.customers.select("customer_id", "customer_state", F.lit(True).alias("customer_found"))
-        self._values, self._states = side_by_side(spark, lambda rows: materialize(rows, "lookup"), (values, states))
+        states = self.silver.customers("customer_id", "customer_state").withColumn("customer_found", F.lit(True))
+        with Scratch(self.spark, "lookups") as scratch:
+            self._lookups = side_by_side(self.spark, scratch.keep, (values, states))
+            return super().run(*streams)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return STREAM_ORDERS.accepted(unpack_orders(messages)).select(*_VERSION)
+        return STREAM_ORDERS.accepted(unpack_orders(messages)).select("order_id", *_SEQUENCE)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        valued = lookup(_latest(batch).join(self._values, "order_id", "left"), self._states, "customer_id")
-        arrived = materialize(valued, "orders")
-        orders = KeyedTable(self.spark, f"{self.root}/orders", _latest, arrived.schema)
-
-        before = orders.read(before=version, only=having_keys(arrived, "order_id"))
-        after = _latest(before.unionByName(arrived))
-        totals = (
-            union_all([self.totals.read(before=version), _contributions(after, 1), _contributions(before, -1)])
-            .groupBy("customer_state", "purchase_month")
-            .agg(
-                F.sum("order_count").alias("order_count"),
-                F.sum("item_count").alias("item_count"),
-                exact_sum("revenue").alias("revenue"),
+        values, states = self._lookups
+        with Scratch(self.spark, "orders") as scratch:
+            arrived = scratch.keep(lookup(_latest(batch).join(values, "order_id", "left"), states, "customer_id"))
+            before = self.orders.read(before=version, only=having_keys(arrived, "order_id"))
+            after = upsert_latest(before, arrived, ["order_id"], _SEQUENCE)
+            totals = _add_up(self.totals.read(before=version), _contributions(after, 1), _contributions(before, -1))
+            in_parallel(
+                self.spark, lambda: self.totals.overwrite(totals, version), lambda: self.orders.upsert(arrived, version)
             )
-        )
-        self.totals.overwrite(totals.where(F.col("order_count") > 0), version)
-        orders.upsert(arrived, version)
 
     def result(self) -> DataFrame:
         return self.totals.read().withColumn("revenue", F.round("revenue", 2))
@@ -68,10 +72,25 @@ def _latest(versions: DataFrame) -> DataFrame:
 
 
 def _contributions(orders: DataFrame, sign: int) -> DataFrame:
+    """What the orders that count add to the totals or, with a negative sign, take back."""
     return orders.where(is_delivered() & F.col("customer_found") & F.isnotnull("item_count")).select(
         "customer_state",
-        utc_month(PURCHASED_AT).alias("purchase_month"),
+        utc_month(PURCHASED_AT).alias(PURCHASE_MONTH),
         F.lit(sign).alias("order_count"),
         (F.col("item_count") * sign).alias("item_count"),
         (F.col("revenue") * sign).alias("revenue"),
     )
+
+
+def _add_up(*parts: DataFrame) -> DataFrame:
+    """The totals of each state and month that is left with an order."""
+    return (
+        union_all(parts)
+        .groupBy("customer_state", PURCHASE_MONTH)
+        .agg(
+            F.sum("order_count").alias("order_count"),
+            F.sum("item_count").alias("item_count"),
+            exact_sum("revenue").alias("revenue"),
+        )
+        .where("order_count > 0")
+    )

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.datasets import FILE_TIME, KAFKA_OFFSET, KAFKA_TIMESTAMP, ORDERS
-from cartlake.layers.bronze import bronze_schema
+from cartlake.datasets import ORDERS
+from cartlake.layers.bronze import ARRIVAL_TIME, bronze_schema
 from cartlake.layers.specs import SilverSpec
 from cartlake.operators.expectations import enforce, is_accepted, rule_counts
-from cartlake.session import side_by_side
-from cartlake.storage.scratch import materialize
+from cartlake.session import in_parallel
+from cartlake.storage.scratch import Scratch
 from cartlake.storage.tables import KeyedTable, Table, empty_frame
 from cartlake.streaming.dedup import first_arrivals
 from cartlake.streaming.runner import Flow
@@ -23,6 +23,8 @@ class CheckedFlow(Flow):
     Otherwise such a row is treated like one that breaks a drop rule.
     """
 
+    table: Table
+
     def __init__(self, spark: SparkSession, root: str, spec: SilverSpec, strict: bool = False):
         super().__init__(spark, root)
         self.spec = spec
@@ -56,12 +58,12 @@ class LatestVersionFlow(CheckedFlow):
     def apply(self, batch: DataFrame, version: int) -> None:
         cleaned = self.spec.clean(batch)
         self._gate(cleaned)
-        writes = (
+        in_parallel(
+            self.spark,
             lambda: self.table.upsert(self.spec.latest(cleaned.where(is_accepted(self.spec.rules))), version),
             lambda: self.quarantine.append(self.spec.rejected(batch), version),
             lambda: self._record_counts(cleaned, version),
         )
-        side_by_side(self.spark, lambda write: write(), writes)
 
     def compact(self) -> None:
         self.table.compact()
@@ -85,19 +87,19 @@ class FirstArrivalFlow(CheckedFlow):
         self.table = Table(spark, f"{root}/table")
 
     def prepare(self, bronze: DataFrame) -> DataFrame:
-        from_topic = KAFKA_TIMESTAMP in bronze.columns
-        arrival = F.coalesce(KAFKA_TIMESTAMP, FILE_TIME) if from_topic else F.col(FILE_TIME)
-        sequence = ["arrival_time", KAFKA_OFFSET] if from_topic else ["arrival_time"]
-        cleaned = self.spec.clean(bronze).withColumn("arrival_time", arrival)
-        firsts = first_arrivals(cleaned.select(*self.spec.dataset.columns, *sequence), self.spec.keys, sequence)
-        return self.spec.derive(firsts).select(*self.spec.dataset.columns, *self.spec.derived, "arrival_time")
+        firsts = self.spec.derive(first_arrivals(self.spec.arrivals(bronze), self.spec.keys))
+        return firsts.select(*self.spec.dataset.columns, *self.spec.derived, ARRIVAL_TIME)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        # Every action on the batch itself would update the stream's state again.
-        firsts = materialize(batch, "firsts")
-        self._gate(firsts)
-        self.table.append(firsts.where(is_accepted(self.spec.rules)), version)
-        self._record_counts(firsts, version)
+        with Scratch(self.spark, "firsts") as scratch:
+            # Every action on the batch itself would update the stream's state again.
+            firsts = scratch.keep(batch)
+            self._gate(firsts)
+            in_parallel(
+                self.spark,
+                lambda: self.table.append(firsts.where(is_accepted(self.spec.rules)), version),
+                lambda: self._record_counts(firsts, version),
+            )
 
     def result(self) -> DataFrame:
         return self.table.read() if self.table.exists() else self.prepare(empty_frame(self.spark, self._bronze_schema))

@@ -11,8 +11,9 @@ from cartlake.layers.specs import STREAM_ORDERS
 from cartlake.operators.joins import having_keys
 from cartlake.operators.keyed import newest_group, union_all
 from cartlake.operators.spans import END, START, merge_spans
+from cartlake.session import in_parallel
 from cartlake.sources.topic import unpack_orders
-from cartlake.storage.scratch import materialize
+from cartlake.storage.scratch import Scratch
 from cartlake.storage.tables import KeyedTable, Table
 from cartlake.streaming.runner import Flow
 
@@ -52,16 +53,23 @@ class StalledOrderFlow(Flow):
         return merge_spans(spans, ["order_id"], self.patience, last_message=F.max)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        arrived = materialize(self._merge(batch), "activity")
-        self.activity.upsert(arrived.dropna(subset=["order_id"]), version)
-
-        old_clock = self.clock.read(before=version)
-        deadlines = old_clock.union(arrived.select(F.unix_micros(END) - micros(self.patience)))
-        clock = self.clock.overwrite(deadlines.agg(F.max("deadline").alias("deadline")), version)
-        overdue = F.unix_micros(END) < clock.scalar()
-        newly_overdue = overdue & (F.unix_micros(END) >= old_clock.scalar())
+        with Scratch(self.spark, "activity") as scratch:
+            arrived = scratch.keep(self._merge(batch))
+            new_deadlines = arrived.select(F.unix_micros(END) - micros(self.patience))
+            deadlines = self.clock.read(before=version).union(new_deadlines)
+            in_parallel(
+                self.spark,
+                lambda: self.activity.upsert(arrived.where(F.isnotnull("order_id")), version),
+                lambda: self.clock.overwrite(deadlines.agg(F.max("deadline").alias("deadline")), version),
+            )
+            self.alerts.upsert(self._restated_alerts(arrived.select("order_id"), version), version)
+
+    def _restated_alerts(self, mentioned: DataFrame, version: int) -> DataFrame:
+        """All alerts of the mentioned orders, and of those whose time ran out with this batch."""
+        overdue = F.unix_micros(END) < self.clock.read().scalar()
+        newly_overdue = overdue & (F.unix_micros(END) >= self.clock.read(before=version).scalar())
         expired = self.activity.read(before=version, only=lambda spans: spans.where(newly_overdue))
-        affected = having_keys(arrived.select("order_id").union(expired.select("order_id")), "order_id")
+        affected = having_keys(mentioned.union(expired.select("order_id")), "order_id")
 
         raised = (
             self.activity.read(only=affected)
@@ -71,7 +79,7 @@ class StalledOrderFlow(Flow):
         )
         # A row with nothing but the id supersedes the old alerts of an order that no longer has any.
         cleared = self.alerts.read(before=version, only=affected).select("order_id").distinct()
-        self.alerts.upsert(union_all([raised, cleared]).withColumn("batch_id", F.lit(version).cast("bigint")), version)
+        return union_all([raised, cleared]).withColumn("batch_id", F.lit(version).cast("bigint"))
 
     def result(self) -> DataFrame:
         return self.alerts.read().dropna(subset=["silent_since"]).drop("batch_id")

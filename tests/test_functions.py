@@ -1,7 +1,10 @@
 """Column expressions on hand-picked values. Addresses and corrupted payloads are made up for the tests."""
 
+import random
 from datetime import date, timedelta
+from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,7 +34,9 @@ def test_numbers_are_finite_decimals(spark):
     assert_maps(spark, to_number, readable | dict.fromkeys(unreadable))
 
 
-def test_instants_are_iso_and_utc_unless_zoned(spark):
+@pytest.mark.parametrize("session_zone", ["UTC", "America/Los_Angeles"])
+def test_instants_are_iso_and_utc_unless_zoned(spark, settings, session_zone):
+    settings({"spark.sql.session.timeZone": session_zone})
     readable = {
         "2024-03-10 02:30:00": at("2024-03-10 02:30"),
         " 2024-03-05T14:07:09 ": at("2024-03-05 14:07:09"),
@@ -116,6 +121,22 @@ def test_money_is_added_and_rounded_as_decimals(spark):
     }
 
 
+def test_money_agrees_with_decimal_arithmetic_however_the_rows_are_partitioned(spark):
+    rng = random.Random(4)
+    groups = [
+        [Decimal(rng.randint(-(10**7), 10**8)).scaleb(-rng.choice([2, 3, 3])) for _ in range(rng.choice([1, 2, 40]))]
+        for _ in range(600)
+    ]
+
+    def rounded(amount: Decimal) -> float:
+        return float(amount.quantize(Decimal("0.01"), ROUND_HALF_UP))
+
+    amounts = frame(spark, [(n, float(x)) for n, group in enumerate(groups) for x in group], "n int, x double")
+    totals = amounts.repartition(7).groupBy("n").agg(exact_sum("x"), rounded_sum("x"), rounded_mean("x"))
+    expected = {(n, float(sum(x)), rounded(sum(x)), rounded(sum(x) / len(x))) for n, x in enumerate(groups)}
+    assert set(rows_of(totals)) == expected
+
+
 def test_cents(spark):
     amounts = frame(spark, [(19.99,), (1.005,), (-2.675,), (0.004,), (1e30,), (None,)], "x double")
     assert_rows(amounts.select(to_cents("x")), [(1999,), (101,), (-268,), (0,), (None,), (None,)])

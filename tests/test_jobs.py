@@ -1,6 +1,8 @@
 """The batch branch, the streaming branch and the daily job: stored tables, failures and reruns."""
 
+import shutil
 from dataclasses import dataclass
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,7 +89,7 @@ def test_a_failed_task_stops_only_its_dependants_and_can_run_again_alone(spark,
     def out_of_capacity() -> None:
         raise RuntimeError("out of capacity")
 
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="out of capacity"):
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="out of capacity\nin task batch_silver"):
         patch.setattr(job.batch, "build_silver", out_of_capacity)
         job.run(archive, archive)
     assert job.stream.is_built() and not job.batch.is_built()
@@ -232,6 +234,27 @@ def test_command_line_runs_a_branch_even_if_some_datasets_have_no_files(spark, t
     assert [branch.silver(dataset).count() for dataset in CORE_DATASETS] == [1, 0, 1, 0, 0]
 
 
+def test_the_tables_survive_a_retention_job_and_answer_sql(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr("cartlake.cli.build_session", lambda master: spark)
+    landing, tables = ["--landing", str(tmp_path / "landing")], ["--output", str(tmp_path / "tables")]
+    for day in ("a", "b", "c"):
+        write_csv(tmp_path / "landing", f"{day}_orders_dataset.csv", ORDERS, [order(day)])
+        write_csv(tmp_path / "landing", f"{day}_order_items_dataset.csv", ORDER_ITEMS, [line(day, "5")])
+        main(["daily", *landing, *tables])
+    capsys.readouterr()
+
+    main(["obsolete", *tables])
+    obsolete = [Path(path.removeprefix("file:")) for path in capsys.readouterr().out.splitlines()]
+    assert {path.name for path in obsolete} == {"v0000000000-0-snapshot", "generation-1", "generation-2"}
+    for path in obsolete:
+        shutil.rmtree(tmp_path / path.relative_to(tmp_path))
+
+    assert DailyJob(spark, tmp_path / "tables").row_counts().count() == 32
+    for branch in ("batch", "stream"):
+        main(["sql", *tables, f"SELECT total_orders, total_revenue FROM {branch}_gold_monthly_trends"])
+        assert "|3|15.0|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_command_line_lists_runs_and_saves_queries(spark, awkward_dir, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr("cartlake.cli.build_session", lambda master: spark)
     main(["list"])

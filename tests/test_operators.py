@@ -30,7 +30,7 @@ from cartlake.operators.keyed import earliest_per_key, latest_per_key, top_per_k
 from cartlake.operators.quantiles import exact_quantiles
 from cartlake.operators.sequences import Sequences, following, max_before, overall, previous, sum_before
 from cartlake.operators.spans import END, START, merge_spans, with_span_start
-from tests.support import assert_rows, at, executed_plan, frame
+from tests.support import assert_rows, at, executed_plan, frame, rows_of
 
 VERSIONS = "key string, sequence int, value string"
 
@@ -59,6 +59,15 @@ def test_latest_version_does_not_depend_on_batch_cuts_or_replays(spark, rows, cu
     assert_rows(table, {row[0]: row for row in sorted(rows, key=nulls_lowest)}.values())
 
 
+@pytest.mark.parametrize("columns", [["key"], ["sequence", "key"], ["key", "b"], ["c"]], ids="-".join)
+def test_naming_columns_gives_the_values_of_the_whole_winning_row(spark, columns):
+    rng = random.Random(1)
+    values = [(rng.randrange(20), *(rng.choice([0, 1, None]) for _ in range(4))) for _ in range(200)]
+    rows = frame(spark, values, "key int, a int, sequence int, b int, c int")
+    whole = latest_per_key(rows, ["key"], ["sequence"])
+    assert_rows(latest_per_key(rows, ["key"], ["sequence"], columns), rows_of(whole.select(*columns)))
+
+
 def test_earliest_version_ranks_nulls_lowest(spark):
     rows = frame(spark, [("a", 1, "x"), ("a", None, "y"), (None, 2, "x"), (None, 2, None)], VERSIONS)
     assert_rows(earliest_per_key(rows, ["key"], ["sequence"]), [("a", None, "y"), (None, 2, None)])
@@ -224,12 +233,13 @@ def test_basket_measures_with_overlapping_bulk_baskets(spark, monkeypatch):
     weights = np.zeros((40, 40))
     for a, b in (pair for items in contents for pair in permutations(items, 2)):
         weights[a, b] += 1
-    assert_rows(baskets.neighbour_counts(), enumerate(np.count_nonzero(weights, axis=1).tolist()))
+    graph = baskets.graph()
+    assert_rows(graph.neighbour_counts(), enumerate(np.count_nonzero(weights, axis=1).tolist()))
 
     scores = np.full(40, 1 / 40)
     for _ in range(3):
         scores = 0.15 / 40 + 0.85 * (scores / weights.sum(axis=1)) @ weights
-    assert_rows(baskets.page_rank(3, 0.85), enumerate(scores.tolist()))
+    assert_rows(graph.page_rank(3, 0.85), enumerate(scores.tolist()))
 
 
 def test_two_giant_baskets_are_never_paired_up(spark):
@@ -237,4 +247,5 @@ def test_two_giant_baskets_are_never_paired_up(spark):
     giants = spark.range(200_000).selectExpr("id % 2 AS basket", "id div 2 AS item")
     baskets = Baskets(giants.union(frame(spark, [(2, 0), (2, 1), (2, -1)], "basket long, item long")), "basket", "item")
     assert_rows(baskets.frequent_pairs(3), [(0, 1, 3)])
-    assert_rows(baskets.neighbour_counts().groupBy("neighbour_count").count(), [(2, 1), (100_000, 2), (99_999, 99_998)])
+    items_by_count = baskets.graph().neighbour_counts().groupBy("neighbour_count").count()
+    assert_rows(items_by_count, [(2, 1), (100_000, 2), (99_999, 99_998)])

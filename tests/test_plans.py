@@ -4,10 +4,9 @@ import re
 
 import pytest
 
+from cartlake.datasets import ORDERS
 from cartlake.layers import gold
-from cartlake.layers.bronze import received_rows
 from cartlake.layers.silver import Silver
-from cartlake.layers.specs import STREAM_SPECS
 from cartlake.quality import queries as quality
 from cartlake.sources.archive import Archive
 from cartlake.storage.scratch import materialize
@@ -20,13 +19,13 @@ def as_if_nothing_were_small(settings):
 
 
 def test_current_orders_take_one_json_parse_and_one_pre_aggregated_shuffle(spark, awkward_dir):
-    plan = executed_plan(Silver.from_archive(Archive(spark, awkward_dir)).orders)
+    plan = executed_plan(Silver.from_archive(Archive(spark, awkward_dir)).orders(*ORDERS.columns))
     assert (plan.count("from_json("), plan.count("Exchange "), plan.count("partial_max(")) == (1, 1, 1)
 
 
 def test_gold_reads_only_what_it_needs_and_forces_no_broadcast(spark, awkward_dir):
-    archive = Archive(spark, awkward_dir)
-    stored = Silver(lambda dataset: materialize(STREAM_SPECS[dataset].current(received_rows(archive, dataset)), "silver"))
+    computed = Silver.from_archive(Archive(spark, awkward_dir))
+    stored = Silver.from_tables(lambda dataset: materialize(computed.read(dataset, dataset.columns), "silver"))
     plan = executed_plan(gold.revenue_by_category(stored))
     assert "EqualTo(order_status,delivered)" in plan
     assert set(re.findall(r"ReadSchema: struct<(.*?)>", plan)) == {
@@ -37,6 +36,12 @@ def test_gold_reads_only_what_it_needs_and_forces_no_broadcast(spark, awkward_di
     assert not re.search("Broadcast|Cartesian|Python", plan)
 
 
+def test_gold_from_raw_rows_skips_the_fields_that_cannot_change_it(spark, awkward_dir):
+    plan = executed_plan(gold.revenue_by_region(Silver.from_archive(Archive(spark, awkward_dir))))
+    scanned = " ".join(re.findall(r"ReadSchema: struct<(.*?)>", plan))
+    assert "price" in scanned and not re.search("approved|delivered|estimated|freight|email", scanned)
+
+
 def test_orphan_report_scans_each_table_once_without_a_join(spark, awkward_dir):
     plan = executed_plan(quality.orphan_key_report(spark, awkward_dir))
     assert plan.count("FileScan") == 6 and "Join" not in plan

@@ -47,6 +47,7 @@ CASES = [
     ("incremental_order_merge", by_time),
     ("fail_rule_gate", by_time),
     ("customer_change_feed", by_time),
+    ("customer_history", by_time),
     ("inbox_orders_ingest", at_random),
 ]
 # These flows look up tables that are fixed from their first run on.

@@ -7,7 +7,7 @@ import pytest
 from cartlake.datasets import CATEGORY_NAMES, ORDER_ITEMS, ORDERS, SOURCE_FILE
 from cartlake.quality.topic import field_census
 from cartlake.sources.archive import Archive
-from cartlake.sources.landing import LandingFolder
+from cartlake.sources.landing import LandingFolder, PartitionedLandingFolder
 from cartlake.sources.topic import TopicSettings, from_kafka_records, unpack_orders
 from cartlake.streaming.bronze import BronzeStream
 from tests.support import assert_rows, at, frame, message, order, write_archive, write_csv
@@ -31,7 +31,7 @@ def test_files_from_spreadsheets_are_read(spark, tmp_path, multiline):
 
 def test_partition_folders_override_a_files_name_and_time(spark, tmp_path):
     write_csv(tmp_path, "landed=1000001/origin=old%252Fshop%25201.csv/0_orders_dataset.csv", ORDERS, [order("a")])
-    rows = LandingFolder(spark, str(tmp_path)).rows(ORDERS)
+    rows = PartitionedLandingFolder(spark, str(tmp_path)).rows(ORDERS)
     assert_rows(rows.drop(*ORDERS.columns), [("old/shop 1.csv", at("1970-01-01 00:00:01.000001"))])
 
 
@@ -41,6 +41,12 @@ def test_a_changed_header_fails_the_load(spark, tmp_path):
         LandingFolder(spark, str(tmp_path)).rows(CATEGORY_NAMES).collect()
 
 
+def test_a_declared_header_is_matched_by_name(spark, tmp_path):
+    (tmp_path / CATEGORY_NAMES.file_ending).write_text("note,product_category_name\nx,a\n")
+    landing = LandingFolder(spark, str(tmp_path), headers={"category_names": ["note", "product_category_name"]})
+    assert_rows(landing.rows(CATEGORY_NAMES).select(*CATEGORY_NAMES.columns), [("a", None)])
+
+
 def test_a_file_stream_takes_only_its_own_files_and_each_once(spark, tmp_path):
     folder = tmp_path / "landing"
     write_csv(folder, "a_orders_dataset.csv", ORDERS, [order("a"), order("a")])

@@ -73,9 +73,20 @@ def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark, settings, tmp_
     assert [str(tmp_path) in path for path in stored.inputFiles()] == [True]
 
 
+def test_a_scratch_block_removes_its_own_folder_and_nothing_else(spark, settings, tmp_path):
+    settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False, "spark.checkpoint.dir": str(tmp_path)})
+    lasting = scratch.materialize(numbers(spark, 1), "numbers")
+    with pytest.raises(RuntimeError), scratch.Scratch(spark, "numbers") as block:
+        assert_rows(block.keep(numbers(spark, 2)), [(2,)])
+        assert len(list(tmp_path.iterdir())) == 2
+        raise RuntimeError("the batch failed")
+    assert len(list(tmp_path.iterdir())) == 1
+    assert_rows(lasting, [(1,)])
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, settings, monkeypatch):
     settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False, "spark.checkpoint.dir": ""})
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        scratch.scratch_folder(spark, "numbers")
+        scratch.Scratch(spark, "numbers")
