@@ -17,8 +17,9 @@ QUANTILE_ACCURACY = 1_000
 TRACKED_KEYS = 4_096
 # Halfway between the 1 percent that must be found and the 0.5 percent that must not be reported.
 HOT_SHARE = 0.0075
+_MERGE_LOTS = 512
 SAMPLE_SEED = 20230101
-_LOTS = 1_000_000_000
+_DRAWS = 1_000_000_000
 
 
 def buyer_sketches(silver: Silver) -> DataFrame:
@@ -49,23 +50,21 @@ def price_quantiles(silver: Silver) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, columns: Sequence[str], min_share: float = HOT_SHARE) -> DataFrame:
-    """The values that make up about ``min_share`` or more of a column, in one pass that shuffles only sketches."""
-    # The sketch counts null as a value, which takes one more place.
-    places = int(1 / min_share) + 1
-    summaries = (
-        F.struct(
-            F.lit(name).alias("key_column"),
-            F.count(name).alias("total_rows"),
-            F.call_function("approx_top_k", F.col(name), F.lit(places), F.lit(TRACKED_KEYS)).alias("top"),
-        )
-        for name in columns
-    )
-    return (
-        rows.agg(F.array(*summaries).alias("summaries"))
-        .select(F.inline("summaries"))
-        .select("key_column", F.inline("top").alias("key_value", "row_estimate"), "total_rows")
-        .where(F.isnotnull("key_value") & (F.col("row_estimate") >= F.col("total_rows") * min_share))
+    """The values that make up about ``min_share`` or more of a column, in one pass that shuffles only sketches.
+
+    A large scan has so many tasks that their sketches are merged in two steps.
+    """
+    values = rows.unpivot([], list(columns), "key_column", "key_value").where(F.isnotnull("key_value"))
+    sketches = (
+        values.withColumn("lot", F.spark_partition_id() % _MERGE_LOTS)
+        .groupBy("key_column", "lot")
+        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(key_value, {TRACKED_KEYS}) AS sketch"))
+        .groupBy("key_column")
+        .agg(F.sum("rows").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {TRACKED_KEYS}) AS sketch"))
     )
+    top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {int(1 / min_share)})")).alias("key_value", "row_estimate")
+    estimates = sketches.select("key_column", top, "total_rows")
+    return estimates.where(F.col("row_estimate") >= F.col("total_rows") * min_share)
 
 
 def sample_orders(orders: DataFrame, details: Sequence[DataFrame], share: float = 0.1) -> list[DataFrame]:
@@ -73,8 +72,8 @@ def sample_orders(orders: DataFrame, details: Sequence[DataFrame], share: float
 
     An order's fate depends only on a hash of its id, so every table is thinned before any shuffle.
     """
-    draw = F.pmod(F.xxhash64(F.lit(SAMPLE_SEED), "order_id"), F.lit(_LOTS))
-    chosen = F.isnotnull("order_id") & (draw < share * _LOTS)
+    draw = F.pmod(F.xxhash64(F.lit(SAMPLE_SEED), "order_id"), F.lit(_DRAWS))
+    chosen = F.isnotnull("order_id") & (draw < share * _DRAWS)
     sampled = orders.where(chosen)
     known = having_keys(sampled.select("order_id").distinct(), "order_id")
     return [sampled, *(known(rows.where(chosen)) for rows in details)]

@@ -1,26 +1,32 @@
-"""Next-purchase suggestions from a first-order Markov model, smoothed towards popularity.
+"""Next-purchase suggestions from what is bought close together, smoothed towards popularity.
 
-Two products are related when a buyer's first purchases of them follow each other, which takes one
-link per purchase rather than all pairs of a history. A product's score for a buyer is its share of
-all purchases plus the relations from what the buyer owns. Histories are short, so relations are
-shrunk hard; the constants come from backtests within the training period.
+Two products meet when a buyer's first purchases of them lie within a few steps of each other, as in
+a skip-gram model, so the meetings are linear in the purchases. They are related if they meet more
+often than chance explains. A product's score for a buyer is its share of all purchases plus its
+strongest relation with something that the buyer owns. The constants come from backtests within the
+training period.
+
+The suggestions are the exact best by that score, although few products are ever scored for a buyer.
+To find the best n for someone who owns m products, no ranked list needs reading beyond place n + m.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.layers.silver import BUYER, PURCHASED_AT, Silver
 from cartlake.operators.joins import lookup
 from cartlake.operators.keyed import top_per_key, union_all
-from cartlake.operators.sequences import Sequences, following, overall, sum_before
+from cartlake.operators.sequences import Sequences, overall, sum_before
 from cartlake.session import in_parallel
 from cartlake.storage.scratch import materialize
 
-POPULARITY_WEIGHT = 3
-SHRINKAGE_BUYERS = 50
-RELATIONS_PER_PRODUCT = 20
+MEETING_STEPS = 4
+POPULARITY_WEIGHT = 10
+# A relation is weakened as if its product had this many more buyers, who bought nothing else.
+SHRINKAGE_BUYERS = 20
+_SMALLEST_VARIANCE = 0.1
 
 
 def product_suggestions(silver: Silver, cutoff: datetime, count: int = 10) -> DataFrame:
@@ -35,60 +41,89 @@ def product_suggestions(silver: Silver, cutoff: datetime, count: int = 10) -> Da
         .agg(F.min(PURCHASED_AT).alias("since"))
     )
     owned = materialize(owned, "owned")
-    chart = _popularity_chart(owned)
+    histories, chart = in_parallel(owned.sparkSession, lambda: numbered_histories(owned), lambda: popularity(owned))
+    return best_unowned(histories, chart, relations(histories, chart), count)
 
-    candidates = in_parallel(
-        owned.sparkSession, lambda: _related_candidates(owned, chart), lambda: _popular_candidates(owned, chart, count)
-    )
-    scores = (
-        union_all([*candidates, owned])
-        .groupBy(BUYER, "product_id")
-        .agg((F.max("prior") + F.zeroifnull(F.sum("relation"))).alias("score"), F.count("since").alias("owns"))
-        .where("owns = 0")
-    )
-    best = top_per_key(scores, [BUYER], [F.desc("score"), F.asc("product_id")], count, "suggestion_rank")
-    return best.select(BUYER, "suggestion_rank", "product_id")
+
+def numbered_histories(owned: DataFrame) -> DataFrame:
+    """Each buyer's products with their ``step`` in order of purchase, from 0, and how many the buyer ``owns``."""
+    # Products bought at the same moment are shuffled, so that their ids do not decide which of them meet.
+    shuffled = owned.withColumn("lot", F.xxhash64(BUYER, "product_id"))
+    in_order = Sequences.by_range(shuffled, [BUYER], ["since", "lot", "product_id"])
+    numbered = in_order.with_measures(step=sum_before(F.lit(1)), owns=overall(F.sum, F.lit(1))).rows
+    return materialize(numbered.select(BUYER, "product_id", "step", "owns"), "histories")
 
 
-def _popularity_chart(owned: DataFrame) -> DataFrame:
-    """Every product's number of ``buyers``, its ``place`` by that number, and its ``prior`` score."""
+def popularity(owned: DataFrame) -> DataFrame:
+    """Every product's number of ``buyers``, its ``place`` by that number, from 0, and its ``prior`` score."""
     products = owned.groupBy("product_id").agg(F.count("*").alias("buyers")).withColumn("descending", -F.col("buyers"))
     ranked = Sequences.by_range(products, [], ["descending", "product_id"]).with_measures(
-        ahead=sum_before(F.lit(1)), total=overall(F.sum, "buyers")
+        place=sum_before(F.lit(1)), total=overall(F.sum, "buyers")
     )
-    prior = f"{POPULARITY_WEIGHT} * buyers / total AS prior"
-    return materialize(ranked.rows.selectExpr("product_id", "buyers", "ahead + 1 AS place", prior), "chart")
+    prior = POPULARITY_WEIGHT * F.col("buyers") / F.col("total")
+    return materialize(ranked.rows.select("product_id", "buyers", "place", prior.alias("prior")), "chart")
 
 
-def _related_candidates(owned: DataFrame, chart: DataFrame) -> DataFrame:
-    """For each owned product, the products that most often come just before or after it."""
-    # Products bought at the same moment are shuffled, so that their ids do not decide who neighbours whom.
-    shuffled = owned.withColumn("lot", F.xxhash64(BUYER, "product_id"))
-    in_order = Sequences.by_range(shuffled, [BUYER], ["since", "lot", "product_id"])
-    links = (
-        in_order.with_measures(next=following("product_id"))
-        .rows.dropna(subset=["next"])
-        .selectExpr("stack(2, product_id, next, next, product_id) AS (source, product_id)")
+def relations(histories: DataFrame, chart: DataFrame) -> DataFrame:
+    """The ``score`` that each related product has for an owner of ``source``."""
+    next_steps = F.explode(F.sequence(F.col("step") + 1, F.col("step") + MEETING_STEPS))
+    ahead = histories.select(BUYER, F.col("product_id").alias("source"), "owns", next_steps.alias("step"))
+    meetings = (
+        ahead.where("step < owns")
+        .join(histories.drop("owns"), [BUYER, "step"])
+        .selectExpr("stack(2, source, product_id, product_id, source) AS (source, product_id)")
         .groupBy("source", "product_id")
-        .count()
+        .agg(F.count("*").cast("double").alias("met"))
     )
-    links = lookup(links, chart.selectExpr("product_id AS source", "buyers"), "source", "inner")
-    links = lookup(links, chart.select("product_id", "prior"), "product_id", "inner")
-    relations = links.withColumn("relation", F.col("count") / (F.col("buyers") + SHRINKAGE_BUYERS))
-    best_first = [F.desc(F.col("relation") + F.col("prior")), F.asc("product_id")]
-    model = top_per_key(relations, ["source"], best_first, RELATIONS_PER_PRODUCT)
-    sources = owned.select(BUYER, F.col("product_id").alias("source"))
-    return lookup(sources, model, "source", "inner").select(BUYER, "product_id", "prior", "relation")
-
-
-def _popular_candidates(owned: DataFrame, chart: DataFrame, count: int) -> DataFrame:
-    """Each buyer's most popular unowned products: the first free places between those that they own."""
-    taken = lookup(owned, chart, "product_id", "inner").select(BUYER, "place")
-    starts = owned.select(BUYER, F.lit(0).alias("place")).distinct()
-    in_order = Sequences.by_range(taken.union(starts), [BUYER], ["place"])
-    gaps = in_order.with_measures(taken=sum_before(F.lit(1)), next=following("place")).rows
-    last_needed = F.least(F.col("next") - 1, F.col("taken") + count)
-    free = gaps.where(last_needed > F.col("place")).select(
-        BUYER, F.explode(F.sequence(F.col("place") + 1, last_needed)).alias("place")
+    meetings = materialize(meetings, "meetings")
+
+    products = chart.join(meetings.groupBy("product_id").agg(F.sum("met").alias("all_met")), "product_id")
+    sources = products.selectExpr("product_id AS source", "buyers", "all_met AS source_met")
+    pairs = lookup(meetings, sources, "source", "inner")
+    pairs = lookup(pairs, products.select("product_id", "prior", "all_met"), "product_id", "inner")
+
+    by_chance = F.col("source_met") * F.col("all_met") / meetings.agg(F.sum("met")).scalar()
+    excess = F.col("met") - by_chance - F.sqrt(by_chance + _SMALLEST_VARIANCE)
+    score = F.col("prior") + excess / (F.col("buyers") + SHRINKAGE_BUYERS)
+    return pairs.where(excess > 0).select("source", "product_id", score.alias("score"))
+
+
+def best_unowned(histories: DataFrame, chart: DataFrame, related: DataFrame, count: int) -> DataFrame:
+    """Each buyer's ``count`` best products by prior or by relation, without those that they own."""
+    candidates = [_popular_candidates(histories, chart, count), _related_candidates(histories, related, count)]
+    scores = (
+        union_all([*candidates, histories.select(BUYER, "product_id", "step")])
+        .groupBy(BUYER, "product_id")
+        .agg(F.max("score").alias("score"), F.count("step").alias("owned"))
+        .where("owned = 0")
     )
-    return lookup(free, chart, "place", "inner").select(BUYER, "product_id", "prior")
+    best = top_per_key(scores, [BUYER], [F.desc("score"), F.asc("product_id")], count, "suggestion_rank")
+    return best.select(BUYER, "suggestion_rank", "product_id")
+
+
+def _popular_candidates(histories: DataFrame, chart: DataFrame, count: int) -> DataFrame:
+    """The top of the chart for each buyer. Every owned product adds one place, so no row yields a long list."""
+    last = F.col("step") + count
+    places = F.sequence(F.when(F.col("step") == 0, 0).otherwise(last), last)
+    wanted = histories.select(BUYER, F.explode(places).alias("place"))
+    return lookup(wanted, chart, "place", "inner").select(BUYER, "product_id", F.col("prior").alias("score"))
+
+
+def _related_candidates(histories: DataFrame, related: DataFrame, count: int) -> DataFrame:
+    """The top of each owned product's relations.
+
+    Lists are joined in pages that double in length, so a short history reads little of a best seller's
+    list, and a long history asks for few pages.
+    """
+
+    def page(place: Column) -> Column:
+        return F.floor(F.log2(place / (2 * count) + 1))
+
+    best_first = related.withColumn("descending", -F.col("score"))
+    ranked = Sequences.by_range(best_first, ["source"], ["descending", "product_id"])
+    lists = ranked.with_measures(place=sum_before(F.lit(1))).rows.withColumn("page", page(F.col("place")))
+
+    sources = histories.select(BUYER, F.col("product_id").alias("source"), (F.col("owns") + count).alias("depth"))
+    pages = sources.withColumn("page", F.explode(F.sequence(F.lit(0), page(F.col("depth") - 1))))
+    found = lookup(pages, lists, ["source", "page"], "inner")
+    return found.where("place < depth").select(BUYER, "product_id", "score")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import having_keys, lookup
-from cartlake.operators.keyed import top_per_key
+from cartlake.operators.keyed import top_per_key, union_all
 from cartlake.session import in_parallel
 from cartlake.storage.scratch import Scratch, materialize
 
@@ -65,7 +65,7 @@ class BasketGraph:
 
     def __init__(self, members: DataFrame, bulk_size: int):
         self.spark = members.sparkSession
-        self._is_bulk = F.col("size") > bulk_size
+        self._tier = F.floor(F.log(float(bulk_size), F.col("size") - 1))
         # The numbers depend on the partitioning, so they are stored before anything refers to them.
         number = F.monotonically_increasing_id()
         baskets, self._items = in_parallel(
@@ -79,21 +79,35 @@ class BasketGraph:
     def neighbour_counts(self) -> DataFrame:
         """Each ``item`` that shares a basket, with its ``neighbour_count`` of distinct other items.
 
-        Items that lie in exactly the same bulk baskets form a circle, known by a 128-bit digest of those
-        baskets. They all reach the same items through them, so that set is worked out once per circle.
+        Baskets are taken in tiers of size, the largest first, and each tier counts only the items that no
+        earlier one reached. Items that lie in exactly the same baskets of a tier and above reach the
+        same others, so one of them is paired up on behalf of all. A huge basket is thus gone through
+        once per combination with its few peers, however many smaller ones there are.
         """
-        bulk, small = self._members.where(self._is_bulk), self._members.where(~self._is_bulk)
-        digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2)))
-        circles = bulk.groupBy("item").agg(digest.alias("circle"))
-        delegates = lookup(bulk, circles.groupBy("circle").agg(F.min("item").alias("item")), "item", "inner")
-        reach = materialize(_pair_up(delegates, bulk).select("circle", "other").distinct(), "reach")
-
-        reach_sizes = reach.groupBy("circle").agg((F.count("*") - 1).alias("found"))
-        through_bulk = lookup(circles, reach_sizes, "circle", "inner").select("item", "found")
-        nearby = _pair_up(small, small).where("item != other").select("item", "other").distinct()
-        only_nearby = lookup(lookup(nearby, circles, "item"), reach, ["circle", "other"], "left_anti")
-        found = through_bulk.union(only_nearby.select("item", F.lit(1)))
-        return self._named(found.groupBy("item").agg(F.sum("found").alias("neighbour_count")), "neighbour_count")
+        tiers: list[tuple[DataFrame, DataFrame]] = []
+
+        def newly_reached(items: DataFrame, members: DataFrame) -> DataFrame:
+            pairs = _pair_up(items, members).select("item", "other").distinct()
+            for delegates, reach in tiers:
+                pairs = lookup(lookup(pairs, delegates, "item"), reach, ["delegate", "other"], "left_anti")
+                pairs = pairs.drop("delegate")
+            return pairs
+
+        with Scratch(self.spark, "reach") as scratch:
+            found = []
+            for tier in range(self._members.agg(F.max(self._tier)).first()[0] or 0, 0, -1):
+                members = self._members.where(self._tier == tier)
+                delegates = scratch.keep(_delegates(self._members.where(self._tier >= tier)))
+                acting = members.transform(having_keys(delegates.where("item = delegate"), "item"))
+                reach = scratch.keep(newly_reached(acting, members).toDF("delegate", "other"))
+                found.append(lookup(delegates, reach.groupBy("delegate").count(), "delegate", "inner"))
+                tiers.append((delegates, reach))
+
+            small = self._members.where(self._tier == 0)
+            found.append(newly_reached(small, small).withColumn("count", F.lit(1)))
+            # Every item has also reached itself, once.
+            counts = union_all(found).groupBy("item").agg((F.sum("count") - 1).alias("neighbour_count"))
+            return self._named(counts, "neighbour_count")
 
     def page_rank(self, iterations: int, damping: float) -> DataFrame:
         """The PageRank ``score`` of each ``item``, where a link weighs the number of shared baskets.
@@ -127,6 +141,14 @@ def _shared_baskets(members: DataFrame) -> DataFrame:
     return members.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
 
 
+def _delegates(members: DataFrame) -> DataFrame:
+    """Each ``item`` with the smallest ``delegate`` in exactly the same baskets, as told by a 128-bit digest."""
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2)))
+    items = members.groupBy("item").agg(digest.alias("baskets"))
+    smallest = items.groupBy("baskets").agg(F.min("item").alias("delegate"))
+    return lookup(items, smallest, "baskets", "inner").select("item", "delegate")
+
+
 def _pair_up(left: DataFrame, right: DataFrame) -> DataFrame:
     """Join members of the same basket as ``item`` and ``other``, in tiles so that no task gets a large one whole."""
     tiles = F.ceil(F.col("size") / _TILE_SIZE)

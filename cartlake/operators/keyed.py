@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,12 +64,18 @@ def upsert_latest(target: DataFrame, source: DataFrame, keys: Sequence[str], seq
     return latest_per_key(target.unionByName(source), keys, sequence)
 
 
-def upsert_replace(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace matching rows of ``target``, however new they are, and insert the others.
+def upsert_replace(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], sequence: Sequence[str] = ()
+) -> DataFrame:
+    """Put the latest ``source`` row of each key in place of the row in ``target``, however new that is.
 
-    As in SQL's MERGE, a key that holds a null matches nothing.
+    As in SQL's MERGE, a key that holds a null matches nothing. Choosing among the source's rows and
+    matching them with the target take one shuffle together.
     """
-    return lookup(target, source.select(*keys), keys, "left_anti").unionByName(source)
+    has_key = reduce(and_, map(F.isnotnull, keys))
+    stored, incoming = target.where(has_key).withColumn("_new", F.lit(False)), source.withColumn("_new", F.lit(True))
+    merged = latest_per_key(stored.unionByName(incoming), keys, ["_new", *sequence], target.columns)
+    return merged.unionByName(target.where(~has_key))
 
 
 def newest_group(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:

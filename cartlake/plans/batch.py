@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartlake.datasets import ALL_DATASETS, CORE_DATASETS, Dataset
 from cartlake.layers.bronze import bronze_schema, with_ingestion_time
 from cartlake.layers.specs import BATCH_SPECS
-from cartlake.operators.keyed import upsert_replace
+from cartlake.operators.keyed import latest_per_key, upsert_replace
 from cartlake.plans.branch import Branch
 from cartlake.session import side_by_side
 from cartlake.sources.base import FileSource
@@ -50,12 +50,13 @@ class BatchBranch(Branch):
 
     def _merge_silver(self, dataset: Dataset) -> None:
         spec, table = BATCH_SPECS[dataset], self.silver_table(dataset)
-        current = spec.current(self.bronze(dataset))
-        rows = current.select(*spec.published_columns, F.current_timestamp().alias(SILVER_TIME))
+        versions = spec.accepted(self.bronze(dataset)).select(*spec.version_columns)
+        versions = versions.withColumn(SILVER_TIME, F.current_timestamp())
         if table.exists():
-            table.overwrite(upsert_replace(table.read(), rows, spec.keys))
+            stored = table.read().select(*versions.columns)
+            table.overwrite(spec.derive(upsert_replace(stored, versions, spec.keys, spec.sequence)))
         else:
-            table.create(rows)
+            table.create(spec.derive(latest_per_key(versions, spec.keys, spec.sequence)))
 
     def bronze_table(self, dataset: Dataset) -> Table:
         """Where a dataset's bronze rows are stored."""
@@ -69,7 +70,7 @@ class BatchBranch(Branch):
         return self.bronze_table(dataset).read()
 
     def silver(self, dataset: Dataset) -> DataFrame:
-        return self.silver_table(dataset).read().drop(SILVER_TIME)
+        return self.silver_table(dataset).read().select(*BATCH_SPECS[dataset].published_columns)
 
     def obsolete_paths(self) -> list[str]:
         tables = [*map(self.bronze_table, ALL_DATASETS), *map(self.silver_table, CORE_DATASETS)]

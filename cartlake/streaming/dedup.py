@@ -15,6 +15,7 @@ from cartlake.streaming.runner import Flow, run_available
 
 RETRY_GAP = timedelta(minutes=10)
 ORDER_HORIZON = timedelta(days=7)
+HOT_ID_SPREAD = 256
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -33,19 +34,21 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return new.select(*(name if name in keys else f"_first.{name}" for name in stream.columns))
 
 
-def unique_orders_within(messages: DataFrame, horizon: timedelta) -> DataFrame:
+def unique_orders_within(messages: DataFrame, horizon: timedelta, spread: int = HOT_ID_SPREAD) -> DataFrame:
     """One message per order id, with state that holds only the ids of about the last two horizons.
 
     Messages more than ``horizon`` behind the stream are refused, and an id that returns after it
-    was forgotten passes again. Repeats are first dropped within each topic partition, so that no
-    task receives more of a hot id than one partition delivers.
+    was forgotten passes again. Of an id's messages in one micro-batch, any may be the one kept.
+
+    Spark sends all rows of an id to one task, so repeats are first dropped within ``spread`` lots.
+    For a topic without hot ids, a ``spread`` of 1 saves that step and its state.
     """
-    orders = unpack_orders(messages).drop(PAYLOAD).dropna(subset=["order_id"])
-    return (
-        orders.withWatermark(KAFKA_TIMESTAMP, f"{micros(horizon)} microseconds")
-        .dropDuplicatesWithinWatermark(["order_id", KAFKA_PARTITION])
-        .dropDuplicatesWithinWatermark(["order_id"])
-    )
+    orders = unpack_orders(messages).drop(PAYLOAD).where(F.isnotnull("order_id"))
+    orders = orders.withWatermark(KAFKA_TIMESTAMP, f"{micros(horizon)} microseconds")
+    if spread > 1:
+        lot = F.pmod(F.xxhash64(KAFKA_PARTITION, KAFKA_OFFSET), F.lit(spread))
+        orders = orders.withColumn("_lot", lot).dropDuplicatesWithinWatermark(["order_id", "_lot"]).drop("_lot")
+    return orders.dropDuplicatesWithinWatermark(["order_id"])
 
 
 def store_unique_orders(messages: DataFrame, root: str, horizon: timedelta = ORDER_HORIZON) -> DataFrame:

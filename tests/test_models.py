@@ -1,14 +1,15 @@
 """The models: which rows they return, their accuracy on what they have not seen, and degenerate inputs."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import date
-from itertools import islice
+from itertools import islice, permutations
 
 import numpy as np
 import pytest
 
-from cartlake.models import category, queries
+from cartlake.models import category, queries, suggestions
 from cartlake.models.forecast import revenue_forecast
 from cartlake.models.segments import with_segments
 from tests.support import assert_rows, frame, record, rows_of, sql_rows, write_archive
@@ -123,6 +124,25 @@ def test_suggestions_are_new_to_the_buyer_and_beat_the_best_sellers(spark, data_
         assert hits[0] > hits[1]
 
 
+def test_suggestions_are_the_exact_best_of_all_products(spark):
+    rng = random.Random(8)
+    owned = {f"u{n}": rng.sample(range(30), size) for n, size in enumerate([1, 1, 2, 3, 5, 12, 20, 28, 30])}
+    purchases = [(buyer, product, 0) for buyer, products in owned.items() for product in products]
+    purchases = frame(spark, purchases, "customer_unique_id string, product_id int, since int")
+    chart = suggestions.popularity(purchases)
+    prior = dict(rows_of(chart.select("product_id", "prior")))
+    # The best relations lead to products that the larger buyers own, which forces a deep look into each list.
+    related = {(a, b): prior[b] * (1 + rng.random()) for a, b in permutations(range(30), 2) if rng.random() < 0.8}
+
+    expected = []
+    for buyer, products in owned.items():
+        scores = {b: max(related.get((a, b), prior[b]) for a in products) for b in prior if b not in products}
+        best = sorted(scores, key=lambda product: (-scores[product], product))[:3]
+        expected += [(buyer, rank, product) for rank, product in enumerate(best, 1)]
+    lists = frame(spark, [(*pair, x) for pair, x in related.items()], "source int, product_id int, score double")
+    assert_rows(suggestions.best_unowned(suggestions.numbered_histories(purchases), chart, lists, 3), expected)
+
+
 def test_segments_are_tight_and_numbered_by_spend(spark, data_dir, judged):
     buyers = rows_of(queries.buyer_segments(spark, data_dir))
     measures = "SELECT customer_unique_id, recency_days, order_count, spend_cents FROM buyer_rfm_scores"

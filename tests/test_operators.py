@@ -249,3 +249,11 @@ def test_two_giant_baskets_are_never_paired_up(spark):
     assert_rows(baskets.frequent_pairs(3), [(0, 1, 3)])
     items_by_count = baskets.graph().neighbour_counts().groupBy("neighbour_count").count()
     assert_rows(items_by_count, [(2, 1), (100_000, 2), (99_999, 99_998)])
+
+
+def test_a_giant_basket_is_not_gone_through_again_for_every_bulk_basket(spark):
+    """Doing so would take two billion rows."""
+    giant = spark.range(100_000).selectExpr("-1L AS basket", "id AS item")
+    bulk = spark.range(200_000).selectExpr("id div 10 AS basket", "if(id % 2 = 0, id div 2, -id) AS item")
+    graph = Baskets(giant.union(bulk), "basket", "item", bulk_size=8).graph()
+    assert_rows(graph.neighbour_counts().groupBy("neighbour_count").count(), [(9, 100_000), (100_004, 100_000)])
