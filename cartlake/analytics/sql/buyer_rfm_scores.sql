@@ -1,6 +1,7 @@
 WITH buyers AS (
     SELECT customer_unique_id,
-           (max(max(order_purchase_timestamp::DATE)) OVER () - max(order_purchase_timestamp::DATE))::INT AS recency_days,
+           (max(max(order_purchase_timestamp::DATE)) OVER () - max(order_purchase_timestamp::DATE))::INT
+               AS recency_days,
            count(DISTINCT order_id) AS order_count, sum(cents(price))::BIGINT AS spend_cents
     FROM delivered_items
     WHERE customer_unique_id IS NOT NULL

@@ -10,7 +10,8 @@ WITH sold AS (
     LEFT JOIN latest_order_reviews USING (order_id)
     GROUP BY 1
 ), states AS (
-    SELECT seller_id, first(trim(seller_state, ' ') ORDER BY file_time DESC, trim(seller_state, ' ') DESC) AS seller_state
+    SELECT seller_id,
+           first(trim(seller_state, ' ') ORDER BY file_time DESC, trim(seller_state, ' ') DESC) AS seller_state
     FROM raw_sellers
     GROUP BY 1
 )

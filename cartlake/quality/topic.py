@@ -26,12 +26,19 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
 
 def field_census(messages: DataFrame) -> DataFrame:
-    """Every top-level field name and JSON type that producers send, with when it was first and last seen."""
+    """Every top-level field name and JSON type that producers send, with when it was first and last seen.
+
+    Nearly all messages share a few layouts, so they are counted by layout before fields become rows.
+    """
     layouts = (
         messages.select("*", parse_members(F.col(PAYLOAD)).alias("members"))
         .where(F.isnotnull("members"))
         .groupBy(F.map_keys("members").alias("names"), member_types(F.col(PAYLOAD)).alias("types"))
-        .agg(F.count("*").alias("messages"), F.min(KAFKA_TIMESTAMP).alias("since"), F.max(KAFKA_TIMESTAMP).alias("until"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.min(KAFKA_TIMESTAMP).alias("since"),
+            F.max(KAFKA_TIMESTAMP).alias("until"),
+        )
     )
     fields = layouts.select("*", F.posexplode("names").alias("place", "field_name"))
     first_mentions = fields.where(F.col("place") == F.array_position("names", F.col("field_name")) - 1)

@@ -51,7 +51,7 @@ class Archive:
 
     def create(self, dataset: Dataset, rows: DataFrame) -> None:
         """Write a dataset's table from rows shaped like those of ``rows``; fails if it exists."""
-        records = rows.select(*dataset.columns, F.col(SOURCE_FILE).alias("file_name"), F.col(FILE_TIME).alias("file_time"))
+        records = rows.select(*dataset.columns, SOURCE_FILE, FILE_TIME).toDF(*dataset.columns, "file_name", "file_time")
         records.write.parquet(f"{self.folder}/raw_{dataset.name}.parquet")
 
     def _records(self, dataset: Dataset, streaming: bool) -> DataFrame:

@@ -53,7 +53,8 @@ def check_headers(uploads: DataFrame) -> DataFrame:
             for dataset in CORE_DATASETS
         )
     )
-    files = uploads.select("file_name", declared.alias("declared"), _header(records(F.col("file_text"))).alias("header"))
+    header = _header(records(F.col("file_text")))
+    files = uploads.select("file_name", declared.alias("declared"), header.alias("header"))
     expected, found = F.col("declared.columns"), F.col("header")
     verdict = (
         F.when(expected.isNull(), "ignored")

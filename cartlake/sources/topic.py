@@ -68,7 +68,8 @@ class KafkaTopic:
 
     def message_stream(self) -> DataFrame:
         """The topic's messages as a stream."""
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**self.settings.reader_options()).load())
+        reader = self.spark.readStream.format("kafka").options(**self.settings.reader_options())
+        return from_kafka_records(reader.load())
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

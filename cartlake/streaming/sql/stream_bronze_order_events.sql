@@ -1,2 +1,3 @@
-SELECT * RENAME (kafka_timestamp AS _kafka_timestamp, kafka_offset AS _kafka_offset, kafka_partition AS _kafka_partition)
+SELECT * RENAME (
+    kafka_timestamp AS _kafka_timestamp, kafka_offset AS _kafka_offset, kafka_partition AS _kafka_partition)
 FROM unpacked_messages

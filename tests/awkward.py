@@ -11,8 +11,12 @@ from cartlake.datasets import ORDERS
 from tests.support import at
 
 DELIVERIES = [
-    at(text)
-    for text in ("2023-11-01 05:00", "2024-01-01", "2024-06-30 23:59:59", "2024-07-01", "2024-10-01", "2024-12-01 05:00")
+    at("2023-11-01 05:00"),
+    at("2024-01-01"),
+    at("2024-06-30 23:59:59"),
+    at("2024-07-01"),
+    at("2024-10-01"),
+    at("2024-12-01 05:00"),
 ]
 GOOD_TIMES = [
     "2024-03-10 02:30:00",
@@ -26,16 +30,37 @@ GOOD_TIMES = [
     "2024-08-31 12:00",
     "2023-10-15 08:00:00",
 ]
-BAD_TIMES = [None, "", " ", "n/a", "2024-02-30 10:00:00", "05/03/2024 14:07", "0000-00-00 00:00:00", "2024", "2024-01-01\t"]
+BAD_TIMES = [
+    None,
+    "",
+    " ",
+    "n/a",
+    "2024-02-30 10:00:00",
+    "05/03/2024 14:07",
+    "0000-00-00 00:00:00",
+    "2024",
+    "2024-01-01\t",
+]
 GOOD_AMOUNTS = ["10.00", " 19.99 ", "0.10", "0.20", "1.005", "2.675", "40.00", "+3.5", ".5", "7.", "1e2", "499.95"]
 BAD_AMOUNTS = [None, "", "0", "-0.0", "-4.25", "NaN", "Infinity", "1e999", "12,50", "$9.90", "5d", "0x10", "3\t"]
 INTEGERS = ["1", "2", "3", "05", " 4 ", "+7", "60", "61", "0", "-1", "1.9", "x", "", "2147483648", None]
-STATUSES = ["delivered"] * 9 + [" Delivered ", "delivered\t", "shipped", "SHIPPED ", "approved", "invoiced", "É", "", None]
+OTHER_STATUSES = [" Delivered ", "delivered\t", "shipped", "SHIPPED ", "approved", "invoiced", "É", "", None]
+STATUSES = ["delivered"] * 9 + OTHER_STATUSES
 STATES = ["AA", "AA", "BB", " BB ", "bb", "", " ", "CC\u00a0", "\uff5e", "\U0001f600", None]
 CATEGORIES = ["toys", "toys", "toys ", "books", "books", "Books", "garden", "é", " ", "uncategorized", None]
 PREFIXES = ["01037", "1037", " 20000 ", "30000", "40000", "x", None]
 TEXTS = [None, "", "fine", 'a "quote", a comma', "back\\slash\\", "two\nlines", "cr\r\nlf\r", " \U0001f44d "]
-BROKEN_PAYLOADS = [None, b"", b"{}", b"[1,2]", b"null", b"timeout", b'{"order_id":"o1"', b'{"order_id":"o1"} x', b"\xfe{}"]
+BROKEN_PAYLOADS = [
+    None,
+    b"",
+    b"{}",
+    b"[1,2]",
+    b"null",
+    b"timeout",
+    b'{"order_id":"o1"',
+    b'{"order_id":"o1"} x',
+    b"\xfe{}",
+]
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
@@ -177,6 +202,7 @@ def _uploads() -> list[dict]:
         "twice_orders_dataset.csv": f"{header},order_id\n",
         "empty_orders_dataset.csv": "",
         "blank_orders_dataset.csv": "\ufeff \n\n",
+        "x_order_items_dataset.csv": 'price,order_id,colour\n"1,50",o1,red\n2\n',
         "x_order_payments_dataset.csv": "order_id,payment_value\no1,3\n",
         "x_orders_dataset.csv.tmp": f"{header}\no9,c,s,t,t,t,t,t\n",
         "X_ORDERS_DATASET.CSV": "",

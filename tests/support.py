@@ -47,7 +47,8 @@ def record(landed: str = "2024-02-01", **fields: str | None) -> dict:
 
 def order(order_id: str | None, status: str = "delivered", purchased: str = "2024-01-05", **fields: str | None) -> dict:
     """The fields of an order."""
-    return {"order_id": order_id, "customer_id": "c", "order_status": status, "order_purchase_timestamp": purchased} | fields
+    usual = {"order_id": order_id, "customer_id": "c", "order_status": status, "order_purchase_timestamp": purchased}
+    return usual | fields
 
 
 def message(offset: int, sent: str, payload: dict | bytes | None, partition: int = 0) -> dict:

@@ -106,8 +106,8 @@ def test_csv_text(spark):
 
 
 def test_money_is_added_and_rounded_as_decimals(spark):
-    groups = {"tenths": [0.1, 0.2], "half": [1.005], "mean": [0.01] * 3 + [0.02] * 3, "gap": [1.0, None], "none": [None]}
-    groups |= {"negative": [-1.005], "huge": [1e30, 1e30]}
+    groups = {"tenths": [0.1, 0.2], "half": [1.005], "mean": [0.01] * 3 + [0.02] * 3, "gap": [1.0, None]}
+    groups |= {"none": [None], "negative": [-1.005], "huge": [1e30, 1e30]}
     amounts = frame(spark, [(name, x) for name, values in groups.items() for x in values], "name string, x double")
     totals = amounts.groupBy("name").agg(exact_sum("x"), rounded_sum("x"), rounded_mean("x"))
     assert set(rows_of(totals)) == {

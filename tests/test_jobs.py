@@ -79,7 +79,8 @@ def test_streams_record_rule_counts_and_keep_rejected_rows(daily, awkward_dir):
 
 def test_tables_can_be_queried_by_name(spark, daily, awkward_dir):
     daily.stream.register_views("live_")
-    assert_matches_sql(spark.sql("SELECT * FROM live_silver_products"), statement("stream_silver_products"), awkward_dir)
+    products = spark.sql("SELECT * FROM live_silver_products")
+    assert_matches_sql(products, statement("stream_silver_products"), awkward_dir)
 
 
 def test_a_failed_task_stops_only_its_dependants_and_can_run_again_alone(spark, tmp_path, monkeypatch):
@@ -189,12 +190,19 @@ def test_restatement_adds_removes_and_changes_months_once(spark, tmp_path):
         tmp_path / "archive",
         raw_orders=[record(**order(name, purchased=day)) for name, day in months.items()],
         order_events=[message(0, "2024-11-01", order("moved", purchased="2024-04-05"))],
-        raw_order_items=[*(record(**line(name, "5")) for name in months), record("2024-11-01", **line("repriced", "4"))],
+        raw_order_items=[
+            *(record(**line(name, "5")) for name in months),
+            record("2024-11-01", **line("repriced", "4")),
+        ],
     )
     changes = queries.gold_monthly_restatement(spark, folder, tmp_path / "tables")
     assert_rows(
         changes,
-        [(2024, 2, "changed", 1, 5.0, 1, 4.0), (2024, 3, "removed", 1, 5.0, None, None), (2024, 4, "added", None, None, 1, 5.0)],
+        [
+            (2024, 2, "changed", 1, 5.0, 1, 4.0),
+            (2024, 3, "removed", 1, 5.0, None, None),
+            (2024, 4, "added", None, None, 1, 5.0),
+        ],
     )
     restatement = MonthlyRestatement(spark, tmp_path / "tables")
     stored = restatement.table.read()

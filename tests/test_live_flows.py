@@ -39,7 +39,8 @@ def test_a_quality_alert_is_withdrawn_by_late_good_messages(send):
 
 def test_live_revenue_takes_back_what_an_order_added_even_after_its_items_changed(send, tmp_path):
     item = {"order_id": "a", "order_item_id": "1"}
-    write_archive(tmp_path / "archive", raw_order_items=[record(**item, price="5")], raw_customers=[record(customer_id="c")])
+    write_archive(tmp_path / "archive", raw_order_items=[record(**item, price="5")])
+    write_archive(tmp_path / "archive", raw_customers=[record(customer_id="c")])
     flow = queries.stream_live_region_revenue
     assert_rows(send(flow, ("2024-07-01", order("a"))), [(None, date(2024, 1, 1), 1, 1, 5.0)])
 

@@ -115,7 +115,8 @@ def test_suggestions_are_new_to_the_buyer_and_beat_the_best_sellers(spark, data_
         assert product in buyers and product not in owned[buyer] and product not in suggested[buyer]
         suggested[buyer][product] = rank
     for buyer, products in owned.items():
-        assert products and sorted(suggested[buyer].values()) == list(range(1, min(10, len(buyers) - len(products)) + 1))
+        available = min(10, len(buyers) - len(products))
+        assert products and sorted(suggested[buyer].values()) == list(range(1, available + 1))
 
     if judged:
         chart = sorted(buyers, key=lambda product: (-buyers[product], product))

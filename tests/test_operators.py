@@ -119,7 +119,8 @@ RULES = (
 
 def test_rules_count_null_outcomes_as_broken(spark):
     rows = frame(spark, [(1, "a"), (50, "b"), (0, "c"), (None, None)], "x int, name string")
-    assert_rows(rule_counts(rows, RULES), [("positive", "drop", 2, 2), ("named", "fail", 3, 1), ("small", "warn", 2, 2)])
+    counts = rule_counts(rows, RULES)
+    assert_rows(counts, [("positive", "drop", 2, 2), ("named", "fail", 3, 1), ("small", "warn", 2, 2)])
     assert_rows(rows.where(is_accepted(RULES)), [(1, "a"), (50, "b")])
     assert_rows(rows.where(is_rejected(RULES)).select(broken_rules(RULES)), [("positive",), ("named,positive",)])
 
@@ -144,7 +145,11 @@ def skewed_rows(spark, keys=("hot",) * 6 + ("a", "z", "zz", None, None)):
 
 def assert_like_plain_windows(sequences: Sequences, rows, keys: list[str]) -> None:
     measured = sequences.with_measures(
-        a=previous("value"), b=following("value"), c=sum_before("value"), d=max_before("value"), e=overall(F.sum, "value")
+        a=previous("value"),
+        b=following("value"),
+        c=sum_before("value"),
+        d=max_before("value"),
+        e=overall(F.sum, "value"),
     )
     window = Window.partitionBy(*keys).orderBy("place")
     before = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -183,14 +188,14 @@ def test_exact_quantiles(spark, many_slices):
     shares = {"least": 0, "median": 0.5, "high": 0.93, "greatest": 1}
     assert_rows(
         exact_quantiles(values, ["key"], "value", shares),
-        [(key, len(x), float(np.mean(x)), *np.quantile(x, list(shares.values())).tolist()) for key, x in groups.items()],
+        [(key, len(x), float(np.mean(x)), *np.quantile(x, [*shares.values()]).tolist()) for key, x in groups.items()],
     )
 
 
 def test_spans_merge_in_any_order_and_include_the_gap_itself(spark):
-    rng, gap = random.Random(5), timedelta(minutes=10)
+    rng, gap, tick = random.Random(5), timedelta(minutes=10), timedelta(microseconds=1)
     events = [
-        (rng.choice(["hot", "hot", None]), at("2024-01-01") + gap / 2 * rng.randrange(150) + timedelta(0, 0, rng.randrange(2)))
+        (rng.choice(["hot", "hot", None]), at("2024-01-01") + gap / 2 * rng.randrange(150) + tick * rng.randrange(2))
         for _ in range(150)
     ]
     spans, labelled = [], []
@@ -202,7 +207,8 @@ def test_spans_merge_in_any_order_and_include_the_gap_itself(spark):
 
     def merged(rows):
         schema = f"key string, {START} timestamp, {END} timestamp, events bigint"
-        return merge_spans(frame(spark, [(key, time, time, 1) for key, time in rows], schema), ["key"], gap, events=F.sum)
+        instants = frame(spark, [(key, time, time, 1) for key, time in rows], schema)
+        return merge_spans(instants, ["key"], gap, events=F.sum)
 
     both = merge_spans(merged(events[:70]).union(merged(events[70:])), ["key"], gap, events=F.sum)
     assert_rows(both, map(tuple, spans))

@@ -14,7 +14,8 @@ from tests.support import assert_rows, at, frame, message, order, write_archive,
 
 
 def test_landed_values_survive_unchanged(spark, tmp_path):
-    values = [None, "", " x ", "a,b", '"', '""', "\\", '\\"', "a\nb", "a\r\nb\r", "#c", "\x00", "\ufeff\U0001f600", "y" * 50_000]
+    values = [None, "", " x ", "a,b", '"', '""', "\\", '\\"', "a\nb", "a\r\nb\r"]
+    values += ["#c", "\x00", "\ufeff\U0001f600", "y" * 50_000]
     pairs = [(None, None), *zip(values, reversed(values))]
     name, landed = f"day 1/a+b%20é_{CATEGORY_NAMES.file_ending}", at("2024-03-01 05:00")
     folder = tmp_path / "drop zone"
@@ -85,7 +86,8 @@ def test_topic_settings_become_reader_options(tmp_path):
 
 
 def test_records_of_the_kafka_source_unpack_into_orders(spark):
-    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    schema = """key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp,
+        timestampType int"""
     payload, sent = b'{"order_id": "a", "order_status": " New "}', at("2024-07-01")
     unpacked = unpack_orders(from_kafka_records(frame(spark, [(None, payload, "t", 3, 2**40, sent, 0)], schema)))
     assert_rows(unpacked, [("a", None, " New ", None, None, None, None, None, payload, sent, 2**40, 3)])
