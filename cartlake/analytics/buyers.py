@@ -93,6 +93,8 @@ def identity_clusters(silver: Silver) -> DataFrame:
 
     roots = component_roots(hubs.select("person_hub", "address_hub"))
     entries = hubs.select("customer_id", F.coalesce("person_hub", "address_hub", "customer_id").alias("node"))
-    members = lookup(entries, roots, "node").select("customer_id", F.coalesce("root", "node").alias("cluster_id"))
-    sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    return lookup(members, sizes, "cluster_id")
+    nodes = entries.groupBy("node").count().join(roots, "node", "left")
+    nodes = nodes.withColumn("cluster_id", F.coalesce("root", "node"))
+    sizes = nodes.groupBy("cluster_id").agg(F.sum("count").alias("cluster_size"))
+    clusters = lookup(nodes, sizes, "cluster_id", "inner")
+    return lookup(entries, clusters, "node", "inner").select("customer_id", "cluster_id", "cluster_size")

@@ -23,7 +23,7 @@ def status_history(messages: DataFrame) -> DataFrame:
     statuses = STREAM_ORDERS.clean(unpack_orders(messages)).select("order_id", "order_status", *_SENT).dropna()
     one, run = F.lit(1), F.struct(KAFKA_TIMESTAMP, "order_status", "position")
     runs = (
-        Sequences.by_range(materialize(statuses, "statuses"), ["order_id"], _SENT)
+        Sequences.by_range(statuses, ["order_id"], _SENT)
         .with_measures(status_before=previous("order_status"), position=sum_before(one), messages=overall(F.sum, one))
         .where(~F.col("order_status").eqNullSafe(F.col("status_before")))
         .with_measures(runs_before=sum_before(one), next=following(run))

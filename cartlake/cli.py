@@ -10,22 +10,30 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.catalog import queries
+from cartlake.plans.archiving import update_archive
 from cartlake.plans.daily import TASKS, DailyJob
 from cartlake.plans.stream import FLOWS
 from cartlake.session import build_session
+from cartlake.sources.archive import Archive
+from cartlake.sources.base import FileSource, TopicSource
+from cartlake.sources.inbox import InboxFolder
 from cartlake.sources.landing import LandingFolder
 from cartlake.sources.topic import KafkaTopic, TopicSettings
 
 SHOWN_ROWS = 40
 
 
-def _landing(spark: SparkSession, options: argparse.Namespace) -> LandingFolder:
+def _files(spark: SparkSession, options: argparse.Namespace) -> FileSource:
+    if options.from_archive:
+        return Archive(spark, options.from_archive)
     headers = json.loads(Path(options.headers).read_text(encoding="utf-8")) if options.headers else {}
     return LandingFolder(spark, options.landing, not options.single_line, options.max_files_per_batch, headers)
 
 
-def _topic(spark: SparkSession, options: argparse.Namespace) -> KafkaTopic | None:
-    return KafkaTopic(spark, TopicSettings.from_file(options.topic_settings)) if options.topic_settings else None
+def _topic(spark: SparkSession, options: argparse.Namespace) -> TopicSource | None:
+    if options.topic_settings:
+        return KafkaTopic(spark, TopicSettings.from_file(options.topic_settings))
+    return Archive(spark, options.from_archive) if options.from_archive else None
 
 
 def _show(rows: DataFrame) -> None:
@@ -35,14 +43,14 @@ def _show(rows: DataFrame) -> None:
 def _daily(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     job = DailyJob(spark, options.output, options.keep, options.strict)
-    job.run(_landing(spark, options), _topic(spark, options), options.tasks)
+    job.run(_files(spark, options), _topic(spark, options), options.tasks)
     _show(job.row_counts())
 
 
 def _batch(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     branch = DailyJob(spark, options.output).batch
-    branch.run(_landing(spark, options))
+    branch.run(_files(spark, options))
     _show(branch.row_counts())
 
 
@@ -50,11 +58,19 @@ def _stream(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     branch = DailyJob(spark, options.output, options.keep, options.strict).stream
     run = branch.refresh if options.refresh else branch.update
-    run(_landing(spark, options), _topic(spark, options))
+    run(_files(spark, options), _topic(spark, options))
     _show(branch.row_counts())
     _show(branch.rule_totals())
 
 
+def _archive(options: argparse.Namespace) -> None:
+    spark = build_session(options.master)
+    inbox = InboxFolder(spark, options.inbox) if options.inbox else None
+    added = update_archive(Archive(spark, options.archive), _files(spark, options), _topic(spark, options), inbox)
+    for table, rows in added.items():
+        print(f"{table}: {rows} new rows")
+
+
 def _obsolete(options: argparse.Namespace) -> None:
     for path in DailyJob(build_session(options.master), options.output).obsolete_paths():
         print(path)
@@ -93,31 +109,40 @@ def _parser() -> argparse.ArgumentParser:
     tables.add_argument("--output", required=True, help="folder of the tables and read positions")
 
     files = argparse.ArgumentParser(add_help=False)
-    files.add_argument("--landing", required=True, help="folder in which the CSV exports land")
+    source = files.add_mutually_exclusive_group(required=True)
+    source.add_argument("--landing", help="folder in which the CSV exports land")
+    source.add_argument("--from-archive", help="archive that stands in for the landing folder and the topic")
     files.add_argument("--headers", help="JSON file with the header of each dataset that has its own layout")
     files.add_argument("--single-line", action="store_true", help="no value holds a line break, so files can be split")
 
     streams = argparse.ArgumentParser(add_help=False)
     streams.add_argument("--topic-settings", help="JSON file with brokers, topic and credentials")
-    streams.add_argument("--keep", choices=FLOWS, default="latest", help="which version of each key silver holds")
-    streams.add_argument("--strict", action="store_true", help="stop at a row that breaks a fail rule")
     streams.add_argument("--max-files-per-batch", type=int, help="record progress after so many landed files")
 
+    checked = argparse.ArgumentParser(add_help=False, parents=[streams])
+    checked.add_argument("--keep", choices=FLOWS, default="latest", help="which version of each key silver holds")
+    checked.add_argument("--strict", action="store_true", help="stop at a row that breaks a fail rule")
+
     parser = argparse.ArgumentParser(prog="cartlake", description=__doc__)
     parser.add_argument("--master", help="Spark master, such as 'local[*]'; leave out under spark-submit")
     command = parser.add_subparsers(required=True).add_parser
 
-    daily = command("daily", parents=[files, tables, streams], help="run the batch branch and refresh the stream")
+    daily = command("daily", parents=[files, tables, checked], help="run the batch branch and refresh the stream")
     daily.add_argument("--tasks", nargs="+", choices=TASKS, default=TASKS, help="run only these tasks")
     daily.set_defaults(run=_daily)
 
     batch = command("batch", parents=[files, tables], help="run the batch branch")
     batch.set_defaults(run=_batch, max_files_per_batch=None)
 
-    stream = command("stream", parents=[files, tables, streams], help="take new input through the streaming branch")
+    stream = command("stream", parents=[files, tables, checked], help="take new input through the streaming branch")
     stream.add_argument("--refresh", action="store_true", help="rebuild every table from the start of its sources")
     stream.set_defaults(run=_stream)
 
+    archive = command("archive", parents=[files, streams], help="append new input to the archive that queries read")
+    archive.add_argument("--archive", required=True, help="folder of the archived Parquet tables")
+    archive.add_argument("--inbox", help="folder into which files are uploaded by hand")
+    archive.set_defaults(run=_archive)
+
     sql = command("sql", parents=[tables], help="run SQL over the stored tables, such as stream_silver_orders")
     sql.add_argument("statement")
     sql.set_defaults(run=_sql)

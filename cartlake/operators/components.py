@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import lookup
-from cartlake.storage.scratch import materialize
+from cartlake.storage.scratch import Scratch, materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -18,10 +18,11 @@ def component_roots(edges: DataFrame) -> DataFrame:
     Roots themselves, and nodes linked only to themselves or to null, have no row.
     """
     ends = edges.toDF("a", "b").where("a != b")
-    links = materialize(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct(), "links")
-    while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)), "links")
-    return links
+    with Scratch(edges.sparkSession, "links") as scratch:
+        links = scratch.keep(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
+        while not _is_star_forest(links):
+            links = scratch.keep(_small_star(_large_star(links)))
+        return materialize(links, "roots")
 
 
 def _smallest_roots(links: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Window functions over keys too large for one task.
 
 A plain window sorts each key in a single task, and a window without keys sorts the whole table
-there. Here the rows of a key are cut into consecutive slices. Each function runs inside the
+there. Here the rows of a large key are cut into consecutive slices. Each function runs inside the
 slices, runs again over one summary row per slice, and the two results are combined::
 
     Sequences.by_range(messages, ["order_id"], ["sent_at"]).with_measures(
@@ -9,15 +9,19 @@ slices, runs again over one summary row per slice, and the two results are combi
     ).rows
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import lookup
+from cartlake.operators.keyed import union_all
 from cartlake.storage.scratch import materialize
 
+# A key with at most this many rows is left to a plain window.
+ROWS_PER_TASK = 50_000
+
 _SLICE = "_slice"
 _BEFORE = (Window.unboundedPreceding, -1)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -25,7 +29,11 @@ _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 @dataclass(frozen=True)
 class Measure:
-    """A window function in the parts that let it run slice by slice."""
+    """A window function in the parts that let it run slice by slice.
+
+    ``summarize`` reduces a slice's values, given their order, to one. ``over`` is the function itself, for
+    both rows and summaries. ``combine`` joins a row's result inside its slice with that from the other slices.
+    """
 
     value: Column
     summarize: Callable[[Column, Column], Column]
@@ -83,7 +91,11 @@ def overall(aggregate: Callable[[Column], Column], value: Column | str) -> Measu
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows in ascending ``order`` within each key, cut into slices. An uncut key has a null slice."""
+    """Rows in ascending ``order`` within each key, cut into slices.
+
+    An uncut key has a null slice; if no key is cut, ``sliced`` has no such column. ``attach`` joins the
+    slices' summaries to the rows.
+    """
 
     sliced: DataFrame
     keys: Sequence[str]
@@ -92,23 +104,25 @@ class Sequences:
 
     @classmethod
     def by_range(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
-        """Cut at the bounds of Spark's range partitioning, which follow the data's own distribution.
+        """Count the keys, and cut the large ones at the bounds of Spark's range partitioning.
 
-        The partitions are stored, so that a retried task cannot see different bounds.
+        Those bounds come from a sample. The slices are stored, so that a retried task cannot see others.
         """
-        ranged = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+        stored = materialize(rows, "sequences")
+        large = _largest_keys(stored, keys)
+        if large.isEmpty():
+            return cls(stored, keys, order, _join_bounded)
+
+        to_cut = _join_bounded(stored, large, keys, "left_semi") if keys else stored
+        ranged = to_cut.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
         sliced = materialize(ranged, "slices")
         if keys:
-            # A key that reaches into a second partition is that partition's first key.
-            firsts = sliced.groupBy(_SLICE).agg(F.min(F.struct(*keys)).alias("key"))
-            cut_keys = firsts.select("key.*", F.lit(True).alias("_cut")).distinct()
-            marked = _attach_per_partition(sliced, cut_keys, list(keys))
-            sliced = marked.withColumn(_SLICE, F.when(F.col("_cut"), F.col(_SLICE))).drop("_cut")
-        return cls(sliced, keys, order, _attach_per_partition)
+            sliced = union_all([sliced, _join_bounded(stored, large, keys, "left_anti")])
+        return cls(sliced, keys, order, _join_bounded)
 
     @classmethod
     def by_block(cls, rows: DataFrame, keys: Sequence[str], position: str, block_size: int) -> "Sequences":
-        """Cut by arithmetic, without sampling, where keys are never null and positions never repeat."""
+        """Cut by arithmetic, without counting or sampling, where keys are never null and positions never repeat."""
         block = F.call_function("div", F.col(position), F.lit(block_size))
         return cls(rows.withColumn(_SLICE, block), keys, [position], DataFrame.join)
 
@@ -123,6 +137,16 @@ class Sequences:
 
     def with_measures(self, **measures: Measure) -> "Sequences":
         """Add one column per measure."""
+        measure = self._measure_slices if _SLICE in self.sliced.columns else self._measure_whole_keys
+        return replace(self, sliced=measure(measures))
+
+    def _measure_whole_keys(self, measures: Mapping[str, Measure]) -> DataFrame:
+        window = Window.partitionBy(*self.keys).orderBy(*self.order)
+        return self.sliced.withColumns(
+            {name: m.combine(m.over(m.value, window), F.lit(None)) for name, m in measures.items()}
+        )
+
+    def _measure_slices(self, measures: Mapping[str, Measure]) -> DataFrame:
         place = [*self.keys, _SLICE]
         inside = Window.partitionBy(*place).orderBy(*self.order)
         across = Window.partitionBy(*self.keys).orderBy(_SLICE)
@@ -139,9 +163,16 @@ class Sequences:
         measured = self.attach(self.sliced, carry, place).withColumns(
             {name: m.combine(m.over(m.value, inside), F.col(carried[name])) for name, m in measures.items()}
         )
-        return replace(self, sliced=measured.drop(*carried.values()))
+        return measured.drop(*carried.values())
+
+
+def _largest_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys to cut, at most one per shuffle partition. Any further key has less than a partition's share."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > ROWS_PER_TASK)
+    return materialize(sizes.orderBy(F.desc("_size")).limit(partitions), "large-keys")
 
 
-def _attach_per_partition(rows: DataFrame, summaries: DataFrame, keys: list[str]) -> DataFrame:
-    """Broadcast summaries of cut keys: at most two rows per range partition, whatever the data's size."""
-    return lookup(rows, F.broadcast(summaries), keys, nulls_match=True)
+def _join_bounded(rows: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Broadcast the cut keys or their summaries: at most two rows per shuffle partition, whatever the data's size."""
+    return lookup(rows, F.broadcast(few), keys, how, nulls_match=True)

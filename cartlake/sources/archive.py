@@ -5,11 +5,34 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartlake.datasets import FILE_TIME, KAFKA_OFFSET, KAFKA_PARTITION, KAFKA_TIMESTAMP, PAYLOAD, SOURCE_FILE, Dataset
+from cartlake.storage.files import Folder
+
+MESSAGES = "order_events"
+UPLOADS = "inbox_files"
 
 _MESSAGE_SCHEMA = "kafka_value binary, kafka_timestamp timestamp, kafka_offset bigint, kafka_partition bigint"
 _UPLOAD_SCHEMA = "file_name string, file_time timestamp, file_text string"
+_ARCHIVE_NAMES = {
+    SOURCE_FILE: "file_name",
+    FILE_TIME: "file_time",
+    PAYLOAD: "kafka_value",
+    KAFKA_TIMESTAMP: "kafka_timestamp",
+    KAFKA_OFFSET: "kafka_offset",
+    KAFKA_PARTITION: "kafka_partition",
+}
+
+
+def records_table(dataset: Dataset) -> str:
+    """The name of the table that holds a dataset's CSV records."""
+    return f"raw_{dataset.name}"
+
+
+def with_archive_names(rows: DataFrame) -> DataFrame:
+    """Give the metadata of a source's rows the names that it has in the archive."""
+    return rows.withColumnsRenamed(_ARCHIVE_NAMES)
 
 
 @dataclass(frozen=True)
@@ -29,6 +52,10 @@ class Archive:
         """The archive as it stood at an earlier time."""
         return replace(self, cutoff=cutoff)
 
+    def path(self, table: str) -> str:
+        """Where a table is stored."""
+        return f"{self.folder}/{table}.parquet"
+
     def rows(self, dataset: Dataset) -> DataFrame:
         """Every record of a dataset."""
         return self._records(dataset, streaming=False)
@@ -47,26 +74,26 @@ class Archive:
 
     def uploads(self) -> DataFrame:
         """The hand-uploaded files, one per row."""
-        return self._load("inbox_files", _UPLOAD_SCHEMA, "file_time", streaming=False)
+        return self._load(UPLOADS, _UPLOAD_SCHEMA, "file_time", streaming=False)
 
     def create(self, dataset: Dataset, rows: DataFrame) -> None:
         """Write a dataset's table from rows shaped like those of ``rows``; fails if it exists."""
-        records = rows.select(*dataset.columns, SOURCE_FILE, FILE_TIME).toDF(*dataset.columns, "file_name", "file_time")
-        records.write.parquet(f"{self.folder}/raw_{dataset.name}.parquet")
+        records = with_archive_names(rows.select(*dataset.columns, SOURCE_FILE, FILE_TIME))
+        records.write.parquet(self.path(records_table(dataset)))
 
     def _records(self, dataset: Dataset, streaming: bool) -> DataFrame:
-        schema = ", ".join(f"{name} string" for name in (*dataset.columns, "file_name")) + ", file_time timestamp"
-        records = self._load(f"raw_{dataset.name}", schema, "file_time", streaming)
+        schema = dataset.schema.add("file_name", "string").add("file_time", "timestamp")
+        records = self._load(records_table(dataset), schema, "file_time", streaming)
         return records.toDF(*dataset.columns, SOURCE_FILE, FILE_TIME)
 
     def _messages(self, streaming: bool) -> DataFrame:
-        messages = self._load("order_events", _MESSAGE_SCHEMA, "kafka_timestamp", streaming)
+        messages = self._load(MESSAGES, _MESSAGE_SCHEMA, "kafka_timestamp", streaming)
         return messages.toDF(PAYLOAD, KAFKA_TIMESTAMP, KAFKA_OFFSET, KAFKA_PARTITION)
 
-    def _load(self, table: str, schema: str, time: str, streaming: bool) -> DataFrame:
-        if streaming:
+    def _load(self, table: str, schema: StructType | str, time: str, streaming: bool) -> DataFrame:
+        path = self.path(table)
+        if streaming and Folder(self.spark, self.folder).has_file(f"{table}.parquet"):
             # A file stream refuses the path of a single file, but takes a glob that matches one.
-            rows = self.spark.readStream.schema(schema).parquet(f"{self.folder}/{{{table}.parquet}}")
-        else:
-            rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
+            path = f"{self.folder}/{{{table}.parquet}}"
+        rows = (self.spark.readStream if streaming else self.spark.read).schema(schema).parquet(path)
         return rows if self.cutoff is None else rows.where(F.col(time) < F.lit(self.cutoff))

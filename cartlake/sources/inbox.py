@@ -3,11 +3,28 @@
 Uploads are rows of ``file_name``, ``file_time`` and ``file_text``.
 """
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.datasets import CORE_DATASETS, FILE_TIME, SOURCE_FILE, Dataset
 from cartlake.functions.csv_text import raw_fields, records, unquote
+from cartlake.sources.landing import file_stream_reader, modification_time, path_within
+
+
+@dataclass(frozen=True)
+class InboxFolder:
+    """The folder into which people upload files, at any depth. Each file must fit into one row."""
+
+    spark: SparkSession
+    folder: str
+
+    def upload_stream(self) -> DataFrame:
+        """The uploads as a stream that takes each file once. Spark passes over files of no bytes."""
+        files = file_stream_reader(self.spark).text(self.folder, wholetext=True, recursiveFileLookup=True)
+        origin = (path_within(self.spark, self.folder), modification_time())
+        return files.select(*origin, "value").toDF("file_name", "file_time", "file_text")
 
 
 def _header(lines: Column) -> Column:

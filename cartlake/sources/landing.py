@@ -45,8 +45,7 @@ class LandingFolder:
 
     def row_stream(self, dataset: Dataset) -> DataFrame:
         """The records of a dataset as a stream that takes each file once."""
-        # Spark would otherwise skip a copied file that kept a modification time over a week old.
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        reader = file_stream_reader(self.spark)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return self._read(reader, dataset)
@@ -58,11 +57,8 @@ class LandingFolder:
         return self._scan(reader, text_schema(header)).select(*fields, SOURCE_FILE, FILE_TIME)
 
     def _scan(self, reader: DataFrameReader | DataStreamReader, schema: StructType) -> DataFrame:
-        depth = len(re.findall("[^/]+", Folder(self.spark, self.folder).path))
-        path = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]+/+){{{depth}}}", "")
-        return reader.csv(self.folder, schema, recursiveFileLookup=True).withColumns(
-            {SOURCE_FILE: _percent_decode(path), FILE_TIME: F.col("_metadata.file_modification_time")}
-        )
+        records = reader.csv(self.folder, schema, recursiveFileLookup=True)
+        return records.withColumns({SOURCE_FILE: path_within(self.spark, self.folder), FILE_TIME: modification_time()})
 
 
 class PartitionedLandingFolder(LandingFolder):
@@ -78,6 +74,22 @@ class PartitionedLandingFolder(LandingFolder):
         )
 
 
+def file_stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file. Spark's default skips a copy that kept a time over a week old."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
+def path_within(spark: SparkSession, folder: str) -> Column:
+    """The path of the file that a row was read from, relative to a folder."""
+    depth = len(re.findall("[^/]+", Folder(spark, folder).path))
+    return _percent_decode(F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]+/+){{{depth}}}", ""))
+
+
+def modification_time() -> Column:
+    """When the file that a row was read from was last changed."""
+    return F.col("_metadata.file_modification_time")
+
+
 def _percent_decode(text: Column) -> Column:
     # Unlike in a web form, a plus sign in a path stands for itself.
     decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -12,7 +12,7 @@ from cartlake.datasets import KAFKA_OFFSET, KAFKA_PARTITION, KAFKA_TIMESTAMP, OR
 from cartlake.functions.payloads import parse_object
 
 # Work that follows a partition's offsets is cut into blocks of this many.
-OFFSETS_PER_TASK = 100_000
+OFFSETS_PER_TASK = 10_000
 
 _PLAIN_LOGIN = "org.apache.kafka.common.security.plain.PlainLoginModule"
 

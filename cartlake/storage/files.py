@@ -27,6 +27,15 @@ class Folder:
         """Whether an entry exists."""
         return self._fs.exists(self._at(name))
 
+    def has_file(self, name: str) -> bool:
+        """Whether an entry exists and is no folder."""
+        return self.has(name) and self._fs.getFileStatus(self._at(name)).isFile()
+
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        if not self._fs.mkdirs(self._at()):
+            raise OSError(f"could not create {self.path}")
+
     def bytes_in(self, name: str) -> int:
         """The size of an entry with all that it holds."""
         return self._fs.getContentSummary(self._at(name)).getLength()
@@ -44,8 +53,9 @@ class TemporaryFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
-        if self._fs.exists(self._at()) or not self._fs.mkdirs(self._at()):
-            raise OSError(f"could not create {self.path}")
+        if self._fs.exists(self._at()):
+            raise FileExistsError(self.path)
+        self.create()
         self._fs.deleteOnExit(self._at())
 
     def remove(self) -> None:

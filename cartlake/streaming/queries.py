@@ -23,7 +23,7 @@ from cartlake.layers.specs import STREAM_ORDERS, STREAM_SPECS
 from cartlake.sources.archive import Archive
 from cartlake.storage.scratch import output_folder
 from cartlake.streaming.bronze import BronzeStream, received_stream
-from cartlake.streaming.dedup import RetryFlow
+from cartlake.streaming.dedup import RetryFlow, store_unique_orders
 from cartlake.streaming.monitors import HourlyCountsFlow, LateMessageFlow, QualityAlertFlow
 from cartlake.streaming.revenue import LiveRevenueFlow
 from cartlake.streaming.runner import Flow
@@ -149,6 +149,15 @@ def stream_retry_dedup(spark: SparkSession, data_dir: str, output_dir: str | Non
     return _over_topic(RetryFlow, spark, data_dir, output_dir)
 
 
+def stream_dedup_expiring_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Pass on one message per order from a topic that never ends, with state that does not grow.
+
+    The price of that bound is a horizon of seven days: a message that far behind the stream is refused,
+    and an order that returns after its id was forgotten passes again.
+    """
+    return store_unique_orders(Archive(spark, data_dir).message_stream(), output_folder(spark, output_dir))
+
+
 def stream_late_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the messages that a lateness limit of one hour would lose, before anyone sets one.
 

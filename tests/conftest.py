@@ -58,3 +58,10 @@ def settings(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_slices(settings, monkeypatch):
+    """Cut even tiny keys into slices, as happens to the hot keys of a large input."""
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    monkeypatch.setattr("cartlake.operators.sequences.ROWS_PER_TASK", 3)

@@ -131,11 +131,6 @@ def test_only_fail_rules_raise(spark):
         enforce(frame(spark, [(1, None), (0, None)], "x int, name string"), RULES)
 
 
-@pytest.fixture
-def many_slices(settings):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
-
-
 def skewed_rows(spark, keys=("hot",) * 6 + ("a", "z", "zz", None, None)):
     rng = random.Random(3)
     rows = [(rng.choice(keys), place * 3 - 100, rng.choice([None, None, *range(20)])) for place in range(300)]
@@ -174,6 +169,22 @@ def test_range_slices_give_the_results_of_plain_windows(spark, many_slices, keys
     assert_like_plain_windows(sequences.where(sparse), rows.where(sparse), keys)
 
 
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_small_keys_are_left_to_plain_windows(spark, keys):
+    _, rows = skewed_rows(spark)
+    sequences = Sequences.by_range(rows, keys, ["place"])
+    assert "Join" not in executed_plan(sequences.with_measures(before=previous("value")).rows)
+    assert_like_plain_windows(sequences, rows, keys)
+
+
+def test_keys_beyond_the_number_of_partitions_stay_uncut_but_complete(spark, many_slices, settings):
+    settings({"spark.sql.shuffle.partitions": 2})
+    _, rows = skewed_rows(spark)
+    sequences = Sequences.by_range(rows, ["key"], ["place"])
+    assert_rows(sequences.sliced.where("_slice IS NOT NULL").select("key").distinct(), [("hot",), (None,)])
+    assert_like_plain_windows(sequences, rows, ["key"])
+
+
 def test_blocks_give_the_results_of_plain_windows(spark):
     _, rows = skewed_rows(spark, keys=("hot", "hot", "hot", "a"))
     assert_like_plain_windows(Sequences.by_block(rows, ["key"], "place", 10), rows, ["key"])
