@@ -71,6 +71,12 @@ def _archive(options: argparse.Namespace) -> None:
         print(f"{table}: {rows} new rows")
 
 
+def _publish(options: argparse.Namespace) -> None:
+    for name, branch in DailyJob(build_session(options.master), options.output).branches.items():
+        if branch.is_built():
+            branch.publish_gold_views(options.database, f"{name}_")
+
+
 def _obsolete(options: argparse.Namespace) -> None:
     for path in DailyJob(build_session(options.master), options.output).obsolete_paths():
         print(path)
@@ -78,9 +84,8 @@ def _obsolete(options: argparse.Namespace) -> None:
 
 def _sql(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
-    job = DailyJob(spark, options.output)
-    job.batch.register_views("batch_")
-    job.stream.register_views("stream_")
+    for name, branch in DailyJob(spark, options.output).branches.items():
+        branch.register_views(f"{name}_")
     _show(spark.sql(options.statement))
 
 
@@ -147,6 +152,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.set_defaults(run=_sql)
 
+    publish = command("publish", parents=[tables], help="point catalog views at the current gold tables")
+    publish.add_argument("--database", required=True, help="existing database of the session's catalog")
+    publish.set_defaults(run=_publish)
+
     obsolete = command("obsolete", parents=[tables], help="print the folders that a retention job may delete")
     obsolete.set_defaults(run=_obsolete)
 

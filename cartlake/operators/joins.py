@@ -1,11 +1,18 @@
 """Equi-joins whose hot keys adaptive execution can split."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def has_key(keys: Sequence[str]) -> Column:
+    """Whether no part of a row's key is null."""
+    return reduce(and_, map(F.isnotnull, keys))
+
+
 def lookup(
     rows: DataFrame, other: DataFrame, keys: str | Sequence[str], how: str = "left", nulls_match: bool = False
 ) -> DataFrame:
@@ -18,7 +25,9 @@ def lookup(
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if not nulls_match:
-        other = other.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+        other = other.where(has_key(keys))
+        if how in ("inner", "left_semi"):
+            rows = rows.where(has_key(keys))
     renamed = {key: f"_other_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in renamed.items()]
     return rows.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

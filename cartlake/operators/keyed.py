@@ -2,12 +2,11 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import has_key, lookup
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -72,10 +71,10 @@ def upsert_replace(
     As in SQL's MERGE, a key that holds a null matches nothing. Choosing among the source's rows and
     matching them with the target take one shuffle together.
     """
-    has_key = reduce(and_, map(F.isnotnull, keys))
-    stored, incoming = target.where(has_key).withColumn("_new", F.lit(False)), source.withColumn("_new", F.lit(True))
-    merged = latest_per_key(stored.unionByName(incoming), keys, ["_new", *sequence], target.columns)
-    return merged.unionByName(target.where(~has_key))
+    stored = target.where(has_key(keys)).withColumn("_incoming", F.lit(False))
+    versions = stored.unionByName(source.withColumn("_incoming", F.lit(True)))
+    merged = latest_per_key(versions, keys, ["_incoming", *sequence], target.columns)
+    return merged.unionByName(target.where(~has_key(keys)))
 
 
 def newest_group(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:

@@ -93,6 +93,13 @@ class Branch(ABC):
         for (layer, name), table in self.tables().items():
             table.createOrReplaceTempView(f"{prefix}{layer}_{name}")
 
+    def publish_gold_views(self, database: str, prefix: str = "") -> None:
+        """Point lasting catalog views at the current gold tables, so that dashboards can use a fixed name."""
+        for spec in GOLD_SPECS:
+            path = gold_table(self.spark, self.root, spec).snapshot_path().replace("`", "``")
+            view = f"{database}.{prefix}gold_{spec.name}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
+
     def obsolete_paths(self) -> list[str]:
         """The folders that later runs have superseded. Nothing here deletes them, as a reader may still be at work."""
         return [path for spec in GOLD_SPECS for path in gold_table(self.spark, self.root, spec).obsolete_paths()]

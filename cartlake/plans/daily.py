@@ -29,6 +29,7 @@ class DailyJob:
         self.spark = spark
         self.batch = BatchBranch(spark, f"{output_dir}/batch")
         self.stream = StreamBranch(spark, f"{output_dir}/stream", keep, strict)
+        self.branches = {"batch": self.batch, "stream": self.stream}
 
     def run(self, files: FileSource, topic: TopicSource | None = None, tasks: Collection[str] = TASKS) -> None:
         """Run the named tasks. A failure stops the tasks that depend on it, but not the other branch.
@@ -60,9 +61,8 @@ class DailyJob:
 
     def row_counts(self) -> DataFrame:
         """``branch``, ``layer``, ``dataset`` and ``row_count`` of the stored tables; 32 after a whole run."""
-        branches = {"batch": self.batch, "stream": self.stream}
         return union_all(
-            branch.row_counts().select(F.lit(name).alias("branch"), "*") for name, branch in branches.items()
+            branch.row_counts().select(F.lit(name).alias("branch"), "*") for name, branch in self.branches.items()
         )
 
     def obsolete_paths(self) -> list[str]:

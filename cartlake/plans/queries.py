@@ -40,13 +40,15 @@ THIRD_QUARTER_CLOSE = datetime(2024, 10, 1, tzinfo=UTC)
 PREVIEW_ROWS = 10
 
 
-def stream_medallion_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_medallion_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Take all new messages and files through the streaming branch, and return its four gold tables together.
 
     One row per ``gold_table`` and ``group_label``, which is the category, state, month or payment type.
-    Orders without a readable purchase time are set aside rather than stopping the run.
+    An order without a readable purchase time is set aside or, if ``strict``, stops the update.
     """
-    archive, branch = Archive(spark, data_dir), StreamBranch(spark, output_folder(spark, output_dir))
+    archive, branch = Archive(spark, data_dir), StreamBranch(spark, output_folder(spark, output_dir), strict=strict)
     branch.update(files=archive, topic=archive)
     return branch.gold_overview()
 

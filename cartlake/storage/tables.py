@@ -73,6 +73,13 @@ class Table:
             raise FileExistsError(f"table {self._folder.path} already exists")
         return self.overwrite(rows)
 
+    def snapshot_path(self) -> str:
+        """The one folder that holds the whole table, for readers that know nothing of its versions."""
+        live = self._live()
+        if len(live) != 1:
+            raise ValueError(f"table {self._folder.path} is not a single snapshot")
+        return self._path(live[0])
+
     def obsolete_paths(self) -> list[str]:
         """Folders that neither a reader nor a replay of the last version needs, for retention jobs."""
         live = self._live()

@@ -33,11 +33,14 @@ from cartlake.streaming.silver import FirstArrivalFlow, LatestVersionFlow
 from cartlake.streaming.stalled import StalledOrderFlow
 
 
-def _into_silver(dataset: Dataset, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+def _into_silver(
+    dataset: Dataset, spark: SparkSession, data_dir: str, output_dir: str | None, strict: bool = False
+) -> DataFrame:
     archive, root = Archive(spark, data_dir), output_folder(spark, output_dir)
     bronze = BronzeStream(spark, f"{root}/bronze/{dataset.name}", dataset)
     bronze.ingest(files=archive, topic=archive)
-    return LatestVersionFlow(spark, f"{root}/silver/{dataset.name}", STREAM_SPECS[dataset]).run(bronze.read_stream())
+    flow = LatestVersionFlow(spark, f"{root}/silver/{dataset.name}", STREAM_SPECS[dataset], strict)
+    return flow.run(bronze.read_stream())
 
 
 def _over_topic(flow: type[Flow], spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
@@ -66,14 +69,18 @@ def stream_bronze_orders_fan_in(spark: SparkSession, data_dir: str, output_dir:
     return bronze.read().select(*ORDERS.columns, KAFKA_TIMESTAMP, KAFKA_OFFSET, SOURCE_FILE)
 
 
-def stream_silver_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_silver_orders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Keep the latest valid version of every order, from both the topic and the files.
 
     A valid version has an order id, a customer id and a readable purchase time. The latest purchase time
     wins; among equals a message beats a file, and the later message or file beats the earlier.
     ``_quality_flag`` tells whether the approval or the delivery time is missing.
+
+    Other versions are set aside. If ``strict``, one without a purchase time stops the update instead.
     """
-    return _into_silver(ORDERS, spark, data_dir, output_dir)
+    return _into_silver(ORDERS, spark, data_dir, output_dir, strict)
 
 
 def stream_silver_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -249,6 +249,7 @@ def test_the_tables_survive_a_retention_job_and_answer_sql(spark, tmp_path, caps
         write_csv(tmp_path / "landing", f"{day}_orders_dataset.csv", ORDERS, [order(day)])
         write_csv(tmp_path / "landing", f"{day}_order_items_dataset.csv", ORDER_ITEMS, [line(day, "5")])
         main(["daily", *landing, *tables])
+        main(["publish", *tables, "--database", "default"])
     capsys.readouterr()
 
     main(["obsolete", *tables])
@@ -261,6 +262,7 @@ def test_the_tables_survive_a_retention_job_and_answer_sql(spark, tmp_path, caps
     for branch in ("batch", "stream"):
         main(["sql", *tables, f"SELECT total_orders, total_revenue FROM {branch}_gold_monthly_trends"])
         assert "|3|15.0|" in capsys.readouterr().out.replace(" ", "")
+        assert_rows(spark.table(f"default.{branch}_gold_monthly_trends").drop(GOLD_TIME), [(2024, 1, 3, 15.0)])
 
 
 def test_command_line_lists_runs_and_saves_queries(spark, awkward_dir, tmp_path, capsys, monkeypatch):
