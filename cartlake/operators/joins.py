@@ -1,4 +1,4 @@
-"""Equi-joins whose hot keys adaptive execution can split."""
+"""Equi-joins whose hot keys adaptive execution can split, and semi-joins that spare a table its shuffle."""
 
 from collections.abc import Callable, Sequence
 from functools import reduce
@@ -7,6 +7,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# 64 million bits. Ten million keys let about one in seven other rows through to the exact join.
+BITMAP_WORDS = 2**20
+
 
 def has_key(keys: Sequence[str]) -> Column:
     """Whether no part of a row's key is null."""
@@ -36,3 +39,18 @@ def lookup(
 def having_keys(other: DataFrame, *keys: str) -> Callable[[DataFrame], DataFrame]:
     """A transformation that keeps the rows whose key occurs in ``other``."""
     return lambda rows: lookup(rows, other.select(*keys), keys, "left_semi")
+
+
+def touched_by(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """Like ``having_keys``, for picking the keys of a batch out of a far larger stored table.
+
+    Once the batch is too large to broadcast, a plain semi-join would shuffle the whole table. A bitmap of
+    the keys' hashes drops most other rows during the scan instead. It has at most ``BITMAP_WORDS`` rows
+    of two numbers, however large the batch is.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(BITMAP_WORDS))
+    bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned(xxhash64(`{key}`), 58)))")
+    bitmap = batch.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    matches = having_keys(batch.select(key).distinct(), key)
+    return lambda rows: matches(rows.join(F.broadcast(bitmap), may_match, "left_semi"))

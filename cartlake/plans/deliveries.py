@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from cartlake.datasets import CUSTOMERS, FILE_TIME, ORDERS
 from cartlake.layers.silver import DELIVERED_AT
 from cartlake.layers.specs import BATCH_ORDERS, HAS_PURCHASE_TIME, STREAM_CUSTOMERS, SilverSpec
-from cartlake.operators.joins import having_keys, lookup
+from cartlake.operators.joins import having_keys, lookup, touched_by
 from cartlake.operators.keyed import union_all
-from cartlake.storage.scratch import materialize
+from cartlake.storage.scratch import Scratch
 from cartlake.storage.tables import KeyedTable, Table
 
 
@@ -58,26 +58,26 @@ class OrderMerge:
         """Merge the pending deliveries and return the whole ledger."""
         version, ledger = self.ledger.next_version(), self.ledger.read()
         pending = _pending(bronze, ledger)
-        versions = materialize(BATCH_ORDERS.per_delivery(pending), "versions")
-        stored = self.orders.read(version, having_keys(versions, "order_id")) if version else versions.limit(0)
+        with Scratch(bronze.sparkSession, "versions") as scratch:
+            versions = scratch.keep(BATCH_ORDERS.per_delivery(pending))
+            stored = self.orders.read(version, touched_by(versions, "order_id")) if version else versions.limit(0)
+            effects = self._effects(_with_predecessor(BATCH_ORDERS, versions, stored))
+            deliveries = pending.select(FILE_TIME).distinct().join(effects, FILE_TIME, "left").fillna(0)
+
+            self.orders.upsert(BATCH_ORDERS.latest(versions), version)
+            self.ledger.append(_with_orders_after(deliveries, "inserted", ledger), version)
+        return self.ledger.read()
 
+    @staticmethod
+    def _effects(steps: DataFrame) -> DataFrame:
         before, after = F.col("before"), F.col("after")
-        effects = (
-            _with_predecessor(BATCH_ORDERS, versions, stored)
-            .groupBy(FILE_TIME)
-            .agg(
-                F.count_if(before.isNull()).alias("inserted"),
-                F.count_if(before != after).alias("updated"),
-                F.count_if(before == after).alias("unchanged"),
-                F.count_if(before[DELIVERED_AT].isNotNull() & after[DELIVERED_AT].isNull()).alias(
-                    "lost_delivery_times"
-                ),
-            )
+        loses_time = before[DELIVERED_AT].isNotNull() & after[DELIVERED_AT].isNull()
+        return steps.groupBy(FILE_TIME).agg(
+            F.count_if(before.isNull()).alias("inserted"),
+            F.count_if(before != after).alias("updated"),
+            F.count_if(before == after).alias("unchanged"),
+            F.count_if(loses_time).alias("lost_delivery_times"),
         )
-        deliveries = pending.select(FILE_TIME).distinct().join(effects, FILE_TIME, "left").fillna(0)
-        self.orders.upsert(BATCH_ORDERS.latest(versions), version)
-        self.ledger.append(_with_orders_after(deliveries, "inserted", ledger), version)
-        return self.ledger.read()
 
 
 class OrderGate:
@@ -97,26 +97,31 @@ class OrderGate:
         """Try the pending deliveries and return the whole ledger."""
         version, ledger = self.ledger.next_version(), self.ledger.read()
         pending = _pending(bronze, ledger)
-        tested = BATCH_ORDERS.clean(pending).groupBy(FILE_TIME)
-        verdicts = materialize(
-            tested.agg(F.count("*").alias("input_rows"), F.count_if(HAS_PURCHASE_TIME.broken).alias("violations")),
-            "verdicts",
-        )
-        aborted = F.col("violations") > 0
-        committed = lookup(pending, verdicts.where(~aborted), FILE_TIME, "left_semi")
-        accepted = self.orders.append(BATCH_ORDERS.accepted(committed), version)
-
-        first_seen = self.orders.read().groupBy("order_id").agg(F.min(FILE_TIME).alias(FILE_TIME))
-        deliveries = (
-            verdicts.join(accepted.groupBy(FILE_TIME).agg(F.count("*").alias("accepted_rows")), FILE_TIME, "left")
-            .join(first_seen.groupBy(FILE_TIME).agg(F.count("*").alias("new_orders")), FILE_TIME, "left")
-            .fillna(0)
-            .withColumn("outcome", F.when(aborted, "aborted").otherwise("committed"))
-            .withColumn("broken_rule", F.when(aborted, HAS_PURCHASE_TIME.name))
+        tested = (
+            BATCH_ORDERS.clean(pending)
+            .groupBy(FILE_TIME)
+            .agg(F.count("*").alias("input_rows"), F.count_if(HAS_PURCHASE_TIME.broken).alias("violations"))
+            .withColumn("outcome", F.when(F.col("violations") > 0, "aborted").otherwise("committed"))
+            .withColumn("broken_rule", F.when(F.col("violations") > 0, HAS_PURCHASE_TIME.name))
         )
-        self.ledger.append(_with_orders_after(deliveries, "new_orders", ledger).drop("new_orders"), version)
+        with Scratch(bronze.sparkSession, "verdicts") as scratch:
+            verdicts = scratch.keep(tested)
+            committed = pending.transform(having_keys(verdicts.where("outcome = 'committed'"), FILE_TIME))
+            accepted = self.orders.append(BATCH_ORDERS.accepted(committed), version)
+
+            deliveries = verdicts.join(self._contributions(accepted, version), FILE_TIME, "left").fillna(0)
+            self.ledger.append(_with_orders_after(deliveries, "new_orders", ledger).drop("new_orders"), version)
         return self.ledger.read()
 
+    def _contributions(self, accepted: DataFrame, version: int) -> DataFrame:
+        """Per delivery, its ``accepted_rows`` and the ``new_orders`` that no earlier one had brought."""
+        debuts = accepted.groupBy("order_id").agg(F.min(FILE_TIME).alias(FILE_TIME))
+        if version:
+            known = self.orders.read(before=version).transform(touched_by(accepted, "order_id"))
+            debuts = debuts.join(known.select("order_id").distinct(), "order_id", "left_anti")
+        rows = accepted.groupBy(FILE_TIME).agg(F.count("*").alias("accepted_rows"))
+        return rows.join(debuts.groupBy(FILE_TIME).agg(F.count("*").alias("new_orders")), FILE_TIME, "left")
+
 
 class CustomerFeed:
     """Publishes the inserts and real updates of each delivery of customers; replayed, they give silver."""
@@ -132,7 +137,7 @@ class CustomerFeed:
         """Append the changes of the pending deliveries and return the whole feed."""
         published = self.feed.read()
         versions = STREAM_CUSTOMERS.per_delivery(_pending(bronze, published))
-        known = published.transform(having_keys(versions, "customer_id")).withColumnRenamed("file_time", FILE_TIME)
+        known = published.transform(touched_by(versions, "customer_id")).withColumnRenamed("file_time", FILE_TIME)
         changes = (
             _with_predecessor(STREAM_CUSTOMERS, versions, STREAM_CUSTOMERS.latest(known))
             .where(~F.col("after").eqNullSafe(F.col("before")))

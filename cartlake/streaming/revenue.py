@@ -8,7 +8,7 @@ from cartlake.functions.money import exact_sum
 from cartlake.functions.times import utc_month
 from cartlake.layers.silver import PURCHASE_MONTH, PURCHASED_AT, Silver, is_delivered
 from cartlake.layers.specs import STREAM_ORDERS
-from cartlake.operators.joins import having_keys, lookup
+from cartlake.operators.joins import lookup, touched_by
 from cartlake.operators.keyed import latest_per_key, union_all, upsert_latest
 from cartlake.session import in_parallel, side_by_side
 from cartlake.sources.topic import unpack_orders
@@ -56,7 +56,7 @@ class LiveRevenueFlow(Flow):
         values, states = self._lookups
         with Scratch(self.spark, "orders") as scratch:
             arrived = scratch.keep(lookup(_latest(batch).join(values, "order_id", "left"), states, "customer_id"))
-            before = self.orders.read(before=version, only=having_keys(arrived, "order_id"))
+            before = self.orders.read(before=version, only=touched_by(arrived, "order_id"))
             after = upsert_latest(before, arrived, ["order_id"], _SEQUENCE)
             totals = _add_up(self.totals.read(before=version), _contributions(after, 1), _contributions(before, -1))
             in_parallel(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.times import micros, micros_between
 from cartlake.layers.silver import PURCHASED_AT
 from cartlake.layers.specs import STREAM_ORDERS
-from cartlake.operators.joins import having_keys, lookup
+from cartlake.operators.joins import lookup, touched_by
 from cartlake.operators.keyed import newest_group
 from cartlake.operators.spans import START, with_span_start
 from cartlake.sources.topic import unpack_orders
@@ -48,7 +48,7 @@ class SessionFlow(Flow):
     def apply(self, batch: DataFrame, version: int) -> None:
         arrived = self.purchases.append(batch.distinct(), version)
         touched = arrived.groupBy("customer_id").agg(F.min(PURCHASED_AT).alias("earliest_news"))
-        of_touched = having_keys(touched, "customer_id")
+        of_touched = touched_by(touched, "customer_id")
 
         stored = lookup(self.sessions.read(before=version, only=of_touched), touched, "customer_id", "inner")
         settled = stored.where(micros_between("session_end", "earliest_news") > micros(self.gap))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartlake.datasets import KAFKA_OFFSET, KAFKA_PARTITION, KAFKA_TIMESTAMP
 from cartlake.functions.times import micros, micros_between, period_number
 from cartlake.layers.specs import STREAM_ORDER_ITEMS, STREAM_ORDERS
+from cartlake.operators.joins import touched_by
 from cartlake.operators.keyed import union_all
 from cartlake.sources.topic import unpack_orders
 from cartlake.storage.tables import Table
@@ -51,6 +52,7 @@ class LateShipmentFlow(Flow):
         # Partners lie in the same or a neighbouring period, which lets Parquet skip the rest of history.
         first, last = (new.agg(edge("period")).scalar() for edge in (F.min, F.max))
         old = self.seen.read(before=version).where(F.col("period").between(first - 1, last + 1))
+        old = old.transform(touched_by(new, "order_id"))
         self.matches.append(self._match(new.union(old), new).union(self._match(new, old)), version)
 
     def _match(self, with_lines: DataFrame, with_shipments: DataFrame) -> DataFrame:

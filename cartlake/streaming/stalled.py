@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartlake.datasets import KAFKA_OFFSET, KAFKA_PARTITION, KAFKA_TIMESTAMP
 from cartlake.functions.times import micros
 from cartlake.layers.specs import STREAM_ORDERS
-from cartlake.operators.joins import having_keys
+from cartlake.operators.joins import touched_by
 from cartlake.operators.keyed import newest_group, union_all
 from cartlake.operators.spans import END, START, merge_spans
 from cartlake.session import in_parallel
@@ -69,7 +69,7 @@ class StalledOrderFlow(Flow):
         overdue = F.unix_micros(END) < self.clock.read().scalar()
         newly_overdue = overdue & (F.unix_micros(END) >= self.clock.read(before=version).scalar())
         expired = self.activity.read(before=version, only=lambda spans: spans.where(newly_overdue))
-        affected = having_keys(mentioned.union(expired.select("order_id")), "order_id")
+        affected = touched_by(mentioned.union(expired.select("order_id")), "order_id")
 
         raised = (
             self.activity.read(only=affected)

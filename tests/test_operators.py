@@ -25,7 +25,7 @@ from cartlake.operators.expectations import (
     is_rejected,
     rule_counts,
 )
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import lookup, touched_by
 from cartlake.operators.keyed import earliest_per_key, latest_per_key, top_per_key, upsert_latest, upsert_replace
 from cartlake.operators.quantiles import exact_quantiles
 from cartlake.operators.sequences import Sequences, following, max_before, overall, previous, sum_before
@@ -110,6 +110,15 @@ def test_lookup_splits_a_hot_key_even_between_aggregates_on_that_key(spark, sett
     assert "skew=true" in executed_plan(lookup(rows, other, "key", how).groupBy("key").agg(F.expr("sum(id + value)")))
 
 
+@pytest.mark.parametrize("words", [1, 2**20], ids=["saturated bitmap", "sparse bitmap"])
+def test_a_batch_touches_exactly_the_rows_of_its_keys(spark, monkeypatch, words):
+    monkeypatch.setattr("cartlake.operators.joins.BITMAP_WORDS", words)
+    table = spark.range(3000).selectExpr("string(nullif(id % 1000, 0)) AS key", "id")
+    batch = spark.range(600).selectExpr("string(nullif(id % 300 * 7, 0)) AS key")
+    expected = [(str(n % 1000), n) for n in range(3000) if n % 1000 and n % 1000 % 7 == 0]
+    assert_rows(table.transform(touched_by(batch, "key")), expected)
+
+
 RULES = (
     Expectation("positive", "x > 0"),
     Expectation("named", "name IS NOT NULL", Action.FAIL),
