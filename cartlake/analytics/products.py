@@ -73,8 +73,8 @@ def price_outliers(silver: Silver, factor: float = 4, min_items: int = 5) -> Dat
     )
     price, median = F.col("price"), F.col("median_price")
     direction = F.when(price > median * factor, "high").when(price < median / factor, "low")
-    judged = lookup(lines, usual, "product_id", "inner").withColumn("direction", direction)
-    return judged.where(F.isnotnull("direction"))
+    compared = lookup(lines, usual, "product_id", "inner").withColumn("direction", direction)
+    return compared.where(F.isnotnull("direction"))
 
 
 def _baskets(silver: Silver) -> Baskets:

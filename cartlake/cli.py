@@ -57,9 +57,13 @@ def _batch(options: argparse.Namespace) -> None:
 def _stream(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     branch = DailyJob(spark, options.output, options.keep, options.strict).stream
-    run = branch.refresh if options.refresh else branch.update
-    run(_files(spark, options), _topic(spark, options))
-    _show(branch.row_counts())
+    sources = _files(spark, options), _topic(spark, options)
+    if options.silver_only:
+        for dataset, rows in branch.update_silver(*sources).items():
+            print(f"{dataset}: {rows} new rows")
+    else:
+        (branch.refresh if options.refresh else branch.update)(*sources)
+        _show(branch.row_counts())
     _show(branch.rule_totals())
 
 
@@ -140,7 +144,9 @@ def _parser() -> argparse.ArgumentParser:
     batch.set_defaults(run=_batch, max_files_per_batch=None)
 
     stream = command("stream", parents=[files, tables, checked], help="take new input through the streaming branch")
-    stream.add_argument("--refresh", action="store_true", help="rebuild every table from the start of its sources")
+    extent = stream.add_mutually_exclusive_group()
+    extent.add_argument("--refresh", action="store_true", help="rebuild every table from the start of its sources")
+    extent.add_argument("--silver-only", action="store_true", help="leave gold, whose rebuild reads all of silver")
     stream.set_defaults(run=_stream)
 
     archive = command("archive", parents=[files, streams], help="append new input to the archive that queries read")

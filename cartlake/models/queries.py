@@ -1,6 +1,6 @@
 """The models, trained and applied over an archive folder.
 
-Each learns only from before its ``cutoff``, so what it returns can be judged against what followed.
+Each learns only from before its ``cutoff``, so what it returns can be compared with what followed.
 """
 
 from datetime import UTC, datetime

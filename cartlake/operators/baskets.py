@@ -65,6 +65,7 @@ class BasketGraph:
 
     def __init__(self, members: DataFrame, bulk_size: int):
         self.spark = members.sparkSession
+        # Tier 0 holds the baskets up to the bulk size, tier 1 those up to its square, and so on.
         self._tier = F.floor(F.log(float(bulk_size), F.col("size") - 1))
         # The numbers depend on the partitioning, so they are stored before anything refers to them.
         number = F.monotonically_increasing_id()
@@ -150,10 +151,13 @@ def _delegates(members: DataFrame) -> DataFrame:
 
 
 def _pair_up(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Join members of the same basket as ``item`` and ``other``, in tiles so that no task gets a large one whole."""
+    """Join members of the same basket as ``item`` and ``other``.
+
+    The right side of a large basket is dealt into tiles, so that no task gets it whole. Only the left
+    side is copied, once per tile.
+    """
     tiles = F.ceil(F.col("size") / _TILE_SIZE)
-    own, every = F.pmod(F.xxhash64("item"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
-    rows = left.select("*", own.alias("row"), every.alias("column"))
-    columns = right.select("basket", F.col("item").alias("other"), every.alias("row"), own.alias("column"))
+    copies = left.select("basket", "item", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"))
+    dealt = right.select("basket", F.col("item").alias("other"), F.pmod(F.xxhash64("item"), tiles).alias("tile"))
     # Spark's size estimate ignores the tiling, and a broadcast would undo it.
-    return rows.join(columns.hint("merge"), ["basket", "row", "column"]).drop("row", "column")
+    return copies.join(dealt.hint("merge"), ["basket", "tile"]).drop("tile")

@@ -8,10 +8,10 @@ record is written last, so a load that fails midway is simply repeated.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlake.datasets import CUSTOMERS, FILE_TIME, ORDERS
+from cartlake.datasets import CUSTOMERS, FILE_TIME
 from cartlake.layers.silver import DELIVERED_AT
 from cartlake.layers.specs import BATCH_ORDERS, HAS_PURCHASE_TIME, STREAM_CUSTOMERS, SilverSpec
-from cartlake.operators.joins import having_keys, lookup, touched_by
+from cartlake.operators.joins import having_keys, touched_by
 from cartlake.operators.keyed import union_all
 from cartlake.storage.scratch import Scratch
 from cartlake.storage.tables import KeyedTable, Table

@@ -34,8 +34,10 @@ class StreamBranch(Branch):
     """
 
     def __init__(self, spark: SparkSession, folder: str, keep: str = "latest", strict: bool = False):
+        if keep not in FLOWS:
+            raise ValueError(f"keep must be one of {list(FLOWS)}")
         self._folder = Folder(spark, folder)
-        self._flow = FLOWS[keep]
+        self._keep = keep
         self._strict = strict
         super().__init__(spark, f"{self._folder.path}/generation-{self._published()}")
 
@@ -54,6 +56,11 @@ class StreamBranch(Branch):
         self, files: FileSource, topic: TopicSource | None = None, datasets: Sequence[Dataset] = CORE_DATASETS
     ) -> dict[str, int]:
         """Take all new input as far as silver, at a cost that follows the new input alone."""
+        built_with = self._built_with()
+        if built_with is None:
+            Folder(self.spark, self.root).mark(f"_KEEPS_{self._keep}")
+        elif built_with != self._keep:
+            raise ValueError(f"these tables keep the {built_with} version of each key; refresh to change that")
 
         def advance(dataset: Dataset) -> tuple[str, int]:
             bronze = self.bronze_stream(dataset)
@@ -103,7 +110,8 @@ class StreamBranch(Branch):
 
     def silver_flow(self, dataset: Dataset) -> CheckedFlow:
         """A dataset's silver flow, which also holds its rule counts and rejected rows."""
-        return self._flow(self.spark, f"{self.root}/silver/{dataset.name}", STREAM_SPECS[dataset], self._strict)
+        flow = FLOWS[self._built_with() or self._keep]
+        return flow(self.spark, f"{self.root}/silver/{dataset.name}", STREAM_SPECS[dataset], self._strict)
 
     def bronze(self, dataset: Dataset) -> DataFrame:
         return self.bronze_stream(dataset).read()
@@ -112,10 +120,16 @@ class StreamBranch(Branch):
         return self.silver_flow(dataset).result()
 
     def obsolete_paths(self) -> list[str]:
-        replaced = [f"{self._folder.path}/generation-{n}" for n in self._generations() if n < self._published()]
+        published = self._published()
+        replaced = [f"{self._folder.path}/generation-{n}" for n in self._generations() if n < published]
         versions = [path for dataset in CORE_DATASETS for path in self.silver_flow(dataset).table.obsolete_paths()]
         return replaced + versions + super().obsolete_paths()
 
+    def _built_with(self) -> str | None:
+        """The ``keep`` with which this generation's silver tables were begun, if they were."""
+        markers = Folder(self.spark, self.root).names()
+        return next((keep for keep in FLOWS if f"_KEEPS_{keep}" in markers), None)
+
     def _published(self) -> int:
         """The newest generation that a refresh has completed; 0 before the first refresh."""
         return next((n for n in self._generations() if self._folder.has(f"generation-{n}/{_PUBLISHED}")), 0)

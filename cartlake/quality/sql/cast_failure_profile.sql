@@ -14,7 +14,7 @@ WITH cells AS (
     SELECT 'products', file_time, column_name, raw FROM raw_products
     UNPIVOT INCLUDE NULLS (raw FOR column_name IN (product_name_lenght, product_description_lenght,
         product_photos_qty, product_weight_g, product_length_cm, product_height_cm, product_width_cm))
-), judged AS (
+), classed AS (
     SELECT *, coalesce(trim(raw, ' '), '') = '' AS missing, NOT missing AND CASE
         WHEN dataset = 'orders' OR column_name = 'shipping_limit_date' THEN as_instant(raw) IS NULL
         WHEN column_name IN ('customer_zip_code_prefix', 'payment_installments', 'product_photos_qty')
@@ -25,5 +25,5 @@ WITH cells AS (
 SELECT dataset, column_name, in_utc(file_time) AS file_time, count(*) AS row_count,
        count(*) FILTER (missing) AS missing_count, count(*) FILTER (unreadable) AS unreadable_count,
        min(raw) FILTER (unreadable) AS first_unreadable
-FROM judged
+FROM classed
 GROUP BY 1, 2, 3

@@ -9,7 +9,7 @@ WITH declared (dataset, expected) AS (VALUES
     ('products', ['product_id', 'product_category_name', 'product_name_lenght', 'product_description_lenght',
                   'product_photos_qty', 'product_weight_g', 'product_length_cm', 'product_height_cm',
                   'product_width_cm'])
-), judged AS (
+), classed AS (
     SELECT file_name, dataset, expected, lines[1] AS head,
            CASE WHEN dataset IS NULL THEN 'ignored' WHEN head IS NULL THEN 'empty' WHEN head = expected THEN 'ok'
                 WHEN list_sort(head) = list_sort(expected) THEN 'reordered' ELSE 'drifted' END AS verdict
@@ -23,4 +23,4 @@ SELECT file_name, dataset, verdict,
        CASE WHEN verdict NOT IN ('ignored', 'empty') THEN coalesce(
            array_to_string(list_sort([n FOR n IN list_distinct(head) IF NOT list_contains(expected, n)]), ','), '')
        END AS extra_columns
-FROM judged
+FROM classed

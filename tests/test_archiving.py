@@ -41,6 +41,11 @@ def test_a_shop_without_a_topic_can_archive_query_and_backfill(spark, tmp_path,
     archive = str(tmp_path / "archive")
     main(["archive", "--landing", str(tmp_path / "landing"), "--archive", archive])
     main(["query", "gold_monthly_trends", "--archive", archive])
-    main(["stream", "--from-archive", archive, "--output", str(tmp_path / "tables")])
     shown = capsys.readouterr().out.replace(" ", "")
-    assert "raw_orders:1newrows" in shown and "|2024|1|1|5.0|" in shown and "|gold|monthly_trends|1|" in shown
+    assert "raw_orders:1newrows" in shown and "|2024|1|1|5.0|" in shown
+
+    backfill = ["stream", "--from-archive", archive, "--output", str(tmp_path / "tables")]
+    main([*backfill, "--silver-only"])
+    assert "order_items: 1 new rows" in capsys.readouterr().out
+    main(backfill)
+    assert "|gold|monthly_trends|1|" in capsys.readouterr().out.replace(" ", "")

@@ -168,6 +168,20 @@ def test_first_arrival_mode_ignores_later_versions_of_every_dataset(spark, tmp_p
     assert_rows(branch.gold(MONTHLY_TRENDS).drop(GOLD_TIME), [(2024, 1, 1, 5.0)])
 
 
+def test_tables_remember_which_version_they_keep_until_a_refresh(spark, tmp_path):
+    versions = [record(**order("a", "approved")), record("2024-03-01", **order("a", "shipped"))]
+    archive = Archive(spark, write_archive(tmp_path / "archive", raw_orders=versions))
+    StreamBranch(spark, tmp_path / "tables", keep="first").update_orders(archive)
+
+    branch = StreamBranch(spark, tmp_path / "tables")
+    assert_rows(branch.silver(ORDERS).select("order_status"), [("approved",)])
+    with pytest.raises(ValueError, match="refresh"):
+        branch.update(archive)
+    branch.refresh(archive)
+    assert_rows(branch.silver(ORDERS).select("order_status"), [("shipped",)])
+    assert_rows(branch.update_orders(archive), [(0, 2, 1, 0)])
+
+
 def test_merged_deliveries_leave_the_batch_silver_table(spark, awkward_dir, tmp_path):
     archive, merge = Archive(spark, awkward_dir), OrderMerge(spark, tmp_path)
     merge.load(archive.before(at("2024-07-01")).rows(ORDERS))

@@ -16,17 +16,17 @@ from tests.support import assert_rows, frame, record, rows_of, sql_rows, write_a
 
 
 @pytest.fixture(params=["sample", "awkward"])
-def judged(request) -> bool:
+def learnable(request) -> bool:
     """Whether the archive has real patterns to learn; the awkward one only has to be survived."""
     return request.param == "sample"
 
 
 @pytest.fixture
-def data_dir(judged, data_root, awkward_dir) -> str:
-    return str(data_root / "sf0.1") if judged else awkward_dir
+def data_dir(learnable, data_root, awkward_dir) -> str:
+    return str(data_root / "sf0.1") if learnable else awkward_dir
 
 
-def test_late_deliveries_are_ranked_and_calibrated(spark, data_dir, judged):
+def test_late_deliveries_are_ranked_and_calibrated(spark, data_dir, learnable):
     scored = rows_of(queries.late_delivery_model(spark, data_dir))
     expected = """SELECT order_id, order_delivered_customer_date::DATE > order_estimated_delivery_date::DATE AS late
         FROM stream_silver_orders
@@ -34,24 +34,24 @@ def test_late_deliveries_are_ranked_and_calibrated(spark, data_dir, judged):
     assert_rows([row[:2] for row in scored], sql_rows(expected, data_dir))
     late, probability = np.array([row[1] for row in scored]), np.array([row[2] for row in scored])
     assert ((0 <= probability) & (probability <= 1)).all()
-    if judged:
+    if learnable:
         area_under_curve = (probability[late][:, None] > probability[~late]).mean()
         assert area_under_curve >= 0.72 and abs(probability.mean() - late.mean()) <= 0.07
 
 
-def test_freight_quotes_beat_the_mean(spark, data_dir, judged):
+def test_freight_quotes_beat_the_mean(spark, data_dir, learnable):
     quotes = rows_of(queries.freight_cost_model(spark, data_dir))
     learned = "order_purchase_timestamp < '2024-07-01' AND freight_value >= 0"
     others = f"SELECT order_id, order_item_id, freight_value FROM delivered_items WHERE ({learned}) IS NOT TRUE"
     assert_rows([row[:3] for row in quotes], sql_rows(others, data_dir))
     assert all(0 <= row[3] < math.inf for row in quotes)
-    if judged:
+    if learnable:
         [(mean,)] = sql_rows(f"SELECT avg(freight_value) FROM delivered_items WHERE {learned}", data_dir)
         charged, quoted = np.array([row[2:] for row in quotes if row[2] is not None and row[2] >= 0]).T
         assert np.abs(charged - quoted).mean() <= 0.7 * np.abs(charged - mean).mean()
 
 
-def test_categories_are_proposed_from_those_learned(spark, data_dir, judged):
+def test_categories_are_proposed_from_those_learned(spark, data_dir, learnable):
     products = sql_rows(
         """SELECT product_id, nullif(trim(product_category_name, ' '), '') AS known, is_old AND known IS NOT NULL
            FROM batch_silver_products
@@ -62,7 +62,7 @@ def test_categories_are_proposed_from_those_learned(spark, data_dir, judged):
     proposals = rows_of(queries.product_category_model(spark, data_dir))
     assert_rows([row[:2] for row in proposals], [row[:2] for row in products if not row[2]])
     assert {row[2] for row in proposals} <= {known for _, known, is_example in products if is_example}
-    if judged:
+    if learnable:
         assert np.mean([known == proposed for _, known, proposed in proposals if known]) >= 0.45
 
 
@@ -77,7 +77,7 @@ def test_categories_are_the_same_when_scored_in_several_passes(spark, tmp_path,
     assert_rows(untrained, [(w, "mislabelled", None) for w in weights])
 
 
-def test_revenue_forecast_is_close_to_what_came(spark, data_dir, judged):
+def test_revenue_forecast_is_close_to_what_came(spark, data_dir, learnable):
     forecast = rows_of(queries.category_revenue_forecast(spark, data_dir))
     actual = """SELECT product_category_name, due, money_sum(counted)
         FROM (SELECT *, if(purchase_month = due, price, 0) AS counted
@@ -85,7 +85,7 @@ def test_revenue_forecast_is_close_to_what_came(spark, data_dir, judged):
         GROUP BY 1, 2 HAVING min(purchase_month) < '2024-07-01'"""
     assert_rows([row[:3] for row in forecast], sql_rows(actual, data_dir))
     assert all(0 <= row[3] < math.inf for row in forecast)
-    if judged:
+    if learnable:
         assert sum(abs(row[2] - row[3]) for row in forecast) <= 0.28 * sum(row[2] for row in forecast)
 
 
@@ -100,7 +100,7 @@ def test_forecast_of_short_histories(spark, history, expected):
     assert_rows(revenue_forecast(months, date(2024, 7, 1), 2).select("forecast_revenue"), zip(expected))
 
 
-def test_suggestions_are_new_to_the_buyer_and_beat_the_best_sellers(spark, data_dir, judged):
+def test_suggestions_are_new_to_the_buyer_and_beat_the_best_sellers(spark, data_dir, learnable):
     owned, later = defaultdict(set), defaultdict(set)
     for buyer, product, is_past in sql_rows(
         """SELECT customer_unique_id, product_id, min(order_purchase_timestamp) < '2024-07-01' FROM delivered_items
@@ -118,7 +118,7 @@ def test_suggestions_are_new_to_the_buyer_and_beat_the_best_sellers(spark, data_
         available = min(10, len(buyers) - len(products))
         assert products and sorted(suggested[buyer].values()) == list(range(1, available + 1))
 
-    if judged:
+    if learnable:
         chart = sorted(buyers, key=lambda product: (-buyers[product], product))
         best_sellers = {buyer: set(islice((p for p in chart if p not in owned[buyer]), 10)) for buyer in owned}
         hits = [sum(bool(later[buyer] & set(lists[buyer])) for buyer in owned) for lists in (suggested, best_sellers)]
@@ -144,7 +144,7 @@ def test_suggestions_are_the_exact_best_of_all_products(spark):
     assert_rows(suggestions.best_unowned(suggestions.numbered_histories(purchases), chart, lists, 3), expected)
 
 
-def test_segments_are_tight_and_numbered_by_spend(spark, data_dir, judged):
+def test_segments_are_tight_and_numbered_by_spend(spark, data_dir, learnable):
     buyers = rows_of(queries.buyer_segments(spark, data_dir))
     measures = "SELECT customer_unique_id, recency_days, order_count, spend_cents FROM buyer_rfm_scores"
     assert_rows([row[:4] for row in buyers], sql_rows(measures, data_dir))
@@ -152,7 +152,7 @@ def test_segments_are_tight_and_numbered_by_spend(spark, data_dir, judged):
     members = [values[:, 3] == segment for segment in range(1, 6)]
     assert set(values[:, 3]) == {1, 2, 3, 4, 5}
     assert (np.diff([values[rows, 2].mean() for rows in members]) >= 0).all()
-    if judged:
+    if learnable:
         points = np.log1p(values[:, :3]) / np.log1p(values[:, :3]).std(axis=0)
         assert sum(points[rows].var(axis=0).sum() * rows.sum() for rows in members) <= 0.42 * points.size
 
