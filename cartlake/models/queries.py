@@ -65,7 +65,7 @@ def category_revenue_forecast(spark: SparkSession, data_dir: str, cutoff: dateti
 def buyer_product_suggestions(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """Suggest to every buyer ten products that they have not bought, best first.
 
-    Suggestions come from what other buyers bought next, filled up with best sellers.
+    Best sellers are ranked up where other buyers bought them close to this buyer's products.
     """
     return product_suggestions(Silver.from_archive(Archive(spark, data_dir)), cutoff)
 

@@ -1,10 +1,10 @@
 """Next-purchase suggestions from what is bought close together, smoothed towards popularity.
 
 Two products meet when a buyer's first purchases of them lie within a few steps of each other, as in
-a skip-gram model, so the meetings are linear in the purchases. They are related if they meet more
-often than chance explains. A product's score for a buyer is its share of all purchases plus its
-strongest relation with something that the buyer owns. The constants come from backtests within the
-training period.
+a skip-gram model, so the meetings are linear in the purchases. Their lift is how many times more often
+they meet than by chance. A product's score for a buyer is its number of buyers, raised by its greatest
+lift with something that the buyer owns. Being a ratio, the lift needs no retuning as the catalogue
+grows. The constants come from backtests within the training period.
 
 The suggestions are the exact best by that score, although few products are ever scored for a buyer.
 To find the best n for someone who owns m products, no ranked list needs reading beyond place n + m.
@@ -22,11 +22,9 @@ from cartlake.operators.sequences import Sequences, overall, sum_before
 from cartlake.session import in_parallel
 from cartlake.storage.scratch import materialize
 
-MEETING_STEPS = 4
-POPULARITY_WEIGHT = 10
-# A relation is weakened as if its product had this many more buyers, who bought nothing else.
-SHRINKAGE_BUYERS = 20
-_SMALLEST_VARIANCE = 0.1
+MEETING_STEPS = 8
+# Added to both the seen and the expected meetings, so that one coincidence cannot make a large lift.
+PSEUDO_MEETINGS = 1
 
 
 def product_suggestions(silver: Silver, cutoff: datetime, count: int = 10) -> DataFrame:
@@ -55,13 +53,10 @@ def numbered_histories(owned: DataFrame) -> DataFrame:
 
 
 def popularity(owned: DataFrame) -> DataFrame:
-    """Every product's number of ``buyers``, its ``place`` by that number, from 0, and its ``prior`` score."""
-    products = owned.groupBy("product_id").agg(F.count("*").alias("buyers")).withColumn("descending", -F.col("buyers"))
-    ranked = Sequences.by_range(products, [], ["descending", "product_id"]).with_measures(
-        place=sum_before(F.lit(1)), total=overall(F.sum, "buyers")
-    )
-    prior = POPULARITY_WEIGHT * F.col("buyers") / F.col("total")
-    return materialize(ranked.rows.select("product_id", "buyers", "place", prior.alias("prior")), "chart")
+    """Every product's number of buyers as its ``prior`` score, and its ``place`` by that number, from 0."""
+    products = owned.groupBy("product_id").agg(F.count("*").cast("double").alias("prior"))
+    ranked = Sequences.by_range(products.withColumn("descending", -F.col("prior")), [], ["descending", "product_id"])
+    return materialize(ranked.with_measures(place=sum_before(F.lit(1))).rows.drop("descending"), "chart")
 
 
 def relations(histories: DataFrame, chart: DataFrame) -> DataFrame:
@@ -78,14 +73,13 @@ def relations(histories: DataFrame, chart: DataFrame) -> DataFrame:
     meetings = materialize(meetings, "meetings")
 
     products = chart.join(meetings.groupBy("product_id").agg(F.sum("met").alias("all_met")), "product_id")
-    sources = products.selectExpr("product_id AS source", "buyers", "all_met AS source_met")
+    sources = products.selectExpr("product_id AS source", "all_met AS source_met")
     pairs = lookup(meetings, sources, "source", "inner")
     pairs = lookup(pairs, products.select("product_id", "prior", "all_met"), "product_id", "inner")
 
     by_chance = F.col("source_met") * F.col("all_met") / meetings.agg(F.sum("met")).scalar()
-    excess = F.col("met") - by_chance - F.sqrt(by_chance + _SMALLEST_VARIANCE)
-    score = F.col("prior") + excess / (F.col("buyers") + SHRINKAGE_BUYERS)
-    return pairs.where(excess > 0).select("source", "product_id", score.alias("score"))
+    lift = (F.col("met") + PSEUDO_MEETINGS) / (by_chance + PSEUDO_MEETINGS)
+    return pairs.where(lift > 1).select("source", "product_id", (F.col("prior") * lift).alias("score"))
 
 
 def best_unowned(histories: DataFrame, chart: DataFrame, related: DataFrame, count: int) -> DataFrame:

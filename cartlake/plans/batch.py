@@ -29,6 +29,12 @@ class BatchBranch(Branch):
         self.build_silver()
         self.build_gold()
 
+    def load(self, files: FileSource, dataset: Dataset) -> DataFrame:
+        """Take one dataset through bronze into silver, and return its silver table."""
+        self.ingest(files, [dataset])
+        self.build_silver([dataset])
+        return self.silver(dataset)
+
     def ingest(self, files: FileSource, datasets: Sequence[Dataset] = ALL_DATASETS) -> None:
         """Append everything that ``files`` holds to bronze, even if an earlier load has seen it.
 

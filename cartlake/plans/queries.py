@@ -76,11 +76,9 @@ def _backfill(
 ) -> DataFrame:
     """Build a batch silver table as of ``first_close`` unless it exists, then merge the whole archive into it."""
     branch = BatchBranch(archive.spark, output_folder(archive.spark, output_dir))
-    runs = [archive] if branch.silver_table(dataset).exists() else [archive.before(first_close), archive]
-    for files in runs:
-        branch.ingest(files, [dataset])
-        branch.build_silver([dataset])
-    return branch.silver(dataset)
+    if not branch.silver_table(dataset).exists():
+        branch.load(archive.before(first_close), dataset)
+    return branch.load(archive, dataset)
 
 
 def batch_silver_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -130,7 +128,8 @@ def batch_silver_products(spark: SparkSession, data_dir: str, output_dir: str |
 
 def silver_orders_preview(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the orders and show any ten rows of the merged table, as a quick look at the outcome."""
-    return batch_silver_orders(spark, data_dir, output_dir).limit(PREVIEW_ROWS)
+    branch = BatchBranch(spark, output_folder(spark, output_dir))
+    return branch.load(Archive(spark, data_dir), ORDERS).limit(PREVIEW_ROWS)
 
 
 def _silver_table(spark: SparkSession, output_dir: str | None, dataset: Dataset) -> Table:

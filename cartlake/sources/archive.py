@@ -23,6 +23,7 @@ _ARCHIVE_NAMES = {
     KAFKA_OFFSET: "kafka_offset",
     KAFKA_PARTITION: "kafka_partition",
 }
+_SOURCE_NAMES = {archived: name for name, archived in _ARCHIVE_NAMES.items()}
 
 
 def records_table(dataset: Dataset) -> str:
@@ -37,7 +38,7 @@ def with_archive_names(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Archive:
-    """A folder of tables, each a Parquet file or a folder of them.
+    """A folder of tables, each a Parquet file or a folder of them, which may be partitioned.
 
     ``raw_<dataset>.parquet`` holds the CSV records with ``file_name`` and ``file_time``,
     ``order_events.parquet`` the messages of the order topic and ``inbox_files.parquet`` the hand
@@ -84,11 +85,11 @@ class Archive:
     def _records(self, dataset: Dataset, streaming: bool) -> DataFrame:
         schema = dataset.schema.add("file_name", "string").add("file_time", "timestamp")
         records = self._load(records_table(dataset), schema, "file_time", streaming)
-        return records.toDF(*dataset.columns, SOURCE_FILE, FILE_TIME)
+        return records.withColumnsRenamed(_SOURCE_NAMES).select(*dataset.columns, SOURCE_FILE, FILE_TIME)
 
     def _messages(self, streaming: bool) -> DataFrame:
-        messages = self._load(MESSAGES, _MESSAGE_SCHEMA, "kafka_timestamp", streaming)
-        return messages.toDF(PAYLOAD, KAFKA_TIMESTAMP, KAFKA_OFFSET, KAFKA_PARTITION)
+        messages = self._load(MESSAGES, _MESSAGE_SCHEMA, "kafka_timestamp", streaming).withColumnsRenamed(_SOURCE_NAMES)
+        return messages.select(PAYLOAD, KAFKA_TIMESTAMP, KAFKA_OFFSET, KAFKA_PARTITION)
 
     def _load(self, table: str, schema: StructType | str, time: str, streaming: bool) -> DataFrame:
         path = self.path(table)

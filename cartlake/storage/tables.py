@@ -73,6 +73,12 @@ class Table:
             raise FileExistsError(f"table {self._folder.path} already exists")
         return self.overwrite(rows)
 
+    def compact(self) -> None:
+        """Rewrite the table as one snapshot, under its present version so that its stream can go on."""
+        live = self._live()
+        if len(live) > 1:
+            self.overwrite(self.read(), live[-1].version)
+
     def snapshot_path(self) -> str:
         """The one folder that holds the whole table, for readers that know nothing of its versions."""
         live = self._live()
@@ -164,12 +170,6 @@ class KeyedTable(Table):
         else:
             self.append(rows, version)
 
-    def compact(self) -> None:
-        """Fold pending batches into a snapshot, ahead of repeated reads."""
-        live = self._live()
-        if len(live) > 1:
-            self.overwrite(self._fold(self._scan(live)), live[-1].version)
-
     def _needs_snapshot(self, live: list[_Write]) -> bool:
         snapshot, *changes = (self._folder.bytes_in(write.name) for write in live)
         return len(changes) >= MAX_PENDING_CHANGES or sum(changes) > snapshot

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartlake.operators.expectations import ExpectationFailed
-from cartlake.session import is_local
+from cartlake.session import is_local, set_defaults
 
 # Keyed state lives on disk instead of the heap, and only its changes are uploaded per batch.
 _STATE_DEFAULTS = {
@@ -27,13 +27,11 @@ def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _starting:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, defaults[name])
+        filled_in = set_defaults(spark, defaults)
         try:
             return writer.start()
         finally:
-            for name in unset:
+            for name in filled_in:
                 spark.conf.unset(name)
 
 

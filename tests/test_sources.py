@@ -6,7 +6,7 @@ import pytest
 
 from cartlake.datasets import CATEGORY_NAMES, ORDER_ITEMS, ORDERS, SOURCE_FILE
 from cartlake.quality.topic import field_census
-from cartlake.sources.archive import Archive
+from cartlake.sources.archive import MESSAGES, Archive
 from cartlake.sources.landing import LandingFolder, PartitionedLandingFolder
 from cartlake.sources.topic import TopicSettings, from_kafka_records, unpack_orders
 from cartlake.streaming.bronze import BronzeStream
@@ -66,6 +66,13 @@ def test_a_file_stream_takes_only_its_own_files_and_each_once(spark, tmp_path):
     )
 
 
+def test_an_archive_table_may_be_partitioned(spark, tmp_path):
+    flat = Archive(spark, write_archive(tmp_path / "flat", order_events=[message(7, "2024-07-01", b"{}", partition=2)]))
+    partitioned = Archive(spark, str(tmp_path / "partitioned"))
+    spark.read.parquet(flat.path(MESSAGES)).write.partitionBy("kafka_offset").parquet(partitioned.path(MESSAGES))
+    assert_rows(partitioned.messages(), [(b"{}", at("2024-07-01"), 7, 2)])
+
+
 def test_topic_settings_become_reader_options(tmp_path):
     assert TopicSettings("broker:9092", "orders").reader_options() == {
         "kafka.bootstrap.servers": "broker:9092",
