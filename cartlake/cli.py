@@ -13,6 +13,7 @@ from cartlake.catalog import queries
 from cartlake.plans.archiving import update_archive
 from cartlake.plans.daily import TASKS, DailyJob
 from cartlake.plans.stream import FLOWS
+from cartlake.quality.loads import column_totals, file_totals
 from cartlake.session import build_session
 from cartlake.sources.archive import Archive
 from cartlake.sources.base import FileSource, TopicSource
@@ -21,6 +22,7 @@ from cartlake.sources.landing import LandingFolder
 from cartlake.sources.topic import KafkaTopic, TopicSettings
 
 SHOWN_ROWS = 40
+_TOTALS = {"file": file_totals, "column": column_totals}
 
 
 def _files(spark: SparkSession, options: argparse.Namespace) -> FileSource:
@@ -40,6 +42,13 @@ def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)
 
 
+def _deliver(result: DataFrame, save: str | None) -> None:
+    if save:
+        result.write.parquet(save)
+        result = result.sparkSession.read.parquet(save)
+    _show(result)
+
+
 def _daily(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     job = DailyJob(spark, options.output, options.keep, options.strict)
@@ -75,6 +84,11 @@ def _archive(options: argparse.Namespace) -> None:
         print(f"{table}: {rows} new rows")
 
 
+def _totals(options: argparse.Namespace) -> None:
+    branch = DailyJob(build_session(options.master), options.output).branches[options.branch]
+    _deliver(_TOTALS[options.by](branch.bronze, branch.bronze_datasets), options.save)
+
+
 def _publish(options: argparse.Namespace) -> None:
     for name, branch in DailyJob(build_session(options.master), options.output).branches.items():
         if branch.is_built():
@@ -90,7 +104,7 @@ def _sql(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     for name, branch in DailyJob(spark, options.output).branches.items():
         branch.register_views(f"{name}_")
-    _show(spark.sql(options.statement))
+    _deliver(spark.sql(options.statement), options.save)
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -99,10 +113,7 @@ def _query(options: argparse.Namespace) -> None:
         raise SystemExit(f"{options.name} keeps no tables; use --save to store its result")
     spark = build_session(options.master)
     result = query(spark, options.archive, **({"output_dir": options.output} if options.output else {}))
-    if options.save:
-        result.write.parquet(options.save)
-        result = spark.read.parquet(options.save)
-    _show(result)
+    _deliver(result, options.save)
 
 
 def _list(options: argparse.Namespace) -> None:
@@ -132,6 +143,9 @@ def _parser() -> argparse.ArgumentParser:
     checked.add_argument("--keep", choices=FLOWS, default="latest", help="which version of each key silver holds")
     checked.add_argument("--strict", action="store_true", help="stop at a row that breaks a fail rule")
 
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--save", help="new folder to write the whole result to as Parquet")
+
     parser = argparse.ArgumentParser(prog="cartlake", description=__doc__)
     parser.add_argument("--master", help="Spark master, such as 'local[*]'; leave out under spark-submit")
     command = parser.add_subparsers(required=True).add_parser
@@ -154,10 +168,15 @@ def _parser() -> argparse.ArgumentParser:
     archive.add_argument("--inbox", help="folder into which files are uploaded by hand")
     archive.set_defaults(run=_archive)
 
-    sql = command("sql", parents=[tables], help="run SQL over the stored tables, such as stream_silver_orders")
+    sql = command("sql", parents=[tables, result], help="run SQL over stored tables, such as stream_silver_orders")
     sql.add_argument("statement")
     sql.set_defaults(run=_sql)
 
+    totals = command("totals", parents=[tables, result], help="count what bronze holds, to compare with the sender")
+    totals.add_argument("--branch", choices=["batch", "stream"], default="batch")
+    totals.add_argument("--by", choices=_TOTALS, default="file")
+    totals.set_defaults(run=_totals)
+
     publish = command("publish", parents=[tables], help="point catalog views at the current gold tables")
     publish.add_argument("--database", required=True, help="existing database of the session's catalog")
     publish.set_defaults(run=_publish)
@@ -165,11 +184,10 @@ def _parser() -> argparse.ArgumentParser:
     obsolete = command("obsolete", parents=[tables], help="print the folders that a retention job may delete")
     obsolete.set_defaults(run=_obsolete)
 
-    query = command("query", help="run one query over an archive")
+    query = command("query", parents=[result], help="run one query over an archive")
     query.add_argument("name", choices=queries(), metavar="NAME", help="one of those that 'list' prints")
     query.add_argument("--archive", required=True, help="folder of the archived Parquet tables")
     query.add_argument("--output", help="folder in which the query keeps its own tables between runs")
-    query.add_argument("--save", help="new folder to write the result to as Parquet")
     query.set_defaults(run=_query)
 
     listing = command("list", help="name the queries, or describe one in full")

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from cartlake.datasets import KAFKA_OFFSET, KAFKA_PARTITION, KAFKA_TIMESTAMP, ORDERS, PAYLOAD
 from cartlake.functions.payloads import member_types, parse_members
 from cartlake.operators.sequences import Sequences, previous
-from cartlake.sources.topic import OFFSETS_PER_TASK
+from cartlake.sources.topic import OFFSETS_PER_BLOCK
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """Every range of offsets that is absent between two messages of a partition."""
     positions = messages.select(KAFKA_PARTITION, KAFKA_OFFSET, KAFKA_TIMESTAMP)
-    in_order = Sequences.by_block(positions, [KAFKA_PARTITION], KAFKA_OFFSET, OFFSETS_PER_TASK)
+    in_order = Sequences.by_block(positions, [KAFKA_PARTITION], KAFKA_OFFSET, OFFSETS_PER_BLOCK)
     neighbours = in_order.with_measures(before=previous(F.struct(KAFKA_OFFSET, KAFKA_TIMESTAMP))).rows
     lower, higher = F.col(f"before.{KAFKA_OFFSET}"), F.col(KAFKA_OFFSET)
     return neighbours.where(lower + 1 < higher).select(

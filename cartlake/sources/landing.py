@@ -26,8 +26,9 @@ class LandingFolder:
     modification time.
 
     Files are expected to have their dataset's columns. For a shop that exports another layout,
-    ``headers`` maps the dataset's name to the header of its files. Columns are then matched by name:
-    those that the files lack are null, and those that the dataset lacks are not read.
+    ``headers`` maps the dataset's name to the header of its files: a list of names, or a mapping from
+    each to the dataset's name for it. Columns that the files lack are null, and those that the dataset
+    lacks are not read.
 
     Spark cannot split a file whose values may hold line breaks. Turn ``multiline`` off for exports
     without any, and one huge file is read by many tasks.
@@ -37,7 +38,7 @@ class LandingFolder:
     folder: str
     multiline: bool = True
     max_files_per_batch: int | None = None
-    headers: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    headers: Mapping[str, Sequence[str] | Mapping[str, str]] = field(default_factory=dict)
 
     def rows(self, dataset: Dataset) -> DataFrame:
         """The records of all files of a dataset."""
@@ -52,8 +53,12 @@ class LandingFolder:
 
     def _read(self, reader: DataFrameReader | DataStreamReader, dataset: Dataset) -> DataFrame:
         header = self.headers.get(dataset.name, dataset.columns)
+        pairs = header.items() if isinstance(header, Mapping) else zip(header, header)
+        present = {name: F.col(f"`{in_file}`") for in_file, name in pairs}
+        absent = F.lit(None).cast("string")
+        fields = (present.get(name, absent).alias(name) for name in dataset.columns)
+
         reader = reader.options(**_CSV_OPTIONS, multiLine=self.multiline, pathGlobFilter=f"*{dataset.file_ending}")
-        fields = (name if name in header else F.lit(None).cast("string").alias(name) for name in dataset.columns)
         return self._scan(reader, text_schema(header)).select(*fields, SOURCE_FILE, FILE_TIME)
 
     def _scan(self, reader: DataFrameReader | DataStreamReader, schema: StructType) -> DataFrame:

@@ -12,7 +12,9 @@ from cartlake.datasets import KAFKA_OFFSET, KAFKA_PARTITION, KAFKA_TIMESTAMP, OR
 from cartlake.functions.payloads import parse_object
 
 # Work that follows a partition's offsets is cut into blocks of this many.
-OFFSETS_PER_TASK = 10_000
+OFFSETS_PER_BLOCK = 10_000
+# Spark would otherwise read each topic partition in one task, however much of the topic it holds.
+MESSAGES_PER_READER = 1_000_000
 
 _PLAIN_LOGIN = "org.apache.kafka.common.security.plain.PlainLoginModule"
 
@@ -43,6 +45,7 @@ class TopicSettings:
             "subscribe": self.topic,
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
+            "maxRecordsPerPartition": str(MESSAGES_PER_READER),
         }
         if self.username is not None:
             login = f"username={_quote(self.username)} password={_quote(self.password)}"

@@ -15,7 +15,7 @@ from cartlake.layers.specs import STREAM_ORDERS
 from cartlake.operators.expectations import is_rejected
 from cartlake.operators.keyed import latest_per_key
 from cartlake.operators.sequences import Sequences, max_before
-from cartlake.sources.topic import OFFSETS_PER_TASK, unpack_orders
+from cartlake.sources.topic import OFFSETS_PER_BLOCK, unpack_orders
 from cartlake.storage.tables import KeyedTable, Table
 from cartlake.streaming.runner import Flow
 
@@ -104,7 +104,7 @@ class LateMessageFlow(Flow):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         marks = self.marks.read(before=version)
-        in_order = Sequences.by_block(batch, ["kafka_partition"], "kafka_offset", OFFSETS_PER_TASK)
+        in_order = Sequences.by_block(batch, ["kafka_partition"], "kafka_offset", OFFSETS_PER_BLOCK)
         behind = micros_between("kafka_timestamp", "high_mark")
         late = (
             in_order.with_measures(batch_mark=max_before("kafka_timestamp"))

@@ -254,6 +254,8 @@ def test_command_line_runs_a_branch_even_if_some_datasets_have_no_files(spark, t
     assert "|gold|monthly_trends|1|" in capsys.readouterr().out.replace(" ", "")
     branch = getattr(DailyJob(spark, tmp_path / "tables"), command)
     assert [branch.silver(dataset).count() for dataset in CORE_DATASETS] == [1, 0, 1, 0, 0]
+    main(["totals", "--output", str(tmp_path / "tables"), "--branch", command])
+    assert "|order_items|order_items_dataset.csv|1|4|3|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_the_tables_survive_a_retention_job_and_answer_sql(spark, tmp_path, capsys, monkeypatch):

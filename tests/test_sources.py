@@ -42,10 +42,18 @@ def test_a_changed_header_fails_the_load(spark, tmp_path):
         LandingFolder(spark, str(tmp_path)).rows(CATEGORY_NAMES).collect()
 
 
-def test_a_declared_header_is_matched_by_name(spark, tmp_path):
-    (tmp_path / CATEGORY_NAMES.file_ending).write_text("note,product_category_name\nx,a\n")
-    landing = LandingFolder(spark, str(tmp_path), headers={"category_names": ["note", "product_category_name"]})
-    assert_rows(landing.rows(CATEGORY_NAMES).select(*CATEGORY_NAMES.columns), [("a", None)])
+@pytest.mark.parametrize(
+    ("header", "expected"),
+    [
+        (["name.en", "product_category_name"], ("a", None)),
+        ({"name.en": "translated_name", "product_category_name": "product_category_name"}, ("a", "x")),
+    ],
+    ids=["listed", "renamed"],
+)
+def test_a_declared_header_is_matched_by_name(spark, tmp_path, header, expected):
+    (tmp_path / CATEGORY_NAMES.file_ending).write_text("name.en,product_category_name\nx,a\n")
+    landing = LandingFolder(spark, str(tmp_path), headers={"category_names": header})
+    assert_rows(landing.rows(CATEGORY_NAMES).select(*CATEGORY_NAMES.columns), [expected])
 
 
 def test_a_file_stream_takes_only_its_own_files_and_each_once(spark, tmp_path):
@@ -79,6 +87,7 @@ def test_topic_settings_become_reader_options(tmp_path):
         "subscribe": "orders",
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
+        "maxRecordsPerPartition": "1000000",
     }
     path = tmp_path / "topic.json"
     made_up = {"username": "someone", "password": 'not"a\\secret'}
