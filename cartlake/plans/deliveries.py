@@ -1,8 +1,8 @@
 """Incremental loads that work delivery by delivery. A delivery is all rows that landed at one time.
 
-Each load takes the deliveries that landed after the last one it recorded. Their effects depend on
-their order, but all pending deliveries are worked out in one pass instead of one job each. The
-record is written last, so a load that fails midway is simply repeated.
+Each load takes the deliveries that it has not recorded yet. Their effects depend on their order,
+but all pending deliveries are worked out in one pass instead of one job each. The record is written
+last, so a load that fails midway is simply repeated.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,30 +11,38 @@ from pyspark.sql import functions as F
 from cartlake.datasets import CUSTOMERS, FILE_TIME
 from cartlake.layers.silver import DELIVERED_AT
 from cartlake.layers.specs import BATCH_ORDERS, HAS_PURCHASE_TIME, STREAM_CUSTOMERS, SilverSpec
-from cartlake.operators.joins import having_keys, touched_by
+from cartlake.operators.joins import having_keys, lookup, touched_by
 from cartlake.operators.keyed import union_all
 from cartlake.storage.scratch import Scratch
 from cartlake.storage.tables import KeyedTable, Table
 
 
-def _pending(bronze: DataFrame, record: DataFrame) -> DataFrame:
-    """The rows that landed after the last recorded ``file_time``, as a filter that reaches the scan."""
-    last = record.agg(F.max(F.unix_micros("file_time"))).first()[0]
-    return bronze if last is None else bronze.where(F.col(FILE_TIME) > F.timestamp_micros(F.lit(last)))
+def _unrecorded(bronze: DataFrame, ledger: Table) -> DataFrame:
+    """The rows of the deliveries that the ledger lacks, even if one turned up after later ones."""
+    if not ledger.exists():
+        return bronze
+    pending = lookup(bronze, ledger.read().select(F.col("file_time").alias(FILE_TIME)), FILE_TIME, "left_anti")
+    # Unlike the join, a plain bound reaches the scan and skips the older files.
+    earliest = pending.agg(F.min(F.unix_micros(FILE_TIME))).first()[0]
+    return pending.where(F.col(FILE_TIME) >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
 
 
 def _with_predecessor(spec: SilverSpec, versions: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each new version's fields as ``after``, beside those that it replaces as ``before``.
+    """For each new version, its key's fields ``before`` and ``after`` it. One older than the stored changes nothing.
 
     The window holds one row per delivery of a key, however many rows the key had in them.
     """
-    fields = F.struct(*spec.dataset.columns).alias("after")
+    version = F.struct(FILE_TIME, F.struct(*spec.dataset.columns).alias("fields")).alias("version")
     history = union_all(
-        rows.select(*spec.keys, FILE_TIME, fields, F.lit(is_new).alias("is_new"))
+        rows.select(*spec.keys, FILE_TIME, version, F.lit(is_new).alias("is_new"))
         for rows, is_new in ((stored, False), (versions, True))
     )
-    in_order = Window.partitionBy(*spec.keys).orderBy(FILE_TIME)
-    return history.withColumn("before", F.lag("after").over(in_order)).where("is_new")
+    in_order = Window.partitionBy(*spec.keys).orderBy("is_new", FILE_TIME)
+    return (
+        history.withColumn("after", F.max("version").over(in_order.rowsBetween(Window.unboundedPreceding, 0))["fields"])
+        .withColumn("before", F.lag("after").over(in_order))
+        .where("is_new")
+    )
 
 
 def _with_orders_after(deliveries: DataFrame, new_orders: str, ledger: DataFrame) -> DataFrame:
@@ -57,7 +65,7 @@ class OrderMerge:
     def load(self, bronze: DataFrame) -> DataFrame:
         """Merge the pending deliveries and return the whole ledger."""
         version, ledger = self.ledger.next_version(), self.ledger.read()
-        pending = _pending(bronze, ledger)
+        pending = _unrecorded(bronze, self.ledger)
         with Scratch(bronze.sparkSession, "versions") as scratch:
             versions = scratch.keep(BATCH_ORDERS.per_delivery(pending))
             stored = self.orders.read(version, touched_by(versions, "order_id")) if version else versions.limit(0)
@@ -96,7 +104,7 @@ class OrderGate:
     def load(self, bronze: DataFrame) -> DataFrame:
         """Try the pending deliveries and return the whole ledger."""
         version, ledger = self.ledger.next_version(), self.ledger.read()
-        pending = _pending(bronze, ledger)
+        pending = _unrecorded(bronze, self.ledger)
         tested = (
             BATCH_ORDERS.clean(pending)
             .groupBy(FILE_TIME)
@@ -134,9 +142,14 @@ class CustomerFeed:
         self.feed = Table(spark, f"{root}/feed", self._FEED)
 
     def load(self, bronze: DataFrame) -> DataFrame:
-        """Append the changes of the pending deliveries and return the whole feed."""
+        """Append the changes of the deliveries after the last published one, and return the whole feed.
+
+        Consumers follow the feed by time, so it never goes back for a delivery that is older than that.
+        """
         published = self.feed.read()
-        versions = STREAM_CUSTOMERS.per_delivery(_pending(bronze, published))
+        last = published.agg(F.max(F.unix_micros("file_time"))).first()[0]
+        pending = bronze if last is None else bronze.where(F.col(FILE_TIME) > F.timestamp_micros(F.lit(last)))
+        versions = STREAM_CUSTOMERS.per_delivery(pending)
         known = published.transform(touched_by(versions, "customer_id")).withColumnRenamed("file_time", FILE_TIME)
         changes = (
             _with_predecessor(STREAM_CUSTOMERS, versions, STREAM_CUSTOMERS.latest(known))

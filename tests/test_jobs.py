@@ -190,6 +190,19 @@ def test_merged_deliveries_leave_the_batch_silver_table(spark, awkward_dir, tmp_
     assert_matches_sql(stored, statement("batch_silver_orders"), awkward_dir)
 
 
+def test_a_delivery_that_turns_up_after_a_later_one_is_loaded_but_overwrites_nothing(spark, tmp_path):
+    merge, gate = OrderMerge(spark, tmp_path / "merge"), OrderGate(spark, tmp_path / "gate")
+    march = [record("2024-03-01", **order("a"))]
+    february = [record(**order("a", "shipped")), record(**order("b", "shipped"))]
+    for rows in (march, february, []):
+        bronze = Archive(spark, write_archive(tmp_path / "archive", raw_orders=rows)).rows(ORDERS)
+        merged, gated = merge.load(bronze), gate.load(bronze)
+
+    assert_rows(merge.orders.read().select("order_id", "order_status"), [("a", "delivered"), ("b", "shipped")])
+    assert_rows(merged, [(at("2024-03-01"), 1, 0, 0, 0, 1), (at("2024-02-01"), 1, 0, 1, 0, 2)])
+    assert_rows(gated.select("accepted_rows", "orders_after"), [(1, 1), (2, 2)])
+
+
 def test_an_aborted_delivery_names_its_rule_and_never_reaches_the_table(spark, tmp_path):
     rows = [record(**order("a")), record(**order(None, purchased="n/a")), record("2024-03-01", **order("b"))]
     gate = OrderGate(spark, tmp_path / "tables")
