@@ -20,7 +20,7 @@ from cartlake.operators.keyed import union_all
 from cartlake.storage.scratch import materialize
 
 # A key with at most this many rows is left to a plain window.
-ROWS_PER_TASK = 50_000
+ROWS_PER_TASK = 10_000
 
 _SLICE = "_slice"
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -104,21 +104,17 @@ class Sequences:
 
     @classmethod
     def by_range(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
-        """Count the keys, and cut the large ones at the bounds of Spark's range partitioning.
+        """Count the keys, and cut the large ones into ranges of about equal size. Without keys, cut the table."""
+        if not keys:
+            return cls(_cut_into_ranges(rows, order), keys, order, _join_bounded)
 
-        Those bounds come from a sample. The slices are stored, so that a retried task cannot see others.
-        """
         stored = materialize(rows, "sequences")
         large = _largest_keys(stored, keys)
         if large.isEmpty():
             return cls(stored, keys, order, _join_bounded)
-
-        to_cut = _join_bounded(stored, large, keys, "left_semi") if keys else stored
-        ranged = to_cut.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-        sliced = materialize(ranged, "slices")
-        if keys:
-            sliced = union_all([sliced, _join_bounded(stored, large, keys, "left_anti")])
-        return cls(sliced, keys, order, _join_bounded)
+        cut = _cut_into_ranges(_join_bounded(stored, large, keys, "left_semi"), [*keys, *order])
+        uncut = _join_bounded(stored, large, keys, "left_anti")
+        return cls(union_all([cut, uncut]), keys, order, _join_bounded)
 
     @classmethod
     def by_block(cls, rows: DataFrame, keys: Sequence[str], position: str, block_size: int) -> "Sequences":
@@ -166,6 +162,11 @@ class Sequences:
         return measured.drop(*carried.values())
 
 
+def _cut_into_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Spark draws the bounds from a sample. The slices are stored, so that a retried task cannot see others."""
+    return materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()), "slices")
+
+
 def _largest_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys to cut, at most one per shuffle partition. Any further key has less than a partition's share."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -72,7 +72,7 @@ class StalledOrderFlow(Flow):
         affected = touched_by(mentioned.union(expired.select("order_id")), "order_id")
 
         raised = (
-            self.activity.read(only=affected)
+            self.activity.read(only=affected if version else None)
             .withColumn("resumed_at", F.lead(START).over(Window.partitionBy("order_id").orderBy(START)))
             .where(F.col("last_message.order_status").isin(*OPEN_STATUSES) & (F.isnotnull("resumed_at") | overdue))
             .select("order_id", F.col(END).alias("silent_since"), "last_message.order_status", "resumed_at")

@@ -178,12 +178,16 @@ def test_range_slices_give_the_results_of_plain_windows(spark, many_slices, keys
     assert_like_plain_windows(sequences.where(sparse), rows.where(sparse), keys)
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
-def test_small_keys_are_left_to_plain_windows(spark, keys):
+def test_small_keys_are_left_to_plain_windows(spark):
     _, rows = skewed_rows(spark)
-    sequences = Sequences.by_range(rows, keys, ["place"])
+    sequences = Sequences.by_range(rows, ["key"], ["place"])
     assert "Join" not in executed_plan(sequences.with_measures(before=previous("value")).rows)
-    assert_like_plain_windows(sequences, rows, keys)
+    assert_like_plain_windows(sequences, rows, ["key"])
+
+
+def test_a_table_that_fits_into_one_slice(spark):
+    _, rows = skewed_rows(spark)
+    assert_like_plain_windows(Sequences.by_range(rows, [], ["place"]), rows, [])
 
 
 def test_keys_beyond_the_number_of_partitions_stay_uncut_but_complete(spark, many_slices, settings):
