@@ -12,10 +12,16 @@ from pyspark.sql.types import StructType
 from cartlake.datasets import FILE_TIME, SOURCE_FILE, Dataset, text_schema
 from cartlake.storage.files import Folder
 
-# RFC 4180 with a header. A file whose header differs from the expected one fails the load instead
-# of shifting its values. The null marker occurs in no export; setting one keeps a quoted empty
-# field as empty text, while a field with nothing in it is null.
-_CSV_OPTIONS = {"header": True, "enforceSchema": False, "escape": '"', "nullValue": "\x00null\x00"}
+_CSV_OPTIONS = {
+    "header": True,
+    # A file whose header differs from the expected one fails the load instead of shifting its values.
+    "enforceSchema": False,
+    # Quotes are doubled, as in RFC 4180. The second option defaults to NUL, which would be lost from values.
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    # This marker occurs in no export. Having one keeps a quoted empty field as empty text; a bare one is null.
+    "nullValue": "\x00null\x00",
+}
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 """The landing folder and the topic. Credentials and broken text are made up for the tests."""
 
 import json
+from itertools import product
 
 import pytest
 
@@ -23,6 +24,14 @@ def test_landed_values_survive_unchanged(spark, tmp_path):
     assert_rows(LandingFolder(spark, str(folder)).rows(CATEGORY_NAMES), [(*pair, name, landed) for pair in pairs])
 
 
+def test_every_short_mix_of_quotes_separators_and_nul_is_read_back(spark, tmp_path):
+    values = sorted({"".join(parts) for parts in product(["", *'a",\n\\\x00'], repeat=6)})
+    pairs = list(zip(values, reversed(values)))
+    rows = [dict(zip(CATEGORY_NAMES.columns, pair)) for pair in pairs]
+    write_csv(tmp_path, CATEGORY_NAMES.file_ending, CATEGORY_NAMES, rows)
+    assert_rows(LandingFolder(spark, str(tmp_path)).rows(CATEGORY_NAMES).select(*CATEGORY_NAMES.columns), pairs)
+
+
 @pytest.mark.parametrize("multiline", [True, False])
 def test_files_from_spreadsheets_are_read(spark, tmp_path, multiline):
     (tmp_path / CATEGORY_NAMES.file_ending).write_bytes(b"\xef\xbb\xbfproduct_category_name,translated_name\r\na,b\r\n")
