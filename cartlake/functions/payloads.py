@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 _MEMBERS = MapType(StringType(), StringType())
 _STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 
@@ -12,13 +12,18 @@ _STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 def parse_object(payload: Column, schema: StructType | MapType) -> Column:
     """A generator of one row per payload: its object, or null if it is anything else.
 
-    Spark's parser stops after the first value and would accept text behind it. Parsing the
-    payload as the first of two array elements makes it read to the end. Being a generator keeps
-    later filters from being pushed beneath it, where each would parse the payload again.
+    Left to itself, Spark's parser accepts text behind the object and salvages parts of a broken one.
+    Parsing the payload inside an envelope makes it read to the end and report every error. Being a
+    generator keeps later filters from being pushed beneath it, where each would parse the payload again.
     """
-    wrapped = F.concat(F.lit("["), F.try_validate_utf8(payload.cast("string")), F.lit(",null]"))
-    elements = F.from_json(wrapped, ArrayType(schema), _STRICT)
-    return F.explode(F.transform(F.array(elements), lambda both: F.when(F.size(both) == 2, F.get(both, 0))))
+    text = F.concat(F.lit('{"values":['), F.try_validate_utf8(payload.cast("string")), F.lit('],"complete":true}'))
+    envelope = StructType().add("values", ArrayType(schema)).add("complete", "boolean").add("corrupt", "string")
+
+    def unwrap(parsed: Column) -> Column:
+        is_sound = parsed["complete"] & parsed["corrupt"].isNull() & (F.size(parsed["values"]) == 1)
+        return F.when(is_sound, F.get(parsed["values"], 0))
+
+    return F.explode(F.transform(F.array(F.from_json(text, envelope, _STRICT)), unwrap))
 
 
 def parse_members(payload: Column) -> Column:

@@ -84,6 +84,7 @@ def test_a_payload_must_be_exactly_one_json_object(spark):
     unreadable = [
         *(b'{"a": "x"} tail', b'{"a": "x"}{"a": "y"}', b'{"a": "x"},{"a": "y"}', b'{"a": "x"}]', b'{"a": "x", "b":'),
         *(b'[{"a": "x"}]', b"{'a': 'x'}", b'{"a": NaN}', b'{"a": "\xff"}', b"null", b'"a"', b"", None),
+        *(b'{"a": "x"},null]', b'{"a": "x"}]}', b'{"a": "x\n, "b": 17}', b'{"a": "\\u0e9", "b": true}', b"[]"),
     ]
     schema = StructType.fromDDL("a string, b string")
     assert_maps(spark, lambda value: parse_object(value, schema), readable | dict.fromkeys(unreadable), "binary")
