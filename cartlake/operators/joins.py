@@ -41,16 +41,32 @@ def having_keys(other: DataFrame, *keys: str) -> Callable[[DataFrame], DataFrame
     return lambda rows: lookup(rows, other.select(*keys), keys, "left_semi")
 
 
+def _key_bitmap(rows: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """A bitmap of the keys' hashes, of at most ``BITMAP_WORDS`` rows, and the join condition that tests a bit."""
+    word = F.pmod(F.xxhash64(key), F.lit(BITMAP_WORDS))
+    bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned(xxhash64(`{key}`), 58)))")
+    bitmap = rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return F.broadcast(bitmap), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+
+
 def touched_by(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """Like ``having_keys``, for picking the keys of a batch out of a far larger stored table.
 
     Once the batch is too large to broadcast, a plain semi-join would shuffle the whole table. A bitmap of
-    the keys' hashes drops most other rows during the scan instead. It has at most ``BITMAP_WORDS`` rows
-    of two numbers, however large the batch is.
+    the keys' hashes, whose size is bounded, drops most other rows during the scan instead.
     """
-    word = F.pmod(F.xxhash64(key), F.lit(BITMAP_WORDS))
-    bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned(xxhash64(`{key}`), 58)))")
-    bitmap = batch.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
     matches = having_keys(batch.select(key).distinct(), key)
-    return lambda rows: matches(rows.join(F.broadcast(bitmap), may_match, "left_semi"))
+    return lambda rows: matches(rows.join(*_key_bitmap(batch, key), "left_semi"))
+
+
+def sparse_lookup(rows: DataFrame, other: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """A left or inner ``lookup`` in which few of many ``rows`` find a partner.
+
+    The rows that a bitmap of ``other``'s keys rules out are never shuffled. Both sides are read
+    twice, so they should come straight from storage.
+    """
+    bitmap = _key_bitmap(other, key)
+    joined = lookup(rows.join(*bitmap, "left_semi"), other, key, how)
+    if how == "inner":
+        return joined
+    return joined.unionByName(rows.join(*bitmap, "left_anti"), allowMissingColumns=True)
