@@ -19,8 +19,3 @@ def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> Da
     The struct keeps the caller's columns apart from the findings, whatever their names.
     """
     return sparse_lookup(docs.select(document_key(), F.struct("*").alias("row")), findings, "document", how)
-
-
-def holds(condition: str | Column) -> Column:
-    """Whether a condition is true, as opposed to false or null."""
-    return F.coalesce(condition, F.lit(False))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.tasks import map_pieces, map_texts, sum_over_tasks
-from cartlake.llm.words import Words, bytes_of, combine, run_hashes, slots_of
+from cartlake.llm.words import Words, bytes_of, combine, over_runs, slots_of
 from cartlake.storage.scratch import Scratch
 
 _BYTE_CLASSES = np.frombuffer(
@@ -50,7 +50,7 @@ class Features:
         cells = [np.arange(len(texts)) << self.bits]
         for hashes in (words.hashes(), _shapes(words, owners)):
             for length in range(1, self.longest + 1):
-                slots = np.maximum(slots_of(run_hashes(hashes, length), self.bits), 1)
+                slots = np.maximum(slots_of(over_runs(hashes, length), self.bits), 1)
                 first, last = owners[: len(slots)], owners[length - 1 :]
                 cells.append((first << self.bits | slots)[first == last])
         cells, counts = np.unique(np.concatenate(cells), return_counts=True)

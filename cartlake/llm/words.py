@@ -1,5 +1,6 @@
 """The words of a piece of texts as flat arrays, so that no Python code runs per word."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,13 +27,13 @@ def slots_of(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> (64 - bits)).view(np.int64)
 
 
-def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
-    """A hash of every run of ``length`` consecutive values, built by doubling from overlapping shorter runs."""
+def over_runs(values: np.ndarray, length: int, merge: Callable = combine) -> np.ndarray:
+    """A hash, or another summary, of every run of ``length`` values, built by merging overlapping shorter runs."""
     covered = 1
     while covered < length:
         step = min(covered, length - covered)
-        hashes, covered = combine(hashes[:-step], hashes[step:]), covered + step
-    return hashes
+        values, covered = merge(values[:-step], values[step:]), covered + step
+    return values
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
