@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 
 from cartlake.llm.decontamination import find_contamination
 from cartlake.llm.extraction import extract_main_text
+from cartlake.llm.language_model import train_language_model
+from cartlake.llm.lines import find_repeated_lines
 from cartlake.llm.mixing import document_sizes, plan_mix
+from cartlake.llm.neighbours import build_index
 from cartlake.llm.quality import QualityModel, train_quality_model
 from cartlake.llm.secrets import PATTERN_KINDS, find_secrets
 from cartlake.llm.simhash import near_duplicate_groups
+from cartlake.llm.substrings import remove_repeated_passages
 from cartlake.operators.sequences import Sequences, sum_before
 
 QUALITY_THRESHOLD = 0.3
@@ -55,6 +59,20 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of six sevenths of the corpus, beside a unigram baseline."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 7)
+    model = train_language_model(docs.where(~held_out))
+    scores = model.score(docs).withColumns({"held_out": held_out, "train_tokens": F.lit(model.total).cast("long")})
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in 35-word windows that occur twice, and a digest of the others."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint of three-word shingles, and the smallest id linked to it within three bits."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
@@ -74,6 +92,17 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings, by cosine, of every embedding whose id is divisible by 50."""
+    index = build_index(read_table(spark, data_dir, "embeddings"))
+    return index.search(index.entries.where("vec_id % 50 = 0"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that are within two edits of an earlier line, and which lines those were."""
+    return find_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the pattern matches counted by kind and as a digest, and all spans as ``kind:start:end``."""
 
