@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.money import exact_sum, rounded_sum
+from cartlake.functions.money import rounded, subtotal, total_of
 from cartlake.functions.parsing import to_integer, to_number
 from cartlake.functions.times import DAY, micros, micros_between
 from cartlake.layers.silver import DELIVERED_AT, PROMISED_AT, PURCHASED_AT, Silver, is_late, latest_seller_value
@@ -46,14 +46,14 @@ def seller_scorecard(silver: Silver, bronze_sellers: DataFrame, bronze_reviews:
         silver.items("order_id", "seller_id", "price")
         .where(F.isnotnull("seller_id"))
         .groupBy("order_id", "seller_id")
-        .agg(F.count("*").alias("items"), exact_sum("price").alias("amount"))
+        .agg(F.count("*").alias("items"), subtotal("price").alias("amount"))
     )
     sellers = (
         lookup(parcels, orders, "order_id", "inner")
         .groupBy("seller_id")
         .agg(
             F.sum("items").alias("item_count"),
-            rounded_sum("amount").alias("revenue"),
+            rounded(total_of("amount")).alias("revenue"),
             F.count("*").alias("order_count"),
             F.count_if("late").alias("late_orders"),
             F.count("review_score").alias("reviewed_orders"),

@@ -55,13 +55,14 @@ def order_facts(silver: Silver) -> DataFrame:
 def payment_mismatches(silver: Silver) -> DataFrame:
     """The orders that are unpaid, unbilled, or paid more than a cent off their goods and freight."""
     charge = to_cents("price") + F.zeroifnull(to_cents("freight_value"))
-    charges = silver.items("order_id", "price", "freight_value").select("order_id", charge.alias("billed"))
-    receipts = silver.payments("order_id", "payment_value").select("order_id", to_cents("payment_value").alias("paid"))
+    charges = silver.items("order_id", "price", "freight_value").withColumns({"billed": charge, "is_item": F.lit(True)})
+    receipts = silver.payments("order_id", "payment_value")
+    receipts = receipts.withColumns({"paid": to_cents("payment_value"), "is_item": F.lit(False)})
 
     billed, paid = F.zeroifnull(F.sum("billed")), F.zeroifnull(F.sum("paid"))
     verdict = (
-        F.when(F.count("paid") == 0, "unpaid")
-        .when(F.count("billed") == 0, "unbilled")
+        F.when(F.bool_and("is_item"), "unpaid")
+        .when(~F.bool_or("is_item"), "unbilled")
         .when(paid - billed > TOLERANCE_CENTS, "overpaid")
         .when(billed - paid > TOLERANCE_CENTS, "underpaid")
     )

@@ -6,7 +6,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.money import exact_sum, rounded_sum, to_cents
+from cartlake.functions.money import rounded_sum, to_cents
 from cartlake.layers.silver import CATEGORY, Silver
 from cartlake.operators.baskets import Baskets
 from cartlake.operators.joins import lookup
@@ -28,7 +28,7 @@ def top_products(silver: Silver, count: int = 5) -> DataFrame:
         .agg(F.count("*").alias("item_count"), rounded_sum("price").alias("revenue"))
     )
     products = materialize(silver.with_category(earnings), "products")
-    totals = products.groupBy(CATEGORY).agg(exact_sum("revenue").alias("total"))
+    totals = products.groupBy(CATEGORY).agg(rounded_sum("revenue").alias("total"))
     best = top_per_key(products, [CATEGORY], [F.desc("revenue"), F.asc("product_id")], count, "product_rank")
     share = F.try_divide("revenue", "total").alias("category_share")
     return best.join(totals, CATEGORY).select(CATEGORY, "product_rank", "product_id", "item_count", "revenue", share)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.datasets import FILE_TIME
-from cartlake.functions.money import exact_sum, rounded_sum, running_sum
+from cartlake.functions.money import rounded, subtotal, total_of, unrounded
 from cartlake.layers.silver import CATEGORY, PURCHASE_MONTH, PURCHASED_AT, Silver
 from cartlake.layers.specs import STREAM_CUSTOMERS
 from cartlake.operators.keyed import latest_per_key, union_all
@@ -12,9 +12,10 @@ from cartlake.operators.sequences import Sequences, max_before, overall
 
 
 def category_months(silver: Silver) -> DataFrame:
-    """The unrounded ``amount`` sold in each category and purchase month."""
+    """What was sold in each category and purchase month, as an exact ``total`` and as an unrounded ``amount``."""
     product_months = silver.with_category(silver.sales_by("product_id", PURCHASE_MONTH))
-    return product_months.groupBy(CATEGORY, PURCHASE_MONTH).agg(exact_sum("price").alias("amount"))
+    totals = product_months.groupBy(CATEGORY, PURCHASE_MONTH).agg(total_of("price").alias("total"))
+    return totals.withColumn("amount", unrounded("total"))
 
 
 def cube(silver: Silver) -> DataFrame:
@@ -33,7 +34,7 @@ def cube(silver: Silver) -> DataFrame:
         .agg(
             F.count("*").alias("items"),
             F.count_distinct("order_id").alias("orders"),
-            exact_sum("price").alias("amount"),
+            subtotal("price").alias("amount"),
         )
     )
     subsets = [[CATEGORY, state, month], [CATEGORY, state], [CATEGORY, month], [CATEGORY]]
@@ -41,7 +42,7 @@ def cube(silver: Silver) -> DataFrame:
         (F.isnull(CATEGORY).cast("int") * 4 + F.grouping_id()).cast("int").alias("rollup_level"),
         F.sum("items").alias("item_count"),
         F.sum("orders").alias("order_count"),
-        rounded_sum("amount").alias("revenue"),
+        rounded(total_of("amount")).alias("revenue"),
     )
     return totals.select("rollup_level", CATEGORY, state, month, "item_count", "order_count", "revenue")
 
@@ -53,14 +54,14 @@ def monthly_growth(silver: Silver, bronze_category_names: DataFrame) -> DataFram
 
     by_month = Window.partitionBy(CATEGORY).orderBy(PURCHASE_MONTH)
     follows_on = F.add_months(F.lag(PURCHASE_MONTH).over(by_month), 1) == F.col(PURCHASE_MONTH)
-    month_before = F.when(follows_on, F.lag("amount").over(by_month)).otherwise(0.0)
+    month_before = F.when(follows_on, F.lag(rounded("total")).over(by_month)).otherwise(0.0)
     return months.select(
         CATEGORY,
         PURCHASE_MONTH,
         F.coalesce("translated_name", CATEGORY).alias("translated_name"),
-        F.round("amount", 2).alias("revenue"),
-        F.round(month_before, 2).alias("previous_revenue"),
-        running_sum("amount", by_month).alias("running_revenue"),
+        rounded("total").alias("revenue"),
+        month_before.alias("previous_revenue"),
+        rounded(total_of("total", by_month)).alias("running_revenue"),
     ).withColumn("growth_factor", F.try_divide("revenue", "previous_revenue"))
 
 
@@ -85,7 +86,7 @@ def revenue_by_state_at_purchase(silver: Silver, bronze_customers: DataFrame) ->
         .groupBy("customer_state")
         .agg(
             F.sum("item_count").alias("item_count"),
-            rounded_sum("price").alias("revenue"),
+            rounded(total_of("price")).alias("revenue"),
             F.sum(F.when(moved, F.col("item_count")).otherwise(0)).alias("moved_items"),
         )
     )

@@ -1,58 +1,82 @@
-"""Totals of money that do not depend on the order of adding.
+"""Totals of money that are exact and do not depend on the order of adding.
 
-Amounts are stored as doubles. A plain sum of doubles changes with the partitioning and can tip a
-half cent either way, and a sum of decimals is several times slower. Doubles do add whole numbers
-exactly, so each amount is split into whole cents and whole millionths of a cent, which are summed
-apart. That equals decimal arithmetic for amounts with up to eight decimals and totals below
-90 trillion. Beyond that it loses precision as any double does, but never fails the job.
+Amounts are stored as doubles, and each stands for the shortest decimal that reads back as it. A plain sum of
+doubles changes with the partitioning and can tip a half cent either way, while turning every double into a
+decimal is slow. So a total has three parts: the usual amounts as whole ``cents``, all others as a decimal
+``rest`` with 18 places, and a double for the ``vast`` ones, which are too large to have cents at all.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-_PARTS_PER_CENT = 1e6
+_USUAL_BELOW = 1e7
+_VAST_FROM = 1e14
+_CENTS_FIT_BELOW = 9.2e16
+_EXACT = "decimal(37, 18)"
 
+SUBTOTAL = "struct<cents: bigint, rest: decimal(38, 18), vast: double>"
 
-def _cents_and_parts(amount: str) -> tuple[Column, Column]:
-    value = F.col(amount)
+
+def _usual_cents(value: Column) -> Column:
     cents = F.rint(value * 100)
-    return cents, F.rint((value - cents / 100) * (100 * _PARTS_PER_CENT))
+    return F.when((cents / 100 == value) & (F.abs(value) < _USUAL_BELOW), cents.cast("bigint"))
+
+
+def subtotal(amount: str) -> Column:
+    """The exact sum of amounts, for ``total_of``, ``rounded`` or ``unrounded``."""
+    value = F.col(amount)
+    cents, is_vast = _usual_cents(value), F.abs(value) >= _VAST_FROM
+    rest = F.when(cents.isNull() & ~is_vast, value.cast(_EXACT))
+    return F.struct(F.sum(cents).alias("cents"), F.sum(rest).alias("rest"), F.sum(F.when(is_vast, value)).alias("vast"))
+
+
+def _by_part(total: str, compute: Callable[[Column], Column]) -> Column:
+    return F.struct(*(compute(F.col(total)[part]).alias(part) for part in ("cents", "rest", "vast")))
 
 
-def _total_cents(amount: str) -> Column:
-    cents, parts = _cents_and_parts(amount)
-    return F.sum(cents) + F.sum(parts) / _PARTS_PER_CENT
+def total_of(subtotals: str, window: WindowSpec | None = None) -> Column:
+    """The exact sum of subtotals, in a group or over a window."""
+    return _by_part(subtotals, lambda part: F.sum(part) if window is None else F.sum(part).over(window))
 
 
-def _round_half_up(cents: Column) -> Column:
-    """Like ``F.round``, which would turn every value into a decimal first."""
-    nearest = F.rint(cents)
-    return F.when(F.abs(cents - nearest) == 0.5, cents + F.signum(cents) / 2).otherwise(nearest)
+def negated(total: str) -> Column:
+    """The subtotal that takes another back."""
+    return _by_part(total, F.negative)
 
 
-def exact_sum(amount: str) -> Column:
-    """The unrounded sum. Such subtotals can be summed again without loss."""
-    cents, parts = map(F.sum, _cents_and_parts(amount))
-    return F.when(parts == 0, cents / 100).otherwise((cents * _PARTS_PER_CENT + parts) / (100 * _PARTS_PER_CENT))
+def _finish(total: Column | str, compute: Callable[[Column], Column]) -> Column:
+    """Compute in decimals where possible, and return a double; null for a total of nothing but nulls."""
+    total = F.col(total) if isinstance(total, str) else total
+    usual, rest = (total["cents"].cast("decimal(19, 0)") / 100).cast("decimal(19, 2)"), total["rest"].cast(_EXACT)
+    exact, vast = F.coalesce(usual + rest, usual, rest), total["vast"]
+    return F.coalesce(compute(vast + F.zeroifnull(exact.cast("double"))), compute(exact).cast("double"))
+
+
+def unrounded(total: Column | str) -> Column:
+    """The double nearest to a total."""
+    return _finish(total, lambda value: value)
+
+
+def rounded(total: Column | str) -> Column:
+    """A total, rounded half up to two decimals."""
+    return _finish(total, lambda value: F.round(value, 2))
 
 
 def rounded_sum(amount: str) -> Column:
-    """The sum, rounded half up to two decimals; null if every amount is."""
-    return _round_half_up(_total_cents(amount)) / 100
+    """The sum of amounts, rounded likewise."""
+    return rounded(subtotal(amount))
 
 
 def rounded_mean(amount: str) -> Column:
     """The sum divided by the number of rows, those without an amount included, rounded likewise."""
-    return _round_half_up(_total_cents(amount) / F.count("*")) / 100
-
-
-def running_sum(amount: str, window: WindowSpec) -> Column:
-    """The sum over a window, rounded likewise."""
-    cents, parts = (F.sum(piece).over(window) for piece in _cents_and_parts(amount))
-    return _round_half_up(cents + parts / _PARTS_PER_CENT) / 100
+    return _finish(subtotal(amount), lambda value: F.round(value / F.count("*"), 2))
 
 
 def to_cents(amount: str) -> Column:
-    """One amount in whole cents, halves away from zero; null if that exceeds 64 bits."""
-    cents, parts = _cents_and_parts(amount)
-    return _round_half_up(cents + parts / _PARTS_PER_CENT).try_cast("bigint")
+    """One amount in whole cents, halves away from zero. Fails the job, naming it, if that exceeds 64 bits."""
+    value = F.col(amount)
+    too_large = F.raise_error(F.format_string(f"{amount} %s is too large to be counted in cents", value))
+    exact = (F.round(value.cast(_EXACT), 2) * 100).cast("bigint")
+    return F.coalesce(_usual_cents(value), F.when(F.abs(value) >= _CENTS_FIT_BELOW, too_large).otherwise(exact))

@@ -6,15 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.money import rounded_mean, rounded_sum
+from cartlake.functions.money import rounded, rounded_mean, rounded_sum, total_of
 from cartlake.layers.silver import CATEGORY, PURCHASE_MONTH, Silver
 from cartlake.operators.keyed import union_all
 
-SALES_COLUMNS = ("product_id", "customer_id", PURCHASE_MONTH, "price", "freight_value")
+SALES_KEYS = ("product_id", "customer_id", PURCHASE_MONTH)
+SALES_AMOUNTS = ("price", "freight_value")
 
 
 def _totals() -> list[Column]:
-    return [F.sum("item_count").alias("total_orders"), rounded_sum("price").alias("total_revenue")]
+    return [F.sum("item_count").alias("total_orders"), rounded(total_of("price")).alias("total_revenue")]
 
 
 def revenue_by_category(silver: Silver) -> DataFrame:
@@ -22,8 +23,8 @@ def revenue_by_category(silver: Silver) -> DataFrame:
 
     Each product is totalled before its category is looked up, so a best seller is one row in that join.
     """
-    products = silver.with_category(silver.sales_by("product_id", amounts=("price", "freight_value")))
-    return products.groupBy(CATEGORY).agg(*_totals(), rounded_sum("freight_value").alias("total_freight"))
+    products = silver.with_category(silver.sales_by("product_id", amounts=SALES_AMOUNTS), one_row_each=True)
+    return products.groupBy(CATEGORY).agg(*_totals(), rounded(total_of("freight_value")).alias("total_freight"))
 
 
 def revenue_by_region(silver: Silver) -> DataFrame:
@@ -31,7 +32,7 @@ def revenue_by_region(silver: Silver) -> DataFrame:
 
     Each account is totalled before its state is looked up, so a reseller is one row in that join.
     """
-    customers = silver.with_customer(silver.sales_by("customer_id"), "customer_state", how="inner")
+    customers = silver.with_customer(silver.sales_by("customer_id"), "customer_state", how="inner", one_row_each=True)
     return customers.groupBy("customer_state").agg(*_totals())
 
 
@@ -41,7 +42,7 @@ def monthly_trends(silver: Silver) -> DataFrame:
         F.year(PURCHASE_MONTH).alias("order_year"),
         F.month(PURCHASE_MONTH).alias("order_month"),
         F.col("item_count").alias("total_orders"),
-        F.round("price", 2).alias("total_revenue"),
+        rounded("price").alias("total_revenue"),
     )
 
 

@@ -16,13 +16,14 @@ from cartlake.datasets import (
     PRODUCTS,
     Dataset,
 )
-from cartlake.functions.money import exact_sum
+from cartlake.functions.money import subtotal, total_of
 from cartlake.functions.times import utc_date, utc_month
 from cartlake.layers.bronze import arrival_time, received_rows
 from cartlake.layers.specs import HAS_KNOWN_STATUS, QUALITY_FLAG, STREAM_ORDERS, STREAM_SPECS
 from cartlake.operators.joins import lookup
 from cartlake.operators.keyed import latest_per_key
 from cartlake.sources.archive import Archive
+from cartlake.storage.scratch import Scratch
 
 CATEGORY = "product_category_name"
 UNCATEGORIZED = "uncategorized"
@@ -42,7 +43,7 @@ class Silver:
     """
 
     read: Callable[[Dataset, Sequence[str]], DataFrame]
-    stored_sales: DataFrame | None = None
+    stored_subtotals: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, table: Callable[[Dataset], DataFrame]) -> "Silver":
@@ -91,8 +92,6 @@ class Silver:
 
     def sales(self, *columns: str) -> DataFrame:
         """The items of delivered orders, with columns of the item and of its order."""
-        if self.stored_sales is not None:
-            return self.stored_sales.select(*columns)
         return self._of_delivered_orders(ORDER_ITEMS, columns)
 
     def settled_payments(self, *columns: str) -> DataFrame:
@@ -100,29 +99,38 @@ class Silver:
         return self._of_delivered_orders(ORDER_PAYMENTS, columns)
 
     def sales_by(self, *keys: str, amounts: Sequence[str] = ("price",)) -> DataFrame:
-        """Subtotals of ``sales``: per key, the ``item_count`` and the exact sum of each of ``amounts``.
+        """Subtotals of ``sales``: per key, the ``item_count`` and the exact ``subtotal`` of each of ``amounts``.
 
         Where the keys allow it, an order's items are added up before they meet the order.
         """
-        sums = [exact_sum(amount).alias(amount) for amount in amounts]
-        item_count = F.count("*").alias("item_count")
-        if self.stored_sales is not None or set(keys) & set(ORDER_ITEMS.columns):
-            return self.sales(*keys, *amounts).groupBy(*keys).agg(item_count, *sums)
-        per_order = self.items("order_id", *amounts).groupBy("order_id").agg(item_count, *sums)
+        stored = self.stored_subtotals
+        if stored is not None and len(keys) == 1 and keys[0] in stored.columns:
+            return stored.where(F.col("grouped_by") == keys[0]).select(*keys, "item_count", *amounts)
+        if set(keys) & set(ORDER_ITEMS.columns):
+            return self.sales(*keys, *amounts).groupBy(*keys).agg(*_subtotals(amounts))
+        per_order = self.items("order_id", *amounts).groupBy("order_id").agg(*_subtotals(amounts))
         orders = self.delivered_orders("order_id", *keys).join(per_order, "order_id")
-        return orders.groupBy(*keys).agg(F.sum("item_count").alias("item_count"), *sums)
+        totals = (total_of(amount).alias(amount) for amount in amounts)
+        return orders.groupBy(*keys).agg(F.sum("item_count").alias("item_count"), *totals)
 
-    def with_stored_sales(self, sales: DataFrame) -> "Silver":
-        """The same tables, reading ``sales`` from a stored copy so that several reports share one join."""
-        return replace(self, stored_sales=sales)
+    def with_subtotals(self, keys: Sequence[str], amounts: Sequence[str], scratch: Scratch) -> "Silver":
+        """The same tables, with ``sales_by`` each single key worked out in one join and stored."""
+        grouped_by = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys)).alias("grouped_by")
+        sets = self.sales(*keys, *amounts).groupingSets([[key] for key in keys], *keys)
+        return replace(self, stored_subtotals=scratch.keep(sets.agg(grouped_by, *_subtotals(amounts))))
 
-    def with_category(self, rows: DataFrame) -> DataFrame:
-        """Add the category of each row's ``product_id``; unknown products are uncategorized."""
-        return lookup(rows, self.products("product_id", CATEGORY), "product_id").fillna({CATEGORY: UNCATEGORIZED})
+    def with_category(self, rows: DataFrame, one_row_each: bool = False) -> DataFrame:
+        """Add the category of each row's ``product_id``; unknown products are uncategorized.
 
-    def with_customer(self, rows: DataFrame, *columns: str, how: str = "left") -> DataFrame:
-        """Add columns of the account that each row's ``customer_id`` names."""
-        return lookup(rows, self.customers("customer_id", *columns), "customer_id", how)
+        Rows that were just totalled to ``one_row_each`` have no hot key, and are joined where they lie.
+        """
+        join = DataFrame.join if one_row_each else lookup
+        return join(rows, self.products("product_id", CATEGORY), "product_id", "left").fillna({CATEGORY: UNCATEGORIZED})
+
+    def with_customer(self, rows: DataFrame, *columns: str, how: str = "left", one_row_each: bool = False) -> DataFrame:
+        """Add columns of the account that each row's ``customer_id`` names; ``one_row_each`` is as above."""
+        join = DataFrame.join if one_row_each else lookup
+        return join(rows, self.customers("customer_id", *columns), "customer_id", how)
 
     def _of_delivered_orders(self, details: Dataset, columns: Sequence[str]) -> DataFrame:
         own = [name for name in columns if name in details.columns and name != "order_id"]
@@ -130,6 +138,10 @@ class Silver:
         return lookup(self.read(details, ["order_id", *own]), orders, "order_id", "inner").select(*columns)
 
 
+def _subtotals(amounts: Sequence[str]) -> list[Column]:
+    return [F.count("*").alias("item_count"), *(subtotal(amount).alias(amount) for amount in amounts)]
+
+
 def is_delivered() -> Column:
     """Whether an order counts as sold."""
     return F.col("order_status") == "delivered"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.datasets import CORE_DATASETS, Dataset
-from cartlake.layers.gold import GOLD_SPECS, SALES_COLUMNS, GoldSpec, overview
+from cartlake.layers.gold import GOLD_SPECS, SALES_AMOUNTS, SALES_KEYS, GoldSpec, overview
 from cartlake.layers.silver import Silver
 from cartlake.operators.keyed import union_all
 from cartlake.session import side_by_side
@@ -54,9 +54,8 @@ class Branch(ABC):
 
     def build_gold(self) -> None:
         """Rebuild the four gold tables, joining items with orders only once."""
-        silver = Silver.from_tables(self.silver)
         with Scratch(self.spark, "sales") as scratch:
-            silver = silver.with_stored_sales(scratch.keep(silver.sales(*SALES_COLUMNS)))
+            silver = Silver.from_tables(self.silver).with_subtotals(SALES_KEYS, SALES_AMOUNTS, scratch)
             side_by_side(
                 self.spark,
                 lambda spec: publish_gold(gold_table(self.spark, self.root, spec), spec.build(silver)),

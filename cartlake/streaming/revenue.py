@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.datasets import KAFKA_OFFSET, KAFKA_TIMESTAMP
-from cartlake.functions.money import exact_sum
+from cartlake.functions.money import SUBTOTAL, negated, rounded, subtotal, total_of
 from cartlake.functions.times import utc_month
 from cartlake.layers.silver import PURCHASE_MONTH, PURCHASED_AT, Silver, is_delivered
 from cartlake.layers.specs import STREAM_ORDERS
@@ -18,9 +18,9 @@ from cartlake.streaming.runner import Flow
 
 _SEQUENCE = (PURCHASED_AT, KAFKA_TIMESTAMP, KAFKA_OFFSET, "customer_id", "order_status")
 _ORDERS = f"""order_id string, {PURCHASED_AT} timestamp, {KAFKA_TIMESTAMP} timestamp, {KAFKA_OFFSET} bigint,
-    customer_id string, order_status string, item_count bigint, revenue double, customer_state string,
+    customer_id string, order_status string, item_count bigint, revenue {SUBTOTAL}, customer_state string,
     customer_found boolean"""
-_TOTALS = "customer_state string, purchase_month date, order_count bigint, item_count bigint, revenue double"
+_TOTALS = f"customer_state string, purchase_month date, order_count bigint, item_count bigint, revenue {SUBTOTAL}"
 
 
 class LiveRevenueFlow(Flow):
@@ -42,7 +42,7 @@ class LiveRevenueFlow(Flow):
         values = (
             self.silver.items("order_id", "price")
             .groupBy("order_id")
-            .agg(F.count("*").alias("item_count"), exact_sum("price").alias("revenue"))
+            .agg(F.count("*").alias("item_count"), subtotal("price").alias("revenue"))
         )
         states = self.silver.customers("customer_id", "customer_state").withColumn("customer_found", F.lit(True))
         with Scratch(self.spark, "lookups") as scratch:
@@ -64,7 +64,7 @@ class LiveRevenueFlow(Flow):
             )
 
     def result(self) -> DataFrame:
-        return self.totals.read().withColumn("revenue", F.round("revenue", 2))
+        return self.totals.read().withColumn("revenue", rounded("revenue"))
 
 
 def _latest(versions: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def _contributions(orders: DataFrame, sign: int) -> DataFrame:
         utc_month(PURCHASED_AT).alias(PURCHASE_MONTH),
         F.lit(sign).alias("order_count"),
         (F.col("item_count") * sign).alias("item_count"),
-        (F.col("revenue") * sign).alias("revenue"),
+        (F.col("revenue") if sign > 0 else negated("revenue")).alias("revenue"),
     )
 
 
@@ -90,7 +90,7 @@ def _add_up(*parts: DataFrame) -> DataFrame:
         .agg(
             F.sum("order_count").alias("order_count"),
             F.sum("item_count").alias("item_count"),
-            exact_sum("revenue").alias("revenue"),
+            total_of("revenue").alias("revenue"),
         )
         .where("order_count > 0")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlake.functions.csv_text import raw_fields, records, unquote
-from cartlake.functions.money import exact_sum, rounded_mean, rounded_sum, to_cents
+from cartlake.functions.money import rounded, rounded_mean, rounded_sum, subtotal, to_cents, total_of, unrounded
 from cartlake.functions.parsing import to_instant, to_integer, to_number
 from cartlake.functions.payloads import member_types, parse_object
 from cartlake.functions.text import is_valid_email, normal_email, normal_status
@@ -110,7 +110,7 @@ def test_money_is_added_and_rounded_as_decimals(spark):
     groups = {"tenths": [0.1, 0.2], "half": [1.005], "mean": [0.01] * 3 + [0.02] * 3, "gap": [1.0, None]}
     groups |= {"none": [None], "negative": [-1.005], "huge": [1e30, 1e30]}
     amounts = frame(spark, [(name, x) for name, values in groups.items() for x in values], "name string, x double")
-    totals = amounts.groupBy("name").agg(exact_sum("x"), rounded_sum("x"), rounded_mean("x"))
+    totals = amounts.groupBy("name").agg(unrounded(subtotal("x")), rounded_sum("x"), rounded_mean("x"))
     assert set(rows_of(totals)) == {
         ("tenths", 0.3, 0.3, 0.15),
         ("half", 1.005, 1.01, 1.01),
@@ -125,19 +125,27 @@ def test_money_is_added_and_rounded_as_decimals(spark):
 def test_money_agrees_with_decimal_arithmetic_however_the_rows_are_partitioned(spark):
     rng = random.Random(4)
     groups = [
-        [Decimal(rng.randint(-(10**7), 10**8)).scaleb(-rng.choice([2, 3, 3])) for _ in range(rng.choice([1, 2, 40]))]
-        for _ in range(600)
+        [Decimal(rng.randint(-(10**7), 10**8)).scaleb(-rng.choice([2, 3, 3, 11])) for _ in range(size)]
+        for size in rng.choices([1, 2, 40], k=600)
     ]
 
-    def rounded(amount: Decimal) -> float:
+    def half_up(amount: Decimal) -> float:
         return float(amount.quantize(Decimal("0.01"), ROUND_HALF_UP))
 
     amounts = frame(spark, [(n, float(x)) for n, group in enumerate(groups) for x in group], "n int, x double")
-    totals = amounts.repartition(7).groupBy("n").agg(exact_sum("x"), rounded_sum("x"), rounded_mean("x"))
-    expected = {(n, float(sum(x)), rounded(sum(x)), rounded(sum(x) / len(x))) for n, x in enumerate(groups)}
+    totals = amounts.repartition(7).groupBy("n").agg(unrounded(subtotal("x")), rounded_sum("x"), rounded_mean("x"))
+    expected = {(n, float(sum(x)), half_up(sum(x)), half_up(sum(x) / len(x))) for n, x in enumerate(groups)}
     assert set(rows_of(totals)) == expected
 
 
+def test_money_is_rounded_only_once_even_through_subtotals(spark):
+    rows = [(1, 1, 1.004999999), (2, 1, 9e12), (2, 1, 0.002499999999), (2, 2, 0.0025), (3, 1, 1e17), (3, 2, 32.0)]
+    parts = frame(spark, rows, "n int, part int, x double").groupBy("n", "part").agg(subtotal("x").alias("x"))
+    assert set(rows_of(parts.groupBy("n").agg(rounded(total_of("x"))))) == {(1, 1.0), (2, 9e12), (3, 1e17 + 32)}
+
+
 def test_cents(spark):
-    amounts = frame(spark, [(19.99,), (1.005,), (-2.675,), (0.004,), (1e30,), (None,)], "x double")
-    assert_rows(amounts.select(to_cents("x")), [(1999,), (101,), (-268,), (0,), (None,), (None,)])
+    amounts = frame(spark, zip([19.99, 1.005, -2.675, 0.004, 1.004999999, 9e16, None]), "x double")
+    assert_rows(amounts.select(to_cents("x")), zip([1999, 101, -268, 0, 100, 9 * 10**18, None]))
+    with pytest.raises(Exception, match="x 1.0E17 is too large to be counted in cents"):
+        frame(spark, [(1e17,)], "x double").select(to_cents("x")).collect()
