@@ -8,6 +8,8 @@ raises, and no result depends on the session's time zone or ANSI mode.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cartlake.functions.sql_text import from_sql
+
 _INTEGER = r"[+-]?\d+"
 _DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 _DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
@@ -33,16 +35,15 @@ def to_number(raw: Column) -> Column:
     return F.when(_is(text, _DECIMAL) & (F.abs(number) < float("inf")), number)
 
 
-def to_instant(raw: Column) -> Column:
-    """An ISO date or date-time with a space or ``T``, taken as UTC unless it carries a zone."""
-    text = F.trim(raw)
+@from_sql
+def to_instant(raw: str) -> str:
+    """An ISO date or date-time with a space or ``T`` in the named column, taken as UTC unless it carries a zone."""
+    text = f"trim({raw})"
     # Spark reads a zone only after the seconds, so a shorter text is filled up first.
-    marked_as_utc = F.concat(text, F.substr(F.lit(_MIDNIGHT), F.length(text) + 1), F.lit("Z"))
-    with_own_zone = F.regexp_replace(text, r"\A.{16}(?!:)", "$0:00")
+    marked_as_utc = f"concat({text}, substr('{_MIDNIGHT}', length({text}) + 1), 'Z')"
+    with_own_zone = rf"regexp_replace({text}, r'\A.{{16}}(?!:)', '$0:00')"
     # Looking up a zone doubles the cost of the cast; the optimizer drops it for a session in UTC.
-    zoneless = F.when(F.expr("current_timezone() IN ('UTC', 'Etc/UTC')"), raw).otherwise(marked_as_utc)
-    return (
-        F.when(_is(raw, f" *{_DATE}(?:{_TIME})? *"), zoneless)
-        .when(_is(text, _DATE + _TIME + _ZONE), with_own_zone)
-        .try_cast("timestamp")
-    )
+    zoneless = f"if(current_timezone() IN ('UTC', 'Etc/UTC'), {raw}, {marked_as_utc})"
+    return rf"""try_cast(CASE
+        WHEN {raw} RLIKE r'\A *{_DATE}(?:{_TIME})? *\z' THEN {zoneless}
+        WHEN {text} RLIKE r'\A{_DATE}{_TIME}{_ZONE}\z' THEN {with_own_zone} END AS timestamp)"""

@@ -1,32 +1,40 @@
 """Reading message payloads that should each be exactly one JSON object in UTF-8."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import MapType, StringType, StructType
+
+from cartlake.functions.sql_text import from_sql
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
 _MEMBERS = MapType(StringType(), StringType())
 _STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
+# Drawn anew by every application, so that no payload can contain it.
+_SEAL = f"s{uuid4().hex[:16]}"
 
 
-def parse_object(payload: Column, schema: StructType | MapType) -> Column:
-    """A generator of one row per payload: its object, or null if it is anything else.
+@from_sql
+def parse_object(payload: str, schema: StructType | MapType) -> str:
+    """A generator of one row per value of the named column: its object of texts, or null if it is anything else.
 
-    Left to itself, Spark's parser accepts text behind the object and salvages parts of a broken one.
-    Parsing the payload inside an envelope makes it read to the end and report every error. Being a
-    generator keeps later filters from being pushed beneath it, where each would parse the payload again.
-    """
-    text = F.concat(F.lit('{"values":['), F.try_validate_utf8(payload.cast("string")), F.lit('],"complete":true}'))
-    envelope = StructType().add("values", ArrayType(schema)).add("complete", "boolean").add("corrupt", "string")
+    Left to itself, Spark's parser accepts text behind the object and salvages parts of a broken one. So the
+    payload is parsed as the first of two elements of an array, and the second holds a seal. A payload that
+    closes the array cuts the seal off, and cannot open the array again, whose name is the seal too.
 
-    def unwrap(parsed: Column) -> Column:
-        is_sound = parsed["complete"] & parsed["corrupt"].isNull() & (F.size(parsed["values"]) == 1)
-        return F.when(is_sound, F.get(parsed["values"], 0))
-
-    return F.explode(F.transform(F.array(F.from_json(text, envelope, _STRICT)), unwrap))
+    Being a generator keeps later filters from being pushed beneath it, where each would parse the payload again.
+    """
+    member = schema.names[0] if isinstance(schema, StructType) else "seal"
+    opening, closing = f'{{"{_SEAL}":[', f',{{"{member}":"{_SEAL}"}}]}}'
+    text = f"concat('{opening}', try_validate_utf8(string({payload})), '{closing}')"
+    parsed = f"from_json({text}, '{_SEAL} array<{schema.simpleString()}>, corrupt string', {_STRICT})"
+    values = f"envelope.{_SEAL}"
+    is_sound = f"envelope.corrupt IS NULL AND size({values}) = 2 AND get({values}, 1)['{member}'] = '{_SEAL}'"
+    return f"explode(transform(array({parsed}), envelope -> if({is_sound}, get({values}, 0), NULL)))"
 
 
-def parse_members(payload: Column) -> Column:
+def parse_members(payload: str) -> Column:
     """Like ``parse_object``, giving the top-level members as a map from name to text."""
     return parse_object(payload, _MEMBERS)
 

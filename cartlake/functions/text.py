@@ -5,6 +5,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cartlake.functions.sql_text import from_sql
+
 # A well-formed address; one final line feed is tolerated, no other line separator is.
 EMAIL_PATTERN = r"\A[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}\n?\z"
 
@@ -20,6 +22,7 @@ def normal_email(address: Column) -> Column:
     return F.when(is_valid_email(stripped), F.translate(stripped, ascii_uppercase, ascii_lowercase))
 
 
-def normal_status(status: Column) -> Column:
-    """An order status without outer spaces and in lower case."""
-    return F.lower(F.trim(status))
+@from_sql
+def normal_status(status: str) -> str:
+    """The order status in the named column, without outer spaces and in lower case."""
+    return f"lower(trim({status}))"

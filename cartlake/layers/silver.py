@@ -6,20 +6,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.datasets import (
-    CUSTOMERS,
-    FILE_TIME,
-    KAFKA_TIMESTAMP,
-    ORDER_ITEMS,
-    ORDER_PAYMENTS,
-    ORDERS,
-    PRODUCTS,
-    Dataset,
-)
+from cartlake.datasets import CUSTOMERS, FILE_TIME, ORDER_ITEMS, ORDER_PAYMENTS, ORDERS, PRODUCTS, Dataset
 from cartlake.functions.money import subtotal, total_of
+from cartlake.functions.payloads import parse_object
 from cartlake.functions.times import utc_date, utc_month
-from cartlake.layers.bronze import arrival_time, received_rows
+from cartlake.layers.bronze import received_rows
 from cartlake.layers.specs import HAS_KNOWN_STATUS, QUALITY_FLAG, STREAM_ORDERS, STREAM_SPECS
+from cartlake.operators.expectations import is_accepted
 from cartlake.operators.joins import lookup
 from cartlake.operators.keyed import latest_per_key
 from cartlake.sources.archive import Archive
@@ -152,15 +145,24 @@ def is_late() -> Column:
     return utc_date(DELIVERED_AT) > utc_date(PROMISED_AT)
 
 
-def order_versions(bronze_orders: DataFrame) -> DataFrame:
-    """Every accepted version of every order, before one is chosen, with where and when it arrived."""
-    return STREAM_ORDERS.derive(STREAM_ORDERS.accepted(bronze_orders)).select(
-        *ORDERS.columns,
-        QUALITY_FLAG,
-        F.when(F.col(KAFKA_TIMESTAMP).isNull(), "file").otherwise("topic").alias("origin"),
-        arrival_time(bronze_orders),
-        HAS_KNOWN_STATUS.broken.alias("status_warning"),
-    )
+def order_versions_sql(archive: Archive) -> str:
+    """Every accepted version of every order, before one is chosen, with where and when it arrived.
+
+    Unlike a DataFrame, a view of this text lists the archive's files anew for every query.
+    """
+    spec, fields = STREAM_ORDERS, ", ".join(ORDERS.columns)
+    cleaned = (f"{spec.conversions[c].sql(c)} AS {c}" if c in spec.conversions else c for c in ORDERS.columns)
+    return f"""
+        WITH received AS (
+            SELECT {fields}, 'file' AS origin, file_time AS arrival_time FROM {archive.records_relation(ORDERS)}
+            UNION ALL
+            SELECT parsed.*, 'topic', kafka_timestamp FROM (
+                SELECT kafka_timestamp, {parse_object.sql("kafka_value", ORDERS.schema)} AS parsed
+                FROM {archive.messages_relation()})
+        ), cleaned AS (SELECT {", ".join(cleaned)}, origin, arrival_time FROM received)
+        SELECT {fields}, {spec.derived[QUALITY_FLAG]} AS {QUALITY_FLAG}, origin, arrival_time,
+            ({HAS_KNOWN_STATUS.condition}) IS NOT TRUE AS status_warning
+        FROM cleaned WHERE {is_accepted.sql(spec.rules)}"""
 
 
 def latest_seller_value(bronze_sellers: DataFrame, value: Column) -> DataFrame:

@@ -41,7 +41,7 @@ class SilverSpec:
 
     dataset: Dataset
     keys: tuple[str, ...]
-    conversions: Mapping[str, Callable[[Column], Column]]
+    conversions: Mapping[str, Callable[[str], Column]]
     rules: tuple[Expectation, ...] = ()
     sequence: tuple[str, ...] = (FILE_TIME,)
     derived: Mapping[str, str] = field(default_factory=dict)
@@ -58,7 +58,7 @@ class SilverSpec:
 
     def clean(self, bronze: DataFrame) -> DataFrame:
         """Every row, typed and trimmed."""
-        return bronze.withColumns({name: convert(F.col(name)) for name, convert in self.conversions.items()})
+        return bronze.withColumns({name: convert(name) for name, convert in self.conversions.items()})
 
     def accepted(self, bronze: DataFrame) -> DataFrame:
         """The cleaned rows that meet the drop and fail rules."""

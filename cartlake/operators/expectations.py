@@ -7,6 +7,8 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.functions.sql_text import from_sql
+
 
 class Action(Enum):
     """What becomes of a row that breaks a rule."""
@@ -42,9 +44,10 @@ def _rejecting(rules: Sequence[Expectation]) -> list[Expectation]:
     return [rule for rule in rules if rule.action is not Action.WARN]
 
 
-def is_accepted(rules: Sequence[Expectation]) -> Column:
+@from_sql
+def is_accepted(rules: Sequence[Expectation]) -> str:
     """True for a row that meets every drop and fail rule, else false or null."""
-    return F.expr(" AND ".join(f"({rule.condition})" for rule in _rejecting(rules)) or "true")
+    return " AND ".join(f"({rule.condition})" for rule in _rejecting(rules)) or "true"
 
 
 def is_rejected(rules: Sequence[Expectation]) -> Column:

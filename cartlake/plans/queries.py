@@ -22,8 +22,7 @@ from cartlake.datasets import (
     Dataset,
 )
 from cartlake.layers import gold
-from cartlake.layers.bronze import received_rows
-from cartlake.layers.silver import Silver, order_versions
+from cartlake.layers.silver import Silver, order_versions_sql
 from cartlake.layers.specs import LATEST_REVIEWS, LATEST_SELLERS
 from cartlake.plans.batch import BatchBranch
 from cartlake.plans.branch import gold_table, publish_gold
@@ -159,9 +158,9 @@ def order_versions_view(spark: SparkSession, data_dir: str, name: str = "order_v
     """Offer every accepted version of every order to SQL, as a view that stores nothing.
 
     A row tells its ``origin`` (``file`` or ``topic``), its ``arrival_time`` and whether its status is
-    unknown. Spark caches file listings; after ``REFRESH TABLE order_versions`` the view includes new files.
+    unknown. Every query of the view includes the files that have been archived since.
     """
-    order_versions(received_rows(Archive(spark, data_dir), ORDERS)).createOrReplaceTempView(name)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {order_versions_sql(Archive(spark, data_dir))}")
     return spark.table(name)
 
 

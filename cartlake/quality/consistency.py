@@ -48,7 +48,7 @@ def timeline_faults(silver: Silver) -> DataFrame:
     orders = (
         silver.orders("order_id", PURCHASED_AT, "order_approved_at", "order_delivered_carrier_date", DELIVERED_AT)
         .toDF("order_id", *STEPS)
-        .withColumn("shipped", to_instant(F.col("shipped")))
+        .withColumn("shipped", to_instant("shipped"))
     )
     leads = (
         (micros_between(later, earlier) / micros(HOUR)).alias(f"{later}_before_{earlier}")

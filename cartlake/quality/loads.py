@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cartlake.datasets import FILE_TIME, SOURCE_FILE, Dataset
 from cartlake.functions.times import month_number, utc_month
-from cartlake.layers.bronze import ARRIVAL_TIME, Bronze
-from cartlake.layers.silver import PURCHASE_MONTH, PURCHASED_AT, order_versions
+from cartlake.layers.bronze import ARRIVAL_TIME, Bronze, arrival_time
+from cartlake.layers.silver import PURCHASE_MONTH, PURCHASED_AT
+from cartlake.layers.specs import STREAM_ORDERS
 from cartlake.operators.keyed import union_all
 
 
@@ -69,8 +70,8 @@ def arrival_delays(bronze_orders: DataFrame) -> DataFrame:
     """The accepted order rows by month of purchase and ``months_later``, with the share arrived by then."""
     months_later = month_number(utc_month(ARRIVAL_TIME)) - month_number(PURCHASE_MONTH)
     counts = (
-        order_versions(bronze_orders)
-        .withColumn(PURCHASE_MONTH, utc_month(PURCHASED_AT))
+        STREAM_ORDERS.accepted(bronze_orders)
+        .select(arrival_time(bronze_orders), utc_month(PURCHASED_AT).alias(PURCHASE_MONTH))
         .groupBy(PURCHASE_MONTH, months_later.alias("months_later"))
         .agg(F.count("*").alias("row_count"))
     )

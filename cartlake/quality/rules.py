@@ -98,7 +98,7 @@ def cast_failures(bronze: Bronze) -> DataFrame:
         # A readable value becomes null and a missing one empty, so most rows collapse before the unpivot.
         defects = (
             F.when(F.isnull(name) | (F.trim(name) == ""), "")
-            .when(spec.conversions[name](F.col(name)).isNull(), F.col(name))
+            .when(spec.conversions[name](name).isNull(), F.col(name))
             .alias(name)
             for name in typed
         )

@@ -31,7 +31,7 @@ def field_census(messages: DataFrame) -> DataFrame:
     Nearly all messages share a few layouts, so they are counted by layout before fields become rows.
     """
     layouts = (
-        messages.select("*", parse_members(F.col(PAYLOAD)).alias("members"))
+        messages.select("*", parse_members(PAYLOAD).alias("members"))
         .where(F.isnotnull("members"))
         .groupBy(F.map_keys("members").alias("names"), member_types(F.col(PAYLOAD)).alias("types"))
         .agg(

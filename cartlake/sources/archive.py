@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from cartlake.datasets import FILE_TIME, KAFKA_OFFSET, KAFKA_PARTITION, KAFKA_TIMESTAMP, PAYLOAD, SOURCE_FILE, Dataset
 from cartlake.storage.files import Folder
+from cartlake.storage.tables import empty_relation, parquet_relation
 
 MESSAGES = "order_events"
 UPLOADS = "inbox_files"
@@ -31,6 +32,10 @@ def records_table(dataset: Dataset) -> str:
     return f"raw_{dataset.name}"
 
 
+def _record_schema(dataset: Dataset) -> StructType:
+    return dataset.schema.add("file_name", "string").add("file_time", "timestamp")
+
+
 def with_archive_names(rows: DataFrame) -> DataFrame:
     """Give the metadata of a source's rows the names that it has in the archive."""
     return rows.withColumnsRenamed(_ARCHIVE_NAMES)
@@ -82,9 +87,20 @@ class Archive:
         records = with_archive_names(rows.select(*dataset.columns, SOURCE_FILE, FILE_TIME))
         records.write.parquet(self.path(records_table(dataset)))
 
+    def records_relation(self, dataset: Dataset) -> str:
+        """SQL for a dataset's whole table, under the archive's own column names."""
+        return self._relation(records_table(dataset), _record_schema(dataset))
+
+    def messages_relation(self) -> str:
+        """SQL for the whole table of messages, likewise."""
+        return self._relation(MESSAGES, StructType.fromDDL(_MESSAGE_SCHEMA))
+
+    def _relation(self, table: str, schema: StructType) -> str:
+        has_files = any(not name.startswith(("_", ".")) for name in Folder(self.spark, self.path(table)).names())
+        return parquet_relation(self.path(table)) if has_files else empty_relation(schema)
+
     def _records(self, dataset: Dataset, streaming: bool) -> DataFrame:
-        schema = dataset.schema.add("file_name", "string").add("file_time", "timestamp")
-        records = self._load(records_table(dataset), schema, "file_time", streaming)
+        records = self._load(records_table(dataset), _record_schema(dataset), "file_time", streaming)
         return records.withColumnsRenamed(_SOURCE_NAMES).select(*dataset.columns, SOURCE_FILE, FILE_TIME)
 
     def _messages(self, streaming: bool) -> DataFrame:

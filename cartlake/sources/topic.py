@@ -87,5 +87,5 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 def unpack_orders(messages: DataFrame) -> DataFrame:
     """Put the eight order fields, as text, before each message's columns; all null if it is unreadable."""
-    parsed = messages.select("*", parse_object(F.col(PAYLOAD), ORDERS.schema).alias("_order"))
+    parsed = messages.select("*", parse_object(PAYLOAD, ORDERS.schema).alias("_order"))
     return parsed.select("_order.*", *messages.columns)

@@ -1,10 +1,16 @@
 """The few file system calls that the DataFrame API lacks, through the session's Hadoop client."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def literal_glob(path: str) -> str:
+    """The pattern that matches just this path, since Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on HDFS, an object store or a local disk."""
 

@@ -26,6 +26,16 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
+def parquet_relation(pattern: str) -> str:
+    """SQL for the Parquet files under a path pattern, which every query lists anew."""
+    return "parquet.`" + pattern.replace("`", "``") + "`"
+
+
+def empty_relation(schema: StructType) -> str:
+    """SQL for no rows. It stands in for a folder without files, whose columns SQL cannot infer."""
+    return f"(SELECT inline(CAST(array() AS array<{schema.simpleString()}>)))"
+
+
 class _Write(NamedTuple):
     version: int
     attempt: int

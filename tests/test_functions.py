@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from cartlake.functions.csv_text import raw_fields, records, unquote
 from cartlake.functions.money import rounded, rounded_mean, rounded_sum, subtotal, to_cents, total_of, unrounded
 from cartlake.functions.parsing import to_instant, to_integer, to_number
-from cartlake.functions.payloads import member_types, parse_object
+from cartlake.functions.payloads import member_types, parse_members, parse_object
 from cartlake.functions.text import is_valid_email, normal_email, normal_status
 from cartlake.functions.times import period_number, utc_date, utc_month
 from tests.support import assert_rows, at, frame, rows_of
@@ -53,7 +53,7 @@ def test_instants_are_iso_and_utc_unless_zoned(spark, settings, session_zone):
         *("2024-02-30 10:00:00", "2024-03-05 25:00:00", "05/03/2024 14:07", "0000-00-00 00:00:00", "2024-3-5"),
         *("2024", "2024-03", "14:07:09", "1709647629", "2024-03-05\t", "2024-03-05\n", "now", "n/a", "", None),
     ]
-    assert_maps(spark, to_instant, readable | dict.fromkeys(unreadable))
+    assert_maps(spark, lambda _: to_instant("value"), readable | dict.fromkeys(unreadable))
 
 
 def test_calendar_follows_utc(spark):
@@ -72,7 +72,8 @@ def test_email_pattern_allows_only_one_final_line_feed(spark):
 
 def test_normal_forms(spark):
     assert_maps(spark, normal_email, {"\t A@B.co\r\n": "a@b.co", "\u212a@b.co": None, "a@b": None, None: None})
-    assert_maps(spark, normal_status, {" Delivered ": "delivered", "SHIPPED\t": "shipped\t", None: None})
+    statuses = {" Delivered ": "delivered", "SHIPPED\t": "shipped\t", None: None}
+    assert_maps(spark, lambda _: normal_status("value"), statuses)
 
 
 def test_a_payload_must_be_exactly_one_json_object(spark):
@@ -85,9 +86,12 @@ def test_a_payload_must_be_exactly_one_json_object(spark):
         *(b'{"a": "x"} tail', b'{"a": "x"}{"a": "y"}', b'{"a": "x"},{"a": "y"}', b'{"a": "x"}]', b'{"a": "x", "b":'),
         *(b'[{"a": "x"}]', b"{'a': 'x'}", b'{"a": NaN}', b'{"a": "\xff"}', b"null", b'"a"', b"", None),
         *(b'{"a": "x"},null]', b'{"a": "x"}]}', b'{"a": "x\n, "b": 17}', b'{"a": "\\u0e9", "b": true}', b"[]"),
+        *(b'{"a": "x"}],"z":[1', b'{"a": "x"}],"complete":true} junk', b'{"a": "x"},{"a": "y"}]}', b'{"a": "x"},'),
+        *(b'{}],"values":[{"a": "x"}', b'{"a": "x"},{"b":[1', b'{"a": "x"},{"a": "y"}],"z":[1'),
     ]
     schema = StructType.fromDDL("a string, b string")
-    assert_maps(spark, lambda value: parse_object(value, schema), readable | dict.fromkeys(unreadable), "binary")
+    assert_maps(spark, lambda _: parse_object("value", schema), readable | dict.fromkeys(unreadable), "binary")
+    assert_maps(spark, lambda _: parse_members("value"), dict.fromkeys(unreadable), "binary")
 
 
 def test_member_types_see_through_quotes(spark):

@@ -254,7 +254,6 @@ def test_the_versions_view_follows_its_sources(spark, tmp_path):
     queries.order_versions_view(spark, write_archive(tmp_path, raw_orders=[record(**order("a"))]), "versions")
     assert_rows(spark.sql("SELECT origin FROM versions"), [("file",)])
     write_archive(tmp_path, order_events=[message(0, "2024-07-01", order("a", "lost"))])
-    spark.sql("REFRESH TABLE versions")
     assert_rows(spark.sql("SELECT origin, status_warning FROM versions"), [("file", False), ("topic", True)])
 
 
