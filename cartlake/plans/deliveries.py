@@ -1,80 +1,119 @@
 """Incremental loads that work delivery by delivery. A delivery is all rows that landed at one time.
 
-Each load takes the deliveries that it has not recorded yet. Their effects depend on their order,
-but all pending deliveries are worked out in one pass instead of one job each. The record is written
-last, so a load that fails midway is simply repeated.
+Each load takes the files that its ledger lacks, whatever their time. It works out what the keys in those files
+contribute with and without them, and stores the difference. Files may therefore arrive in any order, even for a
+delivery that was loaded long ago, and the result is always that of one run over everything. The ledger is
+written last, so a load that fails midway is simply repeated.
 """
 
+from abc import ABC, abstractmethod
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlake.datasets import CUSTOMERS, FILE_TIME
+from cartlake.datasets import CUSTOMERS, FILE_TIME, SOURCE_FILE
 from cartlake.layers.silver import DELIVERED_AT
 from cartlake.layers.specs import BATCH_ORDERS, HAS_PURCHASE_TIME, STREAM_CUSTOMERS, SilverSpec
-from cartlake.operators.joins import having_keys, lookup, touched_by
-from cartlake.operators.keyed import union_all
+from cartlake.operators.joins import having_keys, lookup
+from cartlake.operators.keyed import latest_per_key, union_all
+from cartlake.session import in_parallel
 from cartlake.storage.scratch import Scratch
-from cartlake.storage.tables import KeyedTable, Table
-
+from cartlake.storage.tables import KeyedTable, Table, with_keys_of
 
-def _unrecorded(bronze: DataFrame, ledger: Table) -> DataFrame:
-    """The rows of the deliveries that the ledger lacks, even if one turned up after later ones."""
-    if not ledger.exists():
-        return bronze
-    pending = lookup(bronze, ledger.read().select(F.col("file_time").alias(FILE_TIME)), FILE_TIME, "left_anti")
-    # Unlike the join, a plain bound reaches the scan and skips the older files.
-    earliest = pending.agg(F.min(F.unix_micros(FILE_TIME))).first()[0]
-    return pending.where(F.col(FILE_TIME) >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
 
+class DeliveryLoad(ABC):
+    """A load whose ``ledger`` lists the files that it has taken, by name and time."""
 
-def _with_predecessor(spec: SilverSpec, versions: DataFrame, stored: DataFrame) -> DataFrame:
-    """For each new version, its key's fields ``before`` and ``after`` it. One older than the stored changes nothing.
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.ledger = Table(spark, f"{root}/ledger", f"{SOURCE_FILE} string, {FILE_TIME} timestamp")
 
-    The window holds one row per delivery of a key, however many rows the key had in them.
-    """
-    version = F.struct(FILE_TIME, F.struct(*spec.dataset.columns).alias("fields")).alias("version")
-    history = union_all(
-        rows.select(*spec.keys, FILE_TIME, version, F.lit(is_new).alias("is_new"))
-        for rows, is_new in ((stored, False), (versions, True))
-    )
-    in_order = Window.partitionBy(*spec.keys).orderBy("is_new", FILE_TIME)
-    return (
-        history.withColumn("after", F.max("version").over(in_order.rowsBetween(Window.unboundedPreceding, 0))["fields"])
-        .withColumn("before", F.lag("after").over(in_order))
-        .where("is_new")
-    )
-
-
-def _with_orders_after(deliveries: DataFrame, new_orders: str, ledger: DataFrame) -> DataFrame:
-    """Carry the table's size forward over one row per delivery."""
-    earlier = ledger.agg(F.zeroifnull(F.max("orders_after"))).scalar()
+    def load(self, bronze: DataFrame) -> DataFrame:
+        """Take the rows of all new files, and return the whole result."""
+        version, file = self.ledger.next_version(), [SOURCE_FILE, FILE_TIME]
+        files = lookup(bronze.select(*file).distinct(), self.ledger.read(), file, "left_anti", nulls_match=True)
+        with Scratch(self.spark, "deliveries") as scratch:
+            if version:
+                files = scratch.keep(files)
+                earliest = files.agg(F.min(F.unix_micros(FILE_TIME))).first()[0]
+                if earliest is None:
+                    return self.result()
+                # Unlike the join, a plain bound reaches the scan and skips the older files.
+                bronze = bronze.where(F.col(FILE_TIME) >= F.timestamp_micros(F.lit(earliest)))
+                bronze = lookup(bronze, files, file, "left_semi", nulls_match=True)
+            self._apply(bronze, version, scratch)
+            self.ledger.append(files, version)
+        return self.result()
+
+    @abstractmethod
+    def _apply(self, pending: DataFrame, version: int, scratch: Scratch) -> None:
+        """Write the effects of new rows under ``version``, reading only what was stored before it."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """What all files so far amount to."""
+
+
+class _History:
+    """The winning version of each key in each delivery."""
+
+    def __init__(self, spark: SparkSession, root: str, spec: SilverSpec):
+        self._spec = spec
+        self._table = KeyedTable(spark, f"{root}/versions", self._fold, cluster_by=spec.keys)
+
+    def _fold(self, versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, [*self._spec.keys, FILE_TIME])
+
+    def add(self, arrived: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
+        """Store new versions, and return all steps of their keys as they were and as they are now."""
+        stored = self._table.read(version, with_keys_of(arrived, self._spec.keys[0])) if version else arrived.limit(0)
+        self._table.upsert(arrived, version)
+        return self._steps(stored), self._steps(self._fold(stored.unionByName(arrived)) if version else arrived)
+
+    def _steps(self, versions: DataFrame) -> DataFrame:
+        """A key's fields ``before`` and ``after`` each delivery. The window holds one row per delivery of a key."""
+        steps = versions.select(FILE_TIME, *self._spec.keys, F.struct(*self._spec.dataset.columns).alias("after"))
+        return steps.withColumn("before", F.lag("after").over(Window.partitionBy(*self._spec.keys).orderBy(FILE_TIME)))
+
+
+def _difference(count: Callable[[DataFrame], DataFrame], old: DataFrame, new: DataFrame) -> list[DataFrame]:
+    """Counts per delivery that add up to those of ``new`` less those of ``old``."""
+    taken_back = count(old)
+    return [count(new), taken_back.withColumns({name: -F.col(name) for name in taken_back.columns[1:]})]
+
+
+def _summed(*counts: DataFrame) -> DataFrame:
+    parts = union_all(counts)
+    return parts.groupBy(FILE_TIME).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in parts.columns[1:]))
+
+
+def _report(counts: DataFrame, new_orders: str) -> DataFrame:
+    """One row per delivery, with the table's size carried forward."""
     running = F.sum(new_orders).over(Window.orderBy(FILE_TIME))
-    return deliveries.withColumn("orders_after", earlier + running).withColumnRenamed(FILE_TIME, "file_time")
+    return _summed(counts).withColumn("orders_after", running).withColumnRenamed(FILE_TIME, "file_time")
 
 
-class OrderMerge:
-    """Merges each new delivery of orders into a silver table, with a ledger of what each one did."""
-
-    _LEDGER = """file_time timestamp, inserted bigint, updated bigint, unchanged bigint, lost_delivery_times bigint,
-        orders_after bigint"""
+class OrderMerge(DeliveryLoad):
+    """Merges each new delivery of orders into a silver table, and reports what each one did."""
 
     def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
         self.orders = KeyedTable(spark, f"{root}/orders", BATCH_ORDERS.latest)
-        self.ledger = Table(spark, f"{root}/ledger", self._LEDGER)
+        self._history = _History(spark, root, BATCH_ORDERS)
+        self._counts = Table(spark, f"{root}/counts")
 
-    def load(self, bronze: DataFrame) -> DataFrame:
-        """Merge the pending deliveries and return the whole ledger."""
-        version, ledger = self.ledger.next_version(), self.ledger.read()
-        pending = _unrecorded(bronze, self.ledger)
-        with Scratch(bronze.sparkSession, "versions") as scratch:
-            versions = scratch.keep(BATCH_ORDERS.per_delivery(pending))
-            stored = self.orders.read(version, touched_by(versions, "order_id")) if version else versions.limit(0)
-            effects = self._effects(_with_predecessor(BATCH_ORDERS, versions, stored))
-            deliveries = pending.select(FILE_TIME).distinct().join(effects, FILE_TIME, "left").fillna(0)
-
-            self.orders.upsert(BATCH_ORDERS.latest(versions), version)
-            self.ledger.append(_with_orders_after(deliveries, "inserted", ledger), version)
-        return self.ledger.read()
+    def _apply(self, pending: DataFrame, version: int, scratch: Scratch) -> None:
+        arrived = scratch.keep(BATCH_ORDERS.per_delivery(pending))
+
+        def count() -> None:
+            effects = _difference(self._effects, *self._history.add(arrived, version))
+            self._counts.append(_summed(*effects, pending.select(FILE_TIME).distinct()), version)
+
+        in_parallel(self.spark, count, lambda: self.orders.upsert(BATCH_ORDERS.latest(arrived), version))
+
+    def result(self) -> DataFrame:
+        return _report(self._counts.read(), "inserted")
 
     @staticmethod
     def _effects(steps: DataFrame) -> DataFrame:
@@ -88,87 +127,97 @@ class OrderMerge:
         )
 
 
-class OrderGate:
+class OrderGate(DeliveryLoad):
     """Loads deliveries of orders whole or not at all: one unreadable purchase time aborts a delivery.
 
-    The ledger names the ``broken_rule`` of each aborted delivery. Later deliveries are still tried.
+    The result names the ``broken_rule`` of each aborted delivery. Later deliveries are still tried. If a late
+    file spoils a delivery that was committed, the table is rewritten without that delivery.
     """
 
-    _LEDGER = """file_time timestamp, input_rows bigint, violations bigint, outcome string, broken_rule string,
-        accepted_rows bigint, orders_after bigint"""
+    _COUNTS = f"{FILE_TIME} timestamp, input_rows bigint, violations bigint, accepted_rows bigint, new_orders bigint"
 
     def __init__(self, spark: SparkSession, root: str):
-        self.orders = Table(spark, f"{root}/orders")
-        self.ledger = Table(spark, f"{root}/ledger", self._LEDGER)
-
-    def load(self, bronze: DataFrame) -> DataFrame:
-        """Try the pending deliveries and return the whole ledger."""
-        version, ledger = self.ledger.next_version(), self.ledger.read()
-        pending = _unrecorded(bronze, self.ledger)
-        tested = (
-            BATCH_ORDERS.clean(pending)
-            .groupBy(FILE_TIME)
-            .agg(F.count("*").alias("input_rows"), F.count_if(HAS_PURCHASE_TIME.broken).alias("violations"))
-            .withColumn("outcome", F.when(F.col("violations") > 0, "aborted").otherwise("committed"))
-            .withColumn("broken_rule", F.when(F.col("violations") > 0, HAS_PURCHASE_TIME.name))
+        super().__init__(spark, root)
+        self.orders = Table(spark, f"{root}/orders", cluster_by=["order_id"])
+        self._counts = Table(spark, f"{root}/counts", self._COUNTS)
+
+    def _apply(self, pending: DataFrame, version: int, scratch: Scratch) -> None:
+        counts = F.count("*").alias("input_rows"), F.count_if(HAS_PURCHASE_TIME.broken).alias("violations")
+        tested = scratch.keep(BATCH_ORDERS.clean(pending).groupBy(FILE_TIME).agg(*counts))
+        aborted = scratch.keep(_summed(self._counts.read(version), tested).where("violations > 0"))
+
+        def committed(rows: DataFrame) -> DataFrame:
+            return lookup(rows, aborted.select(FILE_TIME), FILE_TIME, "left_anti")
+
+        accepted = scratch.keep(BATCH_ORDERS.accepted(committed(pending)))
+        if aborted.where("accepted_rows > 0").isEmpty():
+            affected = accepted
+            self.orders.append(accepted, version)
+        else:
+            stored = self.orders.read(version)
+            affected = accepted.unionByName(stored.transform(having_keys(aborted, FILE_TIME)))
+            self.orders.overwrite(committed(stored).unionByName(accepted), version)
+
+        old = self.orders.read(version, with_keys_of(affected, "order_id")) if version else accepted.limit(0)
+        contributions = _difference(self._contributions, old, committed(old).unionByName(accepted))
+        self._counts.append(_summed(tested, *contributions), version)
+
+    def result(self) -> DataFrame:
+        return _report(self._counts.read(), "new_orders").selectExpr(
+            "file_time",
+            "input_rows",
+            "violations",
+            "if(violations > 0, 'aborted', 'committed') AS outcome",
+            f"if(violations > 0, '{HAS_PURCHASE_TIME.name}', NULL) AS broken_rule",
+            "accepted_rows",
+            "orders_after",
         )
-        with Scratch(bronze.sparkSession, "verdicts") as scratch:
-            verdicts = scratch.keep(tested)
-            committed = pending.transform(having_keys(verdicts.where("outcome = 'committed'"), FILE_TIME))
-            accepted = self.orders.append(BATCH_ORDERS.accepted(committed), version)
 
-            deliveries = verdicts.join(self._contributions(accepted, version), FILE_TIME, "left").fillna(0)
-            self.ledger.append(_with_orders_after(deliveries, "new_orders", ledger).drop("new_orders"), version)
-        return self.ledger.read()
+    @staticmethod
+    def _contributions(orders: DataFrame) -> DataFrame:
+        """Per delivery, its ``accepted_rows`` and the ``new_orders`` that no earlier one has brought."""
+        debuts = orders.groupBy("order_id").agg(F.min(FILE_TIME).alias(FILE_TIME))
+        rows = orders.selectExpr(FILE_TIME, "1 AS accepted_rows")
+        return _summed(rows, debuts.selectExpr(FILE_TIME, "1 AS new_orders"))
 
-    def _contributions(self, accepted: DataFrame, version: int) -> DataFrame:
-        """Per delivery, its ``accepted_rows`` and the ``new_orders`` that no earlier one had brought."""
-        debuts = accepted.groupBy("order_id").agg(F.min(FILE_TIME).alias(FILE_TIME))
-        if version:
-            known = self.orders.read(before=version).transform(touched_by(accepted, "order_id"))
-            debuts = debuts.join(known.select("order_id").distinct(), "order_id", "left_anti")
-        rows = accepted.groupBy(FILE_TIME).agg(F.count("*").alias("accepted_rows"))
-        return rows.join(debuts.groupBy(FILE_TIME).agg(F.count("*").alias("new_orders")), FILE_TIME, "left")
 
+class CustomerFeed(DeliveryLoad):
+    """Publishes the inserts and real updates of each delivery of customers; replayed, they give silver.
 
-class CustomerFeed:
-    """Publishes the inserts and real updates of each delivery of customers; replayed, they give silver."""
+    Consumers follow the stored ``feed`` by its ``load_no``. A late file appends corrections of the entries that it
+    changes, and one without a ``change_type`` withdraws its entry.
+    """
 
-    _FEED = """customer_id string, file_time timestamp, change_type string, customer_unique_id string,
-        customer_zip_code_prefix int, customer_city string, customer_state string, customer_email string,
-        previous_state string"""
+    _ENTRY = ["customer_id", "file_time"]
 
     def __init__(self, spark: SparkSession, root: str):
-        self.feed = Table(spark, f"{root}/feed", self._FEED)
+        super().__init__(spark, root)
+        self.feed = KeyedTable(spark, f"{root}/feed", lambda entries: latest_per_key(entries, self._ENTRY, ["load_no"]))
+        self._history = _History(spark, root, STREAM_CUSTOMERS)
 
-    def load(self, bronze: DataFrame) -> DataFrame:
-        """Append the changes of the deliveries after the last published one, and return the whole feed.
-
-        Consumers follow the feed by time, so it never goes back for a delivery that is older than that.
-        """
-        published = self.feed.read()
-        last = published.agg(F.max(F.unix_micros("file_time"))).first()[0]
-        pending = bronze if last is None else bronze.where(F.col(FILE_TIME) > F.timestamp_micros(F.lit(last)))
-        versions = STREAM_CUSTOMERS.per_delivery(pending)
-        known = published.transform(touched_by(versions, "customer_id")).withColumnRenamed("file_time", FILE_TIME)
-        changes = (
-            _with_predecessor(STREAM_CUSTOMERS, versions, STREAM_CUSTOMERS.latest(known))
-            .where(~F.col("after").eqNullSafe(F.col("before")))
-            .select(
-                "customer_id",
-                F.col(FILE_TIME).alias("file_time"),
-                F.when(F.isnull("before"), "insert").otherwise("update").alias("change_type"),
-                *(f"after.{name}" for name in CUSTOMERS.columns[1:]),
-                F.col("before.customer_state").alias("previous_state"),
-            )
+    def _apply(self, pending: DataFrame, version: int, scratch: Scratch) -> None:
+        old, new = map(self._changes, self._history.add(scratch.keep(STREAM_CUSTOMERS.per_delivery(pending)), version))
+        withdrawn = old.select(*self._ENTRY).join(new, self._ENTRY, "left_anti")
+        entries = union_all([lookup(new, old, new.columns, "left_anti", nulls_match=True), withdrawn])
+        self.feed.upsert(entries.withColumn("load_no", F.lit(version)), version)
+
+    def result(self) -> DataFrame:
+        return self.feed.read().dropna(subset=["change_type"]).drop("load_no")
+
+    @staticmethod
+    def _changes(steps: DataFrame) -> DataFrame:
+        return steps.where(~F.col("after").eqNullSafe(F.col("before"))).select(
+            "customer_id",
+            F.col(FILE_TIME).alias("file_time"),
+            F.when(F.isnull("before"), "insert").otherwise("update").alias("change_type"),
+            *(f"after.{name}" for name in CUSTOMERS.columns[1:]),
+            F.col("before.customer_state").alias("previous_state"),
         )
-        self.feed.append(changes)
-        return self.feed.read()
 
     def periods(self) -> DataFrame:
         """The published versions, each valid from its delivery until the customer's next change."""
         next_change = F.lead("file_time").over(Window.partitionBy("customer_id").orderBy("file_time"))
-        return self.feed.read().select(
+        return self.result().select(
             *CUSTOMERS.columns,
             F.col("file_time").alias("valid_from"),
             next_change.alias("valid_to"),

@@ -218,7 +218,7 @@ def gold_monthly_restatement(
 def incremental_order_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge only the new deliveries of orders into silver, instead of reading all of bronze again.
 
-    Returns the ledger: per delivery, the orders inserted, updated and left unchanged, and the table's
+    One row per delivery, with the orders inserted, updated and left unchanged, and the table's
     size afterwards. ``lost_delivery_times`` exposes stale exports that erased a known delivery time.
     """
     return OrderMerge(spark, output_folder(spark, output_dir)).load(Archive(spark, data_dir).rows(ORDERS))
@@ -227,7 +227,7 @@ def incremental_order_merge(spark: SparkSession, data_dir: str, output_dir: str
 def fail_rule_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load each new delivery of orders whole or not at all; one unreadable purchase time aborts it.
 
-    Returns the ledger: per delivery, its rows and ``violations``, whether it was ``committed`` or
+    One row per delivery, with its rows and ``violations``, whether it was ``committed`` or
     ``aborted``, the rows that it added, and the distinct orders in the table afterwards.
     """
     ledger = OrderGate(spark, output_folder(spark, output_dir)).load(Archive(spark, data_dir).rows(ORDERS))

@@ -7,19 +7,50 @@ writer at a time.
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartlake.operators.joins import touched_by
 from cartlake.storage.files import Folder
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
-_WRITE_NAME = re.compile(rf"v(\d+)-(\d+)-({_SNAPSHOT}|{_CHANGES})")
+_SNAPSHOT, _CHANGES, _AMENDMENT = "snapshot", "changes", "amendment"
+_WRITE_NAME = re.compile(rf"v(\d+)-(\d+)-({_SNAPSHOT}|{_CHANGES}|{_AMENDMENT})")
 MAX_PENDING_CHANGES = 64
 
+_BUCKET = "_bucket"
+_BUCKETS = 2**16
+_ROWS_PER_PAGE = 1_000
+# A batch that touches more buckets than this would skip too little to be worth a filter.
+MAX_LISTED_BUCKETS = 256
+
+Selection = Callable[[DataFrame], DataFrame]
+
+
+def _bucket_of(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(_BUCKETS)).cast("int")
+
+
+def with_keys_of(batch: DataFrame, key: str) -> Selection:
+    """Picks the rows with the keys of a stored batch out of a table, without shuffling the others.
+
+    If the table is clustered, which it must be by this key, a small batch reads only the pages of its buckets.
+    """
+    touched = touched_by(batch, key)
+
+    @cache
+    def in_buckets() -> str:
+        buckets = batch.select(_bucket_of(key)).distinct().take(MAX_LISTED_BUCKETS + 1)
+        # Spark would push a long IN list down as a mere range.
+        tests = " OR ".join(f"{_BUCKET} = {bucket}" for (bucket,) in buckets) or "false"
+        return tests if len(buckets) <= MAX_LISTED_BUCKETS else "true"
+
+    return lambda rows: touched(rows.where(in_buckets()) if _BUCKET in rows.columns else rows)
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer removes from joins and unions."""
@@ -49,11 +80,15 @@ class _Write(NamedTuple):
 class Table:
     """The newest snapshot in a folder plus the rows appended since.
 
-    With a declared ``schema``, a table that was never written reads as empty.
+    With a declared ``schema``, a table that was never written reads as empty. With ``cluster_by``, rows are
+    stored in order of a hash bucket of its first column, and then of all its columns; see ``with_keys_of``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str | None = None, cluster_by: Sequence[str] = ()
+    ):
         self._spark = spark
+        self._cluster_by = cluster_by
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
@@ -65,9 +100,18 @@ class Table:
         """The version that follows the last completed write, starting from 0."""
         return next((write.version + 1 for write in self._completed()), 0)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before the given version."""
-        return self._scan(self._live(before))
+    def read(self, before: int | None = None, only: Selection | None = None) -> DataFrame:
+        """The table as it is, or as it was before the given version; ``only`` picks some of its rows."""
+        return self._scan(self._live(before), only)
+
+    def relation(self) -> str:
+        """SQL for the rows that are stored now, before any folding."""
+        names = ",".join(write.name for write in self._live())
+        return parquet_relation(f"{self._folder.path}/{{{names}}}") if names else empty_relation(self.read().schema)
+
+    def is_compact(self) -> bool:
+        """Whether a single write holds the whole table."""
+        return len(self._live()) <= 1
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add rows, and return them as stored."""
@@ -83,11 +127,18 @@ class Table:
             raise FileExistsError(f"table {self._folder.path} already exists")
         return self.overwrite(rows)
 
+    def amend(self, rows: DataFrame) -> None:
+        """Add rows under the present version, so that a stream that has committed that batch can go on."""
+        self._write(rows, self.next_version() - 1, _AMENDMENT)
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace the whole content, likewise under the present version."""
+        self.overwrite(rows, self.next_version() - 1)
+
     def compact(self) -> None:
-        """Rewrite the table as one snapshot, under its present version so that its stream can go on."""
-        live = self._live()
-        if len(live) > 1:
-            self.overwrite(self.read(), live[-1].version)
+        """Rewrite the table as one snapshot."""
+        if not self.is_compact():
+            self.rewrite(self.read())
 
     def snapshot_path(self) -> str:
         """The one folder that holds the whole table, for readers that know nothing of its versions."""
@@ -112,11 +163,11 @@ class Table:
         return sorted(_Write(int(match[1]), int(match[2]), match[3]) for match in matches)
 
     def _completed(self, before: int | None = None) -> Iterator[_Write]:
-        """The last completed attempt of each version, newest first and back to a snapshot."""
+        """The last completed attempt of each version with its amendments, newest first and back to a snapshot."""
         for write in reversed(self._attempts()):
             if (before is None or write.version < before) and self._folder.has(f"{write.name}/_SUCCESS"):
                 yield write
-                before = write.version
+                before = write.version + (write.kind == _AMENDMENT)
                 if write.kind == _SNAPSHOT:
                     return
 
@@ -124,10 +175,13 @@ class Table:
         """The writes that make up the table, oldest first."""
         return sorted(self._completed(before))
 
-    def _scan(self, writes: list[_Write]) -> DataFrame:
+    def _scan(self, writes: list[_Write], only: Selection | None = None) -> DataFrame:
         if writes:
-            reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-            return reader.parquet(*map(self._path, writes))
+            reader, schema = self._spark.read, self._schema
+            if schema:
+                reader = reader.schema(StructType(list(schema)).add(_BUCKET, "integer") if self._cluster_by else schema)
+            rows = reader.parquet(*map(self._path, writes))
+            return (only(rows) if only else rows).drop(_BUCKET)
         if self._schema is None:
             raise FileNotFoundError(f"table {self._folder.path} has not been written")
         return empty_frame(self._spark, self._schema)
@@ -141,7 +195,12 @@ class Table:
             )
         attempt = max((write.attempt + 1 for write in self._attempts() if write.version == version), default=0)
         write = _Write(version, attempt, kind)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._path(write))
+        writer = rows.write
+        if self._cluster_by:
+            bucketed = rows.withColumn(_BUCKET, _bucket_of(self._cluster_by[0])).hint("rebalance", _BUCKET)
+            writer = bucketed.sortWithinPartitions(_BUCKET, *self._cluster_by).write
+            writer = writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._path(write))
         self._schema = self._schema or rows.schema
         return self._scan([write])
 
@@ -160,14 +219,15 @@ class KeyedTable(Table):
         path: str,
         fold: Callable[[DataFrame], DataFrame],
         schema: StructType | str | None = None,
+        cluster_by: Sequence[str] = (),
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, cluster_by)
         self._fold = fold
 
-    def read(self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(self, before: int | None = None, only: Selection | None = None) -> DataFrame:
         """The current rows; ``only`` picks whole keys first, so that the others are not folded."""
         live = self._live(before)
-        rows = only(self._scan(live)) if only else self._scan(live)
+        rows = self._scan(live, only)
         return self._fold(rows) if len(live) > 1 else rows
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:

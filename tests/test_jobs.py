@@ -17,7 +17,7 @@ from cartlake.plans import queries
 from cartlake.plans.batch import SILVER_TIME, BatchBranch
 from cartlake.plans.branch import GOLD_TIME
 from cartlake.plans.daily import DailyJob
-from cartlake.plans.deliveries import OrderGate, OrderMerge
+from cartlake.plans.deliveries import CustomerFeed, OrderGate, OrderMerge
 from cartlake.plans.restatement import MonthlyRestatement
 from cartlake.plans.stream import StreamBranch
 from cartlake.quality.loads import column_totals, file_totals
@@ -199,8 +199,8 @@ def test_a_delivery_that_turns_up_after_a_later_one_is_loaded_but_overwrites_not
         merged, gated = merge.load(bronze), gate.load(bronze)
 
     assert_rows(merge.orders.read().select("order_id", "order_status"), [("a", "delivered"), ("b", "shipped")])
-    assert_rows(merged, [(at("2024-03-01"), 1, 0, 0, 0, 1), (at("2024-02-01"), 1, 0, 1, 0, 2)])
-    assert_rows(gated.select("accepted_rows", "orders_after"), [(1, 1), (2, 2)])
+    assert_rows(merged, [(at("2024-02-01"), 2, 0, 0, 0, 2), (at("2024-03-01"), 0, 1, 0, 0, 2)])
+    assert_rows(gated.select("accepted_rows", "orders_after"), [(2, 2), (1, 2)])
 
 
 def test_an_aborted_delivery_names_its_rule_and_never_reaches_the_table(spark, tmp_path):
@@ -211,6 +211,25 @@ def test_an_aborted_delivery_names_its_rule_and_never_reaches_the_table(spark, t
     assert_rows(gate.orders.read().select("order_id"), [("b",)])
 
 
+def test_a_late_file_that_spoils_a_committed_delivery_takes_it_out_of_the_table(spark, tmp_path):
+    gate, spoiler = OrderGate(spark, tmp_path / "tables"), record(**order("c", purchased="n/a"), file_name="late.csv")
+    for rows in ([record(**order("a")), record(**order("b")), record("2024-03-01", **order("a"))], [spoiler]):
+        report = gate.load(Archive(spark, write_archive(tmp_path / "archive", raw_orders=rows)).rows(ORDERS))
+    assert_rows(report.drop("file_time", "broken_rule"), [(3, 1, "aborted", 0, 0), (1, 0, "committed", 1, 1)])
+    assert_rows(gate.orders.read().select("order_id"), [("a",)])
+
+
+def test_a_late_file_corrects_and_withdraws_entries_of_the_feed(spark, tmp_path):
+    feed = CustomerFeed(spark, tmp_path / "tables")
+    late = [record(customer_id="a"), record("2024-03-01", customer_id="c", file_name="second.csv")]
+    for rows in ([record("2024-03-01", customer_id="a"), record("2024-03-01", customer_id="b")], late):
+        entries = feed.load(Archive(spark, write_archive(tmp_path / "archive", raw_customers=rows)).rows(CUSTOMERS))
+    inserts = [("a", at("2024-02-01"), "insert"), ("b", at("2024-03-01"), "insert"), ("c", at("2024-03-01"), "insert")]
+    assert_rows(entries.select("customer_id", "file_time", "change_type"), inserts)
+    corrections = feed.feed.read().where("load_no = 1").select("customer_id", "change_type")
+    assert_rows(corrections, [("a", "insert"), ("a", None), ("c", "insert")])
+
+
 def test_restatement_adds_removes_and_changes_months_once(spark, tmp_path):
     months = {"same": "2024-01-05", "repriced": "2024-02-05", "moved": "2024-03-05"}
     folder = write_archive(

@@ -24,10 +24,16 @@ def by_offset(rows: list[dict]) -> list[int]:
 
 
 def by_time(rows: list[dict]) -> list[int]:
-    times = [row.get("file_time") or row["kafka_timestamp"] for row in rows]
+    times = [row.get("file_time") or row.get("kafka_timestamp") or DELIVERIES[0] for row in rows]
     return [(time >= DELIVERIES[2]) + (time >= DELIVERIES[4]) for time in times]
 
 
+def by_file(rows: list[dict]) -> list[int]:
+    """Whole files out of order, with the files of one delivery in different runs."""
+    names = sorted({row.get("file_name") or "" for row in rows})
+    return [-names.index(row.get("file_name") or "") % RUNS for row in rows]
+
+
 CASES = [
     ("stream_bronze_order_events", at_random),
     ("stream_bronze_orders_fan_in", at_random),
@@ -48,6 +54,10 @@ CASES = [
     ("fail_rule_gate", by_time),
     ("customer_change_feed", by_time),
     ("customer_history", by_time),
+    ("incremental_order_merge", by_file),
+    ("fail_rule_gate", by_file),
+    ("customer_change_feed", by_file),
+    ("customer_history", by_file),
     ("inbox_orders_ingest", at_random),
 ]
 # These flows look up tables that are fixed from their first run on.
