@@ -40,7 +40,12 @@ def decode_base64(text: str) -> bytes:
     return base64.urlsafe_b64decode(text[: len(text) - (len(text) % 4 == 1)] + "==")
 
 
-def _der_element(data: bytes, at: int, limit: int, depth: int = 0) -> tuple[str, int]:
+def decode_hex(text: str) -> bytes:
+    """Decode hexadecimal digits, likewise."""
+    return bytes.fromhex(text[: len(text) // 2 * 2])
+
+
+def _der_element(data: memoryview, at: int, limit: int, depth: int = 0) -> tuple[str, int]:
     """The layout of the element at ``at``, and its end. Nested lengths must add up exactly."""
     if at + 2 > limit or depth > _MAX_NESTING:
         raise ValueError("no room for an element")
@@ -60,8 +65,8 @@ def _der_element(data: bytes, at: int, limit: int, depth: int = 0) -> tuple[str,
     return ("({})" if tag == _SEQUENCE else "[{}]").format("".join(members)), end
 
 
-def _openssh_end(data: bytes) -> int:
-    """The end of cipher, key derivation, its options, the number of keys, the public keys and the private part."""
+def _openssh_end(data: memoryview) -> int:
+    """The end of cipher, key derivation, its options, the key count, the public key and the private part."""
 
     def skip_fields(at: int, count: int) -> int:
         for _ in range(count):
@@ -71,13 +76,15 @@ def _openssh_end(data: bytes) -> int:
         return at
 
     at = skip_fields(len(_OPENSSH_MAGIC), 3)
-    return skip_fields(at + 4, max(int.from_bytes(data[at : at + 4]), 1) + 1)
+    if int.from_bytes(data[at : at + 4]) != 1:
+        raise ValueError("a key file holds one key")
+    return skip_fields(at + 4, 2)
 
 
-def private_key_at(data: bytes) -> tuple[str, int] | None:
+def private_key_at(data: memoryview) -> tuple[str, int] | None:
     """The format and length of the private key with which ``data`` begins. Certificates and public keys are none."""
     try:
-        if data.startswith(_OPENSSH_MAGIC):
+        if data[: len(_OPENSSH_MAGIC)] == _OPENSSH_MAGIC:
             return "openssh", _openssh_end(data)
         layout, end = _der_element(data, 0, len(data))
     except ValueError:

@@ -1,14 +1,17 @@
 """Finding credentials in texts, by fixed patterns and by confirming the structure of encoded keys and tokens."""
 
+import math
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from itertools import accumulate
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from cartlake.llm.key_formats import MIN_KEY_BYTES, decode_base64, is_signed_token, private_key_at
+from cartlake.llm.key_formats import MIN_KEY_BYTES, decode_base64, decode_hex, is_signed_token, private_key_at
 from cartlake.llm.tasks import map_texts
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -21,10 +24,6 @@ _PATTERNS = {
     "access": (re.compile("(AKIA[A-Z0-9]{16,})"), 20),
     "hex": (re.compile("([0-9a-f]{24,})"), 24),
 }
-# Encoded data may be wrapped into long lines, whose breaks may be indented, or escaped as in JSON.
-_BREAK = r"(?:\s|\\[rn])++"
-_LINE = re.compile(r"\\[rn]|([A-Za-z0-9+/_-]+)")
-_ENCODED = re.compile(rf"\\[rn]|((?:[A-Za-z0-9+/_-]{{24,}}+(?:{_BREAK})?)++[A-Za-z0-9+/_-]*+)")
 _TOKEN = re.compile(r"(?<![\w-])(?=(e[wy][\w-]{14,}+)\.([\w-]*+)\.([\w-]{43,}+))", re.ASCII)
 _PADDING = re.compile("={0,2}")
 # Every finding contains a match of this, and Arrow rules out the other texts in one pass.
@@ -33,6 +32,18 @@ _ANY_CANDIDATE = _ASSIGNMENT + "|AKIA|[A-Za-z0-9+/_-]{24}"
 Span = tuple[str, int, int]
 
 
+class _Encoding(NamedTuple):
+    """Every ``characters`` of the alphabet stand for so many ``bytes``."""
+
+    alphabet: str
+    characters: int
+    bytes: int
+    decode: Callable
+
+
+_ENCODINGS = (_Encoding("[A-Za-z0-9+/_-]", 4, 3, decode_base64), _Encoding("[0-9A-Fa-f]", 2, 1, decode_hex))
+
+
 def _pattern_spans(text: str) -> Iterator[Span]:
     for kind, (pattern, least) in _PATTERNS.items():
         yield from ((kind, *match.span()) for match in pattern.finditer(text) if len(match[1]) >= least)
@@ -42,30 +53,33 @@ def _token_spans(text: str) -> Iterator[Span]:
     return (("jwt", match.start(), match.end(3)) for match in _TOKEN.finditer(text) if is_signed_token(*match.groups()))
 
 
-def _decodings(encoded: str) -> Iterator[tuple[bytes, int]]:
-    """What a candidate's characters may stand for, each with the bits that one character carries."""
-    digits = re.match("(?:[0-9A-Fa-f]{2})*+", encoded)[0]
-    yield bytes.fromhex(digits), 4
-    yield decode_base64(encoded), 6
+def _candidates(text: str, alphabet: str) -> Iterator[list[re.Match]]:
+    """The lines of each stretch of encoded data. Its line breaks may be indented, or escaped as in JSON."""
+    lines = re.compile(rf"\\[rn]|({alphabet}+)")
+    for stretch in re.finditer(rf"\\[rn]|(?:{alphabet}{{24,}}+(?:\s|\\[rn])*+)++{alphabet}*+", text):
+        if len(stretch[0]) >= MIN_KEY_BYTES:
+            yield [line for line in lines.finditer(text, *stretch.span()) if line[1]]
 
 
-def _key_spans(text: str) -> Iterator[Span]:
-    """A key's span ends where its declared length does, so a word that follows it is not taken along."""
-    for candidate in _ENCODED.finditer(text):
-        if len(candidate[1] or "") < MIN_KEY_BYTES:
-            continue
-        start = candidate.start() + 2 * candidate[1].startswith("0x")
-        lines = [line for line in _LINE.finditer(text, start, candidate.end()) if line[1]]
-        for data, bits in _decodings("".join(line[1] for line in lines)):
-            if found := private_key_at(data):
-                kind, length = found
-                places = np.concatenate([np.arange(*line.span()) for line in lines])
-                yield kind, start, _PADDING.match(text, places[(8 * length - 1) // bits] + 1).end()
+def _key_spans(text: str, encoding: _Encoding) -> Iterator[Span]:
+    """A key may begin with any line. It ends where its declared length does, so no following word is taken along."""
+    for lines in _candidates(text, encoding.alphabet):
+        encoded, offsets = "".join(line[1] for line in lines), [0, *accumulate(len(line[1]) for line in lines)]
+        alignments = [memoryview(encoding.decode(encoded[skipped:])) for skipped in range(encoding.characters)]
+        end = 0
+        for line, offset in zip(lines, offsets):
+            group, skipped = divmod(offset, encoding.characters)
+            if offset >= end and (key := private_key_at(alignments[skipped][group * encoding.bytes :])):
+                kind, length = key
+                end = offset + math.ceil(length * encoding.characters / encoding.bytes)
+                last = bisect_left(offsets, end) - 1
+                yield kind, line.start(), _PADDING.match(text, lines[last].start() + end - offsets[last]).end()
 
 
 def _spans(text: str) -> list[Span]:
     kinds = PATTERN_KINDS + CONFIRMED_KINDS
-    found = [*_pattern_spans(text), *_key_spans(text), *_token_spans(text)]
+    keys = (span for encoding in _ENCODINGS for span in _key_spans(text, encoding))
+    found = [*_pattern_spans(text), *keys, *_token_spans(text)]
     return sorted(found, key=lambda span: (span[1], kinds.index(span[0])))
 
 
