@@ -113,7 +113,8 @@ class QualityModel:
             kept = piece.filter(pa.array(scores(piece["text"]) >= threshold))
             return dict(zip(kept.column_names, kept.columns))
 
-        return map_pieces(docs, accepted, docs.schema)
+        plain = docs.toDF(*(name if name == "text" else f"c{place}" for place, name in enumerate(docs.columns)))
+        return map_pieces(plain, accepted, plain.schema).toDF(*docs.columns)
 
     def _scorer(self, docs: DataFrame):
         features, weights = self.features, docs.sparkSession.sparkContext.broadcast(self.weights)
