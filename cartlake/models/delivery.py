@@ -19,6 +19,7 @@ from cartlake.storage.scratch import materialize
 
 # A state's usual duration is pulled towards the overall one as if by this many average orders.
 PRIOR_ORDERS = 3
+# A delivery that is recorded as faster, or even before its purchase, counts as having taken this long.
 _SHORTEST_DAYS = 0.5
 _SMALLEST_ERROR = 0.05
 
@@ -41,7 +42,7 @@ def late_probabilities(silver: Silver, cutoff: datetime) -> DataFrame:
         F.month(utc_date(PURCHASED_AT)).alias("month"),
         _log_days(end_of_promised_day - F.unix_micros(PURCHASED_AT)).alias("allowed"),
         _log_days(micros_between(PURCHASED_AT, DELIVERED_AT)).alias("taken"),
-        ((F.col(DELIVERED_AT) < F.lit(cutoff)) & (F.col(DELIVERED_AT) >= F.col(PURCHASED_AT))).alias("is_past"),
+        (F.col(DELIVERED_AT) < F.lit(cutoff)).alias("is_past"),
         (F.col(PURCHASED_AT) >= F.lit(cutoff)).alias("is_new"),
     )
     orders = materialize(orders, "deliveries")

@@ -1,5 +1,6 @@
 """The freight charge of an order line, as a linear tariff on weight, volume, distance and price."""
 
+import sys
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -12,16 +13,25 @@ from cartlake.operators.joins import lookup
 from cartlake.storage.scratch import materialize
 
 _SIDES = ("product_length_cm", "product_height_cm", "product_width_cm")
-# No real parcel or charge comes near this in any unit used here.
-_IMPLAUSIBLE = 1e7
+# A line is given less weight once one of its values is this many times the 90th percentile.
+USUAL_MULTIPLE = 10
+_LARGEST = sys.float_info.max
 
 
-def _plausible(value: Column) -> Column:
-    return F.when((value >= 0) & (value < _IMPLAUSIBLE), value)
+def _measured(name: str) -> Column:
+    """A negative measure is as good as unknown."""
+    return F.when(F.col(name) >= 0, F.least(name, F.lit(_LARGEST)))
+
+
+def _bounded_influence(training: DataFrame, values: list[Column]) -> Column:
+    """Weights under which an absurd line counts as much as one of the same proportions at the edge of the usual."""
+    usual = training.agg(*(F.approx_percentile(F.when(value > 0, value), 0.9) for value in values)).first()
+    excess = (value / scale / USUAL_MULTIPLE for value, scale in zip(values, usual) if scale)
+    return F.pow(F.array_max(F.array(F.lit(1.0), *excess)), -2)
 
 
 def freight_quotes(silver: Silver, bronze_sellers: DataFrame, centroids: DataFrame, cutoff: datetime) -> DataFrame:
-    """Learn from valid charges before ``cutoff``; quote later lines and those without a valid charge."""
+    """Learn from all valid charges before ``cutoff``; quote later lines and those without a valid charge."""
     sales = silver.sales(
         "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value", "customer_id", PURCHASED_AT
     )
@@ -36,7 +46,7 @@ def freight_quotes(silver: Silver, bronze_sellers: DataFrame, centroids: DataFra
     )
     lines = materialize(lines, "lines")
 
-    training = lines.where(F.col("is_past") & (F.col("freight_value") < _IMPLAUSIBLE))
-    fit = fit_linear(training, [_plausible(F.col(name)) for name in features], F.col("freight_value"))
-    quote = F.greatest(fit.prediction, F.lit(0.0)).alias("predicted_freight")
+    training, measures, charge = lines.where("is_past"), list(map(_measured, features)), F.col("freight_value")
+    fit = fit_linear(training, measures, charge, _bounded_influence(training, [*measures, charge]))
+    quote = F.least(F.greatest(fit.prediction, F.lit(0.0)), F.lit(_LARGEST)).alias("predicted_freight")
     return lines.where(~F.col("is_past")).select("order_id", "order_item_id", "freight_value", quote)

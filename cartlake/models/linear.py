@@ -19,22 +19,25 @@ class LinearFit:
     error: float
 
 
-def fit_linear(training: DataFrame, features: Sequence[Column], label: Column) -> LinearFit:
-    """Solve the normal equations, which takes one pass. A missing feature counts as its training mean.
+def fit_linear(training: DataFrame, features: Sequence[Column], label: Column, weight: Column | float = 1) -> LinearFit:
+    """Solve the weighted normal equations, which takes one pass. A missing feature counts as its training mean.
 
     With nothing to learn from, the prediction is the mean label, or 0 without rows.
     """
     names = [f"feature_{index}" for index in range(len(features))]
-    examples = training.select(*(column.cast("double") for column in (*features, label))).toDF(*names, "label")
-    *means, mean_label, spread = examples.agg(*map(F.avg, examples.columns), F.stddev_pop("label")).first()
-    if not spread:
+    columns = (F.lit(column).cast("double") for column in (*features, label, weight))
+    examples = training.select(*columns).toDF(*names, "label", "weight")
+    averages = (f"try_divide(sum(weight * {name}), sum(nvl2({name}, weight, 0)))" for name in (*names, "label"))
+    varies = "min(label) FILTER (WHERE weight > 0) < max(label) FILTER (WHERE weight > 0)"
+    *means, mean_label, has_spread = examples.selectExpr(*averages, varies).first()
+    if not has_spread:
         return LinearFit(F.lit(mean_label or 0.0), 0.0)
 
     fill = {name: mean or 0.0 for name, mean in zip(names, means)}
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(examples.fillna(fill))
-    model = LinearRegression(solver="normal", regParam=RIDGE).fit(vectors)
+    model = LinearRegression(solver="normal", regParam=RIDGE, weightCol="weight").fit(vectors)
     terms = (
-        F.coalesce(feature.cast("double"), F.lit(fill[name])) * float(weight)
-        for name, feature, weight in zip(names, features, model.coefficients.toArray())
+        F.coalesce(feature.cast("double"), F.lit(fill[name])) * float(factor)
+        for name, feature, factor in zip(names, features, model.coefficients.toArray())
     )
     return LinearFit(sum(terms, F.lit(model.intercept)), model.summary.rootMeanSquaredError)

@@ -1,30 +1,29 @@
-"""Next-purchase suggestions from what is bought close together, smoothed towards popularity.
+"""Next-purchase suggestions from each buyer's taste for categories, smoothed towards popularity.
 
-Two products meet when a buyer's first purchases of them lie within a few steps of each other, as in
-a skip-gram model, so the meetings are linear in the purchases. Their lift is how many times more often
-they meet than by chance. A product's score for a buyer is its number of buyers, raised by its greatest
-lift with something that the buyer owns. Being a ratio, the lift needs no retuning as the catalogue
-grows. The constants come from backtests within the training period.
+A buyer is taken to pick a category, and then a product of it in proportion to that product's number of buyers.
+The chance of a category is its share of the buyer's own products, padded with some purchases of the average
+buyer. Every purchase counts, and no two are ever paired.
 
-The suggestions are the exact best by that score, although few products are ever scored for a buyer.
-To find the best n for someone who owns m products, no ranked list needs reading beyond place n + m.
+The suggestions are the exact best by that chance. Within a category, and among the categories in which a buyer
+owns nothing, products rank by popularity. To find the best n for someone who owns m products of such a list, it
+is read to place n + m, so the candidates are linear in the purchases.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.layers.silver import BUYER, PURCHASED_AT, Silver
+from cartlake.layers.silver import BUYER, CATEGORY, PURCHASED_AT, Silver
 from cartlake.operators.joins import lookup
 from cartlake.operators.keyed import top_per_key, union_all
 from cartlake.operators.sequences import Sequences, overall, sum_before
-from cartlake.session import in_parallel
+from cartlake.session import side_by_side
 from cartlake.storage.scratch import materialize
 
-MEETING_STEPS = 8
-# Added to both the seen and the expected meetings, so that one coincidence cannot make a large lift.
-PSEUDO_MEETINGS = 1
+# The purchases of the average buyer with which each history is padded; from a backtest within the training period.
+PRIOR_PURCHASES = 10
 
 
 def product_suggestions(silver: Silver, cutoff: datetime, count: int = 10) -> DataFrame:
@@ -33,91 +32,31 @@ def product_suggestions(silver: Silver, cutoff: datetime, count: int = 10) -> Da
     A buyer gets fewer than ``count`` only if no more such products exist.
     """
     sold = silver.sales("customer_id", "product_id", PURCHASED_AT).where(F.isnotnull("product_id"))
-    owned = (
-        lookup(sold.where(F.col(PURCHASED_AT) < F.lit(cutoff)), silver.buyers(), "customer_id", "inner")
-        .groupBy(BUYER, "product_id")
-        .agg(F.min(PURCHASED_AT).alias("since"))
-    )
-    owned = materialize(owned, "owned")
-    histories, chart = in_parallel(owned.sparkSession, lambda: numbered_histories(owned), lambda: popularity(owned))
-    return best_unowned(histories, chart, relations(histories, chart), count)
-
-
-def numbered_histories(owned: DataFrame) -> DataFrame:
-    """Each buyer's products with their ``step`` in order of purchase, from 0, and how many the buyer ``owns``."""
-    # Products bought at the same moment are shuffled, so that their ids do not decide which of them meet.
-    shuffled = owned.withColumn("lot", F.xxhash64(BUYER, "product_id"))
-    in_order = Sequences.by_range(shuffled, [BUYER], ["since", "lot", "product_id"])
-    numbered = in_order.with_measures(step=sum_before(F.lit(1)), owns=overall(F.sum, F.lit(1))).rows
-    return materialize(numbered.select(BUYER, "product_id", "step", "owns"), "histories")
-
-
-def popularity(owned: DataFrame) -> DataFrame:
-    """Every product's number of buyers as its ``prior`` score, and its ``place`` by that number, from 0."""
-    products = owned.groupBy("product_id").agg(F.count("*").cast("double").alias("prior"))
-    ranked = Sequences.by_range(products.withColumn("descending", -F.col("prior")), [], ["descending", "product_id"])
-    return materialize(ranked.with_measures(place=sum_before(F.lit(1))).rows.drop("descending"), "chart")
-
-
-def relations(histories: DataFrame, chart: DataFrame) -> DataFrame:
-    """The ``score`` that each related product has for an owner of ``source``."""
-    next_steps = F.explode(F.sequence(F.col("step") + 1, F.col("step") + MEETING_STEPS))
-    ahead = histories.select(BUYER, F.col("product_id").alias("source"), "owns", next_steps.alias("step"))
-    meetings = (
-        ahead.where("step < owns")
-        .join(histories.drop("owns"), [BUYER, "step"])
-        .selectExpr("stack(2, source, product_id, product_id, source) AS (source, product_id)")
-        .groupBy("source", "product_id")
-        .agg(F.count("*").cast("double").alias("met"))
-    )
-    meetings = materialize(meetings, "meetings")
+    bought = lookup(sold.where(F.col(PURCHASED_AT) < F.lit(cutoff)), silver.buyers(), "customer_id", "inner")
+    return best_unowned(materialize(silver.with_category(bought.select(BUYER, "product_id").distinct()), "owned"), count)
 
-    products = chart.join(meetings.groupBy("product_id").agg(F.sum("met").alias("all_met")), "product_id")
-    sources = products.selectExpr("product_id AS source", "all_met AS source_met")
-    pairs = lookup(meetings, sources, "source", "inner")
-    pairs = lookup(pairs, products.select("product_id", "prior", "all_met"), "product_id", "inner")
 
-    by_chance = F.col("source_met") * F.col("all_met") / meetings.agg(F.sum("met")).scalar()
-    lift = (F.col("met") + PSEUDO_MEETINGS) / (by_chance + PSEUDO_MEETINGS)
-    return pairs.where(lift > 1).select("source", "product_id", (F.col("prior") * lift).alias("score"))
-
-
-def best_unowned(histories: DataFrame, chart: DataFrame, related: DataFrame, count: int) -> DataFrame:
-    """Each buyer's ``count`` best products by prior or by relation, without those that they own."""
-    candidates = [_popular_candidates(histories, chart, count), _related_candidates(histories, related, count)]
+def best_unowned(owned: DataFrame, count: int, prior_purchases: float = PRIOR_PURCHASES) -> DataFrame:
+    """Each buyer's ``count`` likeliest products, given stored, distinct rows of buyer, product and category."""
+    anywhere, in_category = side_by_side(owned.sparkSession, lambda by: _candidates(owned, by, count), ([], [CATEGORY]))
+    # Chances are scaled, per buyer, so that a product of an unfamiliar category scores its number of buyers.
+    taste = 1 + F.col("owns") * (owned.count() / prior_purchases) / F.col("list_purchases")
+    scored = [anywhere.withColumn("score", F.col("buyers")), in_category.withColumn("score", F.col("buyers") * taste)]
     scores = (
-        union_all([*candidates, histories.select(BUYER, "product_id", "step")])
+        union_all([*scored, owned.withColumn("owned", F.lit(True))])
         .groupBy(BUYER, "product_id")
-        .agg(F.max("score").alias("score"), F.count("step").alias("owned"))
+        .agg(F.max("score").alias("score"), F.count("owned").alias("owned"))
         .where("owned = 0")
     )
     best = top_per_key(scores, [BUYER], [F.desc("score"), F.asc("product_id")], count, "suggestion_rank")
     return best.select(BUYER, "suggestion_rank", "product_id")
 
 
-def _popular_candidates(histories: DataFrame, chart: DataFrame, count: int) -> DataFrame:
-    """The top of the chart for each buyer. Every owned product adds one place, so no row yields a long list."""
-    last = F.col("step") + count
-    places = F.sequence(F.when(F.col("step") == 0, 0).otherwise(last), last)
-    wanted = histories.select(BUYER, F.explode(places).alias("place"))
-    return lookup(wanted, chart, "place", "inner").select(BUYER, "product_id", F.col("prior").alias("score"))
-
-
-def _related_candidates(histories: DataFrame, related: DataFrame, count: int) -> DataFrame:
-    """The top of each owned product's relations.
-
-    Lists are joined in pages that double in length, so a short history reads little of a best seller's
-    list, and a long history asks for few pages.
-    """
-
-    def page(place: Column) -> Column:
-        return F.floor(F.log2(place / (2 * count) + 1))
-
-    best_first = related.withColumn("descending", -F.col("score"))
-    ranked = Sequences.by_range(best_first, ["source"], ["descending", "product_id"])
-    lists = ranked.with_measures(place=sum_before(F.lit(1))).rows.withColumn("page", page(F.col("place")))
-
-    sources = histories.select(BUYER, F.col("product_id").alias("source"), (F.col("owns") + count).alias("depth"))
-    pages = sources.withColumn("page", F.explode(F.sequence(F.lit(0), page(F.col("depth") - 1))))
-    found = lookup(pages, lists, ["source", "page"], "inner")
-    return found.where("place < depth").select(BUYER, "product_id", "score")
+def _candidates(owned: DataFrame, by: Sequence[str], count: int) -> DataFrame:
+    """For each buyer, the head of each list of best sellers in which the buyer ``owns`` products."""
+    products = owned.groupBy(*by, "product_id").agg(F.count("*").alias("buyers"), (-F.count("*")).alias("descending"))
+    ranked = Sequences.by_range(products, by, ["descending", "product_id"])
+    lists = ranked.with_measures(place=sum_before(F.lit(1)), list_purchases=overall(F.sum, "buyers")).rows
+    shares = owned.groupBy(BUYER, *by).agg(F.count("*").alias("owns"))
+    wanted = shares.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("owns") + (count - 1))))
+    return lookup(wanted, lists, [*by, "place"], "inner")

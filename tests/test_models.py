@@ -4,7 +4,8 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date
-from itertools import islice, permutations
+from fractions import Fraction
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ import pytest
 from cartlake.models import category, queries, suggestions
 from cartlake.models.forecast import revenue_forecast
 from cartlake.models.segments import with_segments
-from tests.support import assert_rows, frame, record, rows_of, sql_rows, write_archive
+from tests.support import assert_rows, frame, order, record, rows_of, sql_rows, write_archive
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -51,6 +52,18 @@ def test_freight_quotes_beat_the_mean(spark, data_dir, learnable):
         assert np.abs(charged - quoted).mean() <= 0.7 * np.abs(charged - mean).mean()
 
 
+@pytest.mark.parametrize("unit", [1, 1e9])
+def test_freight_is_learned_in_any_unit_and_despite_absurd_lines(spark, tmp_path, unit):
+    lines = [(n * unit, n * unit / 10) for n in range(1, 200)] + [(1e300, 1e299), (100 * unit, None)]
+    items = [
+        record(order_id="a", order_item_id=str(n), price=str(price), freight_value=freight and str(freight))
+        for n, (price, freight) in enumerate(lines)
+    ]
+    archive = write_archive(tmp_path, raw_orders=[record(**order("a"))], raw_order_items=items)
+    [(*_, quote)] = rows_of(queries.freight_cost_model(spark, archive))
+    assert quote == pytest.approx(10 * unit, rel=0.01)
+
+
 def test_categories_are_proposed_from_those_learned(spark, data_dir, learnable):
     products = sql_rows(
         """SELECT product_id, nullif(trim(product_category_name, ' '), '') AS known, is_old AND known IS NOT NULL
@@ -128,20 +141,25 @@ def test_suggestions_are_new_to_the_buyer_and_beat_the_best_sellers(spark, data_
 def test_suggestions_are_the_exact_best_of_all_products(spark):
     rng = random.Random(8)
     owned = {f"u{n}": rng.sample(range(30), size) for n, size in enumerate([1, 1, 2, 3, 5, 12, 20, 28, 30])}
-    purchases = [(buyer, product, 0) for buyer, products in owned.items() for product in products]
-    purchases = frame(spark, purchases, "customer_unique_id string, product_id int, since int")
-    chart = suggestions.popularity(purchases)
-    prior = dict(rows_of(chart.select("product_id", "prior")))
-    # The best relations lead to products that the larger buyers own, which forces a deep look into each list.
-    related = {(a, b): prior[b] * (1 + rng.random()) for a, b in permutations(range(30), 2) if rng.random() < 0.8}
+    purchases = [(buyer, product, product % 7 % 4) for buyer, products in owned.items() for product in products]
+    buyers, of_category = Counter(row[1] for row in purchases), Counter(row[2] for row in purchases)
 
     expected = []
     for buyer, products in owned.items():
-        scores = {b: max(related.get((a, b), prior[b]) for a in products) for b in prior if b not in products}
-        best = sorted(scores, key=lambda product: (-scores[product], product))[:3]
+        own = Counter(row[2] for row in purchases if row[0] == buyer)
+        taste = {kind: own[kind] + Fraction(5 * count, len(purchases)) for kind, count in of_category.items()}
+        chances = {p: taste[kind] * buyers[p] / of_category[kind] for _, p, kind in purchases if p not in products}
+        best = sorted(chances, key=lambda product: (-chances[product], product))[:3]
         expected += [(buyer, rank, product) for rank, product in enumerate(best, 1)]
-    lists = frame(spark, [(*pair, x) for pair, x in related.items()], "source int, product_id int, score double")
-    assert_rows(suggestions.best_unowned(suggestions.numbered_histories(purchases), chart, lists, 3), expected)
+    purchases = frame(spark, purchases, "customer_unique_id string, product_id int, product_category_name int")
+    assert_rows(suggestions.best_unowned(purchases, 3, prior_purchases=5), expected)
+
+
+def test_a_buyer_of_nearly_everything_gets_the_rest(spark):
+    """Candidates that grew with the square of a history would number ten billion."""
+    columns = ("sign(id div 2) AS customer_unique_id", "id AS product_id", "id % 3 AS product_category_name")
+    best = suggestions.best_unowned(spark.range(100_000).selectExpr(*columns), 3)
+    assert_rows(best.where("customer_unique_id = 1").select("product_id"), [(0,), (1,)])
 
 
 def test_segments_are_tight_and_numbered_by_spend(spark, data_dir, learnable):
