@@ -4,7 +4,7 @@ Pairs are formed directly only in baskets of at most ``bulk_size`` members, so t
 linear in the input. Larger baskets take another route to the same result; none is cut or left out.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import having_keys, lookup
@@ -14,6 +14,8 @@ from cartlake.storage.scratch import Scratch, materialize
 
 BULK_SIZE = 64
 _TILE_SIZE = 1_000
+# A bitmap covers a block of item numbers with this many words of 64 bits.
+_BLOCK_WORDS = 16
 
 
 class Baskets:
@@ -82,17 +84,18 @@ class BasketGraph:
 
         Baskets are taken in tiers of size, the largest first, and each tier counts only the items that no
         earlier one reached. Items that lie in exactly the same baskets of a tier and above reach the
-        same others, so one of them is paired up on behalf of all. A huge basket is thus gone through
-        once per combination with its few peers, however many smaller ones there are.
+        same others, so one of them acts on behalf of all. Bulk baskets are held as bitmaps: an item
+        reaches the union of its baskets' bitmaps, and the bits are counted without a row for any pair.
         """
         tiers: list[tuple[DataFrame, DataFrame]] = []
 
-        def newly_reached(items: DataFrame, members: DataFrame) -> DataFrame:
-            pairs = _pair_up(items, members).select("item", "other").distinct()
-            for delegates, reach in tiers:
-                pairs = lookup(lookup(pairs, delegates, "item"), reach, ["delegate", "other"], "left_anti")
-                pairs = pairs.drop("delegate")
-            return pairs
+        def less_earlier(reach: DataFrame, column: str, remainder: str) -> DataFrame:
+            """Apply SQL that takes the ``earlier`` bitmap of each row's item and block out of a column."""
+            for delegates, earlier in tiers:
+                reach = lookup(lookup(reach, delegates, "item"), earlier, ["delegate", "block"])
+                reach = reach.withColumn(column, F.expr(f"if(earlier IS NULL, {column}, {remainder})"))
+                reach = reach.drop("delegate", "earlier")
+            return reach
 
         with Scratch(self.spark, "reach") as scratch:
             found = []
@@ -100,12 +103,16 @@ class BasketGraph:
                 members = self._members.where(self._tier == tier)
                 delegates = scratch.keep(_delegates(self._members.where(self._tier >= tier)))
                 acting = members.transform(having_keys(delegates.where("item = delegate"), "item"))
-                reach = scratch.keep(newly_reached(acting, members).toDF("delegate", "other"))
-                found.append(lookup(delegates, reach.groupBy("delegate").count(), "delegate", "inner"))
+                reach = less_earlier(_reach(acting, members), "words", "zip_with(words, earlier, (a, b) -> a & ~b)")
+                reach = scratch.keep(reach.toDF("delegate", "block", "earlier"))
+                bits = F.expr("sum(aggregate(earlier, 0, (bits, word) -> bits + bit_count(word))) AS count")
+                found.append(lookup(delegates, reach.groupBy("delegate").agg(bits), "delegate", "inner"))
                 tiers.append((delegates, reach))
 
             small = self._members.where(self._tier == 0)
-            found.append(newly_reached(small, small).withColumn("count", F.lit(1)))
+            pairs = _pair_up(small, small).select("item", "other").distinct()
+            pairs = pairs.select("item", *_bit_of("other"), F.lit(1).alias("count"))
+            found.append(less_earlier(pairs, "count", "if(earlier[word] & bit = 0, count, 0)"))
             # Every item has also reached itself, once.
             counts = union_all(found).groupBy("item").agg((F.sum("count") - 1).alias("neighbour_count"))
             return self._named(counts, "neighbour_count")
@@ -150,14 +157,34 @@ def _delegates(members: DataFrame) -> DataFrame:
     return lookup(items, smallest, "baskets", "inner").select("item", "delegate")
 
 
+def _bit_of(item: str) -> list[Column]:
+    """Where a numbered item lies in a bitmap."""
+    block, word = f"{item} div {64 * _BLOCK_WORDS}", f"int({item} div 64 % {_BLOCK_WORDS})"
+    return [F.expr(f"{block} AS block"), F.expr(f"{word} AS word"), F.expr(f"shiftleft(1L, int({item} % 64)) AS bit")]
+
+
+def _reach(items: DataFrame, members: DataFrame) -> DataFrame:
+    """For each ``item`` and ``block``, the ``words`` of the bitmap of all members of the item's baskets."""
+    places = range(_BLOCK_WORDS)
+    bits = members.select("basket", "size", *_bit_of("item")).groupBy("basket", "size", "block")
+    bitmaps = bits.agg(F.array(*(F.expr(f"bit_or(if(word = {i}, bit, 0L))") for i in places)).alias("words"))
+    met = _join_in_tiles(items, bitmaps, "block").groupBy("item", "block")
+    return met.agg(F.array(*(F.expr(f"bit_or(words[{i}])") for i in places)).alias("words"))
+
+
 def _pair_up(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Join members of the same basket as ``item`` and ``other``.
+    """Join members of the same basket as ``item`` and ``other``."""
+    return _join_in_tiles(left, right.select("basket", "size", F.col("item").alias("other")), "other")
+
+
+def _join_in_tiles(members: DataFrame, parts: DataFrame, part: str) -> DataFrame:
+    """Join each ``item`` with every part of its basket.
 
-    The right side of a large basket is dealt into tiles, so that no task gets it whole. Only the left
-    side is copied, once per tile.
+    The parts of a large basket are dealt into tiles, so that no task gets it whole. Only the items are
+    copied, once per tile.
     """
     tiles = F.ceil(F.col("size") / _TILE_SIZE)
-    copies = left.select("basket", "item", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"))
-    dealt = right.select("basket", F.col("item").alias("other"), F.pmod(F.xxhash64("item"), tiles).alias("tile"))
+    copies = members.select("basket", "item", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"))
+    dealt = parts.withColumn("tile", F.pmod(F.xxhash64(part), tiles)).drop("size")
     # Spark's size estimate ignores the tiling, and a broadcast would undo it.
     return copies.join(dealt.hint("merge"), ["basket", "tile"]).drop("tile")

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # 64 million bits. Ten million keys let about one in seven other rows through to the exact join.
 BITMAP_WORDS = 2**20
+# One tile of a many-to-many join pairs about this many rows of each side.
+TILE_ROWS = 1_000
 
 
 def has_key(keys: Sequence[str]) -> Column:
@@ -70,3 +72,35 @@ def sparse_lookup(rows: DataFrame, other: DataFrame, key: str, how: str = "left"
     if how == "inner":
         return joined
     return joined.unionByName(rows.join(*bitmap, "left_anti"), allowMissingColumns=True)
+
+
+def crowded_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose pairs overfill one tile, with the numbers of ``left_tiles`` and ``right_tiles`` that they need."""
+    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    sizes = sides.groupBy(*keys).agg(F.expr("count_if(is_left) AS left"), F.expr("count_if(NOT is_left) AS right"))
+    tiles = (F.ceil(F.col(side) / TILE_ROWS).alias(f"{side}_tiles") for side in ("left", "right"))
+    return sizes.where(F.col("left").cast("double") * F.col("right") > TILE_ROWS**2).select(*keys, *tiles)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], crowded: DataFrame) -> DataFrame:
+    """An inner many-to-many join that spreads the pairs of the stored ``crowded_keys`` over many tasks.
+
+    Adaptive execution cannot do that, since it goes by the size of the input and not of the output.
+    """
+    keys, tile = list(keys), [*keys, "left_tile", "right_tile"]
+    if crowded.isEmpty():
+        return left.join(right, keys)
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiled(rows: DataFrame, side: str, across: str) -> DataFrame:
+        # Numbering the copies of equal rows lets them, too, fall into different tiles, the same in every retry.
+        counted = lookup(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")), crowded, keys, "inner")
+        counted = counted.withColumn("first", F.expr(f"explode(sequence(0L, copies - 1, {TILE_ROWS}L))"))
+        own = F.pmod(F.hash(*rows.columns) + F.expr(f"first div {TILE_ROWS}"), F.col(f"{side}_tiles"))
+        placed = counted.withColumn(f"{side}_tile", own)
+        placed = placed.withColumn(f"{across}_tile", F.expr(f"explode(sequence(0L, {across}_tiles - 1))"))
+        copy = F.expr(f"explode(sequence(first, least(first + {TILE_ROWS}, copies) - 1))")
+        return placed.withColumn("copy", copy).select(*rows.columns, *tile[-2:]).repartition(partitions, *tile)
+
+    spread = tiled(left, "left", "right").join(tiled(right, "right", "left").hint("merge"), tile).drop(*tile[-2:])
+    return lookup(left, crowded, keys, "left_anti").join(right, keys).unionByName(spread)

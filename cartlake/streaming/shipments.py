@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from cartlake.datasets import KAFKA_OFFSET, KAFKA_PARTITION, KAFKA_TIMESTAMP
 from cartlake.functions.times import micros, micros_between, period_number
 from cartlake.layers.specs import STREAM_ORDER_ITEMS, STREAM_ORDERS
-from cartlake.operators.joins import touched_by
+from cartlake.operators.joins import crowded_keys, tiled_join, touched_by
 from cartlake.operators.keyed import union_all
 from cartlake.sources.topic import unpack_orders
+from cartlake.storage.scratch import Scratch
 from cartlake.storage.tables import Table
 from cartlake.streaming.runner import Flow
 
@@ -26,8 +27,8 @@ class LateShipmentFlow(Flow):
     """Joins shipping messages with order lines whose limit passed at most ``max_delay`` before.
 
     Either side may arrive first and arbitrarily late, so nothing can ever be forgotten. Both sides
-    are therefore kept in Parquet rather than in a state store, where Spark can also split a hot
-    order. Each pair is written once, by the batch that brings its second half.
+    are therefore kept in Parquet rather than in a state store, and a hot order is joined in
+    tiles. Each pair is written once, by the batch that brings its second half.
     """
 
     def __init__(self, spark: SparkSession, root: str, max_delay: timedelta = MAX_DELAY):
@@ -53,15 +54,18 @@ class LateShipmentFlow(Flow):
         first, last = (new.agg(edge("period")).scalar() for edge in (F.min, F.max))
         old = self.seen.read(before=version).where(F.col("period").between(first - 1, last + 1))
         old = old.transform(touched_by(new, "order_id"))
-        self.matches.append(self._match(new.union(old), new).union(self._match(new, old)), version)
+        sides = [(new.union(old), new), (new, old)] if version else [(new, new)]
+        with Scratch(self.spark, "crowded") as scratch:
+            self.matches.append(union_all(self._match(*pair, scratch) for pair in sides), version)
 
-    def _match(self, with_lines: DataFrame, with_shipments: DataFrame) -> DataFrame:
+    def _match(self, with_lines: DataFrame, with_shipments: DataFrame, scratch: Scratch) -> DataFrame:
         lines = with_lines.where(F.isnotnull("shipping_limit_date")).select(*_LINE, "period")
         shipments = with_shipments.where(F.isnotnull("shipped_at")).select(
             *_SHIPMENT, F.explode(F.array(F.col("period") - 1, "period")).alias("period")
         )
         delay = micros_between("shipping_limit_date", "shipped_at")
-        pairs = lines.join(shipments, ["order_id", "period"])
+        keys = ["order_id", "period"]
+        pairs = tiled_join(lines, shipments, keys, scratch.keep(crowded_keys(lines, shipments, keys)))
         return pairs.where(delay.between(1, micros(self.max_delay))).drop("period")
 
     def result(self) -> DataFrame:

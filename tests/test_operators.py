@@ -287,3 +287,11 @@ def test_a_giant_basket_is_not_gone_through_again_for_every_bulk_basket(spark):
     bulk = spark.range(200_000).selectExpr("id div 10 AS basket", "if(id % 2 = 0, id div 2, -id) AS item")
     graph = Baskets(giant.union(bulk), "basket", "item", bulk_size=8).graph()
     assert_rows(graph.neighbour_counts().groupBy("neighbour_count").count(), [(9, 100_000), (100_004, 100_000)])
+
+
+def test_bulk_baskets_that_overlap_in_part_are_never_paired_up(spark):
+    """Nearly every item lies in its own mix of sixteen baskets, so pairing them up would take billions of rows."""
+    mixes = np.random.default_rng(3).integers(1, 2**16, 30_000)
+    lines = [(basket, item) for item, mix in enumerate(mixes.tolist()) for basket in range(16) if mix >> basket & 1]
+    graph = Baskets(frame(spark, lines, "basket int, item int"), "basket", "item").graph()
+    assert_rows(graph.neighbour_counts(), enumerate(int(np.count_nonzero(mixes & mix)) - 1 for mix in mixes))
