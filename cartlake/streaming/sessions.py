@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 from cartlake.functions.times import micros, micros_between
 from cartlake.layers.silver import PURCHASED_AT
 from cartlake.layers.specs import STREAM_ORDERS
-from cartlake.operators.joins import lookup, touched_by
-from cartlake.operators.keyed import newest_group
+from cartlake.operators.joins import lookup
+from cartlake.operators.keyed import latest_per_key, union_all
 from cartlake.operators.spans import START, with_span_start
 from cartlake.sources.topic import unpack_orders
-from cartlake.storage.tables import KeyedTable, Table
+from cartlake.storage.scratch import Scratch
+from cartlake.storage.tables import KeyedTable, Table, with_keys_of
 from cartlake.streaming.runner import Flow
 
 SESSION_GAP = timedelta(minutes=30)
 
 _PURCHASES = f"customer_id string, order_id string, {PURCHASED_AT} timestamp"
 _SESSIONS = "customer_id string, session_start timestamp, session_end timestamp, order_count bigint, batch_id bigint"
+_SESSION = ["customer_id", "session_start"]
 
 
 def shopping_sessions(purchases: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -33,36 +35,40 @@ def shopping_sessions(purchases: DataFrame, gap: timedelta = SESSION_GAP) -> Dat
 class SessionFlow(Flow):
     """Keeps every customer's sessions current as messages arrive, in any order.
 
-    A batch regroups a customer's purchases only from the first session that its messages can reach.
+    A batch reads only its customers' buckets, regroups their purchases from the first session that its messages
+    can reach, and writes the sessions that changed. One without an ``order_count`` has been absorbed by another.
     """
 
     def __init__(self, spark: SparkSession, root: str, gap: timedelta = SESSION_GAP):
         super().__init__(spark, root)
         self.gap = gap
-        self.purchases = Table(spark, f"{root}/purchases", _PURCHASES)
-        self.sessions = KeyedTable(spark, f"{root}/sessions", _last_statement, _SESSIONS)
+        self.purchases = Table(spark, f"{root}/purchases", _PURCHASES, cluster_by=["customer_id"])
+        self.sessions = KeyedTable(spark, f"{root}/sessions", _standing, _SESSIONS, cluster_by=["customer_id"])
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return STREAM_ORDERS.accepted(unpack_orders(messages)).select("customer_id", "order_id", PURCHASED_AT)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         arrived = self.purchases.append(batch.distinct(), version)
-        touched = arrived.groupBy("customer_id").agg(F.min(PURCHASED_AT).alias("earliest_news"))
-        of_touched = touched_by(touched, "customer_id")
-
-        stored = lookup(self.sessions.read(before=version, only=of_touched), touched, "customer_id", "inner")
-        settled = stored.where(micros_between("session_end", "earliest_news") > micros(self.gap))
-        settled_until = settled.groupBy("customer_id").agg(F.max("session_end").alias("settled_until"))
-        earlier = lookup(of_touched(self.purchases.read(before=version)), settled_until, "customer_id")
-        reopened = earlier.where(F.isnull("settled_until") | (F.col(PURCHASED_AT) > F.col("settled_until")))
-
-        regrouped = shopping_sessions(arrived.unionByName(reopened.drop("settled_until")), self.gap)
-        restated = regrouped.unionByName(settled.select(*regrouped.columns))
-        self.sessions.upsert(restated.withColumn("batch_id", F.lit(version).cast("bigint")), version)
+        with Scratch(self.spark, "sessions") as scratch:
+            changes = self._changes(arrived, version, scratch) if version else shopping_sessions(arrived, self.gap)
+            self.sessions.upsert(changes.withColumn("batch_id", F.lit(version).cast("bigint")), version)
+
+    def _changes(self, arrived: DataFrame, version: int, scratch: Scratch) -> DataFrame:
+        of_touched = with_keys_of(arrived, "customer_id")
+        touched = arrived.groupBy("customer_id").agg(F.min(PURCHASED_AT).alias("since"))
+        stored = lookup(self.sessions.read(version, of_touched), touched, "customer_id", "inner")
+        reached = scratch.keep(stored.where(micros_between("session_end", "since") <= micros(self.gap)))
+
+        starts = touched.union(reached.select(*_SESSION)).groupBy("customer_id").agg(F.min("since").alias("since"))
+        purchases = lookup(self.purchases.read(only=of_touched), starts, "customer_id", "inner")
+        regrouped = scratch.keep(shopping_sessions(purchases.where(F.col(PURCHASED_AT) >= F.col("since")), self.gap))
+        absorbed = reached.select(*_SESSION).join(regrouped, _SESSION, "left_anti")
+        return union_all([regrouped.join(reached, regrouped.columns, "left_anti"), absorbed])
 
     def result(self) -> DataFrame:
         return self.sessions.read().drop("batch_id")
 
 
-def _last_statement(sessions: DataFrame) -> DataFrame:
-    return newest_group(sessions, ["customer_id"], "batch_id")
+def _standing(sessions: DataFrame) -> DataFrame:
+    return latest_per_key(sessions, _SESSION, ["batch_id"]).dropna(subset=["order_count"])

@@ -2,19 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlake.datasets import KAFKA_OFFSET, KAFKA_PARTITION, KAFKA_TIMESTAMP
 from cartlake.functions.times import micros
 from cartlake.layers.specs import STREAM_ORDERS
-from cartlake.operators.joins import touched_by
 from cartlake.operators.keyed import newest_group, union_all
 from cartlake.operators.spans import END, START, merge_spans
 from cartlake.session import in_parallel
 from cartlake.sources.topic import unpack_orders
 from cartlake.storage.scratch import Scratch
-from cartlake.storage.tables import KeyedTable, Table
+from cartlake.storage.tables import KeyedTable, Table, with_keys_of
 from cartlake.streaming.runner import Flow
 
 OPEN_STATUSES = ("processing", "approved", "invoiced", "shipped")
@@ -31,14 +30,16 @@ class StalledOrderFlow(Flow):
     The state of an order is its spans of activity. The clock is the newest message time of the
     whole topic, so an alert is raised without another message of the order. Each batch restates
     the alerts of the orders that it mentions or that have just run out of time; a late message
-    that fills a silence takes its alert back.
+    that fills a silence takes its alert back. ``timers`` lists, in order of time, when the spans of open
+    orders ended, so that finding those that ran out reads only that stretch.
     """
 
     def __init__(self, spark: SparkSession, root: str, patience: timedelta = PATIENCE):
         super().__init__(spark, root)
         self.patience = patience
-        self.activity = KeyedTable(spark, f"{root}/activity", self._merge, _ACTIVITY)
-        self.alerts = KeyedTable(spark, f"{root}/alerts", _last_statement, _ALERTS)
+        self.activity = KeyedTable(spark, f"{root}/activity", self._merge, _ACTIVITY, cluster_by=["order_id"])
+        self.alerts = KeyedTable(spark, f"{root}/alerts", _last_statement, _ALERTS, cluster_by=["order_id"])
+        self.timers = Table(spark, f"{root}/timers", f"order_id string, {END} timestamp")
         self.clock = Table(spark, f"{root}/clock", "deadline bigint")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -57,24 +58,31 @@ class StalledOrderFlow(Flow):
             arrived = scratch.keep(self._merge(batch))
             new_deadlines = arrived.select(F.unix_micros(END) - micros(self.patience))
             deadlines = self.clock.read(before=version).union(new_deadlines)
+            spans = arrived.where(F.isnotnull("order_id"))
+            timers = spans.where(_is_open()).select("order_id", END).sortWithinPartitions(END)
             in_parallel(
                 self.spark,
-                lambda: self.activity.upsert(arrived.where(F.isnotnull("order_id")), version),
+                lambda: self.activity.upsert(spans, version),
+                lambda: self.timers.append(timers, version),
                 lambda: self.clock.overwrite(deadlines.agg(F.max("deadline").alias("deadline")), version),
             )
-            self.alerts.upsert(self._restated_alerts(arrived.select("order_id"), version), version)
+            self.alerts.upsert(self._restated_alerts(spans.select("order_id"), version), version)
+
+    def _deadline(self, before: int) -> Column:
+        """The end of a span that has just run out. As a literal, it reaches the scan."""
+        deadline = self.clock.read(before).first()
+        return F.timestamp_micros(F.lit(deadline and deadline[0]).cast("bigint"))
 
     def _restated_alerts(self, mentioned: DataFrame, version: int) -> DataFrame:
         """All alerts of the mentioned orders, and of those whose time ran out with this batch."""
-        overdue = F.unix_micros(END) < self.clock.read().scalar()
-        newly_overdue = overdue & (F.unix_micros(END) >= self.clock.read(before=version).scalar())
-        expired = self.activity.read(before=version, only=lambda spans: spans.where(newly_overdue))
-        affected = touched_by(mentioned.union(expired.select("order_id")), "order_id")
+        overdue = F.col(END) < self._deadline(version + 1)
+        expired = self.timers.read(before=version).where(overdue & (F.col(END) >= self._deadline(version)))
+        affected = with_keys_of(mentioned.union(expired.select("order_id")), "order_id")
 
         raised = (
             self.activity.read(only=affected if version else None)
             .withColumn("resumed_at", F.lead(START).over(Window.partitionBy("order_id").orderBy(START)))
-            .where(F.col("last_message.order_status").isin(*OPEN_STATUSES) & (F.isnotnull("resumed_at") | overdue))
+            .where(_is_open() & (F.isnotnull("resumed_at") | overdue))
             .select("order_id", F.col(END).alias("silent_since"), "last_message.order_status", "resumed_at")
         )
         # A row with nothing but the id supersedes the old alerts of an order that no longer has any.
@@ -85,5 +93,9 @@ class StalledOrderFlow(Flow):
         return self.alerts.read().dropna(subset=["silent_since"]).drop("batch_id")
 
 
+def _is_open() -> Column:
+    return F.col("last_message.order_status").isin(*OPEN_STATUSES)
+
+
 def _last_statement(alerts: DataFrame) -> DataFrame:
     return newest_group(alerts, ["order_id"], "batch_id")
