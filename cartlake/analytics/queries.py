@@ -3,6 +3,8 @@
 Unless a report says otherwise, it works on the latest valid version of every order, item, payment,
 customer and product, and revenue is the price, without freight, of the items of delivered orders.
 A buyer is a person, who may hold several accounts. Days and months are those of UTC.
+
+A report that is given ``silver``, such as the stored tables of a job, reads that instead of rebuilding it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,17 +20,13 @@ from cartlake.datasets import (
     ORDERS,
     SELLERS,
 )
-from cartlake.layers.silver import Silver
+from cartlake.layers.silver import Silver, archived_silver
 from cartlake.session import side_by_side
 from cartlake.sources.archive import Archive
 from cartlake.storage.scratch import output_folder
 from cartlake.storage.tables import Table
 
 
-def _silver(spark: SparkSession, data_dir: str) -> Silver:
-    return Silver.from_archive(Archive(spark, data_dir))
-
-
 def _store(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     return Table(rows.sparkSession, f"{output_folder(rows.sparkSession, output_dir)}/{name}").overwrite(rows)
 
@@ -62,156 +60,160 @@ def daily_status_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.daily_status_counts(history.status_history(Archive(spark, data_dir).messages()))
 
 
-def order_fact_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def order_fact_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, silver: Silver | None = None
+) -> DataFrame:
     """Store one wide row per order of any status, so that dashboards need no joins.
 
     A row holds the order's buyer and state, its item totals, its payment totals and the type of its
     largest payment. Totals are 0 for an order without items or payments.
     """
-    return _store(orders.order_facts(_silver(spark, data_dir)), output_dir, "order_facts")
+    return _store(orders.order_facts(silver or archived_silver(spark, data_dir)), output_dir, "order_facts")
 
 
-def order_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_payment_reconciliation(spark: SparkSession, data_dir: str, silver: Silver | None = None) -> DataFrame:
     """List, for the finance team, the orders whose payments do not match goods plus freight.
 
     Amounts are whole cents, and a difference of one cent is tolerated. The ``verdict`` is ``unpaid``,
     ``unbilled``, ``overpaid`` or ``underpaid``. The order's status plays no role.
     """
-    return orders.payment_mismatches(_silver(spark, data_dir))
+    return orders.payment_mismatches(silver or archived_silver(spark, data_dir))
 
 
-def installment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+def installment_schedule(spark: SparkSession, data_dir: str, silver: Silver | None = None) -> DataFrame:
     """Show the cash to expect, by spreading the payments of delivered orders over their installments.
 
     One row per ``due_month`` and payment type. The first installment is due in the month of purchase;
     a plan of fewer than 1 or more than 60 installments is taken as a single one.
     """
-    return orders.installments_due(_silver(spark, data_dir))
+    return orders.installments_due(silver or archived_silver(spark, data_dir))
 
 
-def region_revenue_as_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_revenue_as_of_purchase(spark: SparkSession, data_dir: str, silver: Silver | None = None) -> DataFrame:
     """Revenue by the state on record at purchase, which stays put when a customer moves.
 
     One row per state. ``moved_items`` counts the items that the gold table by region, which goes by
     the current address, books under another state.
     """
-    return revenue.revenue_by_state_at_purchase(_silver(spark, data_dir), Archive(spark, data_dir).rows(CUSTOMERS))
+    customers = Archive(spark, data_dir).rows(CUSTOMERS)
+    return revenue.revenue_by_state_at_purchase(silver or archived_silver(spark, data_dir), customers)
 
 
-def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_cube(spark: SparkSession, data_dir: str, silver: Silver | None = None) -> DataFrame:
     """Revenue, items and distinct orders by category, state and month, with every subtotal.
 
     Order counts cannot be added up by a dashboard, so all eight groupings are delivered. A dimension
     that is summed over is null and sets a bit of ``rollup_level``: 4 category, 2 state, 1 month.
     """
-    return revenue.cube(_silver(spark, data_dir))
+    return revenue.cube(silver or archived_silver(spark, data_dir))
 
 
-def category_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_monthly_growth(spark: SparkSession, data_dir: str, silver: Silver | None = None) -> DataFrame:
     """Follow each category's revenue from month to month, under its translated name.
 
     One row per category and month with sales, beside the calendar month before and the total so far.
     ``growth_factor`` is null after a month without sales.
     """
-    return revenue.monthly_growth(_silver(spark, data_dir), Archive(spark, data_dir).rows(CATEGORY_NAMES))
+    names = Archive(spark, data_dir).rows(CATEGORY_NAMES)
+    return revenue.monthly_growth(silver or archived_silver(spark, data_dir), names)
 
 
-def category_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_top_products(spark: SparkSession, data_dir: str, silver: Silver | None = None) -> DataFrame:
     """The five best-earning products of each category, and how much the category depends on each.
 
     Equal revenues rank by product id. ``category_share`` is measured against all the category's products.
     """
-    return products.top_products(_silver(spark, data_dir))
+    return products.top_products(silver or archived_silver(spark, data_dir))
 
 
-def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_abc_classes(spark: SparkSession, data_dir: str, silver: Silver | None = None) -> DataFrame:
     """Class all sold products as A, B or C by revenue, to decide which deserve stock and attention.
 
     One row per product, with its overall rank and the ``cumulative_share`` of revenue down to it.
     Class A makes the first 80 percent, B the next 15 and C the rest.
     """
-    return products.abc_classes(_silver(spark, data_dir))
+    return products.abc_classes(silver or archived_silver(spark, data_dir))
 
 
-def item_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_price_outliers(spark: SparkSession, data_dir: str, silver: Silver | None = None) -> DataFrame:
     """Catch mistyped prices, which are positive and so pass the quality rules.
 
     One row per order line priced at over four times (``high``) or under a quarter of (``low``) its
     product's exact median. Products with fewer than five lines have no usual price and are skipped.
     """
-    return products.price_outliers(_silver(spark, data_dir))
+    return products.price_outliers(silver or archived_silver(spark, data_dir))
 
 
-def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_pair_affinity(spark: SparkSession, data_dir: str, silver: Silver | None = None) -> DataFrame:
     """Find candidates for bundles: the pairs of products that share at least three orders.
 
     ``lift`` says how many times more often a pair occurs than if the two sold independently. Orders
     of every size and status count.
     """
-    return products.pair_affinity(_silver(spark, data_dir))
+    return products.pair_affinity(silver or archived_silver(spark, data_dir))
 
 
-def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_copurchase_rank(spark: SparkSession, data_dir: str, silver: Silver | None = None) -> DataFrame:
     """Rank products by how much they pull others into the basket.
 
     One row per product that ever shared an order, with its number of distinct companions and its
     PageRank after ten iterations. A link weighs the orders that two products share; scores add up to 1.
     """
-    return products.copurchase_rank(_silver(spark, data_dir))
+    return products.copurchase_rank(silver or archived_silver(spark, data_dir))
 
 
-def frequent_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_category_sets(spark: SparkSession, data_dir: str, silver: Silver | None = None) -> DataFrame:
     """Find every combination of categories that is often bought in one order.
 
     Often means in at least five orders and in one of every 500. A row names its ``categories`` in
     ascending order, joined by ``|``. Items of unknown products are ignored.
     """
-    return products.frequent_category_sets(_silver(spark, data_dir))
+    return products.frequent_category_sets(silver or archived_silver(spark, data_dir))
 
 
-def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def buyer_cohort_retention(spark: SparkSession, data_dir: str, silver: Silver | None = None) -> DataFrame:
     """Show whether buyers come back, by the month of their first delivered order.
 
     One row per ``cohort_month`` and ``months_since`` with orders. ``retention`` is the share of the
     cohort that bought in that month.
     """
-    return buyers.cohort_retention(_silver(spark, data_dir))
+    return buyers.cohort_retention(silver or archived_silver(spark, data_dir))
 
 
-def buyer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def buyer_rfm_scores(spark: SparkSession, data_dir: str, silver: Silver | None = None) -> DataFrame:
     """Score every buyer on recency, frequency and spend, to pick the audience of a campaign.
 
     Each score is the buyer's fifth among all buyers, 5 being the best; equal values score equally.
     Recency is counted back from the last day on which anybody bought.
     """
-    return buyers.rfm_scores(buyers.buyer_measures(_silver(spark, data_dir)))
+    return buyers.rfm_scores(buyers.buyer_measures(silver or archived_silver(spark, data_dir)))
 
 
-def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_identity_clusters(spark: SparkSession, data_dir: str, silver: Silver | None = None) -> DataFrame:
     """Find the accounts that belong together because they share a person id or a valid e-mail address.
 
     Links are followed through chains of any length. One row per account, with the smallest account of
     its cluster as ``cluster_id``, and the ``cluster_size``.
     """
-    return buyers.identity_clusters(_silver(spark, data_dir))
+    return buyers.identity_clusters(silver or archived_silver(spark, data_dir))
 
 
-def delivery_performance_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_performance_by_state(spark: SparkSession, data_dir: str, silver: Silver | None = None) -> DataFrame:
     """Show where parcels are slow or late.
 
     One row per customer state, with the orders that arrived after the promised day, and the mean, exact
     median and 90th percentile of the days from purchase to arrival.
     """
-    return logistics.delivery_performance(_silver(spark, data_dir))
+    return logistics.delivery_performance(silver or archived_silver(spark, data_dir))
 
 
-def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_scorecard(spark: SparkSession, data_dir: str, silver: Silver | None = None) -> DataFrame:
     """Set each seller's revenue beside its late deliveries and review scores.
 
     An order counts once for every seller that has an item in it, and brings its latest valid review.
     """
-    archive = Archive(spark, data_dir)
-    return logistics.seller_scorecard(Silver.from_archive(archive), archive.rows(SELLERS), archive.rows(ORDER_REVIEWS))
+    archive, silver = Archive(spark, data_dir), silver or archived_silver(spark, data_dir)
+    return logistics.seller_scorecard(silver, archive.rows(SELLERS), archive.rows(ORDER_REVIEWS))
 
 
 def zip_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,34 +224,36 @@ def zip_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistics.zip_centroids(Archive(spark, data_dir).rows(GEOLOCATION))
 
 
-def freight_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def freight_by_distance(spark: SparkSession, data_dir: str, silver: Silver | None = None) -> DataFrame:
     """Show how freight charges grow with the distance between seller and customer.
 
     One row per band of 250 km, and a null band for items with an unknown place. ``freight_ratio`` is
     freight per unit of price. Items without a valid charge are left out.
     """
-    archive, silver = Archive(spark, data_dir), _silver(spark, data_dir)
+    archive, silver = Archive(spark, data_dir), silver or archived_silver(spark, data_dir)
     sales = silver.sales("seller_id", "customer_id", "price", "freight_value")
     shipped = logistics.with_distance(sales, silver, archive.rows(SELLERS), zip_centroids(spark, data_dir))
     return logistics.freight_by_band(shipped)
 
 
-def approx_distinct_buyers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_distinct_buyers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, silver: Silver | None = None
+) -> DataFrame:
     """Estimate the distinct buying accounts by category and month, from sketches that can be merged.
 
     A HyperLogLog sketch per category and month is stored. The totals per category, per month and
     overall, whose other dimensions are null, are read from those sketches without touching the sales.
     """
-    sketches = _store(summaries.buyer_sketches(_silver(spark, data_dir)), output_dir, "buyer_sketches")
-    return summaries.roll_up_buyers(sketches)
+    sketches = summaries.buyer_sketches(silver or archived_silver(spark, data_dir))
+    return summaries.roll_up_buyers(_store(sketches, output_dir, "buyer_sketches"))
 
 
-def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_price_quantiles(spark: SparkSession, data_dir: str, silver: Silver | None = None) -> DataFrame:
     """Estimate each category's price range, without sorting its order lines.
 
     ``p50``, ``p90`` and ``p99`` are prices that occur, within 0.1 percent of the true rank.
     """
-    return summaries.price_quantiles(_silver(spark, data_dir))
+    return summaries.price_quantiles(silver or archived_silver(spark, data_dir))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:

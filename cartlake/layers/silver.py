@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.datasets import CUSTOMERS, FILE_TIME, ORDER_ITEMS, ORDER_PAYMENTS, ORDERS, PRODUCTS, Dataset
@@ -131,6 +131,11 @@ class Silver:
         return lookup(self.read(details, ["order_id", *own]), orders, "order_id", "inner").select(*columns)
 
 
+def archived_silver(spark: SparkSession, data_dir: str) -> Silver:
+    """Silver as computed from the archive in a folder."""
+    return Silver.from_archive(Archive(spark, data_dir))
+
+
 def _subtotals(amounts: Sequence[str]) -> list[Column]:
     return [F.count("*").alias("item_count"), *(subtotal(amount).alias(amount) for amount in amounts)]
 

@@ -1,6 +1,7 @@
 """The models, trained and applied over an archive folder.
 
 Each learns only from before its ``cutoff``, so what it returns can be compared with what followed.
+A model that is given ``silver``, such as the stored tables of a job, reads that instead of rebuilding it.
 """
 
 from datetime import UTC, datetime
@@ -11,7 +12,7 @@ from cartlake.analytics.buyers import buyer_measures
 from cartlake.analytics.logistics import zip_centroids
 from cartlake.analytics.revenue import category_months
 from cartlake.datasets import GEOLOCATION, PRODUCTS, SELLERS
-from cartlake.layers.silver import Silver
+from cartlake.layers.silver import Silver, archived_silver
 from cartlake.models.category import category_proposals
 from cartlake.models.delivery import late_probabilities
 from cartlake.models.forecast import revenue_forecast
@@ -24,16 +25,20 @@ TRAINING_CUTOFF = datetime(2024, 7, 1, tzinfo=UTC)
 NEW_PRODUCTS_SINCE = datetime(2024, 1, 1, tzinfo=UTC)
 
 
-def late_delivery_model(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+def late_delivery_model(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF, silver: Silver | None = None
+) -> DataFrame:
     """Score, from what is known at checkout, how likely an order is to miss its promised day.
 
     One row per delivered order purchased since the cutoff, with its ``late_probability`` beside
     whether it ``is_late`` in fact.
     """
-    return late_probabilities(Silver.from_archive(Archive(spark, data_dir)), cutoff)
+    return late_probabilities(silver or archived_silver(spark, data_dir), cutoff)
 
 
-def freight_cost_model(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+def freight_cost_model(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF, silver: Silver | None = None
+) -> DataFrame:
     """Quote the freight of an order line from its parcel, its price and the distance that it travels.
 
     One row per sold line that was purchased since the cutoff or whose charge is missing or negative,
@@ -41,7 +46,7 @@ def freight_cost_model(spark: SparkSession, data_dir: str, cutoff: datetime = TR
     """
     archive = Archive(spark, data_dir)
     centroids = zip_centroids(archive.rows(GEOLOCATION))
-    return freight_quotes(Silver.from_archive(archive), archive.rows(SELLERS), centroids, cutoff)
+    return freight_quotes(silver or archived_silver(spark, data_dir), archive.rows(SELLERS), centroids, cutoff)
 
 
 def product_category_model(spark: SparkSession, data_dir: str, cutoff: datetime = NEW_PRODUCTS_SINCE) -> DataFrame:
@@ -53,26 +58,30 @@ def product_category_model(spark: SparkSession, data_dir: str, cutoff: datetime
     return category_proposals(Archive(spark, data_dir).rows(PRODUCTS), cutoff)
 
 
-def category_revenue_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+def category_revenue_forecast(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF, silver: Silver | None = None
+) -> DataFrame:
     """Forecast each category's delivered revenue for three months, starting with the cutoff's.
 
     Three rows per category that had sold by then, with ``forecast_revenue`` beside ``actual_revenue``.
     """
     first_month = cutoff.astimezone(UTC).date().replace(day=1)
-    return revenue_forecast(category_months(Silver.from_archive(Archive(spark, data_dir))), first_month)
+    return revenue_forecast(category_months(silver or archived_silver(spark, data_dir)), first_month)
 
 
-def buyer_product_suggestions(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+def buyer_product_suggestions(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF, silver: Silver | None = None
+) -> DataFrame:
     """Suggest to every buyer ten products that they have not bought, best first.
 
-    Best sellers are ranked up where other buyers bought them close to this buyer's products.
+    Best sellers are ranked up in the categories from which this buyer has bought.
     """
-    return product_suggestions(Silver.from_archive(Archive(spark, data_dir)), cutoff)
+    return product_suggestions(silver or archived_silver(spark, data_dir), cutoff)
 
 
-def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def buyer_segments(spark: SparkSession, data_dir: str, silver: Silver | None = None) -> DataFrame:
     """Group buyers into five segments of similar recency, frequency and spend.
 
     One row per buyer with those three measures. Segment 1 spends least on average and segment 5 most.
     """
-    return with_segments(buyer_measures(Silver.from_archive(Archive(spark, data_dir))))
+    return with_segments(buyer_measures(silver or archived_silver(spark, data_dir)))
