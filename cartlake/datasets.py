@@ -12,6 +12,9 @@ KAFKA_TIMESTAMP = "_kafka_timestamp"
 KAFKA_OFFSET = "_kafka_offset"
 KAFKA_PARTITION = "_kafka_partition"
 PAYLOAD = "_payload"
+RECORD_NO = "_record_no"
+# A map from the name of each column that a file has and its dataset lacks to the value in that column.
+UNDECLARED = "_undeclared"
 
 
 def text_schema(columns: Iterable[str]) -> StructType:

@@ -1,10 +1,11 @@
 """Bronze rows: the input as it came, with a record of where it came from."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StringType, StructType
 
 from cartlake.datasets import (
     FILE_TIME,
@@ -15,13 +16,16 @@ from cartlake.datasets import (
     ORDERS,
     PAYLOAD,
     SOURCE_FILE,
+    UNDECLARED,
     Dataset,
 )
+from cartlake.functions.times import utc_date
 from cartlake.operators.keyed import union_all
 from cartlake.sources.archive import Archive
 from cartlake.sources.topic import unpack_orders
 
 ARRIVAL_TIME = "arrival_time"
+ORIGIN = "struct<file: string, fields: array<string>, partition: bigint, offset: bigint>"
 
 # A function from a dataset to its bronze rows, such as ``Branch.bronze`` or ``Archive.rows``.
 Bronze = Callable[[Dataset], DataFrame]
@@ -33,7 +37,7 @@ def bronze_schema(dataset: Dataset, with_messages: bool = False) -> StructType:
     if with_messages:
         schema.add(PAYLOAD, "binary").add(KAFKA_TIMESTAMP, "timestamp")
         schema.add(KAFKA_OFFSET, "long").add(KAFKA_PARTITION, "long")
-    return schema.add(INGESTION_TIME, "timestamp")
+    return schema.add(UNDECLARED, MapType(StringType(), StringType())).add(INGESTION_TIME, "timestamp")
 
 
 def with_ingestion_time(rows: DataFrame) -> DataFrame:
@@ -41,6 +45,26 @@ def with_ingestion_time(rows: DataFrame) -> DataFrame:
     return rows.withColumn(INGESTION_TIME, F.current_timestamp())
 
 
+def as_bronze(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Stamped rows with every column of a bronze table; those that their source lacks are null."""
+    stamped = with_ingestion_time(rows)
+    absent = {field.name: f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema}
+    return stamped.selectExpr(*(name if name in stamped.columns else null for name, null in absent.items()))
+
+
+def landed_on(days: Collection[date]) -> Column:
+    """Whether a row came from a file that landed on one of these UTC days; never null."""
+    return utc_date(FILE_TIME).isin(*days).eqNullSafe(True)
+
+
+def row_origin(
+    file: Column | None = None, fields: Column | None = None, partition: Column | None = None, offset: Column | None = None
+) -> Column:
+    """What identifies a raw row: its file with all its fields, or its place in the topic."""
+    parts = F.struct(*map(F.lit, (file, fields, partition, offset)))
+    return parts.cast(ORIGIN)
+
+
 def arrival_time(bronze: DataFrame) -> Column:
     """When each row reached the marketplace: its message's time or its file's."""
     times = [name for name in (KAFKA_TIMESTAMP, FILE_TIME) if name in bronze.columns]

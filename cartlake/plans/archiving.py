@@ -1,14 +1,20 @@
 """Keeping the archive up to date from the live sources, so that queries and backfills have all input."""
 
-from pyspark.sql import DataFrame
-
 from cartlake.datasets import ALL_DATASETS
 from cartlake.session import side_by_side
-from cartlake.sources.archive import MESSAGES, UPLOADS, Archive, records_table, with_archive_names
-from cartlake.sources.base import FileSource, TopicSource
+from cartlake.sources.archive import (
+    ERASURE_REQUESTS,
+    MESSAGES,
+    REPAIRS,
+    UPLOADS,
+    Archive,
+    records_table,
+    with_archive_names,
+)
+from cartlake.sources.base import Feed, FileSource, TopicSource
 from cartlake.sources.inbox import InboxFolder
 from cartlake.storage.files import Folder
-from cartlake.streaming.runner import run_available
+from cartlake.streaming.bronze import AppendFlow
 
 
 def update_archive(
@@ -18,17 +24,17 @@ def update_archive(
 
     Without a topic or an inbox, their tables stay empty.
     """
-    for table in (MESSAGES, UPLOADS):
+    for table in (MESSAGES, UPLOADS, REPAIRS, ERASURE_REQUESTS):
         Folder(archive.spark, archive.path(table)).create()
-    streams = {records_table(dataset): files.row_stream(dataset) for dataset in ALL_DATASETS}
+    feeds = {records_table(dataset): files.feed(dataset) for dataset in ALL_DATASETS}
     if topic:
-        streams[MESSAGES] = topic.message_stream()
+        feeds[MESSAGES] = Feed(topic.message_stream())
     if inbox:
-        streams[UPLOADS] = inbox.upload_stream()
+        feeds[UPLOADS] = Feed(inbox.upload_stream())
 
-    def append(entry: tuple[str, DataFrame]) -> tuple[str, int]:
-        table, rows = entry
-        writer = with_archive_names(rows).writeStream.format("parquet").option("path", archive.path(table))
-        return table, run_available(archive.spark, writer, f"{archive.folder}/checkpoints/{table}")
+    def append(table: str) -> int:
+        stream, records = feeds[table]
+        flow = AppendFlow(archive.spark, f"{archive.folder}/flows/{table}", archive.path(table))
+        return flow.run(Feed(stream, lambda batch: with_archive_names(records(batch))))
 
-    return dict(side_by_side(archive.spark, append, streams.items()))
+    return dict(zip(feeds, side_by_side(archive.spark, append, feeds)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.datasets import ALL_DATASETS, CORE_DATASETS, Dataset
-from cartlake.layers.bronze import bronze_schema, with_ingestion_time
+from cartlake.layers.bronze import as_bronze, bronze_schema
 from cartlake.layers.specs import BATCH_SPECS
 from cartlake.operators.keyed import latest_per_key, upsert_replace
 from cartlake.plans.branch import Branch
@@ -43,16 +43,18 @@ class BatchBranch(Branch):
         """
         loads = Folder(self.spark, f"{self.root}/bronze/_loads")
         number = len(loads.names())
-        side_by_side(
-            self.spark,
-            lambda dataset: self.bronze_table(dataset).append(with_ingestion_time(files.rows(dataset)), number),
-            datasets,
-        )
+
+        def append(dataset: Dataset) -> None:
+            self.bronze_table(dataset).append(as_bronze(files.rows(dataset), bronze_schema(dataset)), number)
+
+        side_by_side(self.spark, append, datasets)
         loads.mark(f"load-{number}")
+        self.name_tables("bronze", datasets)
 
     def build_silver(self, datasets: Sequence[Dataset] = CORE_DATASETS) -> None:
         """Clean bronze down to one row per key, then create each silver table or merge into it."""
         side_by_side(self.spark, self._merge_silver, datasets)
+        self.name_tables("silver", datasets)
 
     def _merge_silver(self, dataset: Dataset) -> None:
         spec, table = BATCH_SPECS[dataset], self.silver_table(dataset)
@@ -78,6 +80,12 @@ class BatchBranch(Branch):
     def silver(self, dataset: Dataset) -> DataFrame:
         return self.silver_table(dataset).read().select(*BATCH_SPECS[dataset].published_columns)
 
+    def relation(self, layer: str, dataset: Dataset) -> str:
+        return (self.bronze_table if layer == "bronze" else self.silver_table)(dataset).relation()
+
+    def table_name(self, layer: str, name: str) -> str:
+        return f"{self.database}_{layer}.{name}"
+
     def obsolete_paths(self) -> list[str]:
         tables = [*map(self.bronze_table, ALL_DATASETS), *map(self.silver_table, CORE_DATASETS)]
         return [path for table in tables for path in table.obsolete_paths()] + super().obsolete_paths()

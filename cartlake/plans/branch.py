@@ -1,6 +1,7 @@
 """What the batch and the streaming branch share: the gold step and access to stored tables."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,13 +29,17 @@ def publish_gold(table: Table, rows: DataFrame) -> DataFrame:
 
 
 class Branch(ABC):
-    """Bronze, silver and gold tables under ``root``. Each layer reads only the stored layer before it."""
+    """Bronze, silver and gold tables under ``root``. Each layer reads only the stored layer before it.
+
+    With a ``database``, every step ends by pointing lasting views in the session's catalog at what it wrote.
+    """
 
     bronze_datasets: tuple[Dataset, ...] = CORE_DATASETS
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = str(root)
+        self.database = database
 
     @abstractmethod
     def bronze(self, dataset: Dataset) -> DataFrame:
@@ -44,6 +49,44 @@ class Branch(ABC):
     def silver(self, dataset: Dataset) -> DataFrame:
         """The published columns of a stored silver table."""
 
+    @abstractmethod
+    def relation(self, layer: str, dataset: Dataset) -> str:
+        """SQL for a stored bronze or silver table."""
+
+    @abstractmethod
+    def table_name(self, layer: str, name: str) -> str:
+        """The lasting name of a table, in a database whose name begins with ``database``."""
+
+    def name_tables(self, layer: str, members: Iterable[Dataset | GoldSpec]) -> None:
+        """Point the lasting names of some tables at what they hold now."""
+
+        def point(member: Dataset | GoldSpec) -> None:
+            is_gold = layer == "gold"
+            rows = gold_table(self.spark, self.root, member).relation() if is_gold else self.relation(layer, member)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.table_name(layer, member.name)} AS SELECT * FROM {rows}")
+
+        if self.database:
+            database = self.table_name(layer, "").rpartition(".")[0]
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+            side_by_side(self.spark, point, members)
+
+    def layers(self) -> dict[str, tuple[Dataset | GoldSpec, ...]]:
+        """The tables of each layer."""
+        return {"bronze": self.bronze_datasets, "silver": CORE_DATASETS, "gold": GOLD_SPECS}
+
+    def named_counts(self) -> DataFrame:
+        """Every table's ``row_count``, and gold's sum of counts, as a reader of its lasting name sees them."""
+
+        def counted(layer: str, member: Dataset | GoldSpec) -> str:
+            name, total = self.table_name(layer, member.name), "bigint(NULL)"
+            if layer == "gold":
+                total = f"coalesce(sum({member.count}), 0)"
+            return f"SELECT '{layer}', '{member.name}', '{name}', count(*), {total} FROM {name}"
+
+        selects = (counted(layer, member) for layer, members in self.layers().items() for member in members)
+        columns = ("layer", "dataset", "table_name", "row_count", "gold_count")
+        return self.spark.sql(" UNION ALL ".join(selects)).toDF(*columns)
+
     def gold(self, spec: GoldSpec) -> DataFrame:
         """A stored gold table."""
         return gold_table(self.spark, self.root, spec).read()
@@ -61,6 +104,7 @@ class Branch(ABC):
                 lambda spec: publish_gold(gold_table(self.spark, self.root, spec), spec.build(silver)),
                 GOLD_SPECS,
             )
+        self.name_tables("gold", GOLD_SPECS)
 
     def gold_overview(self) -> DataFrame:
         """The rows of all four gold tables together."""
@@ -68,16 +112,11 @@ class Branch(ABC):
 
     def tables(self) -> dict[tuple[str, str], DataFrame]:
         """Every table by layer and name, as it stands now. Tables that no run has reached are left out."""
-        layers = (
-            ("bronze", self.bronze, self.bronze_datasets),
-            ("silver", self.silver, CORE_DATASETS),
-            ("gold", self.gold, GOLD_SPECS),
-        )
-        found = {}
-        for layer, read, members in layers:
+        readers, found = {"bronze": self.bronze, "silver": self.silver, "gold": self.gold}, {}
+        for layer, members in self.layers().items():
             for member in members:
                 with suppress(FileNotFoundError):
-                    found[layer, member.name] = read(member)
+                    found[layer, member.name] = readers[layer](member)
         return found
 
     def row_counts(self) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cartlake.operators.keyed import union_all
 from cartlake.plans.batch import BatchBranch
+from cartlake.plans.branch import Branch
 from cartlake.plans.stream import StreamBranch
 from cartlake.session import in_parallel
 from cartlake.sources.base import FileSource, TopicSource
@@ -23,12 +24,19 @@ _log = logging.getLogger(__name__)
 
 
 class DailyJob:
-    """Both branches under one output folder; ``keep`` and ``strict`` are those of ``StreamBranch``."""
-
-    def __init__(self, spark: SparkSession, output_dir: str, keep: str = "latest", strict: bool = False):
+    """Both branches under one output folder; the options are those of ``StreamBranch``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        keep: str = "latest",
+        strict: bool = False,
+        database: str | None = None,
+    ):
         self.spark = spark
-        self.batch = BatchBranch(spark, f"{output_dir}/batch")
-        self.stream = StreamBranch(spark, f"{output_dir}/stream", keep, strict)
+        self.batch = BatchBranch(spark, f"{output_dir}/batch", database)
+        self.stream = StreamBranch(spark, f"{output_dir}/stream", keep, strict, database)
         self.branches = {"batch": self.batch, "stream": self.stream}
 
     def run(self, files: FileSource, topic: TopicSource | None = None, tasks: Collection[str] = TASKS) -> None:
@@ -61,9 +69,15 @@ class DailyJob:
 
     def row_counts(self) -> DataFrame:
         """``branch``, ``layer``, ``dataset`` and ``row_count`` of the stored tables; 32 after a whole run."""
-        return union_all(
-            branch.row_counts().select(F.lit(name).alias("branch"), "*") for name, branch in self.branches.items()
-        )
+        return self._of_both(Branch.row_counts)
+
+    def named_counts(self) -> DataFrame:
+        """The same, read through the tables' lasting names."""
+        return self._of_both(Branch.named_counts)
+
+    def _of_both(self, report: Callable[[Branch], DataFrame]) -> DataFrame:
+        parts = side_by_side(self.spark, report, self.branches.values())
+        return union_all(part.select(F.lit(name).alias("branch"), "*") for name, part in zip(self.branches, parts))
 
     def obsolete_paths(self) -> list[str]:
         """The folders of both branches that a retention job may delete."""

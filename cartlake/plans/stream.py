@@ -1,26 +1,31 @@
 """The streaming branch: take what is new in the topic and the files through bronze and silver to gold."""
 
-import re
+import logging
 from collections.abc import Sequence
 from copy import copy
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.datasets import CORE_DATASETS, ORDERS, Dataset
+from cartlake.datasets import CORE_DATASETS, CUSTOMERS, KAFKA_TIMESTAMP, ORDERS, Dataset
+from cartlake.layers.bronze import landed_on
 from cartlake.layers.silver import is_delivered
-from cartlake.layers.specs import STREAM_SPECS
+from cartlake.layers.specs import HAS_PURCHASE_TIME, STREAM_ORDERS, STREAM_SPECS
+from cartlake.operators.expectations import ExpectationFailed
 from cartlake.operators.keyed import union_all
 from cartlake.plans.branch import Branch
+from cartlake.plans.deliveries import CustomerFeed
+from cartlake.plans.suppression import SuppressionList
 from cartlake.session import side_by_side
 from cartlake.sources.base import FileSource, TopicSource
-from cartlake.storage.files import Folder
-from cartlake.streaming.bronze import BronzeStream
+from cartlake.storage.files import Folder, Generations
+from cartlake.streaming.bronze import FILE_FLOW, TOPIC_FLOW, BronzeStream
 from cartlake.streaming.silver import CheckedFlow, FirstArrivalFlow, LatestVersionFlow
 
 FLOWS = {"latest": LatestVersionFlow, "first": FirstArrivalFlow}
-_GENERATION = re.compile(r"generation-(\d+)")
-_PUBLISHED = "_PUBLISHED"
+
+_log = logging.getLogger(__name__)
 
 
 class StreamBranch(Branch):
@@ -29,71 +34,148 @@ class StreamBranch(Branch):
     ``keep`` chooses whether silver holds the ``latest`` or the ``first`` version of each key;
     changing it takes a refresh. ``strict`` stops an update at a row that breaks a fail rule.
 
-    Everything lives in a numbered generation of ``folder``. A full refresh builds the next
-    generation and publishes it last, so readers see the old tables until the new ones are whole.
+    The tables live in a numbered generation of ``folder``. A full refresh builds the next generation and
+    publishes it last, so readers see the old tables until the new ones are whole. The tables of customers have
+    generations of their own within it, one for each erasure. Erased ids and withdrawn deliveries are recorded
+    outside all generations.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keep: str = "latest", strict: bool = False):
+    def __init__(
+        self, spark: SparkSession, folder: str, keep: str = "latest", strict: bool = False, database: str | None = None
+    ):
         if keep not in FLOWS:
             raise ValueError(f"keep must be one of {list(FLOWS)}")
-        self._folder = Folder(spark, folder)
+        self._generations = Generations(spark, folder)
+        self._withdrawals = Folder(spark, f"{folder}/withdrawn")
+        self._unpublished_customers: str | None = None
         self._keep = keep
         self._strict = strict
-        super().__init__(spark, f"{self._folder.path}/generation-{self._published()}")
+        self.erased = SuppressionList(spark, f"{folder}/erased")
+        super().__init__(spark, self._generations.current(), database)
 
-    def update(self, files: FileSource, topic: TopicSource | None = None) -> dict[str, int]:
-        """Take all new input and rebuild gold. Returns the source rows read per dataset."""
+    def update(self, files: FileSource | None, topic: TopicSource | None = None) -> dict[str, int]:
+        """Take all new input and rebuild gold. Returns the new bronze rows per dataset."""
         rows_read = self.update_silver(files, topic)
-        side_by_side(self.spark, lambda dataset: self.silver_flow(dataset).compact(), CORE_DATASETS)
         self.build_gold()
         return rows_read
 
-    def update_bronze(self, files: FileSource, topic: TopicSource | None = None) -> None:
+    def update_bronze(self, files: FileSource | None, topic: TopicSource | None = None) -> None:
         """Take all new input as far as bronze."""
-        side_by_side(self.spark, lambda dataset: self.bronze_stream(dataset).ingest(files, topic), CORE_DATASETS)
+        side_by_side(self.spark, lambda dataset: self._ingest(dataset, files, topic), CORE_DATASETS)
+        self.name_tables("bronze", CORE_DATASETS)
 
     def update_silver(
-        self, files: FileSource, topic: TopicSource | None = None, datasets: Sequence[Dataset] = CORE_DATASETS
+        self, files: FileSource | None, topic: TopicSource | None = None, datasets: Sequence[Dataset] = CORE_DATASETS
     ) -> dict[str, int]:
         """Take all new input as far as silver, at a cost that follows the new input alone."""
-        built_with = self._built_with()
-        if built_with is None:
-            Folder(self.spark, self.root).mark(f"_KEEPS_{self._keep}")
-        elif built_with != self._keep:
-            raise ValueError(f"these tables keep the {built_with} version of each key; refresh to change that")
-
-        def advance(dataset: Dataset) -> tuple[str, int]:
-            bronze = self.bronze_stream(dataset)
-            rows_read = bronze.ingest(files, topic)
-            self.silver_flow(dataset).run(bronze.read_stream())
-            return dataset.name, rows_read
+        appended = self._advance(files, topic, datasets)
+        return {dataset.name: sum(by_flow.values()) for dataset, by_flow in zip(datasets, appended)}
 
-        return dict(side_by_side(self.spark, advance, datasets))
-
-    def update_orders(self, files: FileSource, topic: TopicSource | None = None) -> DataFrame:
+    def update_orders(self, files: FileSource | None, topic: TopicSource | None = None) -> DataFrame:
         """Take only the new orders as far as silver, which is cheap enough to do every few minutes.
 
         Returns one row with the ``rows_read``, and the stored ``bronze_rows``, ``silver_rows`` and
         ``delivered_orders`` afterwards.
         """
         rows_read = self.update_silver(files, topic, [ORDERS])[ORDERS.name]
-        return self.silver(ORDERS).agg(
-            F.lit(rows_read).cast("bigint").alias("rows_read"),
-            F.lit(self.bronze(ORDERS).count()).cast("bigint").alias("bronze_rows"),
-            F.count("*").alias("silver_rows"),
-            F.count_if(is_delivered()).alias("delivered_orders"),
-        )
+        return self._order_sizes(rows_read=rows_read, bronze_rows=self.bronze(ORDERS).count())
+
+    def update_order_flows(self, files: FileSource | None, topic: TopicSource | None = None) -> DataFrame:
+        """Like ``update_orders``, with a row for each ``flow``, paused or not.
+
+        It has the flow's ``rows_appended``, all its ``bronze_rows``, and the ``silver_rows`` that came from it.
+        """
+        [appended] = self._advance(files, topic, [ORDERS])
+        flow = F.when(F.isnull(KAFKA_TIMESTAMP), FILE_FLOW).otherwise(TOPIC_FLOW)
+        stored = [dict(table.groupBy(flow).count().collect()) for table in (self.bronze(ORDERS), self.silver(ORDERS))]
+        rows = [(name, *(counts.get(name, 0) for counts in (appended, *stored))) for name in (FILE_FLOW, TOPIC_FLOW)]
+        return self.spark.createDataFrame(rows, "flow string, rows_appended long, bronze_rows long, silver_rows long")
+
+    def try_orders(self, files: FileSource | None, topic: TopicSource | None = None) -> DataFrame:
+        """Like ``update_orders``, but a strict update that fails is logged and has the ``outcome`` aborted.
+
+        The row also tells the ``batch_rows`` that silver had yet to commit, and their ``violations`` of the fail rule.
+        """
+        checked = self.silver_flow(ORDERS).metrics.read().where(F.col("rule_name") == HAS_PURCHASE_TIME.name)
+        passed, failed = checked.agg(F.zeroifnull(F.sum("passed")), F.zeroifnull(F.sum("failed"))).first()
+        outcome = "committed"
+        try:
+            self.update_silver(files, topic, [ORDERS])
+        except ExpectationFailed as refusal:
+            _log.warning("the update of orders was aborted: %s", refusal)
+            outcome = "aborted"
+        bronze = STREAM_ORDERS.clean(self.bronze(ORDERS))
+        rows, broken = bronze.agg(F.count("*"), F.count_if(HAS_PURCHASE_TIME.broken)).first()
+        sizes = self._order_sizes(batch_rows=rows - passed - failed, violations=broken - failed, bronze_rows=rows)
+        return sizes.select(F.lit(outcome).alias("outcome"), "*")
 
     def refresh(self, files: FileSource, topic: TopicSource | None = None) -> dict[str, int]:
         """Replace every table by reading all sources from their beginning; later updates go on from there."""
-        name = f"generation-{max(self._generations(), default=0) + 1}"
-        successor = copy(self)
-        successor.root = f"{self._folder.path}/{name}"
-        rows_read = successor.update(files, topic)
-        self._folder.mark(f"{name}/{_PUBLISHED}")
+        successor = self._successor()
+        successor.root = self._generations.following()
+        rows_read = successor.update_silver(files, topic)
+        successor._take_over(self, CORE_DATASETS)
+        self._generations.publish(successor.root)
         self.root = successor.root
+        self._name_all()
         return rows_read
 
+    def catch_up(self, dataset: Dataset) -> CheckedFlow:
+        """Take what bronze already holds into silver, and return the flow that did."""
+        bronze, flow = self.bronze_stream(dataset), self.silver_flow(dataset)
+        bronze.flow(FILE_FLOW).finish()
+        flow.advance(self.not_withdrawn(bronze.read_stream()))
+        return flow
+
+    def correctable_flow(self, dataset: Dataset) -> LatestVersionFlow:
+        """A silver flow that has caught up, so that its tables may be changed between two batches."""
+        if self.built_with() != "latest":
+            raise ValueError("only tables that keep the latest version of each key can be corrected")
+        return self.catch_up(dataset)
+
+    def repair(self, dataset: Dataset, fixes: DataFrame) -> bool:
+        """Release the quarantined rows that ``fixes`` mend, unless they were withdrawn or erased; true if any was."""
+
+        def admit(rows: DataFrame) -> DataFrame:
+            return self.not_withdrawn(self.erased.admit(rows) if dataset == CUSTOMERS else rows)
+
+        changed = self.correctable_flow(dataset).repair(fixes, admit)
+        self.name_tables("silver", [dataset])
+        return changed
+
+    def record_withdrawal(self, day: date) -> None:
+        """Keep the files that landed on a UTC day from entering silver from now on."""
+        if not self._withdrawals.has(day.isoformat()):
+            self._withdrawals.mark(day.isoformat())
+
+    def not_withdrawn(self, rows: DataFrame) -> DataFrame:
+        """The bronze rows that belong to no withdrawn delivery."""
+        days = [date.fromisoformat(name) for name in self._withdrawals.names()]
+        return rows.where(~landed_on(days)) if days else rows
+
+    def purge_customers(self) -> None:
+        """Rebuild the tables of customers without those who are ``erased``, and remove the old files.
+
+        Only folders that this run created are removed. The others are logged, and are among the ``obsolete_paths``.
+        """
+        stored = self.bronze(CUSTOMERS)
+        remaining = self.erased.admit(stored)
+        if remaining.count() < stored.count():
+            generations, successor = self._customer_generations(self.root), self._successor()
+            successor._unpublished_customers = generations.following()
+            Folder(self.spark, successor._unpublished_customers).claim()
+            successor.bronze_stream(CUSTOMERS).create(remaining)
+            successor.catch_up(CUSTOMERS)
+            successor._take_over(self, [CUSTOMERS])
+            generations.publish(successor._unpublished_customers)
+            self._name_all()
+
+        roots = [root for root in self._generations.all() if root != self.root]
+        outdated = [path for root in roots for path in self._customer_generations(root).all()]
+        for path in outdated + self._customer_generations(self.root).replaced():
+            if not Folder(self.spark, path).remove_if_claimed():
+                _log.warning("erased customers stay in %s until that folder is deleted", path)
+
     def rule_totals(self) -> DataFrame:
         """The passed and failed counts of every rule, summed over all batches so far."""
         metrics = union_all(
@@ -106,12 +188,17 @@ class StreamBranch(Branch):
 
     def bronze_stream(self, dataset: Dataset) -> BronzeStream:
         """A dataset's bronze table with its read positions."""
-        return BronzeStream(self.spark, f"{self.root}/bronze/{dataset.name}", dataset)
+        name = f"bronze/{dataset.name}"
+        return BronzeStream(self.spark, f"{self.root}/{name}", dataset, f"{self._home(dataset)}/{name}/table")
 
     def silver_flow(self, dataset: Dataset) -> CheckedFlow:
         """A dataset's silver flow, which also holds its rule counts and rejected rows."""
-        flow = FLOWS[self._built_with() or self._keep]
-        return flow(self.spark, f"{self.root}/silver/{dataset.name}", STREAM_SPECS[dataset], self._strict)
+        flow = FLOWS[self.built_with() or self._keep]
+        return flow(self.spark, f"{self._home(dataset)}/silver/{dataset.name}", STREAM_SPECS[dataset], self._strict)
+
+    def customer_feed(self) -> CustomerFeed:
+        """A change feed to load from this branch's bronze. Erasures and refreshes rebuild it along with the rest."""
+        return CustomerFeed(self.spark, f"{self._home(CUSTOMERS)}/changes")
 
     def bronze(self, dataset: Dataset) -> DataFrame:
         return self.bronze_stream(dataset).read()
@@ -119,22 +206,74 @@ class StreamBranch(Branch):
     def silver(self, dataset: Dataset) -> DataFrame:
         return self.silver_flow(dataset).result()
 
+    def relation(self, layer: str, dataset: Dataset) -> str:
+        return (self.bronze_stream if layer == "bronze" else self.silver_flow)(dataset).relation()
+
+    def table_name(self, layer: str, name: str) -> str:
+        return f"{self.database}_stream.{layer}_{name}"
+
     def obsolete_paths(self) -> list[str]:
-        published = self._published()
-        replaced = [f"{self._folder.path}/generation-{n}" for n in self._generations() if n < published]
+        replaced = self._generations.replaced() + self._customer_generations(self.root).replaced()
         versions = [path for dataset in CORE_DATASETS for path in self.silver_flow(dataset).table.obsolete_paths()]
         return replaced + versions + super().obsolete_paths()
 
-    def _built_with(self) -> str | None:
+    def built_with(self) -> str | None:
         """The ``keep`` with which this generation's silver tables were begun, if they were."""
-        markers = Folder(self.spark, self.root).names()
-        return next((keep for keep in FLOWS if f"_KEEPS_{keep}" in markers), None)
+        root = Folder(self.spark, self.root)
+        return next((keep for keep in FLOWS if root.has(f"_KEEPS_{keep}")), None)
+
+    def _ingest(self, dataset: Dataset, files: FileSource | None, topic: TopicSource | None) -> dict[str, int]:
+        if dataset != CUSTOMERS:
+            return self.bronze_stream(dataset).ingest(files, topic)
+        Folder(self.spark, self._home(CUSTOMERS)).claim()
+        return self.bronze_stream(CUSTOMERS).ingest(files, admit=self.erased.admit)
+
+    def _advance(
+        self, files: FileSource | None, topic: TopicSource | None, datasets: Sequence[Dataset]
+    ) -> list[dict[str, int]]:
+        built_with = self.built_with()
+        if built_with is None:
+            Folder(self.spark, self.root).mark(f"_KEEPS_{self._keep}")
+        elif built_with != self._keep:
+            raise ValueError(f"these tables keep the {built_with} version of each key; refresh to change that")
+
+        def advance(dataset: Dataset) -> dict[str, int]:
+            appended = self._ingest(dataset, files, topic)
+            self.name_tables("bronze", [dataset])
+            self.catch_up(dataset)
+            self.name_tables("silver", [dataset])
+            return appended
+
+        return side_by_side(self.spark, advance, datasets)
+
+    def _order_sizes(self, **counts: int) -> DataFrame:
+        known = (F.lit(count).cast("bigint").alias(name) for name, count in counts.items())
+        sizes = F.count("*").alias("silver_rows"), F.count_if(is_delivered()).alias("delivered_orders")
+        return self.silver(ORDERS).agg(*known, *sizes)
+
+    def _successor(self) -> "StreamBranch":
+        """A copy to build new tables with, which leaves the lasting names alone."""
+        successor = copy(self)
+        successor.database = None
+        return successor
+
+    def _take_over(self, old: "StreamBranch", datasets: Sequence[Dataset]) -> None:
+        """Repeat the old tables' repairs and change feed on freshly built silver, and build gold."""
+        for dataset in datasets if old.built_with() == self.built_with() == "latest" else ():
+            if (flow := old.silver_flow(dataset)).repaired.exists():
+                self.repair(dataset, flow.fixes())
+        if old.customer_feed().ledger.exists():
+            self.customer_feed().load(self.bronze(CUSTOMERS))
+        self.build_gold()
+
+    def _name_all(self) -> None:
+        side_by_side(self.spark, lambda layer: self.name_tables(*layer), self.layers().items())
 
-    def _published(self) -> int:
-        """The newest generation that a refresh has completed; 0 before the first refresh."""
-        return next((n for n in self._generations() if self._folder.has(f"generation-{n}/{_PUBLISHED}")), 0)
+    def _customer_generations(self, root: str) -> Generations:
+        return Generations(self.spark, f"{root}/customers")
 
-    def _generations(self) -> list[int]:
-        """The numbers of all generations ever begun, newest first."""
-        matches = filter(None, map(_GENERATION.fullmatch, self._folder.names()))
-        return sorted((int(match[1]) for match in matches), reverse=True)
+    def _home(self, dataset: Dataset) -> str:
+        """The folder of a dataset's rows. Everything about customers is in one, which an erasure replaces."""
+        if dataset != CUSTOMERS:
+            return self.root
+        return self._unpublished_customers or self._customer_generations(self.root).current()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.datasets import SOURCE_FILE, Dataset
+from cartlake.datasets import RECORD_NO, SOURCE_FILE, UNDECLARED, Dataset
 from cartlake.layers.bronze import with_ingestion_time
 from cartlake.sources.inbox import upload_records
 from cartlake.storage.tables import Table
@@ -23,3 +23,15 @@ class UploadLoad:
             uploads = uploads.join(loaded, "file_name", "left_anti")
         self.bronze.append(with_ingestion_time(upload_records(uploads, self.dataset)))
         return self.bronze.read()
+
+    def undeclared_fields(self) -> DataFrame:
+        """One row per stored record and column of its file that the dataset does not declare."""
+        order_id = F.col("order_id") if "order_id" in self.dataset.columns else F.col(UNDECLARED)["order_id"]
+        return self.bronze.read().select("*", F.explode(UNDECLARED)).select(
+            F.lit(self.dataset.name).alias("dataset"),
+            F.col(SOURCE_FILE).alias("file_name"),
+            F.col(RECORD_NO).alias("record_no"),
+            F.col("key").alias("column_name"),
+            order_id.alias("order_id"),
+            F.col("value").alias("column_value"),
+        )

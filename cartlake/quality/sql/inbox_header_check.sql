@@ -1,20 +1,9 @@
-WITH declared (dataset, expected) AS (VALUES
-    ('orders', ['order_id', 'customer_id', 'order_status', 'order_purchase_timestamp', 'order_approved_at',
-                'order_delivered_carrier_date', 'order_delivered_customer_date', 'order_estimated_delivery_date']),
-    ('customers', ['customer_id', 'customer_unique_id', 'customer_zip_code_prefix', 'customer_city', 'customer_state',
-                   'customer_email']),
-    ('order_items', ['order_id', 'order_item_id', 'product_id', 'seller_id', 'shipping_limit_date', 'price',
-                     'freight_value']),
-    ('order_payments', ['order_id', 'payment_sequential', 'payment_type', 'payment_installments', 'payment_value']),
-    ('products', ['product_id', 'product_category_name', 'product_name_lenght', 'product_description_lenght',
-                  'product_photos_qty', 'product_weight_g', 'product_length_cm', 'product_height_cm',
-                  'product_width_cm'])
-), classed AS (
+WITH classed AS (
     SELECT file_name, dataset, expected, lines[1] AS head,
            CASE WHEN dataset IS NULL THEN 'ignored' WHEN head IS NULL THEN 'empty' WHEN head = expected THEN 'ok'
                 WHEN list_sort(head) = list_sort(expected) THEN 'reordered' ELSE 'drifted' END AS verdict
     FROM upload_lines
-    LEFT JOIN declared ON ends_with(file_name, dataset || '_dataset.csv')
+    LEFT JOIN declared_columns ON ends_with(file_name, dataset || '_dataset.csv')
 )
 SELECT file_name, dataset, verdict,
        CASE WHEN verdict NOT IN ('ignored', 'empty') THEN

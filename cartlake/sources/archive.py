@@ -8,14 +8,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlake.datasets import FILE_TIME, KAFKA_OFFSET, KAFKA_PARTITION, KAFKA_TIMESTAMP, PAYLOAD, SOURCE_FILE, Dataset
+from cartlake.sources.base import Feed
 from cartlake.storage.files import Folder
-from cartlake.storage.tables import empty_relation, parquet_relation
+from cartlake.storage.tables import folder_relation
 
 MESSAGES = "order_events"
 UPLOADS = "inbox_files"
+REPAIRS = "row_repairs"
+ERASURE_REQUESTS = "erasure_requests"
 
 _MESSAGE_SCHEMA = "kafka_value binary, kafka_timestamp timestamp, kafka_offset bigint, kafka_partition bigint"
 _UPLOAD_SCHEMA = "file_name string, file_time timestamp, file_text string"
+_REPAIR_SCHEMA = """repair_id bigint, dataset string, file_name string, kafka_partition bigint, kafka_offset bigint,
+    rejected_fields array<string>, repaired_fields array<string>, repaired_at timestamp"""
+_REQUEST_SCHEMA = "request_id bigint, customer_unique_id string, requested_at timestamp"
 _ARCHIVE_NAMES = {
     SOURCE_FILE: "file_name",
     FILE_TIME: "file_time",
@@ -47,7 +53,8 @@ class Archive:
 
     ``raw_<dataset>.parquet`` holds the CSV records with ``file_name`` and ``file_time``,
     ``order_events.parquet`` the messages of the order topic and ``inbox_files.parquet`` the hand
-    uploads. The archive can stand in for both the landing folder and the broker.
+    uploads. Clerks' tools add ``row_repairs.parquet`` and ``erasure_requests.parquet``.
+    The archive can stand in for both the landing folder and the broker.
     """
 
     spark: SparkSession
@@ -70,6 +77,10 @@ class Archive:
         """The records of a dataset as a stream that picks up new Parquet files."""
         return self._records(dataset, streaming=True)
 
+    def feed(self, dataset: Dataset) -> Feed:
+        """The same stream, for a bronze table."""
+        return Feed(self.row_stream(dataset))
+
     def messages(self) -> DataFrame:
         """Every message of the order topic."""
         return self._messages(streaming=False)
@@ -82,6 +93,14 @@ class Archive:
         """The hand-uploaded files, one per row."""
         return self._load(UPLOADS, _UPLOAD_SCHEMA, "file_time", streaming=False)
 
+    def repairs(self) -> DataFrame:
+        """The corrected fields that clerks entered for rejected rows."""
+        return self._load(REPAIRS, _REPAIR_SCHEMA, "repaired_at", streaming=False)
+
+    def erasure_requests(self) -> DataFrame:
+        """The people who asked for their accounts to be removed."""
+        return self._load(ERASURE_REQUESTS, _REQUEST_SCHEMA, "requested_at", streaming=False)
+
     def create(self, dataset: Dataset, rows: DataFrame) -> None:
         """Write a dataset's table from rows shaped like those of ``rows``; fails if it exists."""
         records = with_archive_names(rows.select(*dataset.columns, SOURCE_FILE, FILE_TIME))
@@ -89,15 +108,11 @@ class Archive:
 
     def records_relation(self, dataset: Dataset) -> str:
         """SQL for a dataset's whole table, under the archive's own column names."""
-        return self._relation(records_table(dataset), _record_schema(dataset))
+        return folder_relation(self.spark, self.path(records_table(dataset)), _record_schema(dataset))
 
     def messages_relation(self) -> str:
         """SQL for the whole table of messages, likewise."""
-        return self._relation(MESSAGES, StructType.fromDDL(_MESSAGE_SCHEMA))
-
-    def _relation(self, table: str, schema: StructType) -> str:
-        has_files = any(not name.startswith(("_", ".")) for name in Folder(self.spark, self.path(table)).names())
-        return parquet_relation(self.path(table)) if has_files else empty_relation(schema)
+        return folder_relation(self.spark, self.path(MESSAGES), StructType.fromDDL(_MESSAGE_SCHEMA))
 
     def _records(self, dataset: Dataset, streaming: bool) -> DataFrame:
         records = self._load(records_table(dataset), _record_schema(dataset), "file_time", streaming)

@@ -1,18 +1,26 @@
 """What the jobs expect of their sources, so that live feeds and the archive are interchangeable."""
 
-from typing import Protocol
+from collections.abc import Callable
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 
 from cartlake.datasets import Dataset
 
 
+class Feed(NamedTuple):
+    """A stream, and how one of its micro-batches becomes records. A stream of file names still has to read them."""
+
+    stream: DataFrame
+    records: Callable[[DataFrame], DataFrame] = lambda batch: batch
+
+
 class FileSource(Protocol):
-    """Gives a dataset's text columns, followed by ``_source_file`` and ``_file_time``."""
+    """Gives a dataset's text columns, ``_source_file``, ``_file_time`` and, if it has any, ``_undeclared`` columns."""
 
     def rows(self, dataset: Dataset) -> DataFrame: ...
 
-    def row_stream(self, dataset: Dataset) -> DataFrame: ...
+    def feed(self, dataset: Dataset) -> Feed: ...
 
 
 class TopicSource(Protocol):

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.datasets import CORE_DATASETS, FILE_TIME, SOURCE_FILE, Dataset
+from cartlake.datasets import CORE_DATASETS, FILE_TIME, RECORD_NO, SOURCE_FILE, UNDECLARED, Dataset
 from cartlake.functions.csv_text import raw_fields, records, unquote
 from cartlake.sources.landing import file_stream_reader, modification_time, path_within
 
@@ -34,26 +34,32 @@ def _header(lines: Column) -> Column:
 def upload_records(uploads: DataFrame, dataset: Dataset) -> DataFrame:
     """The records of a dataset's uploads, with columns found by header name.
 
-    A missing or empty field is null. ``malformed`` marks records with more or fewer fields than
-    their header.
+    A missing or empty field is null. ``malformed`` marks records with more or fewer fields than their header.
+    ``_undeclared`` maps the header's other names to their fields; of a repeated name the first counts.
+    Lines are dealt out before they are parsed, so that many tasks share a large upload.
     """
+    other_names = F.array_except("header", F.lit(["", *dataset.columns]))
     files = (
         uploads.where(F.col("file_name").endswith(dataset.file_ending))
         .withColumn("lines", records(F.col("file_text")))
         .withColumn("header", _header(F.col("lines")))
-        .withColumn("places", F.array(*(F.array_position("header", name).cast("int") for name in dataset.columns)))
-        .withColumn("width", F.size("header"))
+        .withColumn("others", other_names)
     )
-    split = files.withColumn("line", F.explode(F.slice("lines", 2, F.size("lines")))).withColumn(
-        "fields", raw_fields(F.col("line"))
-    )
-    values = (
-        F.nullif(unquote(F.get("fields", F.get("places", index) - 1)), F.lit("")).alias(name)
-        for index, name in enumerate(dataset.columns)
-    )
-    return split.select(
-        *values,
+    names = F.concat(F.lit(list(dataset.columns)), "others")
+    places = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
+    files = files.withColumns({"places": places, "width": F.size("header")})
+    numbered = F.posexplode(F.slice("lines", 2, F.size("lines"))).alias("index", "line")
+    lines = files.select("file_name", "file_time", "others", "places", "width", numbered).hint("rebalance")
+
+    def value(place: Column) -> Column:
+        return F.nullif(unquote(F.get("fields", place)), F.lit(""))
+
+    other_places = F.slice("places", len(dataset.columns) + 1, F.size("others"))
+    return lines.withColumn("fields", raw_fields(F.col("line"))).select(
+        *(value(F.get("places", index)).alias(name) for index, name in enumerate(dataset.columns)),
         (F.size("fields") != F.col("width")).alias("malformed"),
+        F.map_from_arrays("others", F.transform(other_places, value)).alias(UNDECLARED),
+        (F.col("index") + 1).cast("bigint").alias(RECORD_NO),
         F.col("file_name").alias(SOURCE_FILE),
         F.col("file_time").alias(FILE_TIME),
     )

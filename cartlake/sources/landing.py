@@ -1,7 +1,10 @@
 """The shared folder in which the CSV exports of all datasets land."""
 
+import csv
 import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -9,19 +12,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from cartlake.datasets import FILE_TIME, SOURCE_FILE, Dataset, text_schema
-from cartlake.storage.files import Folder
+from cartlake.datasets import FILE_TIME, SOURCE_FILE, UNDECLARED, Dataset, text_schema
+from cartlake.operators.keyed import union_all
+from cartlake.sources.base import Feed
+from cartlake.storage.files import Folder, literal_glob
 
 _CSV_OPTIONS = {
     "header": True,
-    # A file whose header differs from the expected one fails the load instead of shifting its values.
-    "enforceSchema": False,
     # Quotes are doubled, as in RFC 4180. The second option defaults to NUL, which would be lost from values.
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     # This marker occurs in no export. Having one keeps a quoted empty field as empty text; a bare one is null.
     "nullValue": "\x00null\x00",
 }
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
+_HEADER_LINE = re.compile(r"\s*^(.+?)[\r\n]", re.MULTILINE)
+_HEADER_BYTES = 512
+_HEADER_READERS = 32
+
+Reader = DataFrameReader | DataStreamReader
 
 
 @dataclass(frozen=True)
@@ -31,10 +40,11 @@ class LandingFolder:
     A row's ``_source_file`` is its file's path within the folder, and ``_file_time`` the file's
     modification time.
 
-    Files are expected to have their dataset's columns. For a shop that exports another layout,
-    ``headers`` maps the dataset's name to the header of its files: a list of names, or a mapping from
-    each to the dataset's name for it. Columns that the files lack are null, and those that the dataset
-    lacks are not read.
+    Columns are found by each file's own header. Those that a file lacks are null, and those that the
+    dataset lacks are kept by name in ``_undeclared``. That takes a look at the first bytes of every new file.
+
+    ``headers`` spares that look for a dataset with a fixed layout, and fails the load of a file with any other.
+    It maps the dataset's name to a list of column names, or to a mapping from each to the dataset's name for it.
 
     Spark cannot split a file whose values may hold line breaks. Turn ``multiline`` off for exports
     without any, and one huge file is read by many tasks.
@@ -48,27 +58,51 @@ class LandingFolder:
 
     def rows(self, dataset: Dataset) -> DataFrame:
         """The records of all files of a dataset."""
-        return self._read(self.spark.read, dataset)
+        if dataset.name in self.headers:
+            return self._by_fixed_header(self.spark.read, dataset)
+        return self._by_own_headers(self._paths(self.spark.read, dataset), dataset)
 
-    def row_stream(self, dataset: Dataset) -> DataFrame:
-        """The records of a dataset as a stream that takes each file once."""
+    def feed(self, dataset: Dataset) -> Feed:
+        """The records of a dataset as a feed that takes each file once."""
         reader = file_stream_reader(self.spark)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return self._read(reader, dataset)
-
-    def _read(self, reader: DataFrameReader | DataStreamReader, dataset: Dataset) -> DataFrame:
-        header = self.headers.get(dataset.name, dataset.columns)
-        pairs = header.items() if isinstance(header, Mapping) else zip(header, header)
-        present = {name: F.col(f"`{in_file}`") for in_file, name in pairs}
-        absent = F.lit(None).cast("string")
-        fields = (present.get(name, absent).alias(name) for name in dataset.columns)
+        if dataset.name in self.headers:
+            return Feed(self._by_fixed_header(reader, dataset))
+        return Feed(self._paths(reader, dataset), lambda paths: self._by_own_headers(paths, dataset))
+
+    def _by_fixed_header(self, reader: Reader, dataset: Dataset) -> DataFrame:
+        header = self.headers[dataset.name]
+        reader = reader.options(enforceSchema=False, pathGlobFilter=f"*{dataset.file_ending}")
+        names = header.values() if isinstance(header, Mapping) else header
+        return self._read(reader, self.folder, dict(zip(header, names)), dataset)
+
+    def _paths(self, reader: Reader, dataset: Dataset) -> DataFrame:
+        reader = reader.format("binaryFile").options(pathGlobFilter=f"*{dataset.file_ending}", recursiveFileLookup=True)
+        return reader.schema(_LISTING).load(self.folder).select("path")
+
+    def _by_own_headers(self, files: DataFrame, dataset: Dataset) -> DataFrame:
+        """One scan for each distinct header. Only the listing, which any scan starts from, is collected."""
+        folder, paths = Folder(self.spark, self.folder), [path for (path,) in files.collect()]
+        layouts = defaultdict(list)
+        with ThreadPoolExecutor(_HEADER_READERS) as pool:
+            for path, header in zip(paths, pool.map(lambda path: _header_of(folder, path), paths)):
+                layouts[header].append(literal_glob(path))
+        return union_all(
+            self._read(self.spark.read, group, {f"_c{place}": name for place, name in enumerate(header)}, dataset)
+            for header, group in (layouts or {dataset.columns: []}).items()
+        )
 
-        reader = reader.options(**_CSV_OPTIONS, multiLine=self.multiline, pathGlobFilter=f"*{dataset.file_ending}")
-        return self._scan(reader, text_schema(header)).select(*fields, SOURCE_FILE, FILE_TIME)
+    def _read(self, reader: Reader, paths: str | list[str], names: Mapping[str, str], dataset: Dataset) -> DataFrame:
+        """Read the columns that are the keys of ``names`` under its values. Of a repeated name the first counts."""
+        records = self._scan(reader.options(**_CSV_OPTIONS, multiLine=self.multiline), paths, text_schema(names))
+        present = {name: F.col(f"`{column}`") for column, name in reversed(names.items()) if name}
+        declared = [present.pop(name, F.lit(None).cast("string")).alias(name) for name in dataset.columns]
+        undeclared = F.map_from_arrays(F.lit(list(present)), F.array(*present.values())).alias(UNDECLARED)
+        return records.select(*declared, SOURCE_FILE, FILE_TIME, *([undeclared] if present else []))
 
-    def _scan(self, reader: DataFrameReader | DataStreamReader, schema: StructType) -> DataFrame:
-        records = reader.csv(self.folder, schema, recursiveFileLookup=True)
+    def _scan(self, reader: Reader, paths: str | list[str], schema: StructType) -> DataFrame:
+        records = reader.csv(paths, schema, recursiveFileLookup=True)
         return records.withColumns({SOURCE_FILE: path_within(self.spark, self.folder), FILE_TIME: modification_time()})
 
 
@@ -79,12 +113,22 @@ class PartitionedLandingFolder(LandingFolder):
     ``origin=<percent-encoded name>``, which holds the parts.
     """
 
-    def _scan(self, reader: DataFrameReader | DataStreamReader, schema: StructType) -> DataFrame:
-        return reader.csv(self.folder, schema.add("landed", "long").add("origin", "string")).withColumns(
+    def _scan(self, reader: Reader, paths: str | list[str], schema: StructType) -> DataFrame:
+        records = reader.option("basePath", self.folder).csv(paths, schema.add("landed", "long").add("origin", "string"))
+        return records.withColumns(
             {SOURCE_FILE: _percent_decode(F.coalesce("origin", F.lit(""))), FILE_TIME: F.timestamp_micros("landed")}
         )
 
 
+def _header_of(folder: Folder, path: str, size: int = _HEADER_BYTES) -> tuple[str, ...]:
+    """The names in a file's first line that is not blank."""
+    head = folder.head_of(path, size)
+    line = _HEADER_LINE.match(head.decode("utf-8-sig", "replace") + "\n" * (len(head) < size))
+    if line is None and len(head) == size:
+        return _header_of(folder, path, 16 * size)
+    return tuple(next(csv.reader([line[1]]), None) or [""]) if line else ("",)
+
+
 def file_stream_reader(spark: SparkSession) -> DataStreamReader:
     """A reader that takes every new file. Spark's default skips a copy that kept a time over a week old."""
     return spark.readStream.option("maxFileAge", "36500d")

@@ -5,6 +5,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The folders that this run has created with ``Folder.claim``. No other is ever removed.
+_claimed: set[str] = set()
+
 
 def literal_glob(path: str) -> str:
     """The pattern that matches just this path, since Spark's readers take every path for a pattern."""
@@ -23,9 +26,13 @@ class Folder:
     def _at(self, name: str = ""):
         return self._new_path(f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._fs.exists(self._at())
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if the folder is missing."""
-        if not self._fs.exists(self._at()):
+        if not self.exists():
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._at())]
 
@@ -50,21 +57,84 @@ class Folder:
         """Create an empty marker file; fails if it exists."""
         self._fs.create(self._at(name), False).close()
 
+    def move_parts(self, target: "Folder") -> None:
+        """Move the data files of a finished write into another folder."""
+        for name in self.names():
+            if name.startswith("part-") and not self._fs.rename(self._at(name), target._at(name)):
+                raise OSError(f"could not move {name} from {self.path} to {target.path}")
+
+    def head_of(self, path: str, size: int) -> bytes:
+        """The first bytes of a file on the same file system."""
+        stream = self._fs.open(self._new_path(path))
+        try:
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
+    def claim(self) -> bool:
+        """Create the folder as this run's own; false if it was there already."""
+        if self.exists():
+            return False
+        self.create()
+        _claimed.add(self.path)
+        return True
+
+    def remove_if_claimed(self) -> bool:
+        """Remove the folder with all that it holds, provided that this very run created it."""
+        if self.path not in _claimed:
+            return False
+        _claimed.remove(self.path)
+        return self._fs.delete(self._at(), True)
 
-class TemporaryFolder(Folder):
-    """A folder that is created here under a new, random name, and removed when the application ends.
 
-    These are the only folders that the library ever removes.
-    """
+class TemporaryFolder(Folder):
+    """A folder that is created here under a new, random name, and removed when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
-        if self._fs.exists(self._at()):
+        if not self.claim():
             raise FileExistsError(self.path)
-        self.create()
         self._fs.deleteOnExit(self._at())
 
     def remove(self) -> None:
         """Remove the folder now, with all that it holds."""
-        self._fs.delete(self._at(), True)
+        self.remove_if_claimed()
         self._fs.cancelDeleteOnExit(self._at())
+
+
+class Generations:
+    """Numbered subfolders that replace each other. A new one is built aside and counts once it is published."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+
+    def current(self) -> str:
+        """The newest published generation; generation 0 needs no publishing."""
+        return self._path(self._published())
+
+    def following(self) -> str:
+        """The path for a new generation."""
+        return self._path(max(self._numbers(), default=0) + 1)
+
+    def publish(self, path: str) -> None:
+        """Make a generation the current one."""
+        self._folder.mark(f"{path.rpartition('/')[2]}/_PUBLISHED")
+
+    def all(self) -> list[str]:
+        """Every generation that was ever begun."""
+        return [self._path(number) for number in self._numbers()]
+
+    def replaced(self) -> list[str]:
+        """The generations before the current one."""
+        published = self._published()
+        return [self._path(number) for number in self._numbers() if number < published]
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder.path}/generation-{number}"
+
+    def _published(self) -> int:
+        return next((n for n in self._numbers() if self._folder.has(f"generation-{n}/_PUBLISHED")), 0)
+
+    def _numbers(self) -> list[int]:
+        matches = (re.fullmatch(r"generation-(\d+)", name) for name in self._folder.names())
+        return sorted((int(match[1]) for match in matches if match), reverse=True)

@@ -57,7 +57,7 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
-def parquet_relation(pattern: str) -> str:
+def _parquet_relation(pattern: str) -> str:
     """SQL for the Parquet files under a path pattern, which every query lists anew."""
     return "parquet.`" + pattern.replace("`", "``") + "`"
 
@@ -67,6 +67,12 @@ def empty_relation(schema: StructType) -> str:
     return f"(SELECT inline(CAST(array() AS array<{schema.simpleString()}>)))"
 
 
+def folder_relation(spark: SparkSession, path: str, schema: StructType) -> str:
+    """SQL for a folder of Parquet files. It follows the folder, provided that this already holds a file."""
+    has_files = any(not name.startswith(("_", ".")) for name in Folder(spark, path).names())
+    return _parquet_relation(path) if has_files else empty_relation(schema)
+
+
 class _Write(NamedTuple):
     version: int
     attempt: int
@@ -107,7 +113,7 @@ class Table:
     def relation(self) -> str:
         """SQL for the rows that are stored now, before any folding."""
         names = ",".join(write.name for write in self._live())
-        return parquet_relation(f"{self._folder.path}/{{{names}}}") if names else empty_relation(self.read().schema)
+        return _parquet_relation(f"{self._folder.path}/{{{names}}}") if names else empty_relation(self.read().schema)
 
     def is_compact(self) -> bool:
         """Whether a single write holds the whole table."""

@@ -4,54 +4,105 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.datasets import ORDERS, PAYLOAD, Dataset
-from cartlake.layers.bronze import bronze_schema, with_ingestion_time
-from cartlake.operators.keyed import union_all
-from cartlake.sources.base import FileSource, TopicSource
+from cartlake.layers.bronze import as_bronze, bronze_schema
+from cartlake.session import side_by_side
+from cartlake.sources.base import Feed, FileSource, TopicSource
+from cartlake.sources.landing import file_stream_reader
 from cartlake.sources.topic import unpack_orders
 from cartlake.storage.files import Folder
+from cartlake.storage.tables import Selection, Table, folder_relation
 from cartlake.streaming.runner import run_available
 
+FILE_FLOW, TOPIC_FLOW = "file", "topic"
 
-def received_stream(dataset: Dataset, files: FileSource | None = None, topic: TopicSource | None = None) -> DataFrame:
-    """A dataset's file records and, for orders, the topic's messages, as one stream with columns matched by name.
 
-    Only a message that names no order keeps its payload, for diagnosis.
+def order_messages(topic: TopicSource) -> DataFrame:
+    """The topic as a stream of order rows. Only a message that names no order keeps its payload, for diagnosis."""
+    return unpack_orders(topic.message_stream()).withColumn(PAYLOAD, F.when(F.isnull("order_id"), F.col(PAYLOAD)))
+
+
+class AppendFlow:
+    """Appends a feed to a folder of Parquet files exactly once, keeping its read position under ``root``.
+
+    Unlike with Spark's own file sink, several flows may share the folder. A batch is written aside in full
+    before its files are moved in, so a replay only moves those that are left, and a failed task leaves nothing.
     """
-    streams = [files.row_stream(dataset)] if files else []
-    if topic and dataset == ORDERS:
-        messages = unpack_orders(topic.message_stream())
-        streams.append(messages.withColumn(PAYLOAD, F.when(F.isnull("order_id"), F.col(PAYLOAD))))
-    if not streams:
-        raise ValueError(f"no source for dataset {dataset.name}")
-    return union_all(streams)
+
+    def __init__(self, spark: SparkSession, root: str, target: str):
+        self._spark = spark
+        self._checkpoint = f"{root}/checkpoint"
+        self._staged = Table(spark, f"{root}/staged")
+        self._target = Folder(spark, target)
+
+    def run(self, feed: Feed) -> int:
+        """Append all new records and return their number."""
+        appended = []
+
+        def append(batch: DataFrame, version: int) -> None:
+            if self._staged.next_version() != version + 1:
+                appended.append(self._staged.overwrite(feed.records(batch), version).count())
+            self.finish()
+
+        self._target.create()
+        run_available(self._spark, feed.stream.writeStream.foreachBatch(append), self._checkpoint)
+        return sum(appended)
+
+    def finish(self) -> None:
+        """Move in what is left of the last batch."""
+        if self._staged.exists():
+            Folder(self._spark, self._staged.snapshot_path()).move_parts(self._target)
 
 
 class BronzeStream:
-    """A dataset's bronze table, written through Spark's exactly-once Parquet sink."""
+    """A dataset's bronze table with one flow per source. It lies under ``root`` unless ``path`` is given."""
 
-    def __init__(self, spark: SparkSession, root: str, dataset: Dataset):
+    def __init__(self, spark: SparkSession, root: str, dataset: Dataset, path: str | None = None):
         self._spark = spark
         self._dataset = dataset
-        self._path = f"{root}/table"
-        self._checkpoint = f"{root}/checkpoint"
+        self._root = root
+        self._path = path or f"{root}/table"
         self._schema = bronze_schema(dataset, with_messages=dataset == ORDERS)
 
-    def ingest(self, files: FileSource | None = None, topic: TopicSource | None = None) -> int:
-        """Append all new rows and return their number. Orders may come from both sources.
+    def flow(self, name: str) -> AppendFlow:
+        """The flow from the files or from the topic."""
+        return AppendFlow(self._spark, f"{self._root}/{name}-flow", self._path)
 
-        A table must be given the same kinds of source on every run, since its checkpoint holds one
-        read position for each.
+    def ingest(
+        self, files: FileSource | None = None, topic: TopicSource | None = None, admit: Selection | None = None
+    ) -> dict[str, int]:
+        """Append the new rows that ``admit`` lets through, and return their number for each flow that ran.
+
+        Orders may come from both sources. A source that is left out is paused, and one that is given for the first
+        time starts from its beginning.
         """
-        rows = with_ingestion_time(received_stream(self._dataset, files, topic))
-        writer = rows.writeStream.format("parquet").option("path", self._path)
-        return run_available(self._spark, writer, self._checkpoint)
+        feeds = {FILE_FLOW: files.feed(self._dataset)} if files else {}
+        if topic and self._dataset == ORDERS:
+            feeds[TOPIC_FLOW] = Feed(order_messages(topic))
+
+        def run(name: str) -> int:
+            def records(batch: DataFrame) -> DataFrame:
+                rows = feeds[name].records(batch)
+                return as_bronze(admit(rows) if admit else rows, self._schema)
+
+            return self.flow(name).run(Feed(feeds[name].stream, records))
+
+        Folder(self._spark, self._path).create()
+        return dict(zip(feeds, side_by_side(self._spark, run, feeds)))
+
+    def create(self, rows: DataFrame) -> None:
+        """Begin the table with rows of another one; fails if it exists."""
+        rows.write.parquet(self._path)
 
     def read(self) -> DataFrame:
-        """All committed rows."""
-        if not Folder(self._spark, self._path).has("_spark_metadata"):
+        """All rows so far."""
+        if not Folder(self._spark, self._path).exists():
             raise FileNotFoundError(f"table {self._path} has not been written")
         return self._spark.read.schema(self._schema).parquet(self._path)
 
     def read_stream(self) -> DataFrame:
-        """The committed rows as a stream."""
-        return self._spark.readStream.schema(self._schema).parquet(self._path)
+        """The rows as one stream, whichever flows bring them."""
+        return file_stream_reader(self._spark).schema(self._schema).parquet(self._path)
+
+    def relation(self) -> str:
+        """SQL for all rows."""
+        return folder_relation(self._spark, self._path, self._schema)

@@ -18,11 +18,12 @@ from cartlake.datasets import (
     SOURCE_FILE,
     Dataset,
 )
-from cartlake.layers.silver import Silver
 from cartlake.layers.specs import STREAM_ORDERS, STREAM_SPECS
+from cartlake.operators.keyed import union_all
+from cartlake.session import side_by_side
 from cartlake.sources.archive import Archive
 from cartlake.storage.scratch import output_folder
-from cartlake.streaming.bronze import BronzeStream, received_stream
+from cartlake.streaming.bronze import BronzeStream, order_messages
 from cartlake.streaming.dedup import RetryFlow, store_unique_orders
 from cartlake.streaming.monitors import HourlyCountsFlow, LateMessageFlow, QualityAlertFlow
 from cartlake.streaming.revenue import LiveRevenueFlow
@@ -33,14 +34,18 @@ from cartlake.streaming.silver import FirstArrivalFlow, LatestVersionFlow
 from cartlake.streaming.stalled import StalledOrderFlow
 
 
+def _updated_silver(dataset: Dataset, archive: Archive, root: str, strict: bool = False) -> LatestVersionFlow:
+    bronze = BronzeStream(archive.spark, f"{root}/bronze/{dataset.name}", dataset)
+    bronze.ingest(files=archive, topic=archive)
+    flow = LatestVersionFlow(archive.spark, f"{root}/silver/{dataset.name}", STREAM_SPECS[dataset], strict)
+    flow.advance(bronze.read_stream())
+    return flow
+
+
 def _into_silver(
     dataset: Dataset, spark: SparkSession, data_dir: str, output_dir: str | None, strict: bool = False
 ) -> DataFrame:
-    archive, root = Archive(spark, data_dir), output_folder(spark, output_dir)
-    bronze = BronzeStream(spark, f"{root}/bronze/{dataset.name}", dataset)
-    bronze.ingest(files=archive, topic=archive)
-    flow = LatestVersionFlow(spark, f"{root}/silver/{dataset.name}", STREAM_SPECS[dataset], strict)
-    return flow.run(bronze.read_stream())
+    return _updated_silver(dataset, Archive(spark, data_dir), output_folder(spark, output_dir), strict).result()
 
 
 def _over_topic(flow: type[Flow], spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
@@ -127,7 +132,7 @@ def stream_orders_first_arrival(spark: SparkSession, data_dir: str, output_dir:
     """
     archive = Archive(spark, data_dir)
     flow = FirstArrivalFlow(spark, output_folder(spark, output_dir), STREAM_ORDERS)
-    return flow.run(received_stream(ORDERS, files=archive, topic=archive))
+    return flow.run(union_all([archive.row_stream(ORDERS), order_messages(archive)]))
 
 
 def stream_hourly_status_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -205,8 +210,8 @@ def stream_live_region_revenue(spark: SparkSession, data_dir: str, output_dir: s
     """Keep delivered revenue by state and month current from the topic, without waiting for a gold rebuild.
 
     An order counts while its latest message calls it delivered, and is taken back when a newer one
-    changes its status, customer or month.
+    changes its status, customer or month. The silver items and customers are brought up to date first.
     """
-    archive = Archive(spark, data_dir)
-    flow = LiveRevenueFlow(spark, output_folder(spark, output_dir), Silver.from_archive(archive))
-    return flow.run(archive.message_stream())
+    archive, root = Archive(spark, data_dir), output_folder(spark, output_dir)
+    lookups = side_by_side(spark, lambda dataset: _updated_silver(dataset, archive, root), (ORDER_ITEMS, CUSTOMERS))
+    return LiveRevenueFlow(spark, root, *lookups).run(archive.message_stream())

@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from cartlake.datasets import KAFKA_OFFSET, KAFKA_TIMESTAMP
 from cartlake.functions.money import SUBTOTAL, negated, rounded, subtotal, total_of
 from cartlake.functions.times import utc_month
-from cartlake.layers.silver import PURCHASE_MONTH, PURCHASED_AT, Silver, is_delivered
+from cartlake.layers.silver import PURCHASE_MONTH, PURCHASED_AT, is_delivered
 from cartlake.layers.specs import STREAM_ORDERS
 from cartlake.operators.joins import lookup, touched_by
 from cartlake.operators.keyed import latest_per_key, union_all, upsert_latest
-from cartlake.session import in_parallel, side_by_side
+from cartlake.session import in_parallel
 from cartlake.sources.topic import unpack_orders
 from cartlake.storage.scratch import Scratch
-from cartlake.storage.tables import KeyedTable, Table
+from cartlake.storage.tables import KeyedTable, Table, with_keys_of
 from cartlake.streaming.runner import Flow
+from cartlake.streaming.silver import LatestVersionFlow
 
 _SEQUENCE = (PURCHASED_AT, KAFKA_TIMESTAMP, KAFKA_OFFSET, "customer_id", "order_status")
 _ORDERS = f"""order_id string, {PURCHASED_AT} timestamp, {KAFKA_TIMESTAMP} timestamp, {KAFKA_OFFSET} bigint,
@@ -26,43 +27,38 @@ _TOTALS = f"customer_state string, purchase_month date, order_count bigint, item
 class LiveRevenueFlow(Flow):
     """Adds an order to the totals when it is delivered, and takes it back when a newer version differs.
 
-    Items and customers come from ``silver`` and are fixed for a run. Every order is stored with what
+    A batch picks just its own items and customers out of stored silver. Every order is stored with what
     it added, so exactly that is taken back even if those tables have changed since.
     """
 
-    def __init__(self, spark: SparkSession, root: str, silver: Silver):
+    def __init__(self, spark: SparkSession, root: str, items: LatestVersionFlow, customers: LatestVersionFlow):
         super().__init__(spark, root)
-        self.silver = silver
+        self.items = items
+        self.customers = customers
         self.totals = Table(spark, f"{root}/totals", _TOTALS)
-        self.orders = KeyedTable(spark, f"{root}/orders", _latest, _ORDERS)
-        self._lookups: list[DataFrame] = []
-
-    def run(self, *streams: DataFrame) -> DataFrame:
-        """Work out every order's value and every customer's state once, then take all new messages."""
-        values = (
-            self.silver.items("order_id", "price")
-            .groupBy("order_id")
-            .agg(F.count("*").alias("item_count"), subtotal("price").alias("revenue"))
-        )
-        states = self.silver.customers("customer_id", "customer_state").withColumn("customer_found", F.lit(True))
-        with Scratch(self.spark, "lookups") as scratch:
-            self._lookups = side_by_side(self.spark, scratch.keep, (values, states))
-            return super().run(*streams)
+        self.orders = KeyedTable(spark, f"{root}/orders", _latest, _ORDERS, cluster_by=["order_id"])
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return STREAM_ORDERS.accepted(unpack_orders(messages)).select("order_id", *_SEQUENCE)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        values, states = self._lookups
         with Scratch(self.spark, "orders") as scratch:
-            arrived = scratch.keep(lookup(_latest(batch).join(values, "order_id", "left"), states, "customer_id"))
-            before = self.orders.read(before=version, only=touched_by(arrived, "order_id"))
+            arrived = scratch.keep(self._valued(scratch.keep(_latest(batch))))
+            before = self.orders.read(before=version, only=with_keys_of(arrived, "order_id"))
             after = upsert_latest(before, arrived, ["order_id"], _SEQUENCE)
             totals = _add_up(self.totals.read(before=version), _contributions(after, 1), _contributions(before, -1))
             in_parallel(
                 self.spark, lambda: self.totals.overwrite(totals, version), lambda: self.orders.upsert(arrived, version)
             )
 
+    def _valued(self, orders: DataFrame) -> DataFrame:
+        """Add each order's value and its customer's state."""
+        items = self.items.current(touched_by(orders, "order_id")).groupBy("order_id")
+        values = items.agg(F.count("*").alias("item_count"), subtotal("price").alias("revenue"))
+        customers = self.customers.current(touched_by(orders, "customer_id"))
+        states = customers.selectExpr("customer_id", "customer_state", "true AS customer_found")
+        return lookup(orders.join(values, "order_id", "left"), states, "customer_id")
+
     def result(self) -> DataFrame:
         return self.totals.read().withColumn("revenue", rounded("revenue"))
 

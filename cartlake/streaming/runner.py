@@ -17,7 +17,6 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_PROGRESS_POLL_SECONDS = 5
 _starting = threading.Lock()
 
 
@@ -35,19 +34,13 @@ def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
                 spark.conf.unset(name)
 
 
-def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> int:
-    """Process everything that the sources hold now, and return the number of rows read."""
+def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+    """Process everything that the sources hold now."""
     query = _start(spark, writer.option("checkpointLocation", checkpoint).trigger(availableNow=True))
-    rows_by_batch: dict[int, int] = {}
-    finished = False
     try:
-        while not finished:
-            finished = query.awaitTermination(_PROGRESS_POLL_SECONDS)
-            # Spark remembers only the most recent batches, so they are noted as the query runs.
-            rows_by_batch |= {batch.batchId: batch.numInputRows for batch in query.recentProgress if batch.numInputRows}
+        query.awaitTermination()
     finally:
         query.stop()
-    return sum(rows_by_batch.values())
 
 
 class Flow(ABC):
@@ -77,6 +70,11 @@ class Flow(ABC):
 
     def run(self, *streams: DataFrame) -> DataFrame:
         """Take all new input and return the result."""
+        self.advance(*streams)
+        return self.result()
+
+    def advance(self, *streams: DataFrame) -> None:
+        """Take all new input."""
         refusals: list[ExpectationFailed] = []
 
         def apply(batch: DataFrame, version: int) -> None:
@@ -93,4 +91,3 @@ class Flow(ABC):
             if refusals:
                 raise refusals[0] from None
             raise
-        return self.result()

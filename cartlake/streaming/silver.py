@@ -1,15 +1,19 @@
 """Streams from bronze into checked, keyed silver tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from abc import abstractmethod
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cartlake.datasets import ORDERS
-from cartlake.layers.bronze import ARRIVAL_TIME, bronze_schema
+from cartlake.datasets import KAFKA_OFFSET, KAFKA_PARTITION, ORDERS, SOURCE_FILE
+from cartlake.layers.bronze import ARRIVAL_TIME, ORIGIN, bronze_schema, row_origin
 from cartlake.layers.specs import SilverSpec
 from cartlake.operators.expectations import enforce, is_accepted, rule_counts
+from cartlake.operators.joins import lookup
 from cartlake.session import in_parallel
 from cartlake.storage.scratch import Scratch
-from cartlake.storage.tables import KeyedTable, Table, empty_frame
+from cartlake.storage.tables import KeyedTable, Selection, Table, empty_frame, empty_relation, with_keys_of
 from cartlake.streaming.dedup import first_arrivals
 from cartlake.streaming.runner import Flow
 
@@ -32,8 +36,9 @@ class CheckedFlow(Flow):
         self.metrics = Table(spark, f"{root}/metrics", _METRICS)
         self._bronze_schema = bronze_schema(spec.dataset, with_messages=spec.dataset == ORDERS)
 
-    def compact(self) -> None:
-        """Make the result cheap to read repeatedly."""
+    @abstractmethod
+    def relation(self) -> str:
+        """SQL for the result."""
 
     def _gate(self, cleaned: DataFrame) -> None:
         if self.strict:
@@ -50,7 +55,8 @@ class LatestVersionFlow(CheckedFlow):
     def __init__(self, spark: SparkSession, root: str, spec: SilverSpec, strict: bool = False):
         super().__init__(spark, root, spec, strict)
         self.table = KeyedTable(spark, f"{root}/table", spec.latest)
-        self.quarantine = Table(spark, f"{root}/quarantine")
+        self.quarantine = Table(spark, f"{root}/quarantine", self._bronze_with("broken_rules string"))
+        self.repaired = Table(spark, f"{root}/repaired", self._bronze_with(f"origin {ORIGIN}"))
 
     def prepare(self, bronze: DataFrame) -> DataFrame:
         return bronze
@@ -65,13 +71,58 @@ class LatestVersionFlow(CheckedFlow):
             lambda: self._record_counts(cleaned, version),
         )
 
-    def compact(self) -> None:
-        self.table.compact()
+    def current(self, only: Selection | None = None) -> DataFrame:
+        """The current rows with all that ranks them; ``only`` picks whole keys."""
+        if self.table.exists():
+            return self.table.read(only=only)
+        return self.spec.current(empty_frame(self.spark, self._bronze_schema))
 
     def result(self) -> DataFrame:
-        if self.table.exists():
-            return self.table.read().select(*self.spec.published_columns)
-        return self.spec.current(empty_frame(self.spark, self._bronze_schema)).select(*self.spec.published_columns)
+        return self.current().select(*self.spec.published_columns)
+
+    def relation(self) -> str:
+        spec = self.spec
+        if not self.table.exists():
+            return empty_relation(self.result().schema)
+        rows = self.table.relation()
+        if not self.table.is_compact():
+            ranking = ", ".join(f"{name} DESC" for name in (*spec.sequence, *spec.dataset.columns))
+            place = f"row_number() OVER (PARTITION BY {', '.join(spec.keys)} ORDER BY {ranking})"
+            rows = f"(SELECT *, {place} AS place FROM {rows}) WHERE place = 1"
+        return f"(SELECT {', '.join(spec.published_columns)} FROM {rows})"
+
+    def fixes(self) -> DataFrame:
+        """The repairs that have taken effect, in the form that ``repair`` takes."""
+        fields = F.array(*self.spec.dataset.columns).alias("repaired_fields")
+        return self.repaired.read().select("origin", fields).distinct()
+
+    def repair(self, fixes: DataFrame, admit: Selection) -> bool:
+        """Give each quarantined row the ``repaired_fields`` of its ``origin``, and release it if it then passes.
+
+        Returns whether any row did. The stream must have committed its last batch.
+        """
+        held = self.quarantine.read().withColumn("origin", self._origin())
+        fields = {name: F.get("repaired_fields", place) for place, name in enumerate(self.spec.dataset.columns)}
+        mended = lookup(held, fixes.select("origin", "repaired_fields"), "origin", "inner").withColumns(fields)
+        mended = admit(mended).withColumn("raw", F.struct(*self._bronze_schema.names, "origin"))
+        with Scratch(self.spark, "repaired") as scratch:
+            passed = scratch.keep(self.spec.accepted(mended).select("raw.*"))
+            if passed.isEmpty():
+                return False
+            self.repaired.append(passed)
+            self.table.amend(self.spec.current(passed))
+            self.quarantine.rewrite(lookup(held, passed.select("origin").distinct(), "origin", "left_anti").drop("origin"))
+        return True
+
+    def _origin(self) -> Column:
+        of_file_row = row_origin(file=F.col(SOURCE_FILE), fields=F.array(*self.spec.dataset.columns))
+        if self.spec.dataset != ORDERS:
+            return of_file_row
+        of_message = row_origin(partition=F.col(KAFKA_PARTITION), offset=F.col(KAFKA_OFFSET))
+        return F.when(F.isnull(SOURCE_FILE), of_message).otherwise(of_file_row)
+
+    def _bronze_with(self, columns: str) -> StructType:
+        return StructType([*self._bronze_schema, *StructType.fromDDL(columns)])
 
 
 class FirstArrivalFlow(CheckedFlow):
@@ -84,7 +135,7 @@ class FirstArrivalFlow(CheckedFlow):
 
     def __init__(self, spark: SparkSession, root: str, spec: SilverSpec, strict: bool = False):
         super().__init__(spark, root, spec, strict)
-        self.table = Table(spark, f"{root}/table")
+        self.table = Table(spark, f"{root}/table", cluster_by=spec.keys[:1])
 
     def prepare(self, bronze: DataFrame) -> DataFrame:
         firsts = self.spec.derive(first_arrivals(self.spec.arrivals(bronze), self.spec.keys))
@@ -95,11 +146,19 @@ class FirstArrivalFlow(CheckedFlow):
             # Every action on the batch itself would update the stream's state again.
             firsts = scratch.keep(batch)
             self._gate(firsts)
+            accepted, keys = firsts.where(is_accepted(self.spec.rules)), self.spec.keys
+            if version:
+                # The state tells batches apart by the clock, which may step back when the job moves.
+                stored = self.table.read(version, with_keys_of(accepted, keys[0])).select(*keys)
+                accepted = lookup(accepted, stored, keys, "left_anti", nulls_match=True)
             in_parallel(
-                self.spark,
-                lambda: self.table.append(firsts.where(is_accepted(self.spec.rules)), version),
-                lambda: self._record_counts(firsts, version),
+                self.spark, lambda: self.table.append(accepted, version), lambda: self._record_counts(firsts, version)
             )
 
     def result(self) -> DataFrame:
         return self.table.read() if self.table.exists() else self.prepare(empty_frame(self.spark, self._bronze_schema))
+
+    def relation(self) -> str:
+        schema = self.result().schema
+        rows = self.table.relation() if self.table.exists() else empty_relation(schema)
+        return f"(SELECT {', '.join(schema.names)} FROM {rows})"

@@ -1,5 +1,7 @@
 """Filling the archive from the live sources."""
 
+import shutil
+
 from cartlake.cli import main
 from cartlake.datasets import ALL_DATASETS, ORDER_ITEMS, ORDERS, SOURCE_FILE
 from cartlake.plans.archiving import update_archive
@@ -22,10 +24,11 @@ def test_live_sources_round_trip_through_the_archive_exactly_once(spark, awkward
     sources = (landing, original, InboxFolder(spark, str(tmp_path / "inbox")))
 
     archive = Archive(spark, str(tmp_path / "archive"))
+    # A task that failed may leave a file that its batch never committed.
+    stray = write_archive(tmp_path / "stray", raw_orders=[record(**order("never committed"))])
+    shutil.copytree(f"{stray}/raw_orders.parquet", tmp_path / "archive/flows/raw_orders/staged/v0000000000-0-snapshot")
     assert update_archive(archive, *sources)["raw_orders"] == len(tables["raw_orders"])
     assert set(update_archive(archive, *sources).values()) == {0}
-    # A task that failed may leave a file that its batch never committed.
-    write_archive(tmp_path / "archive", raw_orders=[record(**order("never committed"))])
 
     for dataset in ALL_DATASETS:
         assert_rows(archive.rows(dataset).drop(SOURCE_FILE), rows_of(original.rows(dataset).drop(SOURCE_FILE)))

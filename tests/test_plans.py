@@ -36,6 +36,11 @@ def test_gold_reads_only_what_it_needs_and_forces_no_broadcast(spark, awkward_di
     assert not re.search("Broadcast|Cartesian|Python", plan)
 
 
+@pytest.mark.parametrize(("build", "shuffles"), [(gold.revenue_by_category, 7), (gold.revenue_by_region, 6)])
+def test_gold_joins_totals_with_their_dimension_in_place(spark, awkward_dir, build, shuffles):
+    assert executed_plan(build(Silver.from_archive(Archive(spark, awkward_dir)))).count("Exchange ") == shuffles
+
+
 def test_gold_from_raw_rows_skips_the_fields_that_cannot_change_it(spark, awkward_dir):
     plan = executed_plan(gold.revenue_by_region(Silver.from_archive(Archive(spark, awkward_dir))))
     scanned = " ".join(re.findall(r"ReadSchema: struct<(.*?)>", plan))

@@ -5,13 +5,15 @@ from itertools import product
 
 import pytest
 
-from cartlake.datasets import CATEGORY_NAMES, ORDER_ITEMS, ORDERS, SOURCE_FILE
+from cartlake.datasets import CATEGORY_NAMES, ORDER_ITEMS, ORDERS, SOURCE_FILE, UNDECLARED
+from cartlake.plans.batch import BatchBranch
 from cartlake.quality.topic import field_census
 from cartlake.sources.archive import MESSAGES, Archive
 from cartlake.sources.landing import LandingFolder, PartitionedLandingFolder
 from cartlake.sources.topic import TopicSettings, from_kafka_records, unpack_orders
+from cartlake.storage.files import Folder
 from cartlake.streaming.bronze import BronzeStream
-from tests.support import assert_rows, at, frame, message, order, write_archive, write_csv
+from tests.support import assert_rows, at, frame, message, order, record, write_archive, write_csv
 
 
 def test_landed_values_survive_unchanged(spark, tmp_path):
@@ -45,10 +47,35 @@ def test_partition_folders_override_a_files_name_and_time(spark, tmp_path):
     assert_rows(rows.drop(*ORDERS.columns), [("old/shop 1.csv", at("1970-01-01 00:00:01.000001"))])
 
 
-def test_a_changed_header_fails_the_load(spark, tmp_path):
+def test_a_changed_header_fails_the_load_of_a_fixed_layout(spark, tmp_path):
     (tmp_path / CATEGORY_NAMES.file_ending).write_text("translated_name,product_category_name\nb,a\n")
+    landing = LandingFolder(spark, str(tmp_path), headers={"category_names": CATEGORY_NAMES.columns})
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        LandingFolder(spark, str(tmp_path)).rows(CATEGORY_NAMES).collect()
+        landing.rows(CATEGORY_NAMES).collect()
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+def test_each_file_is_read_by_its_own_header_and_keeps_undeclared_columns(spark, tmp_path, multiline):
+    long_name = "n" * 20_000
+    files = {
+        "plain": ("product_category_name,translated_name\na,b\n", [("a", "b", None)]),
+        "turned [1]{*}": ("\n\r\ntranslated_name,product_category_name\nb,a", [("a", "b", None)]),
+        "wider": ('product_category_name,"x,y",X.y,,X.y\na,1,,3,4\n', [("a", None, {"x,y": "1", "X.y": None})]),
+        "renamed": (f"Translated_Name,{long_name}\nb,c\n", [(None, None, {"Translated_Name": "b", long_name: "c"})]),
+        "header only": ("note", []),
+        "blank": ("\r\n", []),
+    }
+    landing, bronze = LandingFolder(spark, str(tmp_path), multiline), BronzeStream(spark, tmp_path / "a", CATEGORY_NAMES)
+    for names in (list(files)[:2], list(files)[2:]):
+        for name in names:
+            (tmp_path / f"{name}_{CATEGORY_NAMES.file_ending}").write_text(files[name][0])
+        bronze.ingest(landing)
+    batch = BatchBranch(spark, tmp_path / "b")
+    batch.ingest(landing, [CATEGORY_NAMES])
+
+    for stored in (bronze.read(), batch.bronze(CATEGORY_NAMES)):
+        rows = stored.select(*CATEGORY_NAMES.columns, UNDECLARED).orderBy(SOURCE_FILE).collect()
+        assert list(map(tuple, rows)) == [row for name in sorted(files) for row in files[name][1]]
 
 
 @pytest.mark.parametrize(
@@ -72,17 +99,36 @@ def test_a_file_stream_takes_only_its_own_files_and_each_once(spark, tmp_path):
     write_csv(folder, "b_orders_dataset.csv.tmp", ORDERS, [order("unfinished")])
     write_csv(folder, "C_ORDERS_DATASET.CSV", ORDERS, [order("shouted")])
     landing, bronze = LandingFolder(spark, str(folder), max_files_per_batch=1), BronzeStream(spark, tmp_path, ORDERS)
-    assert bronze.ingest(landing) == 2
+    assert bronze.ingest(landing) == {"file": 2}
 
     write_csv(folder, "old/b_orders_dataset.csv", ORDERS, [order("b")], landed=at("2020-01-01"))
     write_csv(folder, "c_orders_dataset.csv", ORDERS, [{}])
-    assert [bronze.ingest(landing), bronze.ingest(landing)] == [2, 0]
+    assert [bronze.ingest(landing), bronze.ingest(landing)] == [{"file": 2}, {"file": 0}]
     assert_rows(
         bronze.read().select("order_id", SOURCE_FILE),
         [*[("a", "a_orders_dataset.csv")] * 2, ("b", "old/b_orders_dataset.csv"), (None, "c_orders_dataset.csv")],
     )
 
 
+def test_a_flow_that_dies_while_moving_its_files_in_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
+    for name in "abc":
+        archive = Archive(spark, write_archive(tmp_path / "archive", raw_orders=[record(**order(name))]))
+    bronze, names = BronzeStream(spark, tmp_path / "bronze", ORDERS), Folder.names
+
+    def dying(folder: Folder):
+        for name in names(folder):
+            yield name
+            if name.startswith("part-"):
+                raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
+        patch.setattr(Folder, "names", dying)
+        bronze.ingest(archive)
+    assert bronze.read().count() < 3
+    bronze.ingest(archive)
+    assert_rows(bronze.read().select("order_id"), zip("abc"))
+
+
 def test_an_archive_table_may_be_partitioned(spark, tmp_path):
     flat = Archive(spark, write_archive(tmp_path / "flat", order_events=[message(7, "2024-07-01", b"{}", partition=2)]))
     partitioned = Archive(spark, str(tmp_path / "partitioned"))

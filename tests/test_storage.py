@@ -41,6 +41,19 @@ def test_writing_a_version_again_replaces_it(spark, tmp_path):
         table.append(numbers(spark, 5), 0)
 
 
+def test_amendments_and_rewrites_leave_the_next_version_to_the_stream(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    for value in (1, 2):
+        table.append(numbers(spark, value), 0)
+    for value in (3, 4):
+        table.amend(numbers(spark, value))
+    table.append(numbers(spark, 5), 1)
+    assert_rows(spark.sql(f"SELECT * FROM {table.relation()}"), zip([2, 3, 4, 5]))
+    table.rewrite(table.read().where("n > 3"))
+    table.append(numbers(spark, 6), 2)
+    assert_rows(table.read(), zip([4, 5, 6]))
+
+
 def test_a_failed_or_cut_off_write_is_invisible(spark, tmp_path):
     table = Table(spark, tmp_path)
     table.overwrite(numbers(spark, 1))
