@@ -5,14 +5,18 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.catalog import queries
 from cartlake.plans.archiving import update_archive
+from cartlake.plans.corrections import replay_repairs, withdraw_delivery
 from cartlake.plans.daily import TASKS, DailyJob
-from cartlake.plans.stream import FLOWS
+from cartlake.plans.erasure import erase_customers
+from cartlake.plans.reporting import REPORTS, build_reports, stored_silver
+from cartlake.plans.stream import FLOWS, StreamBranch
 from cartlake.quality.loads import column_totals, file_totals
 from cartlake.session import build_session
 from cartlake.sources.archive import Archive
@@ -51,22 +55,22 @@ def _deliver(result: DataFrame, save: str | None) -> None:
 
 def _daily(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
-    job = DailyJob(spark, options.output, options.keep, options.strict)
+    job = DailyJob(spark, options.output, options.keep, options.strict, options.database)
     job.run(_files(spark, options), _topic(spark, options), options.tasks)
     _show(job.row_counts())
 
 
 def _batch(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
-    branch = DailyJob(spark, options.output).batch
+    branch = DailyJob(spark, options.output, database=options.database).batch
     branch.run(_files(spark, options))
     _show(branch.row_counts())
 
 
 def _stream(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
-    branch = DailyJob(spark, options.output, options.keep, options.strict).stream
-    sources = _files(spark, options), _topic(spark, options)
+    branch = DailyJob(spark, options.output, options.keep, options.strict, options.database).stream
+    sources = None if options.pause_files else _files(spark, options), _topic(spark, options)
     if options.silver_only:
         for dataset, rows in branch.update_silver(*sources).items():
             print(f"{dataset}: {rows} new rows")
@@ -76,6 +80,28 @@ def _stream(options: argparse.Namespace) -> None:
     _show(branch.rule_totals())
 
 
+def _stream_branch(options: argparse.Namespace) -> StreamBranch:
+    return DailyJob(build_session(options.master), options.output, database=options.database).stream
+
+
+def _replay(options: argparse.Namespace) -> None:
+    branch = _stream_branch(options)
+    _deliver(replay_repairs(branch, branch.spark.read.parquet(options.repairs)), options.save)
+
+
+def _withdraw(options: argparse.Namespace) -> None:
+    _deliver(withdraw_delivery(_stream_branch(options), options.day), options.save)
+
+
+def _erase(options: argparse.Namespace) -> None:
+    branch = _stream_branch(options)
+    _deliver(erase_customers(branch, branch.spark.read.parquet(options.requests)), options.save)
+
+
+def _report(options: argparse.Namespace) -> None:
+    _show(build_reports(build_session(options.master), f"{options.tables}/stream", options.output, options.reports))
+
+
 def _archive(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     inbox = InboxFolder(spark, options.inbox) if options.inbox else None
@@ -109,11 +135,18 @@ def _sql(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     query = queries()[options.name]
-    if options.output and "output_dir" not in inspect.signature(query).parameters:
+    accepted = inspect.signature(query).parameters
+    if options.output and "output_dir" not in accepted:
         raise SystemExit(f"{options.name} keeps no tables; use --save to store its result")
+    if options.tables and "silver" not in accepted:
+        raise SystemExit(f"{options.name} does not start from silver; leave out --tables")
+    if not (options.archive or options.tables):
+        raise SystemExit("give --archive, --tables or both")
     spark = build_session(options.master)
-    result = query(spark, options.archive, **({"output_dir": options.output} if options.output else {}))
-    _deliver(result, options.save)
+    extras = {"output_dir": options.output} if options.output else {}
+    if options.tables:
+        extras["silver"] = stored_silver(spark, f"{options.tables}/stream")
+    _deliver(query(spark, options.archive, **extras), options.save)
 
 
 def _list(options: argparse.Namespace) -> None:
@@ -128,11 +161,14 @@ def _parser() -> argparse.ArgumentParser:
     tables = argparse.ArgumentParser(add_help=False)
     tables.add_argument("--output", required=True, help="folder of the tables and read positions")
 
+    named = argparse.ArgumentParser(add_help=False, parents=[tables])
+    named.add_argument("--database", help="keep the tables named in catalog databases that begin with this name")
+
     files = argparse.ArgumentParser(add_help=False)
     source = files.add_mutually_exclusive_group(required=True)
     source.add_argument("--landing", help="folder in which the CSV exports land")
     source.add_argument("--from-archive", help="archive that stands in for the landing folder and the topic")
-    files.add_argument("--headers", help="JSON file with the header of each dataset that has its own layout")
+    files.add_argument("--headers", help="JSON file with the header of each dataset whose layout is fixed")
     files.add_argument("--single-line", action="store_true", help="no value holds a line break, so files can be split")
 
     streams = argparse.ArgumentParser(add_help=False)
@@ -150,19 +186,38 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, such as 'local[*]'; leave out under spark-submit")
     command = parser.add_subparsers(required=True).add_parser
 
-    daily = command("daily", parents=[files, tables, checked], help="run the batch branch and refresh the stream")
+    daily = command("daily", parents=[files, named, checked], help="run the batch branch and refresh the stream")
     daily.add_argument("--tasks", nargs="+", choices=TASKS, default=TASKS, help="run only these tasks")
     daily.set_defaults(run=_daily)
 
-    batch = command("batch", parents=[files, tables], help="run the batch branch")
+    batch = command("batch", parents=[files, named], help="run the batch branch")
     batch.set_defaults(run=_batch, max_files_per_batch=None)
 
-    stream = command("stream", parents=[files, tables, checked], help="take new input through the streaming branch")
+    stream = command("stream", parents=[files, named, checked], help="take new input through the streaming branch")
     extent = stream.add_mutually_exclusive_group()
     extent.add_argument("--refresh", action="store_true", help="rebuild every table from the start of its sources")
     extent.add_argument("--silver-only", action="store_true", help="leave gold, whose rebuild reads all of silver")
+    extent.add_argument("--pause-files", action="store_true", help="take only the topic; files wait for a later run")
     stream.set_defaults(run=_stream)
 
+    replay = command("replay", parents=[named, result], help="feed repaired rows from quarantine into silver")
+    replay.add_argument("--repairs", required=True, help="Parquet table of the repairs")
+    replay.set_defaults(run=_replay)
+
+    withdraw = command("withdraw", parents=[named, result], help="take a faulty delivery out of silver and gold")
+    withdraw.add_argument("--day", required=True, type=date.fromisoformat, help="UTC day on which its files landed")
+    withdraw.set_defaults(run=_withdraw)
+
+    erase = command("erase", parents=[named, result], help="erase people's accounts from the streaming branch")
+    erase.add_argument("--requests", required=True, help="Parquet table with their customer_unique_id")
+    erase.set_defaults(run=_erase)
+
+    report = command("report", help="build and store reports from stored silver")
+    report.add_argument("--tables", required=True, help="output folder of the daily or stream command")
+    report.add_argument("--output", required=True, help="folder of the reports")
+    report.add_argument("--reports", nargs="+", choices=REPORTS, default=REPORTS, help="build only these")
+    report.set_defaults(run=_report)
+
     archive = command("archive", parents=[files, streams], help="append new input to the archive that queries read")
     archive.add_argument("--archive", required=True, help="folder of the archived Parquet tables")
     archive.add_argument("--inbox", help="folder into which files are uploaded by hand")
@@ -186,7 +241,8 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", parents=[result], help="run one query over an archive")
     query.add_argument("name", choices=queries(), metavar="NAME", help="one of those that 'list' prints")
-    query.add_argument("--archive", required=True, help="folder of the archived Parquet tables")
+    query.add_argument("--archive", help="folder of the archived Parquet tables")
+    query.add_argument("--tables", help="output folder of a job, whose stored silver a report or model then reads")
     query.add_argument("--output", help="folder in which the query keeps its own tables between runs")
     query.set_defaults(run=_query)
 

@@ -5,12 +5,14 @@ built. Some replay history in two steps, first as the archive stood at an earlie
 full. A delivery is all rows that landed at one time.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.datasets import (
+    CORE_DATASETS,
     CUSTOMERS,
     ORDER_ITEMS,
     ORDER_PAYMENTS,
@@ -22,20 +24,27 @@ from cartlake.datasets import (
     Dataset,
 )
 from cartlake.layers import gold
-from cartlake.layers.silver import Silver, order_versions_sql
+from cartlake.layers.silver import Silver, archived_silver, order_versions_sql
 from cartlake.layers.specs import LATEST_REVIEWS, LATEST_SELLERS
+from cartlake.operators.keyed import union_all
 from cartlake.plans.batch import BatchBranch
 from cartlake.plans.branch import gold_table, publish_gold
+from cartlake.plans.corrections import replay_repairs, withdraw_delivery
+from cartlake.plans.daily import DailyJob
 from cartlake.plans.deliveries import CustomerFeed, OrderGate, OrderMerge
+from cartlake.plans.erasure import erase_customers
+from cartlake.plans.reporting import build_reports
 from cartlake.plans.restatement import MonthlyRestatement
 from cartlake.plans.stream import StreamBranch
 from cartlake.plans.uploads import UploadLoad
+from cartlake.session import side_by_side
 from cartlake.sources.archive import Archive
-from cartlake.storage.scratch import output_folder
+from cartlake.storage.scratch import materialize, output_folder
 from cartlake.storage.tables import Table
 
 HALF_YEAR_CLOSE = datetime(2024, 7, 1, tzinfo=UTC)
 THIRD_QUARTER_CLOSE = datetime(2024, 10, 1, tzinfo=UTC)
+FAULTY_DELIVERY = date(2024, 11, 1)
 PREVIEW_ROWS = 10
 
 
@@ -165,7 +174,7 @@ def order_versions_view(spark: SparkSession, data_dir: str, name: str = "order_v
 
 
 def _rebuild_gold(spec: gold.GoldSpec, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    rows = spec.build(Silver.from_archive(Archive(spark, data_dir)))
+    rows = spec.build(archived_silver(spark, data_dir))
     return spec.present(publish_gold(gold_table(spark, output_folder(spark, output_dir), spec), rows))
 
 
@@ -276,3 +285,90 @@ def inbox_order_items_ingest(spark: SparkSession, data_dir: str, output_dir: str
 def inbox_order_payments_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the payments of hand-uploaded orders, which arrive in no other way, like ``inbox_orders_ingest``."""
     return _load_uploads(ORDER_PAYMENTS, spark, data_dir, output_dir)
+
+
+def bronze_undeclared_columns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_close: datetime = HALF_YEAR_CLOSE
+) -> DataFrame:
+    """Load the uploads of every dataset with all their columns, and list the values of those that nobody declared.
+
+    One row per record and added or renamed ``column_name`` of its file. The uploads are loaded in two
+    steps, first those before ``first_close``, since a new column needs no reload.
+    """
+    archive, root = Archive(spark, data_dir), output_folder(spark, output_dir)
+
+    def load(dataset: Dataset) -> DataFrame:
+        table = UploadLoad(spark, root, dataset)
+        for source in (archive.before(first_close), archive):
+            table.load(source.uploads())
+        return table.undeclared_fields()
+
+    return union_all(side_by_side(spark, load, CORE_DATASETS))
+
+
+def catalog_named_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: str | None = None,
+    first_close: datetime = HALF_YEAR_CLOSE,
+) -> DataFrame:
+    """Run the daily job as of ``first_close`` and then in full, and count its 32 tables by their lasting names.
+
+    One row per run and table. The names lie in databases that begin with ``database``, which by default is
+    derived from the output folder.
+    """
+    archive, folder = Archive(spark, data_dir), output_folder(spark, output_dir)
+    job = DailyJob(spark, folder, database=database or f"cartlake_{crc32(folder.encode()):08x}")
+    runs = []
+    for run_no, source in enumerate((archive.before(first_close), archive), 1):
+        job.run(files=source, topic=source)
+        runs.append(materialize(job.named_counts().select(F.lit(run_no).alias("run_no"), "*"), "counts"))
+    return union_all(runs)
+
+
+def _updated_branch(archive: Archive, output_dir: str | None) -> StreamBranch:
+    branch = StreamBranch(archive.spark, output_folder(archive.spark, output_dir))
+    branch.update(files=archive, topic=archive)
+    return branch
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Update the streaming branch, then feed the clerks' repairs of rejected rows back through the rules.
+
+    One row per gold row that was thereby ``added``, ``removed`` or ``changed``, with its figures before and
+    after. A repaired row may fail again, and then stays in quarantine, or lose to a newer version.
+    """
+    archive = Archive(spark, data_dir)
+    return replay_repairs(_updated_branch(archive, output_dir), archive.repairs())
+
+
+def delivery_rollback(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, day: date = FAULTY_DELIVERY
+) -> DataFrame:
+    """Update the streaming branch, then withdraw the files that landed on one UTC day from silver and gold.
+
+    One row per key that was ``removed`` or ``reverted`` to another version, with its ``changed_columns``.
+    """
+    return withdraw_delivery(_updated_branch(Archive(spark, data_dir), output_dir), day)
+
+
+def customer_erasure(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Update the streaming branch and its change feed, then erase the accounts of everyone who asked.
+
+    One row per person with the erased rows of each table and the orders that stay, and one row of totals.
+    """
+    archive = Archive(spark, data_dir)
+    branch = _updated_branch(archive, output_dir)
+    branch.customer_feed().load(branch.bronze(CUSTOMERS))
+    return erase_customers(branch, archive.erasure_requests())
+
+
+def stored_silver_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Update the streaming branch's silver, then build and store ten reports from those tables alone.
+
+    One row per report with its stored rows and the total of its control column.
+    """
+    archive, folder = Archive(spark, data_dir), output_folder(spark, output_dir)
+    StreamBranch(spark, f"{folder}/stream").update_silver(files=archive, topic=archive)
+    return build_reports(spark, f"{folder}/stream", f"{folder}/reports")

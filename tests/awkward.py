@@ -7,7 +7,7 @@ import json
 import random
 from datetime import timedelta
 
-from cartlake.datasets import ORDERS
+from cartlake.datasets import CORE_DATASETS, ORDERS
 from tests.support import at
 
 DELIVERIES = [
@@ -154,7 +154,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     for row in orders:
         if row["file_time"] in DELIVERIES[1::2] and row.get("order_purchase_timestamp") in BAD_TIMES:
             row["order_purchase_timestamp"] = GOOD_TIMES[0]
-    return {
+    tables = {
         "raw_orders": orders,
         "raw_customers": table(customer, 120),
         "raw_order_items": table(item, 450),
@@ -166,7 +166,27 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "raw_category_names": table(translation, 15),
         "order_events": _messages(rng, order),
         "inbox_files": _uploads(),
+        "erasure_requests": [{"customer_unique_id": person} for person in (*"u1 u1 u2 u3 u4 u5 U6 u99".split(), None)],
     }
+    return tables | {"row_repairs": _repairs(rng, tables, [order, customer, item, payment, product])}
+
+
+def _repairs(rng: random.Random, tables: dict[str, list[dict]], makers: list) -> list[dict]:
+    """Repairs of good and bad rows alike, often several of one row, and some null, short or long."""
+    repairs = []
+    for dataset, make in zip(CORE_DATASETS, makers):
+        targets = [
+            {"file_name": row["file_name"], "rejected_fields": list(map(row.get, dataset.columns))}
+            for row in tables[f"raw_{dataset.name}"]
+        ]
+        for row in tables["order_events"] if dataset == ORDERS else ():
+            targets.append({"kafka_partition": row["kafka_partition"], "kafka_offset": row["kafka_offset"]})
+        for target in rng.choices(targets, k=len(targets)):
+            fields = list(map(make().get, dataset.columns))
+            entry = {"repair_id": rng.getrandbits(40), "repaired_at": rng.choice(DELIVERIES[-2:])}
+            entry["repaired_fields"] = rng.choice([fields] * 6 + [None, fields[:4], [*fields, "surplus"]])
+            repairs.append({"dataset": rng.choice([dataset.name] * 9 + [dataset.name.upper()]), **target, **entry})
+    return repairs
 
 
 def _messages(rng: random.Random, order) -> list[dict]:
@@ -204,6 +224,7 @@ def _uploads() -> list[dict]:
         "blank_orders_dataset.csv": "\ufeff \n\n",
         "x_order_items_dataset.csv": 'price,order_id,colour\n"1,50",o1,red\n2\n',
         "x_order_payments_dataset.csv": "order_id,payment_value\no1,3\n",
+        "x_products_dataset.csv": 'product_id,order_id,"a,b", A ,a\np1,o1,1,,3,4\n',
         "x_orders_dataset.csv.tmp": f"{header}\no9,c,s,t,t,t,t,t\n",
         "X_ORDERS_DATASET.CSV": "",
     }

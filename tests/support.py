@@ -32,6 +32,15 @@ ARCHIVE_SCHEMAS = {
         ]
     ),
     "inbox_files": pa.schema([*_FILE, ("file_text", pa.string())]),
+    "row_repairs": pa.schema(
+        {
+            **dict.fromkeys(("repair_id", "kafka_partition", "kafka_offset"), pa.int64()),
+            **dict.fromkeys(("dataset", "file_name"), pa.string()),
+            **dict.fromkeys(("rejected_fields", "repaired_fields"), pa.list_(pa.string())),
+            "repaired_at": _INSTANT,
+        }
+    ),
+    "erasure_requests": pa.schema({"customer_unique_id": pa.string(), "requested_at": _INSTANT}),
 }
 
 

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from cartlake.analytics.queries import revenue_cube
 from cartlake.cli import main
 from cartlake.datasets import ALL_DATASETS, CORE_DATASETS, CUSTOMERS, INGESTION_TIME, ORDER_ITEMS, ORDERS, PAYLOAD
 from cartlake.layers.gold import MONTHLY_TRENDS
@@ -18,17 +19,20 @@ from cartlake.plans.batch import SILVER_TIME, BatchBranch
 from cartlake.plans.branch import GOLD_TIME
 from cartlake.plans.daily import DailyJob
 from cartlake.plans.deliveries import CustomerFeed, OrderGate, OrderMerge
+from cartlake.plans.reporting import stored_silver
 from cartlake.plans.restatement import MonthlyRestatement
 from cartlake.plans.stream import StreamBranch
 from cartlake.quality.loads import column_totals, file_totals
 from cartlake.sources.archive import Archive
 from cartlake.sources.landing import LandingFolder
 from cartlake.sqlcheck import expand, statement
+from cartlake.storage.tables import Table
 from tests.awkward import awkward_tables
 from tests.support import (
     assert_matches_sql,
     assert_rows,
     at,
+    executed_plan,
     land_tables,
     message,
     order,
@@ -83,6 +87,41 @@ def test_tables_can_be_queried_by_name(spark, daily, awkward_dir):
     assert_matches_sql(products, statement("stream_silver_products"), awkward_dir)
 
 
+def test_reports_read_the_daily_jobs_silver_and_no_raw_rows(spark, daily, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("cartlake.cli.build_session", lambda master: spark)
+    tables = daily.batch.root.removesuffix("/batch")
+    cube = revenue_cube(spark, "nowhere", stored_silver(spark, f"{tables}/stream"))
+    assert_matches_sql(cube, statement("revenue_cube"), awkward_dir)
+    assert "from_json" not in executed_plan(cube)
+
+    main(["report", "--tables", tables, "--output", str(tmp_path), "--reports", "order_fact_table"])
+    assert_matches_sql(Table(spark, tmp_path / "order_fact_table").read(), statement("order_fact_table"), awkward_dir)
+    main(["query", "installment_schedule", "--tables", tables, "--save", str(tmp_path / "due")])
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "due")), statement("installment_schedule"), awkward_dir)
+    with pytest.raises(FileNotFoundError):
+        stored_silver(spark, str(tmp_path))
+
+
+def test_lasting_names_show_each_run_and_each_later_update(spark, tmp_path):
+    folder, tables = write_archive(tmp_path / "archive", **awkward_tables()), str(tmp_path / "tables")
+    counts = queries.catalog_named_tables(spark, folder, tables, "shop")
+    streamed = counts.where("branch = 'stream'").groupBy("layer", "dataset").pivot("run_no", [1, 2]).sum("row_count")
+    assert_rows(streamed, sql_rows("SELECT layer, dataset, rows_before, rows_after FROM stream_full_refresh", folder))
+    loaded = "SELECT count(*) FROM raw_sellers JOIN backfill_runs ON in_utc(file_time) < cutoff"
+    assert_rows(spark.sql("SELECT count(*) FROM shop_bronze.sellers"), sql_rows(loaded, folder))
+    sold = counts.where("run_no = 2 AND table_name = 'shop_stream.gold_monthly_trends'").select("gold_count")
+    assert_rows(sold, sql_rows("SELECT count(*) FROM delivered_items", folder))
+    merged = spark.table("shop_silver.orders").select(*BATCH_ORDERS.published_columns)
+    assert_matches_sql(merged, statement("batch_silver_orders"), folder)
+
+    more = {name: rows for name, rows in awkward_tables(seed=2).items() if name.startswith("raw_")}
+    archive = Archive(spark, write_archive(tmp_path / "archive", **more))
+    DailyJob(spark, tables, database="shop").stream.update_silver(archive, archive)
+    for dataset in CORE_DATASETS:
+        named = spark.table(f"shop_stream.silver_{dataset.name}")
+        assert_matches_sql(named, statement(f"stream_silver_{dataset.name}"), folder)
+
+
 def test_a_failed_task_stops_only_its_dependants_and_can_run_again_alone(spark, tmp_path, monkeypatch):
     tables = {"raw_orders": [record(**order("a"))], "raw_order_items": [record(**line("a", "5"))]}
     archive, job = Archive(spark, write_archive(tmp_path / "archive", **tables)), DailyJob(spark, tmp_path / "tables")

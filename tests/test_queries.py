@@ -10,6 +10,7 @@ from tests.support import assert_matches_sql
 
 QUERIES = queries()
 ROWS_WITHOUT_INPUT = {"expectation_report": 14, "layer_row_counts": 5, "stream_full_refresh": 14}
+ROWS_WITHOUT_INPUT |= {"customer_erasure": 1, "stored_silver_reports": 10, "catalog_named_tables": 64}
 CASES = [
     *((archive, name) for archive in ("sample", "awkward") for name in QUERIES if name in sqlcheck.names()),
     *(("empty", name) for name in QUERIES),
