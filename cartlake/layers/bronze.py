@@ -58,7 +58,10 @@ def landed_on(days: Collection[date]) -> Column:
 
 
 def row_origin(
-    file: Column | None = None, fields: Column | None = None, partition: Column | None = None, offset: Column | None = None
+    file: Column | None = None,
+    fields: Column | None = None,
+    partition: Column | None = None,
+    offset: Column | None = None,
 ) -> Column:
     """What identifies a raw row: its file with all its fields, or its place in the topic."""
     parts = F.struct(*map(F.lit, (file, fields, partition, offset)))

@@ -33,7 +33,8 @@ def product_suggestions(silver: Silver, cutoff: datetime, count: int = 10) -> Da
     """
     sold = silver.sales("customer_id", "product_id", PURCHASED_AT).where(F.isnotnull("product_id"))
     bought = lookup(sold.where(F.col(PURCHASED_AT) < F.lit(cutoff)), silver.buyers(), "customer_id", "inner")
-    return best_unowned(materialize(silver.with_category(bought.select(BUYER, "product_id").distinct()), "owned"), count)
+    owned = silver.with_category(bought.select(BUYER, "product_id").distinct())
+    return best_unowned(materialize(owned, "owned"), count)
 
 
 def best_unowned(owned: DataFrame, count: int, prior_purchases: float = PRIOR_PURCHASES) -> DataFrame:

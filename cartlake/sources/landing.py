@@ -114,8 +114,8 @@ class PartitionedLandingFolder(LandingFolder):
     """
 
     def _scan(self, reader: Reader, paths: str | list[str], schema: StructType) -> DataFrame:
-        records = reader.option("basePath", self.folder).csv(paths, schema.add("landed", "long").add("origin", "string"))
-        return records.withColumns(
+        schema = schema.add("landed", "long").add("origin", "string")
+        return reader.option("basePath", self.folder).csv(paths, schema).withColumns(
             {SOURCE_FILE: _percent_decode(F.coalesce("origin", F.lit(""))), FILE_TIME: F.timestamp_micros("landed")}
         )
 

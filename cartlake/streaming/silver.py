@@ -111,7 +111,8 @@ class LatestVersionFlow(CheckedFlow):
                 return False
             self.repaired.append(passed)
             self.table.amend(self.spec.current(passed))
-            self.quarantine.rewrite(lookup(held, passed.select("origin").distinct(), "origin", "left_anti").drop("origin"))
+            remaining = lookup(held, passed.select("origin").distinct(), "origin", "left_anti")
+            self.quarantine.rewrite(remaining.drop("origin"))
         return True
 
     def _origin(self) -> Column:

@@ -39,7 +39,8 @@ def stored_values(folder: Path, column: str) -> set:
 
 def with_repairs_made(tables: dict[str, list[dict]], folder: Path) -> str:
     """An archive in which every rejected row has the fields of its latest repair."""
-    numbered = {f"raw_{d.name}": [r | {"file_name": str(i)} for i, r in enumerate(tables[f"raw_{d.name}"])] for d in CORE_DATASETS}
+    raw = [f"raw_{dataset.name}" for dataset in CORE_DATASETS]
+    numbered = {name: [row | {"file_name": str(i)} for i, row in enumerate(tables[name])] for name in raw}
     rejected = "SELECT dataset, source_file::INT, kafka_partition, kafka_offset FROM expectation_quarantine"
     messages = {(row["kafka_partition"], row["kafka_offset"]): row for row in tables["order_events"]}
     for name, number, *place in sql_rows(rejected, write_archive(folder / "numbered", **tables | numbered)):
@@ -49,7 +50,7 @@ def with_repairs_made(tables: dict[str, list[dict]], folder: Path) -> str:
             wanted = dict(zip(("kafka_partition", "kafka_offset"), place))
         else:
             wanted = {"file_name": row["file_name"], "rejected_fields": [row.get(column) for column in columns]}
-        if matches := [fix for fix in tables["row_repairs"] if fix["dataset"] == name and wanted.items() <= fix.items()]:
+        if matches := [fix for fix in tables["row_repairs"] if (wanted | {"dataset": name}).items() <= fix.items()]:
             latest = max(matches, key=lambda fix: (fix["repaired_at"], fix["repair_id"]))
             fields = dict.fromkeys(columns) | dict(zip(columns, latest["repaired_fields"] or []))
             if number is None:
@@ -63,10 +64,11 @@ def test_replayed_repairs(spark, awkward_dir, tmp_path):
     repaired, archive = with_repairs_made(awkward_tables(), tmp_path), Archive(spark, awkward_dir)
     before, after = ({r[:2]: r[2:] for r in sql_rows("FROM stream_medallion_job", d)} for d in (awkward_dir, repaired))
     kinds = {(False, True): "added", (True, False): "removed", (True, True): "changed"}
+    figures = {key: [side.get(key, [None] * 4) for side in (before, after)] for key in before | after}
     expected = [
-        (*key, kinds[key in before, key in after], *sum(zip(*(side.get(key, [None] * 4) for side in (before, after))), ()))
-        for key in before | after
-        if before.get(key) != after.get(key)
+        (*key, kinds[key in before, key in after], *sum(zip(old, new), ()))
+        for key, (old, new) in figures.items()
+        if old != new
     ]
     assert len(expected) > 5
     assert_rows(queries.quarantine_replay(spark, awkward_dir, tmp_path / "tables"), expected)

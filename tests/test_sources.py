@@ -65,7 +65,8 @@ def test_each_file_is_read_by_its_own_header_and_keeps_undeclared_columns(spark,
         "header only": ("note", []),
         "blank": ("\r\n", []),
     }
-    landing, bronze = LandingFolder(spark, str(tmp_path), multiline), BronzeStream(spark, tmp_path / "a", CATEGORY_NAMES)
+    landing = LandingFolder(spark, str(tmp_path), multiline)
+    bronze = BronzeStream(spark, tmp_path / "a", CATEGORY_NAMES)
     for names in (list(files)[:2], list(files)[2:]):
         for name in names:
             (tmp_path / f"{name}_{CATEGORY_NAMES.file_ending}").write_text(files[name][0])

@@ -42,7 +42,8 @@ def medallion(spark, archive: str, output_dir: str) -> None:
 
 
 @pytest.mark.parametrize(
-    "flow", [medallion, queries.stream_customer_sessions, queries.stream_stalled_orders, queries.stream_live_region_revenue]
+    "flow",
+    [medallion, queries.stream_customer_sessions, queries.stream_stalled_orders, queries.stream_live_region_revenue],
 )
 def test_one_more_message_shuffles_and_stores_next_to_nothing(spark, settings, tmp_path, flow):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
@@ -67,7 +68,8 @@ def test_rebuilding_gold_writes_no_snapshot_of_silver(spark, tmp_path):
 def test_a_customers_settled_sessions_are_not_written_again(spark, tmp_path):
     for days in (range(1, 28), [28]):
         sent = [message(day, "2024-07-01", order(str(day), purchased=f"2024-01-{day:02}")) for day in days]
-        sessions = queries.stream_customer_sessions(spark, write_archive(tmp_path, order_events=sent), tmp_path / "tables")
+        archive = write_archive(tmp_path / "archive", order_events=sent)
+        sessions = queries.stream_customer_sessions(spark, archive, tmp_path / "tables")
     assert sessions.count() == stored_rows(tmp_path / "tables/sessions") == 28
 
 
