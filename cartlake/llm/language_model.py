@@ -12,6 +12,7 @@ a model with zero weights is the add-one unigram model.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from cartlake.storage.scratch import materialize
 # The token that ends every text. No word holds a space.
 END = " "
 _MAX_LEXICON_TOKEN_BYTES = 64
+_COUNTED_BYTES = 2**24
 _BATCH_TOKENS = 1024
 _MAX_LOGIT = 40
 
@@ -36,7 +38,7 @@ _MAX_LOGIT = 40
 class Shape:
     """``width`` classes of ``width`` members, and ``2**bits`` rows of weights.
 
-    The counts of the ``lexicon_size`` most frequent tokens are broadcast; all others are found by a join.
+    The counts of up to ``lexicon_size`` frequent tokens are broadcast; all others are found by a join.
     """
 
     width: int = 16
@@ -81,7 +83,8 @@ class _Network:
 
     def events(self, tokens: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each token, its rank in the lexicon (-1 outside it), its member, and the slots of its three features."""
-        ranks = pc.index_in(tokens.vocabulary, self.lexicon).fill_null(-1).to_numpy()
+        ranks, places = np.full(len(tokens.vocabulary), -1), pc.index_in(self.lexicon, tokens.vocabulary)
+        ranks[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
         own = ranks + self.shape.endings
         members = np.where((ranks >= 0) & (own < len(self.masses)), own, self.shape.ending_of(tokens.vocabulary))
         # Rolling puts the end of another text before each text, where it marks the start.
@@ -163,7 +166,7 @@ class LanguageModel:
         log_count = F.log10(F.col("count") + 1).cast("decimal(16, 14)")
         counts = self.counts.select("token", log_count.alias("log_count"))
         rare = lookup(rows.select("row", F.explode("rare").alias("token")), counts, "token", "inner")
-        rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum("log_count").cast("double").alias("log_rare"))
+        rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.expr("double(sum(log_count)) AS log_rare"))
         log_counts = F.col("log_counts") + F.zeroifnull("log_rare")
         return rows.withColumn("rare", F.size("rare")).join(rare, "row", "left").select(
             "doc_id",
@@ -180,18 +183,28 @@ def _count_tokens(docs: DataFrame, shape: Shape) -> DataFrame:
         endings = shape.ending_of(tokens.vocabulary)
         return {"token": tokens.vocabulary, "ending": endings, "count": np.bincount(tokens.codes)}
 
-    partial = map_pieces(docs.select("text"), count, "token string, ending long, count long")
+    partial = map_pieces(docs.select("text"), count, "token string, ending long, count long", size=_COUNTED_BYTES)
     return materialize(partial.groupBy("token", "ending").agg(F.sum("count").alias("count")), "token-counts")
 
 
+def _most_frequent(counts: DataFrame, size: int) -> pa.Table:
+    """At most ``size`` tokens, by falling count. A histogram finds the cut, so no task sorts the vocabulary."""
+    short, level = counts.where(F.octet_length("token") <= _MAX_LEXICON_TOKEN_BYTES), F.floor(8 * F.log2("count"))
+    levels = sorted(short.groupBy(level).count().collect(), reverse=True)
+    beyond = (cut for (cut, _), tokens in zip(levels, accumulate(tokens for _, tokens in levels)) if tokens > size)
+    return short.where(level > next(beyond, -1)).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
+
+
 def _averaged_pass(texts: DataFrame, network: _Network, energy: np.ndarray, rate: float) -> None:
     """Let every task learn from its texts, and move each row of weights by the tasks' mean, weighted by energy."""
-    shape = network.shape
-    shared = texts.sparkSession.sparkContext.broadcast((network.lexicon, network.masses, network.weights, energy))
+    shape, members = network.shape, pa.concat_arrays([network.lexicon[: len(network.masses)]])
+    shared = texts.sparkSession.sparkContext.broadcast((members, network.masses, network.weights, energy))
 
     def learn(pieces: Iterator[pa.RecordBatch]) -> np.ndarray:
         lexicon, masses, weights, start = shared.value
-        local, grown = _Network(shape, lexicon[: len(masses)], np.empty(0), masses, weights.copy()), start.copy()
+        # Unlike a copy, this restores numpy's own float type, without which ``add.at`` is many times slower.
+        own_weights, grown = weights.astype(np.float32), start.astype(np.float32)
+        local = _Network(shape, lexicon, np.empty(0), masses, own_weights)
         for piece in pieces:
             _gradient_pass(local, grown, piece["text"], rate)
         evidence = (grown - start)[:, None]
@@ -221,9 +234,7 @@ def train_language_model(
         masses[ending] += occurrences + tokens
         total, distinct = total + occurrences, distinct + tokens
 
-    frequent = counts.where(F.octet_length("token") <= _MAX_LEXICON_TOKEN_BYTES).orderBy(F.desc("count"), "token")
-    frequent = materialize(frequent.limit(shape.lexicon_size), "lexicon").toArrow()
-    frequent = frequent.sort_by([("count", "descending"), ("token", "ascending")])
+    frequent = _most_frequent(counts, shape.lexicon_size)
     for member, row in enumerate(frequent[: len(masses) - shape.endings].to_pylist(), shape.endings):
         masses[member] = row["count"] + 1
         masses[row["ending"]] -= masses[member]

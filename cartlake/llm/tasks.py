@@ -17,28 +17,32 @@ _BLOCK_LENGTH = 2**13
 Columns = Mapping[str, object]
 
 
-def pieces(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that column ``by``, of texts or lists, holds at most ``PIECE_BYTES`` and one more row."""
+def pieces(batches: Iterable[pa.RecordBatch], by: str = "text", size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that column ``by``, of texts or lists, holds at most ``size`` bytes and one more row."""
     for batch in filter(len, batches):
         column = batch[by]
         if pa.types.is_nested(column.type):
             sizes = 8 * pc.list_value_length(column).fill_null(0).to_numpy().astype(np.int64)
         else:
             sizes = pc.binary_length(column).fill_null(0).to_numpy()
-        starts = np.unique(offsets_of(sizes + _ROW_BYTES)[:-1] // PIECE_BYTES, return_index=True)[1]
+        starts = np.unique(offsets_of(sizes + _ROW_BYTES)[:-1] // size, return_index=True)[1]
         for start, stop in pairwise([*starts, len(batch)]):
             yield batch.slice(start, stop - start)
 
 
 def map_pieces(
-    rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: StructType | str, by: str = "text"
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], Columns],
+    schema: StructType | str,
+    by: str = "text",
+    size: int = PIECE_BYTES,
 ) -> DataFrame:
     """Replace each piece of ``rows`` by the columns that ``compute`` returns, which may be of any length."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, by):
+        for piece in pieces(batches, by, size):
             yield pa.RecordBatch.from_pydict(compute(piece), arrow_schema)
 
     return rows.mapInArrow(run, schema)
