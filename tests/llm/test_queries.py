@@ -1,12 +1,16 @@
 """The queries and the pipeline over whole tables."""
 
+import math
 import random
+from hashlib import sha256
 from pathlib import Path
+from zlib import crc32
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -70,6 +74,38 @@ def test_held_out_texts_are_likelier_than_by_their_word_counts(spark, sample_dir
     assert held_out.agg(F.expr("sum(score - base_score) / sum(n_tokens)")).first()[0] > 0.1
 
 
+def test_findings_are_listed_and_digested_by_start(spark, tmp_path):
+    # Both credentials are made up for the test.
+    docs = [(1, f"é Token='{'ab' * 12}' AKIA{'Z' * 16}"), (2, None)]
+    spans = "assign:2:33,hex:9:33,access:35:55"
+    expected = [(1, 1, 1, 1, sha256(spans.encode()).hexdigest(), spans), (2, 0, 0, 0, sha256().hexdigest(), "")]
+    assert_rows(queries.secret_findings(spark, write_tables(tmp_path, documents=docs)), expected)
+
+
+def test_fingerprints_are_shown_as_sixteen_digits(spark, tmp_path):
+    folder = write_tables(tmp_path, documents=[(1, "A\tb"), (2, None), (3, "a B"), (4, "c")])
+    both, single = (xxhash.xxh64_hexdigest(text, 42) for text in ("a b", "c"))
+    assert_rows(queries.simhash_groups(spark, folder), [(1, both, 1), (2, "0" * 16, 2), (3, both, 1), (4, single, 4)])
+
+
+def test_a_mix_worked_out_by_hand(spark, tmp_path):
+    """Of 12 words, the unnamed source would get 6 but holds only 3 times 1. The other 9 are shared 1 to 2."""
+    docs = [(1, "w " * 8, "a"), (2, "w w w", "b"), (3, "w", None), (4, None, "b")]
+    mix = queries.source_mix(spark, write_tables(tmp_path, documents=docs)).drop("copies", "source")
+    assert_rows(mix, [(1, 8, 8, 3.0, 0), (2, 3, 3, 6.0, 6), (3, 1, 1, 3.0, 3), (4, 0, 3, 6.0, 0)])
+
+
+def test_nothing_is_learned_from_held_out_documents(spark, tmp_path):
+    hidden = next(i for i in range(1000) if crc32(b"%d" % i) % 35 == 30)
+    seen = next(i for i in range(1000) if crc32(b"%d" % i) % 35 == 1)
+    folder = write_tables(tmp_path, documents=[(seen, "a A"), (hidden, "a b")], labels=[(hidden, 0)])
+    assert_rows(queries.quality_scores(spark, folder), [(seen, False, 0.5, 1), (hidden, True, 0.5, 1)])
+    assert_rows(
+        queries.language_model_scores(spark, folder).drop("score"),
+        [(seen, False, 3, 3, 3, math.log10(3 * 3 * 2 / 6**3)), (hidden, True, 3, 2, 3, math.log10(3 * 1 * 2 / 6**3))],
+    )
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     folder = write_tables(tmp_path)
     assert not any(side_by_side(spark, lambda query: query(spark, folder).collect(), [*QUERIES, corpus_pipeline.run]))
