@@ -34,10 +34,10 @@ from cartlake.streaming.silver import FirstArrivalFlow, LatestVersionFlow
 from cartlake.streaming.stalled import StalledOrderFlow
 
 
-def _updated_silver(dataset: Dataset, archive: Archive, root: str, strict: bool = False) -> LatestVersionFlow:
+def _updated_silver(dataset: Dataset, archive: Archive, root: str, **options: bool) -> LatestVersionFlow:
     bronze = BronzeStream(archive.spark, f"{root}/bronze/{dataset.name}", dataset)
     bronze.ingest(files=archive, topic=archive)
-    flow = LatestVersionFlow(archive.spark, f"{root}/silver/{dataset.name}", STREAM_SPECS[dataset], strict)
+    flow = LatestVersionFlow(archive.spark, f"{root}/silver/{dataset.name}", STREAM_SPECS[dataset], **options)
     flow.advance(bronze.read_stream())
     return flow
 
@@ -45,7 +45,7 @@ def _updated_silver(dataset: Dataset, archive: Archive, root: str, strict: bool
 def _into_silver(
     dataset: Dataset, spark: SparkSession, data_dir: str, output_dir: str | None, strict: bool = False
 ) -> DataFrame:
-    return _updated_silver(dataset, Archive(spark, data_dir), output_folder(spark, output_dir), strict).result()
+    return _updated_silver(dataset, Archive(spark, data_dir), output_folder(spark, output_dir), strict=strict).result()
 
 
 def _over_topic(flow: type[Flow], spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
@@ -213,5 +213,6 @@ def stream_live_region_revenue(spark: SparkSession, data_dir: str, output_dir: s
     changes its status, customer or month. The silver items and customers are brought up to date first.
     """
     archive, root = Archive(spark, data_dir), output_folder(spark, output_dir)
-    lookups = side_by_side(spark, lambda dataset: _updated_silver(dataset, archive, root), (ORDER_ITEMS, CUSTOMERS))
+    datasets = (ORDER_ITEMS, CUSTOMERS)
+    lookups = side_by_side(spark, lambda dataset: _updated_silver(dataset, archive, root, clustered=True), datasets)
     return LiveRevenueFlow(spark, root, *lookups).run(archive.message_stream())

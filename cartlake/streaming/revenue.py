@@ -8,7 +8,7 @@ from cartlake.functions.money import SUBTOTAL, negated, rounded, subtotal, total
 from cartlake.functions.times import utc_month
 from cartlake.layers.silver import PURCHASE_MONTH, PURCHASED_AT, is_delivered
 from cartlake.layers.specs import STREAM_ORDERS
-from cartlake.operators.joins import lookup, touched_by
+from cartlake.operators.joins import lookup
 from cartlake.operators.keyed import latest_per_key, union_all, upsert_latest
 from cartlake.session import in_parallel
 from cartlake.sources.topic import unpack_orders
@@ -53,9 +53,9 @@ class LiveRevenueFlow(Flow):
 
     def _valued(self, orders: DataFrame) -> DataFrame:
         """Add each order's value and its customer's state."""
-        items = self.items.current(touched_by(orders, "order_id")).groupBy("order_id")
+        items = self.items.current(with_keys_of(orders, "order_id")).groupBy("order_id")
         values = items.agg(F.count("*").alias("item_count"), subtotal("price").alias("revenue"))
-        customers = self.customers.current(touched_by(orders, "customer_id"))
+        customers = self.customers.current(with_keys_of(orders, "customer_id"))
         states = customers.selectExpr("customer_id", "customer_state", "true AS customer_found")
         return lookup(orders.join(values, "order_id", "left"), states, "customer_id")
 

@@ -50,11 +50,14 @@ class CheckedFlow(Flow):
 
 
 class LatestVersionFlow(CheckedFlow):
-    """Upserts the latest accepted version of each key, and sets rejected rows aside."""
+    """Upserts the latest accepted version of each key, and sets rejected rows aside.
 
-    def __init__(self, spark: SparkSession, root: str, spec: SilverSpec, strict: bool = False):
+    A ``clustered`` table costs each batch one more shuffle, and lets other flows read just the keys that they need.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, spec: SilverSpec, strict: bool = False, clustered: bool = False):
         super().__init__(spark, root, spec, strict)
-        self.table = KeyedTable(spark, f"{root}/table", spec.latest)
+        self.table = KeyedTable(spark, f"{root}/table", spec.latest, cluster_by=spec.keys if clustered else ())
         self.quarantine = Table(spark, f"{root}/quarantine", self._bronze_with("broken_rules string"))
         self.repaired = Table(spark, f"{root}/repaired", self._bronze_with(f"origin {ORIGIN}"))
 

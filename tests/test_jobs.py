@@ -38,6 +38,7 @@ from tests.support import (
     order,
     record,
     rows_of,
+    sql_rows,
     write_archive,
     write_csv,
 )
@@ -104,10 +105,10 @@ def test_reports_read_the_daily_jobs_silver_and_no_raw_rows(spark, daily, awkwar
 
 def test_lasting_names_show_each_run_and_each_later_update(spark, tmp_path):
     folder, tables = write_archive(tmp_path / "archive", **awkward_tables()), str(tmp_path / "tables")
-    counts = queries.catalog_named_tables(spark, folder, tables, "shop")
+    counts = queries.catalog_named_tables(spark, folder, tables, "shop", first_close=at("2024-10-01"))
     streamed = counts.where("branch = 'stream'").groupBy("layer", "dataset").pivot("run_no", [1, 2]).sum("row_count")
     assert_rows(streamed, sql_rows("SELECT layer, dataset, rows_before, rows_after FROM stream_full_refresh", folder))
-    loaded = "SELECT count(*) FROM raw_sellers JOIN backfill_runs ON in_utc(file_time) < cutoff"
+    loaded = "SELECT count(*) + count(*) FILTER (in_utc(file_time) < '2024-10-01') FROM raw_sellers"
     assert_rows(spark.sql("SELECT count(*) FROM shop_bronze.sellers"), sql_rows(loaded, folder))
     sold = counts.where("run_no = 2 AND table_name = 'shop_stream.gold_monthly_trends'").select("gold_count")
     assert_rows(sold, sql_rows("SELECT count(*) FROM delivered_items", folder))
