@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # 64 million bits. Ten million keys let about one in seven other rows through to the exact join.
-BITMAP_WORDS = 2**20
+BITMAP_ROWS, _WORDS_PER_ROW = 2**16, 16
 # One tile of a many-to-many join pairs about this many rows of each side.
 TILE_ROWS = 1_000
 
@@ -44,11 +44,14 @@ def having_keys(other: DataFrame, *keys: str) -> Callable[[DataFrame], DataFrame
 
 
 def _key_bitmap(rows: DataFrame, key: str) -> tuple[DataFrame, Column]:
-    """A bitmap of the keys' hashes, of at most ``BITMAP_WORDS`` rows, and the join condition that tests a bit."""
-    word = F.pmod(F.xxhash64(key), F.lit(BITMAP_WORDS))
-    bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned(xxhash64(`{key}`), 58)))")
-    bitmap = rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return F.broadcast(bitmap), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    """A bitmap of the keys' hashes, of at most ``BITMAP_ROWS`` rows, and the join condition that tests a bit."""
+    hashed = f"xxhash64(`{key}`)"
+    row, word = f"pmod({hashed}, {BITMAP_ROWS})", f"int(pmod(shiftright({hashed}, 32), {_WORDS_PER_ROW}))"
+    bit = f"shiftleft(1L, int(shiftrightunsigned({hashed}, 58)))"
+    words = ", ".join(f"bit_or(if(word = {place}, bit, 0L))" for place in range(_WORDS_PER_ROW))
+    bits = rows.selectExpr(f"{row} AS _bitmap_row", f"{word} AS word", f"{bit} AS bit")
+    bitmap = bits.groupBy("_bitmap_row").agg(F.expr(f"array({words}) AS _words"))
+    return F.broadcast(bitmap), F.expr(f"{row} = _bitmap_row AND _words[{word}] & {bit} != 0")
 
 
 def touched_by(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
