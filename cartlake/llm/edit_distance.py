@@ -17,7 +17,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def code_points(text: Column) -> Column:
     """The characters of a text as numbers."""
-    return F.transform(F.regexp_extract_all(text, F.lit("(?s)."), 0), F.ascii)
+    return F.when(text != "", F.transform(F.split(text, ""), F.ascii)).otherwise(F.array())
 
 
 def parity_sketch(points: Column) -> Column:

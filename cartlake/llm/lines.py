@@ -11,15 +11,13 @@ from pyspark.sql import functions as F
 
 from cartlake.llm.documents import document_key, with_findings
 from cartlake.llm.edit_distance import code_points, edit_distance, may_be_within, parity_sketch
-from cartlake.operators.joins import lookup, sparse_lookup, touched_by
-from cartlake.operators.keyed import union_all
+from cartlake.operators.joins import crowded_keys, lookup, sparse_lookup, tiled_join, touched_by
+from cartlake.operators.keyed import top_per_key, union_all
 from cartlake.session import in_parallel
 from cartlake.storage.scratch import Scratch, materialize
 
-# Each index bucket is dealt into this many lots, whose earliest lines are tried first.
+# So many of the earliest entries of each index bucket are tried first.
 LEADERS = 8
-# One tile of a crowded bucket has about this many entries and as many probes.
-TILE_LINES = 1024
 _BLANKS = " \t\r\x0b\f"
 
 
@@ -47,7 +45,8 @@ def _segment_keys(band: Column, edits: int) -> Column:
 
     def key(shift: int, i: int) -> Column:
         start = i * width if i <= edits - i else F.col("length") - (edits + 1 - i) * width
-        return F.xxhash64(band, F.lit(i), F.substr("line", start + (shift + 1), width))
+        cuts = (F.substr(source, start + (shift + 1), width).cast("binary") for source in ("ascii", "line"))
+        return F.xxhash64(band, F.lit(i), F.coalesce(*cuts))
 
     return F.array(*(key(shift, i) for shift, i in sorted(places, key=lambda place: abs(place[0]))))
 
@@ -58,7 +57,9 @@ def _signatures(docs: DataFrame, edits: int, min_length: int) -> DataFrame:
     lines = lines.select(F.expr("struct(document, pos AS line) AS place"), _trimmed(F.col("col")).alias("line"))
     lines = lines.where("line != ''").withColumn("length", F.length("line"))
     below, own, above = (_band(F.col("length") + change, edits) for change in (-edits, 0, edits))
-    lines = lines.withColumns({"band": own, "next_band": below + above - own})
+    # Bytes can be cut without counting the characters before the cut.
+    as_bytes = F.when(F.octet_length("line") == F.col("length"), F.col("line").cast("binary"))
+    lines = lines.withColumns({"band": own, "next_band": below + above - own, "ascii": as_bytes})
     further = F.when(F.col("next_band") != F.col("band"), _segment_keys(F.col("next_band"), edits)).otherwise(F.array())
     keys = F.when(F.col("length") >= min_length, F.concat(_segment_keys(F.col("band"), edits), further))
     digest = F.struct(F.xxhash64("line").alias("high"), F.xxhash64("length", "line").alias("low"))
@@ -86,46 +87,32 @@ def _suspects(docs: DataFrame, signatures: DataFrame, edits: int, scratch: Scrat
     texts = texts.select("wanted", F.split("row.text", "\n").alias("lines"))
     fetched = F.transform("wanted", lambda one: one.withField("line", F.col("lines")[one["place"]["line"]]))
     lines = texts.select(F.inline(fetched)).dropDuplicates(["place"]).withColumn("line", _trimmed(F.col("line")))
-    lines = lines.withColumn("points", code_points(F.col("line")))
-
-    def projection(group: int) -> Column:
-        return F.xxhash64(F.lit(group), F.filter("points", lambda point: point % (2 * edits + 1) == group))
-
-    summary = F.struct("place", F.size("points").alias("length"), parity_sketch(F.col("points")).alias("sketch"))
-    projections = F.array(*map(projection, range(2 * edits + 1)))
-    return scratch.keep(lines.select("place", "line", "keys", summary.alias("own"), projections.alias("projections")))
-
-
-def _against_leaders(suspects: DataFrame) -> DataFrame:
-    """Each probe with the earliest entry of each lot of its bucket, which settles most of a group of near copies."""
-    probes = suspects.select("own", F.inline("keys"))
-    lots = probes.where("indexed").groupBy("key", F.pmod(F.xxhash64("own.place"), F.lit(LEADERS)))
-    return lookup(probes, lots.agg(F.min("own").alias("other")), "key", "inner")
+    sketch = parity_sketch(code_points(F.col("line")))
+    summary = F.struct("place", F.length("line").alias("length"), sketch.alias("sketch"))
+    return scratch.keep(lines.select("place", "line", "keys", summary.alias("own")))
 
 
-def _against_rest(suspects: DataFrame, settled: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each unsettled probe with every entry that could still match it.
+def _against_rest(
+    suspects: DataFrame, longer: DataFrame, settled: DataFrame, edits: int, scratch: Scratch
+) -> DataFrame:
+    """Each unsettled probe of the ``longer`` buckets with every entry that could still match it.
 
-    Buckets are split further: t edits touch at most 2t of 2t + 1 groups of characters, so near lines agree in
-    their projection onto one group. What is still crowded then is cut into tiles for many tasks.
+    These buckets are split further: t edits touch at most 2t of 2t + 1 groups of characters, so near lines agree
+    in their projection onto one group. What is still crowded then is cut into tiles for many tasks.
     """
-    members = suspects.join(settled.select("place", "distance"), "place", "left")
-    members = members.select("own", "projections", F.isnull("distance").alias("open"), F.inline("keys"))
-    members = members.where("open OR indexed").withColumn("projection", F.explode("projections"))
-    members = scratch.keep(members.select("own", "open", "indexed", F.xxhash64("key", "projection").alias("key")))
-    tiles = members.groupBy("key").agg(
-        *(F.ceil(F.count_if(side) / TILE_LINES).alias(f"{side}_tiles") for side in ("open", "indexed")),
-        F.expr("min(if(indexed, own.place, NULL)) < max(if(open, own.place, NULL)) AS undecided"),
-    )
-    members = lookup(members, scratch.keep(tiles.where("undecided")), "key", "inner")
 
-    def tiled(side: str, across: str) -> DataFrame:
-        rows = members.where(side).withColumn(f"{side}_tile", F.pmod(F.xxhash64("own.place"), F.col(f"{side}_tiles")))
-        rows = rows.withColumn(f"{across}_tile", F.expr(f"explode(sequence(0L, {across}_tiles - 1))"))
-        return rows.select("key", "open_tile", "indexed_tile", "own")
+    def projection(group: int) -> Column:
+        return F.xxhash64(F.lit(group), F.filter("points", lambda point: point % (2 * edits + 1) == group))
 
-    entries = tiled("indexed", "open").withColumnRenamed("own", "other")
-    return tiled("open", "indexed").join(entries.hint("merge"), ["key", "open_tile", "indexed_tile"])
+    members = touched_by(longer, "key")(suspects.select("own", "line", F.inline("keys")))
+    members = members.groupBy("own.place", "own", "line").agg(F.expr("collect_list(struct(key, indexed)) AS keys"))
+    members = members.join(settled, "place", "left").withColumn("points", code_points(F.col("line")))
+    members = members.withColumn("projection", F.explode(F.array(*map(projection, range(2 * edits + 1)))))
+    members = members.select("own", "projection", F.isnull("distance").alias("open"), F.inline("keys"))
+    members = scratch.keep(members.select("own", "open", "indexed", F.xxhash64("key", "projection").alias("key")))
+    probes = members.where("open").select("key", "own")
+    entries = members.where("indexed").selectExpr("key", "own AS other")
+    return tiled_join(probes, entries, ["key"], scratch.keep(crowded_keys(probes, entries, ["key"])))
 
 
 def _verified(candidates: DataFrame, suspects: DataFrame, edits: int) -> DataFrame:
@@ -140,9 +127,16 @@ def _verified(candidates: DataFrame, suspects: DataFrame, edits: int) -> DataFra
 
 
 def _near_repeats(docs: DataFrame, signatures: DataFrame, edits: int, scratch: Scratch) -> DataFrame:
+    """A probe first meets the earliest entries of its bucket, which settles most of a large group of near copies."""
     suspects = _suspects(docs, signatures, edits, scratch)
-    settled = scratch.keep(_verified(_against_leaders(suspects), suspects, edits))
-    return settled.unionByName(_verified(_against_rest(suspects, settled, scratch), suspects, edits))
+    probes = suspects.select("own", F.inline("keys"))
+    entries = probes.where("indexed").selectExpr("key", "own AS other")
+    heads = scratch.keep(top_per_key(entries, ["key"], [F.col("other.place")], LEADERS + 1))
+    leaders, longer = heads.where(F.col("rank") <= LEADERS), heads.where(F.col("rank") > LEADERS)
+    settled = scratch.keep(_verified(lookup(probes, leaders, "key", "inner"), suspects, edits))
+    if longer.isEmpty():
+        return settled
+    return settled.unionByName(_verified(_against_rest(suspects, longer, settled, edits, scratch), suspects, edits))
 
 
 def _with_repeats(docs: DataFrame, edits: int, min_length: int) -> DataFrame:
@@ -155,8 +149,8 @@ def _with_repeats(docs: DataFrame, edits: int, min_length: int) -> DataFrame:
             lambda: _near_repeats(docs, signatures, edits, scratch),
         )
         repeat = "struct(place.line, earlier.document.doc_id AS of_doc_id, earlier.line AS of_line, distance)"
-        repeats = union_all(found).groupBy("place.document").agg(F.expr(f"sort_array(collect_set({repeat})) AS repeats"))
-        repeats = materialize(repeats, "repeats")
+        repeats = union_all(found).groupBy("place.document")
+        repeats = materialize(repeats.agg(F.expr(f"sort_array(collect_set({repeat})) AS repeats")), "repeats")
 
     marked = with_findings(docs, repeats).withColumn("lines", F.split("row.text", "\n"))
     kept = "transform(array_except(sequence(0, size(lines) - 1), repeats.line), number -> lines[number])"
@@ -164,7 +158,7 @@ def _with_repeats(docs: DataFrame, edits: int, min_length: int) -> DataFrame:
 
 
 def find_repeated_lines(docs: DataFrame, edits: int = 2, min_length: int = 20) -> DataFrame:
-    """``doc_id``, the ``text`` without repeated lines, ``n_lines``, ``n_removed``, and what each removed line ``repeats``.
+    """``doc_id``, the ``text`` without repeated lines, ``n_lines``, ``n_removed``, and what each one ``repeats``.
 
     A line is removed if any earlier line of the input, by id and then by position, is equal to it, or if both have
     ``min_length`` characters and are within ``edits`` insertions, deletions and substitutions. Lines end at a line

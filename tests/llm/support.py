@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import frame
 
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING_COLUMNS = "row document spans size rank score copies target lines repeats hit stays first _word a.b".split()
+CLASHING_COLUMNS = "row document spans size rank score copies target lines repeats hit stays first _words a.b".split()
 ODD_TEXTS = [None, "", " \t\r\n\x0b\f", "one", "Ünï cödé 😀 İstanbul\x00x", "  padded   words  "]
 
 

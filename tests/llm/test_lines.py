@@ -34,7 +34,7 @@ def test_banded_distance_and_its_filter(spark, edits):
 @pytest.mark.parametrize("edits, min_length, leaders, tile", [(2, 20, 8, 1024), (3, 1, 1, 4), (1, 10, 1, 1024)])
 def test_a_line_goes_exactly_if_an_earlier_one_is_near(spark, monkeypatch, edits, min_length, leaders, tile):
     monkeypatch.setattr(line_dedup, "LEADERS", leaders)
-    monkeypatch.setattr(line_dedup, "TILE_LINES", tile)
+    monkeypatch.setattr("cartlake.operators.joins.TILE_ROWS", tile)
     rng, alphabet = random.Random(edits), "abcdefgé😀"
     pool = ["".join(rng.choices(alphabet, k=length)) for length in (2, 9, 19, 20, 23, 31, 32, 40, 63, 64, 130)]
     for _ in range(500):
