@@ -1,7 +1,8 @@
 """Starting a session, and running independent jobs on it side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,6 +28,8 @@ DEFAULT_SETTINGS = {
     # Unlike Spark's default, this type has statistics, so filters on a time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+# For a job that stores each of its steps. Spark would otherwise keep a step's shuffle files until it collects garbage.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -45,6 +48,17 @@ def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     return unset
 
 
+@contextmanager
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Like ``set_defaults``, for the length of a block."""
+    filled_in = set_defaults(spark, defaults)
+    try:
+        yield
+    finally:
+        for name in filled_in:
+            spark.conf.unset(name)
+
+
 def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit the Spark jobs of ``work(item)`` for all items at once, so small tables fill idle cores.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartlake.operators.expectations import ExpectationFailed
-from cartlake.session import is_local, set_defaults
+from cartlake.session import is_local, with_defaults
 
 # Keyed state lives on disk instead of the heap, and only its changes are uploaded per batch.
 _STATE_DEFAULTS = {
@@ -25,13 +25,8 @@ def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     defaults = dict(_STATE_DEFAULTS)
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _starting:
-        filled_in = set_defaults(spark, defaults)
-        try:
-            return writer.start()
-        finally:
-            for name in filled_in:
-                spark.conf.unset(name)
+    with _starting, with_defaults(spark, defaults):
+        return writer.start()
 
 
 def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
