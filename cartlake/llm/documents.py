@@ -1,4 +1,4 @@
-"""Bringing findings back to the documents that they are about."""
+"""Naming and sampling documents, and bringing findings back to them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,3 +19,12 @@ def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> Da
     The struct keeps the caller's columns apart from the findings, whatever their names.
     """
     return sparse_lookup(docs.select(document_key(), F.struct("*").alias("row")), findings, "document", how)
+
+
+def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most ``size`` of some stored rows, picked by a hash of their unique key; all of them if they are no more.
+
+    A plain limit would send ``size`` rows of every partition to one task.
+    """
+    draw = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(max(rows.count(), 1)))
+    return rows.where(draw < 2 * size).orderBy(draw, key).limit(size)

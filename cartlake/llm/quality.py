@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.llm.documents import hash_sample
 from cartlake.llm.tasks import map_pieces, map_texts, sum_over_tasks
 from cartlake.llm.words import Words, bytes_of, combine, over_runs, slots_of
 from cartlake.storage.scratch import Scratch
@@ -146,7 +147,7 @@ def train_quality_model(
     targets = targets.join(texts.select("doc_id").distinct(), "doc_id").withColumn("draw", F.xxhash64("doc_id"))
     state = np.zeros((2, 2**features.bits), np.float32)
     with Scratch(docs.sparkSession, "examples") as scratch:
-        sample = scratch.keep(targets.orderBy("draw", "doc_id").limit(max_examples))
+        sample = scratch.keep(hash_sample(scratch.keep(targets), "doc_id", max_examples))
         shard = F.pmod("draw", F.lit(max(math.ceil(sample.count() / shard_size), 1)))
         examples = texts.join(F.broadcast(sample), "doc_id").withColumn("shard", shard)
         examples = scratch.keep(examples.repartition("shard").sortWithinPartitions("shard", "draw", "text"))

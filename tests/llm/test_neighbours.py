@@ -32,7 +32,8 @@ def test_the_heap_yields_every_cell_in_order_of_summed_distance():
 @pytest.mark.parametrize("spread, most_visits", [(0.3, 0.15), (100, 0.7)], ids=["clustered", "uniform"])
 def test_recall_without_visiting_everything(spark, spread, most_visits):
     rng = np.random.default_rng(1)
-    vectors = (rng.normal(size=(40, 24))[rng.integers(40, size=3000)] + spread * rng.normal(size=(3000, 24))).astype("f")
+    centres = rng.normal(size=(40, 24))[rng.integers(40, size=3000)]
+    vectors = (centres + spread * rng.normal(size=(3000, 24))).astype("f")
     rows = frame(spark, enumerate(vectors.tolist()), VECTORS)
     index, queries = build_index(rows, sample_rows=1500), rows.where("vec_id % 20 = 0")
     exact = {(query, found) for query, _, found, _ in brute_force(vectors, range(0, 3000, 20))}

@@ -50,7 +50,8 @@ def test_the_model_does_not_depend_on_partitioning(trained):
 
 def test_odd_rows_get_scores_and_keep_their_columns(spark, trained):
     examples, _, _, model = trained
-    rows = [*enumerate(ODD_TEXTS), (None, examples[1][0]), *[(7, examples[0][0])] * 2, (8, (examples[1][0] + " ") * 20_000)]
+    (spoilt, _), (good, _) = examples[:2]
+    rows = [*enumerate(ODD_TEXTS), (None, good), (7, spoilt), (7, spoilt), (8, f"{good} " * 20_000)]
     odd = corpus(spark, rows)
     scores = rows_of(model.score(odd))
     assert len(scores) == len(rows) and all(0 <= score <= 1 for _, score in scores)

@@ -28,7 +28,8 @@ def test_copies_shared_passages_loops_and_odd_rows(spark):
     passage, long, exact, almost = prose(rng, 60), prose(rng, 5000), prose(rng, 35), prose(rng, 34)
     edited = [" ".join(w if rng.random() > 0.01 else "edit" for w in long.split()[:400]) for _ in range(20)]
     texts = [*ODD_TEXTS, long, long.replace(" ", "\n "), long.upper(), *edited, prose(rng, 400_000) + " " + passage]
-    texts += [f"{prose(rng, i % 7)} {shared} {prose(rng, i % 5)}" for shared in (passage, exact, almost) for i in range(30)]
+    for shared in (passage, exact, almost):
+        texts += [f"{prose(rng, i % 7)} {shared} {prose(rng, i % 5)}" for i in range(30)]
     texts += ["a " * 35, "b " * 36, "c d e " * 900, f"{prose(rng, 40)} x " * 2]
     twice = prose(rng, 50)
     rows = [*enumerate(texts), (900, twice), (900, twice), (900, prose(rng, 50)), (None, f"lead {passage}")]
