@@ -7,12 +7,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 PIECE_BYTES = 2 * 2**20
 _ROW_BYTES = 16
 _BLOCK_LENGTH = 2**13
+# The arrays of more tasks than this are added in two steps.
+FAN_IN = 1024
 
 Columns = Mapping[str, object]
 
@@ -83,8 +86,11 @@ def sum_over_tasks(
                 sums[block] = sums.get(block, np.float64(0)) + np.frombuffer(numbers.as_buffer(), np.float32)
         return (block_row(block, numbers) for block, numbers in sums.items())
 
-    total = np.zeros(shape, np.float32)
-    for block, numbers in rows.mapInArrow(cut, schema).repartition("block").mapInArrow(add, schema).collect():
+    blocks, total = rows.mapInArrow(cut, schema), np.zeros(shape, np.float32)
+    if rows.rdd.getNumPartitions() > FAN_IN:
+        grouped = blocks.withColumn("tasks", F.floor(F.spark_partition_id() / FAN_IN))
+        blocks = grouped.repartition("block", "tasks").mapInArrow(add, schema)
+    for block, numbers in blocks.repartition("block").mapInArrow(add, schema).collect():
         total.reshape(-1)[block : block + _BLOCK_LENGTH] = np.frombuffer(numbers, np.float32)
     return total
 

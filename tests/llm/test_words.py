@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -36,7 +37,9 @@ def test_pieces_are_bounded_and_lose_no_row():
     assert all(sum(len(text or "") for text in piece[:-1]) <= PIECE_BYTES for piece in cut)
 
 
-def test_arrays_of_all_tasks_are_added(spark):
+@pytest.mark.parametrize("fan_in", [2, 1024])
+def test_arrays_of_all_tasks_are_added(spark, monkeypatch, fan_in):
+    monkeypatch.setattr("cartlake.llm.tasks.FAN_IN", fan_in)
     rows = spark.range(100, numPartitions=5).selectExpr("'x' AS text")
     total = sum_over_tasks(rows, lambda own: sum(map(len, own)) * np.arange(30_000.0).reshape(3, -1), (3, 10_000))
     assert total.ravel().tolist() == (100 * np.arange(30_000)).tolist()
