@@ -4,6 +4,9 @@ Every stage takes a session, the documents that the stage before it kept, and th
 It returns documents with the same columns.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from cartlake.llm.lines import remove_repeated_lines
 from cartlake.llm.mixing import document_sizes, plan_mix
 from cartlake.llm.queries import QUALITY_THRESHOLD, fit_quality_model, read_table, rotating_weights
 from cartlake.llm.simhash import drop_near_duplicates
+from cartlake.session import build_session
 from cartlake.storage.scratch import output_folder
 from cartlake.storage.tables import Table
 
@@ -61,3 +65,21 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         table = Table(spark, f"{folder}/{name}")
         docs = table.read() if table.exists() else table.create(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print where each stage's documents are and how many."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--master", help="Spark master, such as 'local[*]'; leave out under spark-submit")
+    parser.add_argument("--input", required=True, help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the result of each stage")
+    options = parser.parse_args(arguments)
+    spark = build_session(options.master)
+    run(spark, options.input, options.output)
+    for name, _ in STAGES:
+        table = Table(spark, f"{options.output}/{name}")
+        print(f"{name}: {table.read().count()} documents in {table.snapshot_path()}")
+
+
+if __name__ == "__main__":
+    main()

@@ -111,7 +111,7 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
     assert not any(side_by_side(spark, lambda query: query(spark, folder).collect(), [*QUERIES, corpus_pipeline.run]))
 
 
-def test_every_stage_takes_effect_and_a_second_run_resumes(spark, tmp_path, monkeypatch):
+def test_every_stage_takes_effect_and_a_second_run_resumes(spark, tmp_path, monkeypatch, capsys):
     rng = random.Random(12)
     clean = {i: f"{prose(rng, 30)}\n{prose(rng, 30)}" for i in range(100)}
     junk = {i: prose(rng, 40).upper().replace(" ", "!! ") for i in range(100, 140)}
@@ -142,3 +142,6 @@ def test_every_stage_takes_effect_and_a_second_run_resumes(spark, tmp_path, monk
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
     assert_rows(corpus_pipeline.run(spark, folder, f"{folder}/stages"), mix)
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda master: spark)
+    corpus_pipeline.main(["--input", folder, "--output", f"{folder}/stages"])
+    assert f"source_mixing: {len(mix)} documents" in capsys.readouterr().out
