@@ -29,13 +29,13 @@ def revenue_forecast(category_months: DataFrame, first_month: date, horizon: int
     totals = [max(level + slope * sum(DAMPING**k for k in range(1, step + 2)), 0.0) for step in range(horizon)]
     weights = past.groupBy(CATEGORY).agg(F.sum(F.col("amount") * F.pow(SHARE_MEMORY, "age")).alias("weight"))
     share = F.zeroifnull(F.try_divide("weight", weights.agg(F.sum("weight")).scalar()))
-    forecasts = weights.select(CATEGORY, share.alias("share"), F.posexplode(F.lit(totals)).alias("step", "total"))
+    forecasts = weights.select(CATEGORY, share.alias("share"), F.posexplode(F.lit(totals)).alias("step", "expected"))
     dated = forecasts.withColumn(PURCHASE_MONTH, F.add_months(F.lit(first_month), F.col("step")))
     return dated.join(months, [CATEGORY, PURCHASE_MONTH], "left").select(
         CATEGORY,
         F.col(PURCHASE_MONTH).alias("forecast_month"),
         F.round(F.zeroifnull("amount"), 2).alias("actual_revenue"),
-        (F.col("share") * F.col("total")).alias("forecast_revenue"),
+        (F.col("share") * F.col("expected")).alias("forecast_revenue"),
     )
 
 

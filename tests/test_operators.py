@@ -112,7 +112,7 @@ def test_lookup_splits_a_hot_key_even_between_aggregates_on_that_key(spark, sett
 
 @pytest.mark.parametrize("words", [1, 2**20], ids=["saturated bitmap", "sparse bitmap"])
 def test_a_batch_touches_exactly_the_rows_of_its_keys(spark, monkeypatch, words):
-    monkeypatch.setattr("cartlake.operators.joins.BITMAP_WORDS", words)
+    monkeypatch.setattr("cartlake.operators.joins.BITMAP_ROWS", words)
     table = spark.range(3000).selectExpr("string(nullif(id % 1000, 0)) AS key", "id")
     batch = spark.range(600).selectExpr("string(nullif(id % 300 * 7, 0)) AS key")
     expected = [(str(n % 1000), n) for n in range(3000) if n % 1000 and n % 1000 % 7 == 0]
