@@ -21,6 +21,7 @@ from cartlake.llm.documents import DOCUMENT_KEY, document_key, with_findings
 from cartlake.llm.tasks import expand_ranges, map_pieces
 from cartlake.llm.words import Words, over_runs
 from cartlake.operators.joins import lookup, sparse_lookup, touched_by
+from cartlake.session import RELEASE_SHUFFLES, with_defaults
 from cartlake.storage.scratch import Scratch, materialize
 
 # A coordinate is a stretch's number followed by this many bits for the place of a window in it.
@@ -144,19 +145,20 @@ def _spelled(stretches: DataFrame, paths: DataFrame, window: int) -> DataFrame:
     entered = sparse_lookup(_walks(stretches, window).select("edge", "coordinate"), paths, "edge", "inner")
     start = (F.col("coordinate") % _MAX_WINDOWS).cast("int")
     span = F.struct(start.alias("start"), (start + F.col("edges") + (window - 1)).alias("stop"))
-    spans = entered.groupBy(F.shiftright("coordinate", _PLACE_BITS).alias("stretch")).agg(F.collect_list(span).alias("s"))
+    stretch = F.shiftright("coordinate", _PLACE_BITS).alias("stretch")
+    spans = entered.groupBy(stretch).agg(F.collect_list(span).alias("spans"))
 
     def spell(span: Column) -> Column:
         words = F.slice("words", span["start"] + 1, span["stop"] - span["start"])
         return span.withField("spelling", _digest(F.array_join(words, " ")))
 
     sources = stretches.join(spans, "stretch").withColumn("words", F.split("text", " "))
-    return sources.select("stretch", "copies", F.inline(F.transform("s", spell)))
+    return sources.select("stretch", "copies", F.inline(F.transform("spans", spell)))
 
 
 def _repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     """The stored ``spans`` of repeated words of each ``document`` that has any."""
-    with Scratch(docs.sparkSession, "graph") as scratch:
+    with with_defaults(docs.sparkSession, RELEASE_SHUFFLES), Scratch(docs.sparkSession, "graph") as scratch:
         suspects = _suspect_windows(docs, window, scratch)
         with Scratch(docs.sparkSession, "stretches") as own:
             placed = own.keep(_stretches(docs, suspects, window).withColumn("digest", _digest("text")))
