@@ -11,7 +11,7 @@ a model with zero weights is the add-one unigram model.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 import numpy as np
@@ -21,8 +21,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.llm.tasks import lists_of, map_pieces, map_texts, sum_over_tasks
-from cartlake.llm.words import Words, bytes_of, combine, slots_of
+from cartlake.llm.tasks import map_pieces, map_texts, sum_over_tasks
+from cartlake.llm.words import Words, bytes_of, combine, hash_strings, slots_of
 from cartlake.operators.joins import lookup
 from cartlake.storage.scratch import materialize
 
@@ -50,6 +50,11 @@ class Shape:
         """The members that are shared by ending, which are those of the first classes."""
         return self.width * math.ceil(self.width / 4)
 
+    @property
+    def lexicon_bits(self) -> int:
+        """The size of the lexicon's hash table. Of tokens that share a slot, only the most frequent is listed."""
+        return self.lexicon_size.bit_length() + 2
+
     def ending_of(self, tokens: pa.Array) -> np.ndarray:
         """The shared member of each token, by its last two bytes."""
         data, offsets = bytes_of(tokens)
@@ -66,39 +71,46 @@ def _tokens(texts: pa.Array) -> Words:
 
 @dataclass(frozen=True)
 class _Network:
-    """What a task needs to predict members. Row 0 of ``priors`` is for classes, row 1 + c for the members of c."""
+    """What a task needs to predict members. ``ranks`` leads from the hash of a token to its place in the lexicon."""
 
     shape: Shape
     lexicon: pa.Array
+    ranks: np.ndarray
     counts: np.ndarray
     masses: np.ndarray
     weights: np.ndarray
 
     def priors(self) -> np.ndarray:
-        """The logits of the counts alone."""
+        """The logits of the counts alone: row 0 for the classes, and row 1 + c for the members of class c."""
         masses = self.masses.reshape(self.shape.width, -1)
         masses = np.vstack([masses.sum(axis=1), masses])
         with np.errstate(divide="ignore"):
             return np.log(masses / np.maximum(masses.sum(axis=1, keepdims=True), 1)).astype(np.float32)
 
     def events(self, tokens: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token, its rank in the lexicon (-1 outside it), its member, and the slots of its three features."""
-        ranks, places = np.full(len(tokens.vocabulary), -1), pc.index_in(self.lexicon, tokens.vocabulary)
-        ranks[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        """Each distinct token's rank in the lexicon or -1, and each token's member and three feature slots."""
+        hashes = hash_strings(tokens.vocabulary)
+        ranks = self.ranks[slots_of(hashes, self.shape.lexicon_bits)]
+        listed = pc.equal(self.lexicon.take(pa.array(ranks, mask=ranks < 0)), tokens.vocabulary).fill_null(False)
+        ranks = np.where(listed, ranks, -1)
         own = ranks + self.shape.endings
         members = np.where((ranks >= 0) & (own < len(self.masses)), own, self.shape.ending_of(tokens.vocabulary))
+
+        # Each token has a slot for each of its roles, and a pair's slot mixes those of its two tokens.
+        rehashed = accumulate(range(3), combine, initial=hashes)
+        roles = np.stack([slots_of(mixed, self.shape.bits) for mixed in rehashed], 1).astype(np.int32)
         # Rolling puts the end of another text before each text, where it marks the start.
-        last = np.roll(tokens.hashes(), 1)
-        before = np.roll(last, 1)
+        last = roles.take(np.roll(tokens.codes, 1), axis=0)
+        before = np.roll(last, 1, axis=0)
         before[tokens.offsets[:-1]] = last[0]
-        features = np.stack([combine(last, 1), combine(last, before), combine(before, 2)])
-        return ranks[tokens.codes], members[tokens.codes], slots_of(features, self.shape.bits)
+        slots = np.stack([last[:, 0], last[:, 1] ^ before[:, 2], before[:, 3]], 1)
+        return ranks, members.astype(np.int32)[tokens.codes], slots
 
     def predict(self, priors: np.ndarray, members: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, ...]:
         """Both softmaxes of a batch, one below the other: weight rows, probabilities, and the places of the truth."""
         classes, within = np.divmod(members, self.shape.width)
-        nodes = np.concatenate([np.zeros_like(classes), classes + 1])
-        rows = np.tile(slots, 2) + nodes
+        nodes = np.concatenate([np.zeros(len(classes), np.int64), classes + 1])
+        rows = [np.concatenate([feature, feature]) + nodes for feature in np.ascontiguousarray(slots).T]
         odds = priors.take(nodes, axis=0)
         for feature in rows:
             odds += self.weights.take(feature, axis=0)
@@ -107,19 +119,28 @@ class _Network:
         return rows, odds, np.arange(len(nodes)) * self.shape.width + np.concatenate([classes, within])
 
 
+def _add_rows(table: np.ndarray, rows: np.ndarray, steps: np.ndarray, marks: np.ndarray) -> None:
+    """Add steps to rows that may repeat. Whole rows are written at once, and only the overwritten steps one by one."""
+    width, order = table.shape[1], np.arange(len(rows), dtype=marks.dtype)
+    whole_row = np.dtype((np.void, table.strides[0]))
+    table.view(whole_row).put(rows, (table.take(rows, axis=0) + steps).view(whole_row))
+    marks.put(rows, order)
+    lost = np.flatnonzero(marks.take(rows) != order)
+    np.add.at(table.reshape(-1), (rows[lost, None] * width + np.arange(width)).ravel(), steps.take(lost, 0).ravel())
+
+
 def _gradient_pass(network: _Network, energy: np.ndarray, texts: pa.Array, rate: float) -> None:
-    """One AdaGrad step per batch of shuffled tokens. ``energy`` sums the squared gradients of each row of weights."""
+    """One AdaGrad step per batch of scattered tokens. ``energy`` sums the squared gradients of each row of weights."""
     _, members, slots = network.events(_tokens(texts))
-    priors, columns = network.priors(), np.arange(network.shape.width)
+    priors, marks = network.priors(), np.empty(len(energy), np.int16)
     batches = math.ceil(len(members) / _BATCH_TOKENS)
     for batch in range(batches):
-        rows, gradients, truth = network.predict(priors, members[batch::batches], slots[:, batch::batches])
+        rows, gradients, truth = network.predict(priors, members[batch::batches], slots[batch::batches])
         gradients.reshape(-1)[truth] -= 1
         squares = np.einsum("ij,ij->i", gradients, gradients)
         for feature in rows:
             np.add.at(energy, feature, squares)
-            steps = gradients * (-rate / np.sqrt(energy[feature]))[:, None]
-            np.add.at(network.weights.reshape(-1), ((feature * len(columns))[:, None] + columns).ravel(), steps.ravel())
+            _add_rows(network.weights, feature, gradients * (-rate / np.sqrt(energy.take(feature)))[:, None], marks)
 
 
 def _score(network: _Network, texts: pa.Array) -> dict:
@@ -129,14 +150,17 @@ def _score(network: _Network, texts: pa.Array) -> dict:
     priors, chances = network.priors(), np.empty(len(members))
     for start in range(0, len(members), _BATCH_TOKENS):
         batch = slice(start, start + _BATCH_TOKENS)
-        _, probabilities, truth = network.predict(priors, members[batch], slots[:, batch])
-        chances[batch] = probabilities.reshape(-1)[truth].reshape(2, -1).prod(axis=0, dtype=np.float64)
-    starts, rare = tokens.offsets[:-1], ranks < 0
+        _, probabilities, truth = network.predict(priors, members[batch], slots[batch])
+        chances[batch] = np.multiply(*probabilities.take(truth).reshape(2, -1), dtype=np.float64)
+    log_counts = np.zeros(len(ranks))
+    log_counts[ranks >= 0] = np.log10(network.counts[ranks[ranks >= 0]] + 1)
+    starts, rare = tokens.offsets[:-1], np.flatnonzero((ranks < 0)[tokens.codes])
+    rare_tokens = tokens.vocabulary.take(tokens.codes[rare])
     return {
         "n_tokens": tokens.counts(),
-        "log_members": np.add.reduceat(np.log10(chances / network.masses[members]), starts),
-        "log_counts": np.add.reduceat(np.log10(np.append(network.counts, 0) + 1)[ranks], starts),
-        "rare": lists_of(tokens.vocabulary.take(tokens.codes[rare]), tokens.owners()[rare], len(texts)),
+        "log_members": np.add.reduceat(np.log(chances / network.masses[members]), starts) / math.log(10),
+        "log_counts": np.add.reduceat(log_counts[tokens.codes], starts),
+        "rare": pa.ListArray.from_arrays(np.searchsorted(rare, tokens.offsets), rare_tokens),
     }
 
 
@@ -187,28 +211,33 @@ def _count_tokens(docs: DataFrame, shape: Shape) -> DataFrame:
     return materialize(partial.groupBy("token", "ending").agg(F.sum("count").alias("count")), "token-counts")
 
 
-def _most_frequent(counts: DataFrame, size: int) -> pa.Table:
-    """At most ``size`` tokens, by falling count. A histogram finds the cut, so no task sorts the vocabulary."""
+def _lexicon(counts: DataFrame, shape: Shape) -> tuple[pa.Table, np.ndarray]:
+    """Frequent tokens by falling count, and their hash table. A histogram finds the cut, so no task sorts them all."""
     short, level = counts.where(F.octet_length("token") <= _MAX_LEXICON_TOKEN_BYTES), F.floor(8 * F.log2("count"))
     levels = sorted(short.groupBy(level).count().collect(), reverse=True)
-    beyond = (cut for (cut, _), tokens in zip(levels, accumulate(tokens for _, tokens in levels)) if tokens > size)
-    return short.where(level > next(beyond, -1)).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
+    sizes = accumulate(tokens for _, tokens in levels)
+    cut = next((cut for (cut, _), size in zip(levels, sizes) if size > shape.lexicon_size), -1)
+    frequent = short.where(level > cut).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
+
+    slots = slots_of(hash_strings(frequent["token"].combine_chunks()), shape.lexicon_bits)
+    listed, ranks = np.sort(np.unique(slots, return_index=True)[1]), np.full(2**shape.lexicon_bits, -1, np.int32)
+    ranks[slots[listed]] = np.arange(len(listed))
+    return frequent.take(listed), ranks
 
 
-def _averaged_pass(texts: DataFrame, network: _Network, energy: np.ndarray, rate: float) -> None:
+def _averaged_pass(texts: DataFrame, shape: Shape, parameters: tuple, energy: np.ndarray, rate: float) -> None:
     """Let every task learn from its texts, and move each row of weights by the tasks' mean, weighted by energy."""
-    shape, members = network.shape, pa.concat_arrays([network.lexicon[: len(network.masses)]])
-    shared = texts.sparkSession.sparkContext.broadcast((members, network.masses, network.weights, energy))
+    network = _Network(shape, *parameters)
+    shared = texts.sparkSession.sparkContext.broadcast((parameters, energy))
 
     def learn(pieces: Iterator[pa.RecordBatch]) -> np.ndarray:
-        lexicon, masses, weights, start = shared.value
+        start, start_energy = _Network(shape, *shared.value[0]), shared.value[1]
         # Unlike a copy, this restores numpy's own float type, without which ``add.at`` is many times slower.
-        own_weights, grown = weights.astype(np.float32), start.astype(np.float32)
-        local = _Network(shape, lexicon, np.empty(0), masses, own_weights)
+        local, grown = replace(start, weights=start.weights.astype(np.float32)), start_energy.astype(np.float32)
         for piece in pieces:
             _gradient_pass(local, grown, piece["text"], rate)
-        evidence = (grown - start)[:, None]
-        return np.hstack([evidence, evidence * (local.weights - weights)])
+        evidence = (grown - start_energy)[:, None]
+        return np.hstack([evidence, evidence * (local.weights - start.weights)])
 
     sums = sum_over_tasks(texts, learn, (len(energy), 1 + shape.width))
     shared.destroy()
@@ -234,15 +263,15 @@ def train_language_model(
         masses[ending] += occurrences + tokens
         total, distinct = total + occurrences, distinct + tokens
 
-    frequent = _most_frequent(counts, shape.lexicon_size)
+    frequent, ranks = _lexicon(counts, shape)
     for member, row in enumerate(frequent[: len(masses) - shape.endings].to_pylist(), shape.endings):
         masses[member] = row["count"] + 1
         masses[row["ending"]] -= masses[member]
 
     weights = np.zeros((2**shape.bits + shape.width, shape.width), np.float32)
-    parameters = frequent["token"].combine_chunks(), frequent["count"].to_numpy(), masses, weights
+    parameters = frequent["token"].combine_chunks(), ranks, frequent["count"].to_numpy(), masses, weights
     energy = np.full(len(weights), damping, np.float32)
     for part in range(syncs):
         texts = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(syncs)) == part).select("text")
-        _averaged_pass(texts, _Network(shape, *parameters), energy, rate)
+        _averaged_pass(texts, shape, parameters, energy, rate)
     return LanguageModel(shape, counts, total, distinct, docs.sparkSession.sparkContext.broadcast(parameters))

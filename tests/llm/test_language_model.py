@@ -4,10 +4,11 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from cartlake.llm.language_model import Shape, _Network, _tokens, train_language_model
+from cartlake.llm.language_model import Shape, _add_rows, _Network, _tokens, train_language_model
 from tests.llm.support import ODD_TEXTS, corpus, prose
 from tests.support import assert_rows, rows_of
 
@@ -63,11 +64,19 @@ def test_probabilities_after_a_history_add_up_to_one(trained):
     total = 0
     for token in [*counts, *unknown]:
         _, members, slots = network.events(_tokens(pa.array([f"open1 w7 {token}"])))
-        _, probabilities, truth = network.predict(network.priors(), members[2:3], slots[:, 2:3])
+        _, probabilities, truth = network.predict(network.priors(), members[2:3], slots[2:3])
         total += probabilities.ravel()[truth].prod() * (counts.get(token, 0) + 1) / network.masses[members[2]]
     assert total == pytest.approx(1, abs=1e-5)
 
 
+def test_steps_of_repeated_rows_all_count():
+    rng, (table, expected) = np.random.default_rng(0), np.zeros((2, 50, 4), np.float32)
+    rows, steps = rng.integers(50, size=200), rng.integers(9, size=(200, 4)).astype(np.float32)
+    _add_rows(table, rows, steps, np.empty(50, np.int16))
+    np.add.at(expected, rows, steps)
+    assert (table == expected).all()
+
+
 def test_a_model_of_nothing_knows_no_token(spark):
     model = train_language_model(corpus(spark, []), SMALL)
     [row] = rows_of(model.score(corpus(spark, [(1, "a b")])))
