@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cartlake.session import set_defaults
+
+# Spark's default of 64 MB is held several times over by each task, in the JVM and in Python.
+_ARROW_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "12m"}
 PIECE_BYTES = 2 * 2**20
 _ROW_BYTES = 16
 _BLOCK_LENGTH = 2**13
@@ -48,6 +52,7 @@ def map_pieces(
         for piece in pieces(batches, by, size):
             yield pa.RecordBatch.from_pydict(compute(piece), arrow_schema)
 
+    set_defaults(rows.sparkSession, _ARROW_DEFAULTS)
     return rows.mapInArrow(run, schema)
 
 
@@ -86,6 +91,7 @@ def sum_over_tasks(
                 sums[block] = sums.get(block, np.float64(0)) + np.frombuffer(numbers.as_buffer(), np.float32)
         return (block_row(block, numbers) for block, numbers in sums.items())
 
+    set_defaults(rows.sparkSession, _ARROW_DEFAULTS)
     blocks, total = rows.mapInArrow(cut, schema), np.zeros(shape, np.float32)
     if rows.rdd.getNumPartitions() > FAN_IN:
         grouped = blocks.withColumn("tasks", F.floor(F.spark_partition_id() / FAN_IN))
