@@ -8,6 +8,7 @@ import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -17,17 +18,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
+from cartlake.llm.documents import hash_sample
 from cartlake.llm.tasks import expand_ranges, map_pieces, offsets_of
 from cartlake.operators.joins import lookup
 from cartlake.operators.keyed import top_per_key
 from cartlake.storage.scratch import Scratch, materialize
 
-# One task compares about this many entries with at most about as many queries.
+# One task compares at most about this many entries with as many queries.
 BLOCK_ROWS = 8192
 MAX_CENTROIDS = 256
 _ROWS_PER_CELL = 16
 _QUERIES_AT_ONCE = 256
 _PAIRS_AT_ONCE = 2**14
+_ROUTED_BYTES = 2**25
 _TRIAL_QUERIES = 400
 # Matrix products may round equal cosines differently, so all within this of the last place are computed again.
 _ROUNDING = 1e-12
@@ -106,9 +109,15 @@ def _visits_for(units: np.ndarray, codebooks: Codebooks, k: int, recall: float)
     return math.ceil(np.quantile(needed, recall))
 
 
+def _shard_rows(sizes: np.ndarray) -> int:
+    """The entries in each of the equal shards."""
+    total = max(int(sizes.sum()), 1)
+    return math.ceil(total / math.ceil(total / BLOCK_ROWS))
+
+
 def _route(piece: pa.RecordBatch, codebooks: Codebooks, sizes: np.ndarray, visits: int, least: int) -> dict:
     """One row for each query and each shard that holds any of its cells."""
-    offsets, counts = offsets_of(sizes), sizes.tolist()
+    offsets, counts, shard_rows = offsets_of(sizes), sizes.tolist(), _shard_rows(sizes)
     queries, shards, cell_lists = [], [], []
     for query, distances in enumerate(zip(*codebooks.distances(_unit(_matrix(piece["embedding"]))))):
         cells, entries = [], 0
@@ -119,7 +128,7 @@ def _route(piece: pa.RecordBatch, codebooks: Codebooks, sizes: np.ndarray, visit
                 cells.append(cell)
                 entries += counts[cell]
         cells = np.sort(cells).astype(np.int32)
-        first, last = offsets[cells] // BLOCK_ROWS, (offsets[cells + 1] - 1) // BLOCK_ROWS
+        first, last = offsets[cells] // shard_rows, (offsets[cells + 1] - 1) // shard_rows
         which, holders = expand_ranges(first, last - first + 1)
         holders, starts = np.unique(holders, return_index=True)
         queries += [query] * len(holders)
@@ -183,21 +192,16 @@ class MultiIndex:
     visits: int
 
     def search(self, queries: DataFrame, k: int = 5, min_candidates: int = 100) -> DataFrame:
-        """For each query, the ``k`` nearest entries found: ``query_id``, ``rank``, ``vec_id`` and exact cosine ``score``.
+        """Each query's ``k`` nearest entries found: ``query_id``, ``rank``, ``vec_id`` and exact cosine ``score``.
 
         A query goes on to further cells until it has seen ``min_candidates`` entries, so it gets all of a smaller
         index. It never finds its own id, and ties go to the smaller id. Queries that could not be indexed get no
         rows. Cells are laid end to end and cut into shards, so a crowded cell is spread over many tasks.
         """
-        codebooks, sizes, visits, least = self.codebooks, self.sizes, self.visits, max(min_candidates, k + 1)
-        queries = _usable(queries).where(F.size("embedding") == codebooks.first.shape[1] + codebooks.second.shape[1])
-        schema = StructType([*queries.schema, *StructType.fromDDL("shard long, cells array<int>")])
-        routed = map_pieces(queries, lambda piece: _route(piece, codebooks, sizes, visits, least), schema, "embedding")
-        routed = materialize(routed, "routed")
-
+        routed, sizes = self._routed(queries, max(min_candidates, k + 1)), self.sizes
         cells = pa.table({"cell": np.arange(len(sizes)), "start": offsets_of(sizes)[:-1], "size": sizes})
         entries = self.entries.join(F.broadcast(queries.sparkSession.createDataFrame(cells)), "cell")
-        shard = f"(start + pmod(xxhash64(vec_id), greatest(size, 1))) div {BLOCK_ROWS} AS shard"
+        shard = f"(start + pmod(xxhash64(vec_id), greatest(size, 1))) div {_shard_rows(sizes)} AS shard"
         loads = routed.groupBy("shard").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
         entries = lookup(entries.selectExpr("vec_id", "embedding", "cell", shard), loads, "shard", "inner")
         entries = entries.withColumn("block", F.expr("explode(sequence(0L, blocks - 1))"))
@@ -209,8 +213,20 @@ class MultiIndex:
         ranked = top_per_key(best, ["query_id"], [F.desc("score"), F.asc("vec_id")], k)
         return ranked.select("query_id", "rank", "vec_id", "score")
 
+    def _routed(self, queries: DataFrame, least: int) -> DataFrame:
+        """A query is small but may go to every shard, so queries are dealt to all tasks and taken a few at a time."""
+        codebooks, sizes, visits = self.codebooks, self.sizes, self.visits
+        length = codebooks.first.shape[1] + codebooks.second.shape[1]
+        queries = _usable(queries).where(F.size("embedding") == length)
+        queries = queries.repartition(queries.sparkSession.sparkContext.defaultParallelism, "vec_id")
+        schema = StructType([*queries.schema, *StructType.fromDDL("shard long, cells array<int>")])
+        size = math.ceil(_ROUTED_BYTES / (sizes.sum() / BLOCK_ROWS + visits))
+        route = partial(_route, codebooks=codebooks, sizes=sizes, visits=visits, least=least)
+        routed = map_pieces(queries, route, schema, "embedding", size)
+        return materialize(routed, "routed")
+
     def recall(self, queries: DataFrame, k: int = 5) -> float:
-        """The share of the true neighbours, found by visiting every cell, that ``search`` finds; 1 if there are none."""
+        """The share of the true neighbours, found by visiting every cell, that ``search`` finds; 1 without any."""
         exact = replace(self, visits=len(self.sizes)).search(queries, k).select("query_id", "vec_id")
         compared = exact.join(self.search(queries, k), ["query_id", "vec_id"], "left")
         return compared.agg(F.coalesce(F.try_divide(F.count("rank"), F.count("*")), F.lit(1.0))).first()[0]
@@ -236,7 +252,7 @@ def build_index(vectors: DataFrame, recall: float = 0.96, k: int = 5, sample_row
 
         length, count = commonest
         usable = usable.where(F.size("embedding") == length)
-        sample = scratch.keep(usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows)).toArrow()
+        sample = scratch.keep(hash_sample(usable, "vec_id", sample_rows)).toArrow()
         units = np.unique(_unit(_matrix(sample["embedding"])), axis=0)
         centroids = min(math.ceil(math.sqrt(count / _ROWS_PER_CELL)), MAX_CENTROIDS, len(units))
         codebooks = Codebooks(*(_k_means(half, centroids) for half in np.hsplit(units, [length // 2])))
