@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cartlake.datasets import CUSTOMERS, FILE_TIME, SOURCE_FILE
 from cartlake.layers.silver import DELIVERED_AT
 from cartlake.layers.specs import BATCH_ORDERS, HAS_PURCHASE_TIME, STREAM_CUSTOMERS, SilverSpec
-from cartlake.operators.joins import having_keys, lookup
+from cartlake.operators.joins import having_keys, lookup, touched_by
 from cartlake.operators.keyed import latest_per_key, union_all
 from cartlake.session import in_parallel
 from cartlake.storage.scratch import Scratch
@@ -41,7 +41,8 @@ class DeliveryLoad(ABC):
                     return self.result()
                 # Unlike the join, a plain bound reaches the scan and skips the older files.
                 bronze = bronze.where(F.col(FILE_TIME) >= F.timestamp_micros(F.lit(earliest)))
-                bronze = lookup(bronze, files, file, "left_semi", nulls_match=True)
+                key = F.struct(*file).alias("file")
+                bronze = touched_by(files.select(key), "file")(bronze.select("*", key)).drop("file")
             self._apply(bronze, version, scratch)
             self.ledger.append(files, version)
         return self.result()
