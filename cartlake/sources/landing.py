@@ -6,6 +6,8 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from itertools import starmap
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +35,11 @@ _HEADER_READERS = 32
 Reader = DataFrameReader | DataStreamReader
 
 
+class _Header(NamedTuple):
+    names: tuple[str, ...]
+    follows_blanks: bool = False
+
+
 @dataclass(frozen=True)
 class LandingFolder:
     """Headed CSV files at any depth, assigned to datasets by the ending of their names.
@@ -75,7 +82,8 @@ class LandingFolder:
         header = self.headers[dataset.name]
         reader = reader.options(enforceSchema=False, pathGlobFilter=f"*{dataset.file_ending}")
         names = header.values() if isinstance(header, Mapping) else header
-        return self._read(reader, self.folder, dict(zip(header, names)), dataset)
+        records = self._scan(self._csv(reader), self.folder, text_schema(header))
+        return _by_name(records, dict(zip(header, names)), dataset)
 
     def _paths(self, reader: Reader, dataset: Dataset) -> DataFrame:
         reader = reader.format("binaryFile").options(pathGlobFilter=f"*{dataset.file_ending}", recursiveFileLookup=True)
@@ -88,18 +96,20 @@ class LandingFolder:
         with ThreadPoolExecutor(_HEADER_READERS) as pool:
             for path, header in zip(paths, pool.map(lambda path: _header_of(folder, path), paths)):
                 layouts[header].append(literal_glob(path))
-        return union_all(
-            self._read(self.spark.read, group, {f"_c{place}": name for place, name in enumerate(header)}, dataset)
-            for header, group in (layouts or {dataset.columns: []}).items()
-        )
 
-    def _read(self, reader: Reader, paths: str | list[str], names: Mapping[str, str], dataset: Dataset) -> DataFrame:
-        """Read the columns that are the keys of ``names`` under its values. Of a repeated name the first counts."""
-        records = self._scan(reader.options(**_CSV_OPTIONS, multiLine=self.multiline), paths, text_schema(names))
-        present = {name: F.col(f"`{column}`") for column, name in reversed(names.items()) if name}
-        declared = [present.pop(name, F.lit(None).cast("string")).alias(name) for name in dataset.columns]
-        undeclared = F.map_from_arrays(F.lit(list(present)), F.array(*present.values())).alias(UNDECLARED)
-        return records.select(*declared, SOURCE_FILE, FILE_TIME, *([undeclared] if present else []))
+        def read(header: _Header, group: list[str]) -> DataFrame:
+            names = {f"_c{place}": name for place, name in enumerate(header.names)}
+            records = self._scan(self._csv(self.spark.read), group, text_schema(names))
+            if header.follows_blanks:
+                # Spark may have taken one blank line for the header, and the others and the header for records.
+                content = F.concat_ws("", *names)
+                records = records.where((content != "".join(header.names)) & ~content.rlike(r"\A\s+\z"))
+            return _by_name(records, names, dataset)
+
+        return union_all(starmap(read, (layouts or {_Header(dataset.columns): []}).items()))
+
+    def _csv(self, reader: Reader) -> Reader:
+        return reader.options(**_CSV_OPTIONS, multiLine=self.multiline)
 
     def _scan(self, reader: Reader, paths: str | list[str], schema: StructType) -> DataFrame:
         records = reader.csv(paths, schema, recursiveFileLookup=True)
@@ -120,13 +130,22 @@ class PartitionedLandingFolder(LandingFolder):
         )
 
 
-def _header_of(folder: Folder, path: str, size: int = _HEADER_BYTES) -> tuple[str, ...]:
+def _by_name(records: DataFrame, names: Mapping[str, str], dataset: Dataset) -> DataFrame:
+    """Take the columns that are the keys of ``names`` under its values. Of a repeated name the first counts."""
+    present = {name: F.col(f"`{column}`") for column, name in reversed(names.items()) if name}
+    declared = [present.pop(name, F.lit(None).cast("string")).alias(name) for name in dataset.columns]
+    undeclared = F.map_from_arrays(F.lit(list(present)), F.array(*present.values())).alias(UNDECLARED)
+    return records.select(*declared, SOURCE_FILE, FILE_TIME, *([undeclared] if present else []))
+
+
+def _header_of(folder: Folder, path: str, size: int = _HEADER_BYTES) -> _Header:
     """The names in a file's first line that is not blank."""
     head = folder.head_of(path, size)
     line = _HEADER_LINE.match(head.decode("utf-8-sig", "replace") + "\n" * (len(head) < size))
     if line is None and len(head) == size:
         return _header_of(folder, path, 16 * size)
-    return tuple(next(csv.reader([line[1]]), None) or [""]) if line else ("",)
+    names = line and next(csv.reader([line[1]]))
+    return _Header(tuple(names), line.start(1) > 0) if names else _Header(("",))
 
 
 def file_stream_reader(spark: SparkSession) -> DataStreamReader:

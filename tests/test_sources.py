@@ -59,7 +59,7 @@ def test_each_file_is_read_by_its_own_header_and_keeps_undeclared_columns(spark,
     long_name = "n" * 20_000
     files = {
         "plain": ("product_category_name,translated_name\na,b\n", [("a", "b", None)]),
-        "turned [1]{*}": ("\n\r\ntranslated_name,product_category_name\nb,a", [("a", "b", None)]),
+        "turned [1]{*}": ("\n \n\r\ntranslated_name,product_category_name\nb,a", [("a", "b", None)]),
         "wider": ('product_category_name,"x,y",X.y,,X.y\na,1,,3,4\n', [("a", None, {"x,y": "1", "X.y": None})]),
         "renamed": (f"Translated_Name,{long_name}\nb,c\n", [(None, None, {"Translated_Name": "b", long_name: "c"})]),
         "header only": ("note", []),
