@@ -5,6 +5,9 @@ blocks that stayed undecided inherit the label of their nearest decided neighbou
 Pomikálek, "Removing Boilerplate and Duplicate Content from Web Corpora" (2011).
 """
 
+import re
+import string
+from collections import Counter
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -25,6 +28,18 @@ STOP_WORDS = frozenset(
     au avec ce dans de du elle en est et il la le les ne par pas plus pour que qui se son sur un une
     al como con del el las lo los más no para pero por su sus una y""".split()
 )
+# What the heading above reader comments says in these languages.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |reader |user )?(comments?|replies|kommentare|commentaires|comentarios)( \(\d+\))?:?"
+    r"|leave a (comment|reply)",
+    re.IGNORECASE,
+)
+_PUNCTUATION = string.punctuation.encode()
+_SENTENCE_ENDS = tuple(".!?…。")
+# The container of the page's title is taken for the article unless another has this many times its text.
+_TITLE_BONUS = 4
+
+Judged = list[tuple[Block, str]]
 
 
 @dataclass(frozen=True)
@@ -41,11 +56,11 @@ class BlockRules:
 
     def stop_density(self, block: Block) -> float:
         """The share of a block's words that are stop words."""
-        words = block.text.lower().replace(",", "").replace(".", "").split()
+        words = block.text.encode().translate(None, _PUNCTUATION).decode().lower().split()
         return sum(map(self.stop_words.__contains__, words)) / max(len(words), 1)
 
     def judge(self, block: Block) -> str:
-        """The first pass. Inside a declared article, only links can condemn a block."""
+        """The first pass. Inside an article only links condemn a block, and few stop words never condemn sentences."""
         doubtful = SHORT if block.region == ARTICLE else BAD
         if block.link_density > self.high_link_density:
             return doubtful if block.heading else BAD
@@ -56,11 +71,13 @@ class BlockRules:
         density = self.stop_density(block)
         if density >= self.high_stop_density and len(block.text) >= self.long_length:
             return GOOD
-        return LIKELY if density >= self.low_stop_density or block.region == ARTICLE else BAD
+        if density >= self.low_stop_density or block.region == ARTICLE:
+            return LIKELY
+        return SHORT if block.text.endswith(_SENTENCE_ENDS) else BAD
 
 
-def _inherited(run: list[tuple[Block, str]], before: str, after: str) -> list[Block]:
-    """The second pass: what stays of a run of undecided blocks between two decided labels.
+def _inherited(run: Judged, before: str, after: str) -> list[Block]:
+    """What stays of a run of undecided blocks between two decided labels.
 
     Next to a bad neighbour the run is cut back to its outermost likely block, or to a heading that
     leads into what stays.
@@ -74,17 +91,9 @@ def _inherited(run: list[tuple[Block, str]], before: str, after: str) -> list[Bl
     return [block for block, _ in run[start:stop]]
 
 
-def _main_blocks(page: str, rules: BlockRules) -> list[Block]:
-    """Where a page declares an article, only its blocks compete, and its edges count as good neighbours."""
-    judged = [(block, rules.judge(block)) for block in blocks_of(page) if block.region != FURNITURE]
-    declared = any(block.region == ARTICLE and label != BAD for block, label in judged)
-    if declared:
-        judged = [(block, label) for block, label in judged if block.region == ARTICLE]
-    elif all(label != GOOD for _, label in judged):
-        judged = [(block, GOOD if label == LIKELY else label) for block, label in judged]
-
+def _second_pass(judged: Judged, edge: str) -> list[Block]:
+    """The good blocks and those that inherit their label. Beyond both ends stands a neighbour labelled ``edge``."""
     runs = [list(run) for _, run in groupby(judged, lambda pair: pair[1] if pair[1] in (GOOD, BAD) else None)]
-    edge = GOOD if declared else BAD
     labels = [edge, *(run[0][1] for run in runs), edge]
     kept = []
     for run, before, label, after in zip(runs, labels, labels[1:], labels[2:]):
@@ -93,6 +102,77 @@ def _main_blocks(page: str, rules: BlockRules) -> list[Block]:
     return kept
 
 
+def _before_comments(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """The blocks up to a heading that follows some prose and announces reader comments."""
+    after_prose = False
+    for place, block in enumerate(blocks):
+        if after_prose and block.heading and _COMMENTS_HEADING.fullmatch(block.text):
+            return blocks[:place]
+        after_prose = block.heading != "h1" and (after_prose or rules.judge(block) in (GOOD, LIKELY))
+    return blocks
+
+
+def _body(blocks: list[Block], rules: BlockRules) -> slice:
+    """The place of the container, of two blocks or more, that has the most text outside links.
+
+    It is empty if there is none, or if the page itself holds more.
+    """
+    sizes, counts = Counter(), Counter()
+    for block in blocks:
+        if block.link_density <= rules.low_link_density:
+            sizes[block.container] += len(block.text)
+            counts[block.container] += 1
+    for container in {block.container for block in blocks if block.heading == "h1"} - {0}:
+        sizes[container] *= _TITLE_BONUS
+    best = max((container for container in sizes if counts[container] > 1), key=sizes.get, default=0)
+    places = [place for place, block in enumerate(blocks) if block.container == best]
+    return slice(places[0], places[-1] + 1) if best else slice(0, 0)
+
+
+def _is_article(body: list[Block], rules: BlockRules) -> bool:
+    """Whether a container opens with the page's title and, unlike a frame around the page, ends in no footer."""
+    if not body or body[0].heading != "h1":
+        return False
+    return body[-1].link_density <= rules.low_link_density and "©" not in body[-1].text
+
+
+def _of_article(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """Both passes over an article, whose edges count as good neighbours."""
+    blocks = _before_comments([block._replace(region=ARTICLE) for block in blocks], rules)
+    return _second_pass([(block, rules.judge(block)) for block in blocks], GOOD)
+
+
+def _of_unmarked_page(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """Both passes over a page that declares no article. Sentences in its largest container are likely main text."""
+    body = _body(blocks, rules)
+    if _is_article(blocks[body], rules):
+        return _of_article(blocks[body], rules)
+    judged = [(block, rules.judge(block)) for block in _before_comments(blocks, rules)]
+    judged[body] = [
+        (block, LIKELY if label == SHORT and block.text.endswith(_SENTENCE_ENDS) else label)
+        for block, label in judged[body]
+    ]
+    if all(label != GOOD for _, label in judged):
+        judged = [(block, GOOD if label == LIKELY else label) for block, label in judged]
+    return _second_pass(judged, BAD)
+
+
+def _of_misnamed_frame(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """A titled article with good prose inside what is called furniture, such as a form around the whole page."""
+    body = blocks[_body(blocks, rules)]
+    return _of_article(body, rules) if _is_article(body, rules) and GOOD in map(rules.judge, body) else []
+
+
+def _main_blocks(page: str, rules: BlockRules) -> list[Block]:
+    """Where a page declares an article, only its blocks compete; else all but the furniture."""
+    blocks = list(blocks_of(page))
+    return (
+        _of_article([block for block in blocks if block.region == ARTICLE], rules)
+        or _of_unmarked_page([block for block in blocks if block.region != FURNITURE], rules)
+        or _of_misnamed_frame(blocks, rules)
+    )
+
+
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
     """``page_id``, ``url``, the main ``text`` of the whole ``html``, and its length ``n_chars`` in code points.
 

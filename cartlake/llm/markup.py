@@ -25,44 +25,55 @@ _BLOCK_TAGS = _HEADINGS | frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
     footer form header hgroup hr li main menu nav ol p pre section summary table td th tr ul""".split()
 )
+_CONTAINER_TAGS = frozenset("article center div form main section td".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_SIBLING = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _FURNITURE_TAGS = frozenset("aside button dialog footer form label menu nav select svg template".split())
 # Words in a class, id or role that name page furniture.
 _FURNITURE_NAMES = frozenset(
-    """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies share sharing sidebar signup social sponsor sponsored subscribe""".split()
+    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment commentlist comments
+    complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter
+    notice pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored
+    subscribe""".split()
 )
 # Names such as "has-sidebar" or "tag-cookies" describe the content, and do not make it furniture.
 _DESCRIPTIVE_NAME = re.compile(r"(?<![^\s_-])(?:has|with|without|no|tag|category)[-_]\S*")
+_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z][a-z]{2})")
 
 
 class Block(NamedTuple):
-    """Text between two block-level tags, with references decoded and white space collapsed."""
+    """Text between two block-level tags, with references decoded and white space collapsed.
+
+    ``heading`` is the tag of the heading that it stands in, if any. ``container`` numbers the division, section or
+    cell around the block's own element; 0 is the page itself.
+    """
 
     text: str
     link_density: float
     region: str
-    heading: bool
+    heading: str
+    container: int
 
 
 class _Element(NamedTuple):
     tag: str
     region: str
     linked: bool
-    heading: bool
+    heading: str
     block_depth: int
+    container: int
+    container_of_children: int
 
 
 def _region(tag: str, attribute_text: str, outer: str) -> str:
-    attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text.lower())}
+    written = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
+    attributes = {name: value.lower() for name, value in written.items()}
     if tag == "main" or attributes.get("role") == "main" or attributes.get("itemprop") == "articlebody":
         return ARTICLE
     if outer == FURNITURE or tag in _FURNITURE_TAGS or (tag == "header" and outer != ARTICLE):
         return FURNITURE
     if attributes and tag not in ("html", "body"):
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+        names = _CAMEL_HUMP.sub("-", " ".join(written.get(name, "") for name in ("class", "id", "role"))).lower()
         words = re.findall("[a-z]+", _DESCRIPTIVE_NAME.sub("", names))
         hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
         named = tag not in _HEADINGS and not _FURNITURE_NAMES.isdisjoint(words)
@@ -73,7 +84,7 @@ def _region(tag: str, attribute_text: str, outer: str) -> str:
 
 def _fragments(page: str) -> Iterator[tuple[int, str, _Element]]:
     """Each stretch of text with the number of its block and its innermost element. Two line breaks end a block."""
-    stack, open_tags = [_Element("", PLAIN, False, False, 0)], Counter()
+    stack, open_tags = [_Element("", PLAIN, False, "", 0, 0, 0)], Counter()
     block, after_break = 0, False
 
     def close(tag: str) -> None:
@@ -104,9 +115,11 @@ def _fragments(page: str) -> Iterator[tuple[int, str, _Element]]:
                     close(implied)
             outer = stack[-1]
             linked = outer.linked or (tag == "a" and "href" in attributes.lower())
+            heading = tag if tag in _HEADINGS else outer.heading
             depth = len(stack) if is_block else outer.block_depth
-            region = _region(tag, attributes, outer.region)
-            stack.append(_Element(tag, region, linked, outer.heading or tag in _HEADINGS, depth))
+            around = outer.container_of_children if is_block else outer.container
+            within = block if tag in _CONTAINER_TAGS else outer.container_of_children
+            stack.append(_Element(tag, _region(tag, attributes, outer.region), linked, heading, depth, around, within))
             open_tags[tag] += 1
 
 
@@ -122,4 +135,4 @@ def blocks_of(page: str) -> Iterator[Block]:
         if text := " ".join("".join(text for text, _ in fragments).split()):
             linked = sum(len(" ".join(text.split())) for text, element in fragments if element.linked)
             element = next(element for text, element in fragments if text.strip())
-            yield Block(text, linked / len(text), element.region, element.heading)
+            yield Block(text, linked / len(text), element.region, element.heading, element.container)

@@ -1,6 +1,7 @@
 """Main text of made-up pages, with and without helpful markup."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartlake.llm.extraction import extract_main_text
 from tests.llm.support import with_clashing_columns
@@ -10,6 +11,7 @@ PAGES = "page_id long, url string, html string"
 PROSE = " ".join(["The river rose in the night, and by morning it was at the door of the mill."] * 3)
 OTHER = " ".join(["Der Müller ist mit dem Boot in die Stadt gefahren, und er ist nicht zu sehen."] * 3)
 MEDIUM = "It was the worst flood that the people of the valley had seen in a hundred years."
+TERSE = "Rescue crews evacuated forty households overnight; engineers inspected bridges, culverts, dams."
 KEYWORDS = " ".join(["cheap flights hotels deals discount coupons"] * 3)
 LINKS = '<ul><li><a href="/">Home</a><li><a href="/news">News and weather</a></ul>'
 
@@ -34,6 +36,27 @@ CASES = {
         <p class="ad">Buy<p>Brief.</p><div class="ad">Buy</div><p>{PROSE}</p>{LINKS}<p>More</p>{LINKS}</article>""",
         ["Flood", KEYWORDS, "Brief.", PROSE],
     ),
+    "sentences without stop words between good ones": (f"<p>{PROSE}<p>{TERSE}<p>{OTHER}", [PROSE, TERSE, OTHER]),
+    "article in a plain division": (
+        f"""{LINKS}<div>{OTHER}</div><div><h1>Flood</h1><p>{TERSE}<p>{PROSE}<p>The end</div>
+        <div><div><p>Ann<p>{OTHER}</div><div><p>Bob<p>{OTHER}</div></div>""",
+        ["Flood", TERSE, PROSE, "The end"],
+    ),
+    "title apart from the body": (
+        f"{LINKS}<div><h1>Flood</h1><p>{MEDIUM}</div><div><p>{PROSE}<p>{OTHER}<p>{TERSE}<p>So.</div><p>Print</p>",
+        ["Flood", MEDIUM, PROSE, OTHER, TERSE, "So."],
+    ),
+    "division around the whole page": (
+        f"<div><h1>Flood</h1><p>{PROSE}<p>Print<p>{KEYWORDS}<p>© Mill</div>",
+        ["Flood", PROSE],
+    ),
+    "comments known by their heading": (
+        f"<article><h1>Flood</h1><h4>2 comments</h4><p>{PROSE}<h3>Comments (2)</h3><p>{OTHER}<p>{OTHER}</article>",
+        ["Flood", "2 comments", PROSE],
+    ),
+    "names in camel case": (f'<div class="hasSidebar"><p>{PROSE}<div id="cookieBar">{OTHER}</div></div>', [PROSE]),
+    "form around the whole page": (f"<form>{LINKS}<div><h1>Flood</h1><p>{PROSE}</div>{LINKS}</form>", ["Flood", PROSE]),
+    "nothing but a form": ("<form><h1>Sign in</h1><p>Enter your name.</p></form>", []),
     "main inside a form": (f"<form>{LINKS}<main><p>Brief.</p></main></form>", ["Brief."]),
     "scripts, styles and comments": (
         '<article><script>a = "</p>" < 1</script>One<!-- <p>no --><STYLE>p {}</STYLE> <i title="a > b">two</i>',
@@ -64,6 +87,13 @@ def test_main_text(extracted, name):
     assert extracted[name] == [expected, len(expected)]
 
 
+def test_sample_pages_need_no_helpful_markup(spark, data_root):
+    pages = spark.read.parquet(str(data_root / "sf0.01" / "pages.parquet"))
+    plain = F.regexp_replace("html", r"<(/?)(article|aside|div|footer|header|main|nav)\b[^>]*>", "<$1div>")
+    unchanged = extract_main_text(pages.withColumn("html", plain)).intersectAll(extract_main_text(pages))
+    assert unchanged.count() >= 0.95 * pages.count()
+
+
 def test_repeated_rows_null_keys_and_no_rows(spark):
     pages = frame(spark, [(None, None, "<main>Hi")] * 2, PAGES).selectExpr("*", "1 AS text", "2 AS n_chars")
     assert_rows(extract_main_text(pages), [(None, None, "Hi", 2)] * 2)
