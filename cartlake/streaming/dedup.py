@@ -5,17 +5,19 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartlake.datasets import KAFKA_OFFSET, KAFKA_PARTITION, KAFKA_TIMESTAMP, PAYLOAD
 from cartlake.functions.times import micros
 from cartlake.operators.spans import END, START, merge_spans
 from cartlake.sources.topic import unpack_orders
-from cartlake.storage.tables import KeyedTable
+from cartlake.storage.scratch import Scratch
+from cartlake.storage.tables import KeyedTable, Table, with_keys_of
 from cartlake.streaming.runner import Flow, run_available
 
 RETRY_GAP = timedelta(minutes=10)
 ORDER_HORIZON = timedelta(days=7)
-HOT_ID_SPREAD = 256
+_NO_WATERMARK = -(2**63)
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -34,28 +36,62 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return new.select(*(name if name in keys else f"_first.{name}" for name in stream.columns))
 
 
-def unique_orders_within(messages: DataFrame, horizon: timedelta, spread: int = HOT_ID_SPREAD) -> DataFrame:
-    """One message per order id, with state that holds only the ids of about the last two horizons.
+def _identified_orders(messages: DataFrame) -> DataFrame:
+    return unpack_orders(messages).drop(PAYLOAD).where(F.isnotnull("order_id"))
 
-    Messages more than ``horizon`` behind the stream are refused, and an id that returns after it
-    was forgotten passes again. Of an id's messages in one micro-batch, any may be the one kept.
 
-    Spark sends all rows of an id to one task, so repeats are first dropped within ``spread`` lots.
-    For a topic without hot ids, a ``spread`` of 1 saves that step and its state.
+def unique_orders_within(messages: DataFrame, horizon: timedelta) -> DataFrame:
+    """A stream of one message per order id, with one row of state per id of about the last two horizons.
+
+    Messages ``horizon`` or more behind the stream are refused, and an id that returns after it
+    was forgotten passes again. Of an id's messages in one micro-batch, any may be the one kept.
+    They all go to one task, so a topic with hot ids is better served by ``store_unique_orders``.
     """
-    orders = unpack_orders(messages).drop(PAYLOAD).where(F.isnotnull("order_id"))
-    orders = orders.withWatermark(KAFKA_TIMESTAMP, f"{micros(horizon)} microseconds")
-    if spread > 1:
-        lot = F.pmod(F.xxhash64(KAFKA_PARTITION, KAFKA_OFFSET), F.lit(spread))
-        orders = orders.withColumn("_lot", lot).dropDuplicatesWithinWatermark(["order_id", "_lot"]).drop("_lot")
+    orders = _identified_orders(messages).withWatermark(KAFKA_TIMESTAMP, f"{micros(horizon)} microseconds")
     return orders.dropDuplicatesWithinWatermark(["order_id"])
 
 
+class UniqueOrdersFlow(Flow):
+    """Stores what ``unique_orders_within`` passes, but always the earliest of an id's messages in a micro-batch.
+
+    Every task reduces its messages to one per id before the shuffle, so a hot id costs no more than any other.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, horizon: timedelta = ORDER_HORIZON):
+        super().__init__(spark, root)
+        self.horizon = micros(horizon)
+        self.table = Table(spark, f"{root}/table", schema)
+        self.watermarks = Table(spark, f"{root}/watermark", "watermark bigint")
+
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        return _identified_orders(messages)
+
+    def apply(self, batch: DataFrame, version: int) -> None:
+        (watermark,) = self.watermarks.read(version).first() or (_NO_WATERMARK,)
+        sent, position = F.unix_micros(KAFKA_TIMESTAMP), [KAFKA_TIMESTAMP, KAFKA_PARTITION, KAFKA_OFFSET]
+        message = F.struct(*position, *(name for name in batch.columns if name not in position))
+        firsts = batch.where(sent > watermark).groupBy("order_id")
+        firsts = firsts.agg(F.min(message).alias("first"), F.max(sent).alias("newest")).select("first.*", "newest")
+
+        def unexpired(ids: DataFrame) -> DataFrame:
+            return ids.where(F.col("expiry") > watermark)
+
+        ids = KeyedTable(self.spark, f"{self.root}/ids", unexpired, "order_id string, expiry bigint", ["order_id"])
+        with Scratch(self.spark, "firsts") as scratch:
+            firsts = scratch.keep(firsts)
+            known = unexpired(ids.read(version, with_keys_of(firsts, "order_id")))
+            passed = self.table.append(firsts.join(known, "order_id", "left_anti").select(batch.columns), version)
+            ids.upsert(passed.select("order_id", (sent + self.horizon).alias("expiry")), version)
+            advanced = F.greatest(F.max("newest") - self.horizon, F.lit(watermark))
+            self.watermarks.overwrite(firsts.agg(advanced.alias("watermark")), version)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+
 def store_unique_orders(messages: DataFrame, root: str, horizon: timedelta = ORDER_HORIZON) -> DataFrame:
-    """Append what is new of ``unique_orders_within`` to a table under ``root``, and return the table."""
-    spark, unique = messages.sparkSession, unique_orders_within(messages, horizon)
-    run_available(spark, unique.writeStream.format("parquet").option("path", f"{root}/table"), f"{root}/checkpoint")
-    return spark.read.schema(unique.schema).parquet(f"{root}/table")
+    """Take the new messages through a ``UniqueOrdersFlow`` under ``root``, and return its table."""
+    return UniqueOrdersFlow(messages.sparkSession, root, _identified_orders(messages).schema, horizon).run(messages)
 
 
 class RetryFlow(Flow):

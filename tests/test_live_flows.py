@@ -6,8 +6,10 @@ from itertools import count
 import pytest
 
 from cartlake.sources.archive import Archive
+from cartlake.storage.tables import Table
 from cartlake.streaming import queries
-from cartlake.streaming.dedup import store_unique_orders
+from cartlake.streaming.dedup import store_unique_orders, unique_orders_within
+from cartlake.streaming.runner import run_available
 from tests.support import assert_rows, at, message, order, record, write_archive
 
 
@@ -61,9 +63,32 @@ def test_a_late_purchase_joins_two_sessions(send):
     )
 
 
-def test_expiring_dedup_drops_repeats_refuses_the_very_late_and_forgets_old_ids(send):
-    def flow(spark, data_dir, output_dir):
+def through_state_store(messages, root, horizon):
+    spark, unique = messages.sparkSession, unique_orders_within(messages, horizon)
+    run_available(spark, unique.writeStream.format("parquet").option("path", f"{root}/table"), f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/table")
+
+
+def test_expiring_dedup_keeps_the_earliest_message_and_one_row_of_state_per_recent_id(send):
+    def remembered(spark, data_dir, output_dir):
         unique = store_unique_orders(Archive(spark, data_dir).message_stream(), output_dir, timedelta(days=2))
+        assert unique.where("order_status != 'first'").isEmpty()
+        return Table(spark, f"{output_dir}/ids").read().select("order_id")
+
+    def messages(month: int) -> list[tuple[str, dict]]:
+        repeats = [(f"2024-{month:02}-02", order(str(month), "repeat"))] * 300
+        return [*repeats, (f"2024-{month:02}-01", order(str(month), "first"))]
+
+    assert_rows(send(remembered, *messages(1)), [("1",)])
+    for month in range(2, 6):
+        ids = send(remembered, *messages(month))
+    assert ids.where("order_id IN ('1', '2')").isEmpty()
+
+
+@pytest.mark.parametrize("store", [store_unique_orders, through_state_store])
+def test_expiring_dedup_drops_repeats_refuses_the_very_late_and_forgets_old_ids(send, store):
+    def flow(spark, data_dir, output_dir):
+        unique = store(Archive(spark, data_dir).message_stream(), output_dir, timedelta(days=2))
         return unique.select("order_id", "order_status")
 
     first = [*[("2024-07-01", order("a", "first"))] * 3, ("2024-07-01", b"")]
