@@ -21,6 +21,13 @@ _PRIVATE_KEY = re.compile(
     re.VERBOSE,
 )
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
+_ARMOUR = re.compile(rb"-----BEGIN [A-Z0-9 -]{1,40}-----([A-Za-z0-9+/\s]++)[=\s]*+-----END [A-Z0-9 -]{1,40}-----\s*+")
+# OpenPGP, RFC 4880: the packet tag of a secret key, and those of the signatures, subkeys and names that follow it.
+_SECRET_KEY_PACKET, _FOLLOWING_PACKETS = 5, (2, 7, 12, 13, 14, 17)
+# The public numbers of RSA, DSA, ECDSA and EdDSA keys. The last two name their curve first.
+_PUBLIC_NUMBERS, _WITH_CURVE = {1: 2, 17: 4, 19: 1, 22: 1}, (19, 22)
+# The byte after these numbers says that the secret part is plain, or in one of three ways encrypted.
+_PROTECTIONS = (0, 253, 254, 255)
 # The lengths in bytes that each signature algorithm of RFC 7518 and RFC 8037 can produce.
 _SIGNATURE_BYTES = {
     "HS256": (32,),
@@ -81,17 +88,64 @@ def _openssh_end(data: memoryview) -> int:
     return skip_fields(at + 4, 2)
 
 
+def _packet(data: memoryview, at: int) -> tuple[int, int, int]:
+    """The tag of the OpenPGP packet at ``at``, and the start and end of its body. Tag 0 stands for no whole packet."""
+    if at + 3 > len(data) or data[at] < 0x80:
+        return 0, at, at
+    first, size = data[at], data[at + 1]
+    if first < 0xC0:
+        tag, start = first >> 2 & 0x0F, at + 1 + 2 ** (first & 3)
+        length = int.from_bytes(data[at + 1 : start])
+    elif size < 192:
+        tag, start, length = first & 0x3F, at + 2, size
+    elif size < 224:
+        tag, start, length = first & 0x3F, at + 3, (size - 192) * 256 + data[at + 2] + 192
+    else:
+        tag, start, length = first & 0x3F, at + 6, int.from_bytes(data[at + 2 : at + 6])
+    return (tag, start, start + length) if start + length <= len(data) else (0, at, at)
+
+
+def _openpgp_end(data: memoryview) -> int:
+    """The end of a secret key of version 4, whose numbers have their declared bits, and of the packets after it."""
+    _, start, end = _packet(data, 0)
+    body = data[start:end]
+    if len(body) < 7 or body[0] != 4 or body[5] not in _PUBLIC_NUMBERS:
+        raise ValueError("an unknown version or algorithm")
+    at = 7 + body[6] if body[5] in _WITH_CURVE else 6
+    for _ in range(_PUBLIC_NUMBERS[body[5]]):
+        bits = int.from_bytes(body[at : at + 2])
+        number = body[at + 2 : at + 2 + (bits + 7) // 8]
+        if not bits or int.from_bytes(number).bit_length() != bits:
+            raise ValueError("a number lacks its declared length")
+        at += 2 + len(number)
+    if at >= len(body) or body[at] not in _PROTECTIONS:
+        raise ValueError("no secret part follows")
+    while (following := _packet(data, end))[0] in _FOLLOWING_PACKETS:
+        end = following[2]
+    return end
+
+
 def private_key_at(data: memoryview) -> tuple[str, int] | None:
     """The format and length of the private key with which ``data`` begins. Certificates and public keys are none."""
     try:
         if data[: len(_OPENSSH_MAGIC)] == _OPENSSH_MAGIC:
             return "openssh", _openssh_end(data)
+        if _packet(data, 0)[0] == _SECRET_KEY_PACKET:
+            return "openpgp", _openpgp_end(data)
         layout, end = _der_element(data, 0, len(data))
     except ValueError:
         return None
     return ("der", end) if end >= MIN_KEY_BYTES and _PRIVATE_KEY.fullmatch(layout) else None
 
 
+def key_file_at(data: memoryview) -> tuple[str, int] | None:
+    """Likewise for the armoured text of a key file, which deployment manifests encode once more."""
+    armour = _ARMOUR.match(data)
+    if armour and private_key_at(memoryview(decode_base64("".join(armour[1].decode().split())))):
+        return "pem", armour.end()
+    return None
+
+
 def is_signed_token(header: str, payload: str, signature: str) -> bool:
     """Whether the header is a JSON object naming an algorithm that gives signatures of this length."""
     try:

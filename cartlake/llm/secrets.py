@@ -11,11 +11,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from cartlake.llm.key_formats import MIN_KEY_BYTES, decode_base64, decode_hex, is_signed_token, private_key_at
+from cartlake.llm.key_formats import (
+    MIN_KEY_BYTES,
+    decode_base64,
+    decode_hex,
+    is_signed_token,
+    key_file_at,
+    private_key_at,
+)
 from cartlake.llm.tasks import map_texts
 
 PATTERN_KINDS = ("assign", "access", "hex")
-CONFIRMED_KINDS = ("der", "openssh", "jwt")
+CONFIRMED_KINDS = ("der", "openssh", "openpgp", "pem", "jwt")
 
 _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
 # For each kind, a pattern and the least length of its group.
@@ -69,7 +76,8 @@ def _key_spans(text: str, encoding: _Encoding) -> Iterator[Span]:
         end = 0
         for line, offset in zip(lines, offsets):
             group, skipped = divmod(offset, encoding.characters)
-            if offset >= end and (key := private_key_at(alignments[skipped][group * encoding.bytes :])):
+            data = alignments[skipped][group * encoding.bytes :]
+            if offset >= end and (key := private_key_at(data) or key_file_at(data)):
                 kind, length = key
                 end = offset + math.ceil(length * encoding.characters / encoding.bytes)
                 last = bisect_left(offsets, end) - 1
@@ -93,9 +101,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     Patterns find an assignment to a name such as password (``assign``, from the name to the end of the
     value), an access key id (``access``) and a long hexadecimal string (``hex``). Other base64 or
-    hexadecimal data is reported only if it decodes to a private key (``der``, ``openssh``) or a signed
-    token (``jwt``). Positions count code points from 0, and ends are exclusive. Spans of different
-    kinds may overlap; they are in order of start, then of kind as named here.
+    hexadecimal data is reported only if it decodes to a private key (``der``, ``openssh``, ``openpgp``), the
+    text of a key file (``pem``) or a signed token (``jwt``). Positions count code points from 0, and ends are
+    exclusive. Spans of different kinds may overlap; they are in order of start, then of kind as named here.
 
     Every row gets one result row, and nothing is shuffled. A null or empty text has no spans, a null id is
     passed on, and other columns are ignored.

@@ -33,12 +33,32 @@ def fields(*parts: bytes) -> bytes:
     return b"".join(len(part).to_bytes(4) + part for part in parts)
 
 
+def key_file(key: bytes) -> bytes:
+    return f"-----BEGIN MADE-UP KEY-----\n{textwrap.fill(b64(key), 64)}\n-----END MADE-UP KEY-----\n".encode()
+
+
+def numbers(*parts: bytes) -> bytes:
+    return b"".join(int.from_bytes(part).bit_length().to_bytes(2) + part for part in parts)
+
+
+def packet(tag: int, body: bytes) -> bytes:
+    length = bytes([len(body)]) if len(body) < 192 else (len(body) - 192 + 192 * 256).to_bytes(2)
+    return bytes([0xC0 | tag]) + length + body
+
+
+def old_packet(tag: int, body: bytes) -> bytes:
+    return bytes([0x81 | tag << 2]) + len(body).to_bytes(2) + body
+
+
 ALGORITHM = der(0x30, der(6, b"\x2b\x65\x70"))
 RSA = der(0x30, der(2, b"\0"), *(der(2, noise(64)) for _ in range(8)))
 CURVE = der(0x30, der(2, b"\1"), der(4, noise(32)), der(0xA0, der(6, noise(8))), der(0xA1, der(3, noise(66))))
 WRAPPED = der(0x30, der(2, b"\0"), ALGORITHM, der(4, der(4, noise(32))))
 ENCRYPTED = der(0x30, der(0x30, der(6, noise(9)), der(0x30, der(4, noise(8)), der(2, b"\x08\0"))), der(4, noise(80)))
 OPENSSH = b"openssh-key-v1\0" + fields(b"none", b"none", b"") + (1).to_bytes(4) + fields(noise(51), noise(136))
+PGP_RSA = b"\4" + noise(4) + b"\1" + numbers(b"\xff" + noise(255), b"\1\0\1") + b"\xfe" + noise(200)
+PGP_CURVE = b"\4" + noise(4) + b"\x16\x09" + noise(9) + numbers(b"\x40" + noise(32)) + b"\0" + noise(36)
+KEY_RING = packet(5, PGP_RSA) + packet(13, b"Nobody") + packet(2, noise(300)) + packet(7, PGP_CURVE)
 
 # The kind, and the text before, of and after the secret.
 CONFIRMED = {
@@ -49,6 +69,9 @@ CONFIRMED = {
     "encrypted": ("der", "key=", b64(ENCRYPTED), ""),
     "hexadecimal": ("der", "0x", WRAPPED.hex().upper(), ";"),
     "indented": ("openssh", "key: |\n  ", "\r\n  ".join(textwrap.wrap(b64(OPENSSH), 70)), "\nnext: 1"),
+    "key ring": ("openpgp", "KEY BLOCK-----\n\n", textwrap.fill(b64(KEY_RING), 64), "\n=abcd\n-----END"),
+    "old packet format": ("openpgp", "", b64(old_packet(5, PGP_CURVE)), " and more"),
+    "key file encoded again": ("pem", "tls.key: ", b64(key_file(CURVE)), "\ntype: tls"),
     "keyed token": ("jwt", "Bearer ", token({"alg": "HS256", "typ": "JWT"}, 32), ". Next"),
     "signed token": ("jwt", "t=", token({"alg": "RS256", "kid": "1"}, 256), "&x"),
 }
@@ -58,6 +81,10 @@ LOOKALIKES = {
     "cut off": b64(RSA[:-9]),
     "inner length too long": b64(RSA[:8] + b"\x7f" + RSA[9:]),
     "cut-off container": b64(OPENSSH[:-9]),
+    "public key ring": b64(packet(6, PGP_RSA) + packet(13, b"Nobody")),
+    "cut-off packet": b64(packet(5, PGP_RSA)[:-9]),
+    "number shorter than declared": b64(packet(5, PGP_RSA[:8] + b"\1" + PGP_RSA[9:])),
+    "file of a public key": b64(key_file(der(0x30, ALGORITHM, der(3, noise(66))))),
     "endless nesting": b64(b"".join(bytes([0x30, length]) for length in range(126, -2, -2))),
     "wrong signature length": token({"alg": "HS512", "typ": "JWT"}, 32),
     "no algorithm": token({"typ": "JWT", "kid": "12"}, 32),
