@@ -4,9 +4,13 @@ Every write goes to a new numbered subfolder and counts only once Spark has put
 there. Writing a version again supersedes the earlier attempt, so a stream that uses its batch id
 as the version takes effect exactly once. Nothing is changed in place or deleted; a table has one
 writer at a time.
+
+Attempt 0 of a version is begun only once the version before it is complete. One listing therefore
+vouches for all undisturbed writes but the last, and only the others are checked for ``_SUCCESS``.
 """
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from functools import cache
 from typing import NamedTuple
@@ -170,8 +174,13 @@ class Table:
 
     def _completed(self, before: int | None = None) -> Iterator[_Write]:
         """The last completed attempt of each version with its amendments, newest first and back to a snapshot."""
-        for write in reversed(self._attempts()):
-            if (before is None or write.version < before) and self._folder.has(f"{write.name}/_SUCCESS"):
+        attempts = self._attempts()
+        tries = Counter(write.version for write in attempts)
+        vouched = {write.version - 1 for write in attempts if write.attempt == 0 and tries[write.version - 1] == 1}
+        for write in reversed(attempts):
+            if before is not None and write.version >= before:
+                continue
+            if write.version in vouched or self._folder.has(f"{write.name}/_SUCCESS"):
                 yield write
                 before = write.version + (write.kind == _AMENDMENT)
                 if write.kind == _SNAPSHOT:
@@ -199,8 +208,8 @@ class Table:
             raise ValueError(
                 f"{self._folder.path} is past version {version}; was its stream given a new checkpoint?"
             )
-        attempt = max((write.attempt + 1 for write in self._attempts() if write.version == version), default=0)
-        write = _Write(version, attempt, kind)
+        further = (write.attempt + 1 for write in self._attempts() if write.version == version)
+        write = _Write(version, max(further, default=int(version > upcoming)), kind)
         writer = rows.write
         if self._cluster_by:
             bucketed = rows.withColumn(_BUCKET, _bucket_of(self._cluster_by[0])).hint("rebalance", _BUCKET)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartlake.operators.keyed import latest_per_key
 from cartlake.storage import scratch
+from cartlake.storage.files import Folder
 from cartlake.storage.tables import KeyedTable, Table
 from tests.support import assert_rows, frame
 
@@ -66,6 +67,26 @@ def test_a_failed_or_cut_off_write_is_invisible(spark, tmp_path):
     assert_rows(table.read(), [(1,), (3,)])
 
 
+def test_a_failed_write_stays_invisible_when_its_version_is_skipped(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    table.append(numbers(spark, 1), 0)
+    unmarked = numbers(spark, 2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked.parquet(str(tmp_path / "v0000000001-0-changes"))
+    table.append(numbers(spark, 3), 2)
+    unmarked.parquet(str(tmp_path / "v0000000002-2-snapshot"))
+    table.append(numbers(spark, 4), 3)
+    assert_rows(table.read(), zip([1, 3, 4]))
+
+
+def test_opening_a_table_checks_only_its_last_batch(spark, tmp_path, monkeypatch):
+    for value in range(5):
+        Table(spark, tmp_path).append(numbers(spark, value))
+    checked, has = [], Folder.has
+    monkeypatch.setattr(Folder, "has", lambda folder, name: checked.append(name) or has(folder, name))
+    assert_rows(Table(spark, tmp_path).read(), zip(range(5)))
+    assert checked == ["v0000000004-0-changes/_SUCCESS"]
+
+
 def test_upserts_rewrite_the_table_only_when_changes_outweigh_it(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, lambda rows: latest_per_key(rows, ["key"]))
     for version, row in enumerate([("a", 5), ("a", 3), ("b", 1), ("b", 2), ("c", 1)]):
