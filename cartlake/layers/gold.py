@@ -10,7 +10,7 @@ from cartlake.functions.money import rounded, rounded_mean, rounded_sum, total_o
 from cartlake.layers.silver import CATEGORY, PURCHASE_MONTH, Silver
 from cartlake.operators.keyed import union_all
 
-SALES_KEYS = ("product_id", "customer_id", PURCHASE_MONTH)
+ORDER_KEYS = ("customer_id", PURCHASE_MONTH)
 SALES_AMOUNTS = ("price", "freight_value")
 
 

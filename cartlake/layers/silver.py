@@ -13,8 +13,8 @@ from cartlake.functions.times import utc_date, utc_month
 from cartlake.layers.bronze import received_rows
 from cartlake.layers.specs import HAS_KNOWN_STATUS, QUALITY_FLAG, STREAM_ORDERS, STREAM_SPECS
 from cartlake.operators.expectations import is_accepted
-from cartlake.operators.joins import lookup
-from cartlake.operators.keyed import latest_per_key
+from cartlake.operators.joins import lookup, without_keys
+from cartlake.operators.keyed import latest_per_key, union_all
 from cartlake.sources.archive import Archive
 from cartlake.storage.scratch import Scratch
 
@@ -25,6 +25,7 @@ PURCHASED_AT = "order_purchase_timestamp"
 DELIVERED_AT = "order_delivered_customer_date"
 PROMISED_AT = "order_estimated_delivery_date"
 PURCHASE_MONTH = "purchase_month"
+JOIN_IDS = ("order_id", "customer_id", "product_id")
 
 
 @dataclass(frozen=True)
@@ -37,6 +38,7 @@ class Silver:
 
     read: Callable[[Dataset, Sequence[str]], DataFrame]
     stored_subtotals: DataFrame | None = None
+    unsold_orders: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, table: Callable[[Dataset], DataFrame]) -> "Silver":
@@ -53,6 +55,11 @@ class Silver:
         """Like ``from_archive``, for a streaming branch that keeps the first version of each key."""
         return cls.from_tables(lambda dataset: STREAM_SPECS[dataset].first(received_rows(archive, dataset)))
 
+    def transformed(self, change: Callable[[DataFrame], DataFrame]) -> "Silver":
+        """The same tables, each passed through a change of its values such as ``packing``."""
+        stored = {name: change(rows) for name, rows in vars(self).items() if isinstance(rows, DataFrame)}
+        return replace(self, read=lambda dataset, columns: change(self.read(dataset, columns)), **stored)
+
     def orders(self, *columns: str) -> DataFrame:
         """One row per order."""
         return self.read(ORDERS, columns)
@@ -97,7 +104,7 @@ class Silver:
         Where the keys allow it, an order's items are added up before they meet the order.
         """
         stored = self.stored_subtotals
-        if stored is not None and len(keys) == 1 and keys[0] in stored.columns:
+        if stored is not None and len(keys) == 1 and {*keys, *amounts} <= set(stored.columns):
             return stored.where(F.col("grouped_by") == keys[0]).select(*keys, "item_count", *amounts)
         if set(keys) & set(ORDER_ITEMS.columns):
             return self.sales(*keys, *amounts).groupBy(*keys).agg(*_subtotals(amounts))
@@ -107,10 +114,26 @@ class Silver:
         return orders.groupBy(*keys).agg(F.sum("item_count").alias("item_count"), *totals)
 
     def with_subtotals(self, keys: Sequence[str], amounts: Sequence[str], scratch: Scratch) -> "Silver":
-        """The same tables, with ``sales_by`` each single key worked out in one join and stored."""
-        grouped_by = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys)).alias("grouped_by")
-        sets = self.sales(*keys, *amounts).groupingSets([[key] for key in keys], *keys)
-        return replace(self, stored_subtotals=scratch.keep(sets.agg(grouped_by, *_subtotals(amounts))))
+        """The same tables, with ``sales_by`` each single one of these columns of the order worked out and stored.
+
+        That takes one join, of each order's totals. It also shows which of the orders that items and payments
+        name are not delivered, so the items and payments of all others no longer need to meet their order.
+        """
+        items = self.items("order_id", *amounts).withColumn("is_item", F.lit(True))
+        per_order = union_all([items, self.payments("order_id")]).groupBy("order_id")
+        per_order = per_order.agg(*_subtotals(amounts, counted="is_item"))
+        delivered = self.delivered_orders("order_id", *keys).withColumn("is_sold", F.lit(True))
+        groupings = F.when(F.isnull("is_sold"), F.lit(["order_id"])).when(F.col("item_count") > 0, F.lit(list(keys)))
+        groups = (F.when(F.col("grouped_by") == key, F.col(key)).alias(key) for key in ("order_id", *keys))
+        totals = (
+            per_order.join(delivered, "order_id", "left")
+            .withColumn("grouped_by", F.explode(groupings))
+            .groupBy("grouped_by", *groups)
+            .agg(F.sum("item_count").alias("item_count"), *(total_of(amount).alias(amount) for amount in amounts))
+        )
+        stored = scratch.keep(totals, dense=True)
+        unsold = stored.select("order_id").where(F.isnotnull("order_id"))
+        return replace(self, stored_subtotals=stored.drop("order_id"), unsold_orders=unsold)
 
     def with_category(self, rows: DataFrame, one_row_each: bool = False) -> DataFrame:
         """Add the category of each row's ``product_id``; unknown products are uncategorized.
@@ -127,8 +150,11 @@ class Silver:
 
     def _of_delivered_orders(self, details: Dataset, columns: Sequence[str]) -> DataFrame:
         own = [name for name in columns if name in details.columns and name != "order_id"]
-        orders = self.delivered_orders("order_id", *(name for name in columns if name not in details.columns))
-        return lookup(self.read(details, ["order_id", *own]), orders, "order_id", "inner").select(*columns)
+        of_order = [name for name in columns if name not in details.columns]
+        rows = self.read(details, ["order_id", *own])
+        if self.unsold_orders is not None and not of_order:
+            return without_keys(rows.where(F.isnotnull("order_id")), self.unsold_orders, "order_id").select(*columns)
+        return lookup(rows, self.delivered_orders("order_id", *of_order), "order_id", "inner").select(*columns)
 
 
 def archived_silver(spark: SparkSession, data_dir: str) -> Silver:
@@ -136,8 +162,8 @@ def archived_silver(spark: SparkSession, data_dir: str) -> Silver:
     return Silver.from_archive(Archive(spark, data_dir))
 
 
-def _subtotals(amounts: Sequence[str]) -> list[Column]:
-    return [F.count("*").alias("item_count"), *(subtotal(amount).alias(amount) for amount in amounts)]
+def _subtotals(amounts: Sequence[str], counted: str = "*") -> list[Column]:
+    return [F.count(counted).alias("item_count"), *(subtotal(amount).alias(amount) for amount in amounts)]
 
 
 def is_delivered() -> Column:

@@ -75,12 +75,12 @@ class SilverSpec:
         """Add the derived columns."""
         return cleaned.selectExpr("*", *(f"{sql} AS {name}" for name, sql in self.derived.items()))
 
-    def latest(self, versions: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    def latest(self, versions: DataFrame, columns: Sequence[str] | None = None, sieve: bool = False) -> DataFrame:
         """The winning version of each key among cleaned rows, or only the named columns of it."""
         ranked = versions.select(*self.version_columns)
         if columns and self.derived.keys().isdisjoint(columns):
-            return latest_per_key(ranked, self.keys, self.sequence, columns)
-        return self.derive(latest_per_key(ranked, self.keys, self.sequence)).select(*(columns or ["*"]))
+            return latest_per_key(ranked, self.keys, self.sequence, columns, sieve)
+        return self.derive(latest_per_key(ranked, self.keys, self.sequence, sieve=sieve)).select(*(columns or ["*"]))
 
     def current(self, bronze: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """The silver rows that these bronze rows give."""

@@ -64,6 +64,18 @@ def touched_by(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: matches(rows.join(*_key_bitmap(batch, key), "left_semi"))
 
 
+def split_by_keys(rows: DataFrame, other: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in ``other``, and those whose key surely does not, without shuffling either."""
+    bitmap = _key_bitmap(other, key)
+    return rows.join(*bitmap, "left_semi"), rows.join(*bitmap, "left_anti")
+
+
+def without_keys(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """An anti-join of stored tables that shuffles only the rows which a bitmap of ``other``'s keys lets through."""
+    suspects, cleared = split_by_keys(rows, other, key)
+    return lookup(suspects, other.select(key), key, "left_anti").unionByName(cleared)
+
+
 def sparse_lookup(rows: DataFrame, other: DataFrame, key: str, how: str = "left") -> DataFrame:
     """A left or inner ``lookup`` in which few of many ``rows`` find a partner.
 

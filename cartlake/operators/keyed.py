@@ -6,7 +6,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.operators.joins import has_key, lookup
+from cartlake.operators.joins import has_key, lookup, split_by_keys
+
+# Up to this many rows, shuffling them all costs less than the further jobs of a sieve.
+SIEVE_ABOVE_ROWS = 100_000
+
+_KEY_HASH = "_key_hash"
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -28,8 +33,23 @@ def _pick_per_key(
     return picked.select(*(name if name in keys else f"_row.{name}" for name in columns))
 
 
+def worth_sieving(rows: DataFrame) -> bool:
+    """Whether a stored table is large enough for the ``sieve`` option to pay."""
+    return not rows.select().offset(SIEVE_ABOVE_ROWS).isEmpty()
+
+
+def _sieved(rows: DataFrame, keys: Sequence[str], hashes: DataFrame) -> list[DataFrame]:
+    """The rows whose key may have one of these hashes, and the others. A key's rows stay together."""
+    parts = split_by_keys(rows.withColumn(_KEY_HASH, F.hash(*keys)), hashes, _KEY_HASH)
+    return [part.drop(_KEY_HASH) for part in parts]
+
+
 def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], sequence: Sequence[str] = (), columns: Sequence[str] | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    sequence: Sequence[str] = (),
+    columns: Sequence[str] | None = None,
+    sieve: bool = False,
 ) -> DataFrame:
     """The greatest row of each key by ``sequence``, then by the other columns in order.
 
@@ -39,8 +59,16 @@ def latest_per_key(
 
     Name the wanted ``columns`` here rather than selecting them afterwards. A column that ranks after
     all of them cannot change their values and is never read, which the optimizer cannot work out.
+
+    A ``sieve`` counts the keys' hashes first, so that a row without a rival is neither sorted nor shuffled.
+    The result is the same, but the rows are read three times and should come straight from storage.
     """
-    return _pick_per_key(rows, keys, sequence, columns or rows.columns, F.max)
+    columns = columns or rows.columns
+    if not sieve:
+        return _pick_per_key(rows, keys, sequence, columns, F.max)
+    repeated = rows.groupBy(F.hash(*keys).alias(_KEY_HASH)).count().where("count > 1")
+    rivals, alone = _sieved(rows, keys, repeated)
+    return _pick_per_key(rivals, keys, sequence, columns, F.max).unionByName(alone.select(*columns))
 
 
 def earliest_per_key(

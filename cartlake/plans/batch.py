@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartlake.datasets import ALL_DATASETS, CORE_DATASETS, Dataset
 from cartlake.layers.bronze import as_bronze, bronze_schema
 from cartlake.layers.specs import BATCH_SPECS
-from cartlake.operators.keyed import latest_per_key, upsert_replace
+from cartlake.operators.keyed import latest_per_key, upsert_replace, worth_sieving
 from cartlake.plans.branch import Branch
 from cartlake.session import side_by_side
 from cartlake.sources.base import FileSource
@@ -64,7 +64,8 @@ class BatchBranch(Branch):
             stored = table.read().select(*versions.columns)
             table.overwrite(spec.derive(upsert_replace(stored, versions, spec.keys, spec.sequence)))
         else:
-            table.create(spec.derive(latest_per_key(versions, spec.keys, spec.sequence)))
+            sieve = worth_sieving(self.bronze(dataset))
+            table.create(spec.derive(latest_per_key(versions, spec.keys, spec.sequence, sieve=sieve)))
 
     def bronze_table(self, dataset: Dataset) -> Table:
         """Where a dataset's bronze rows are stored."""

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.datasets import CORE_DATASETS, Dataset
-from cartlake.layers.gold import GOLD_SPECS, SALES_AMOUNTS, SALES_KEYS, GoldSpec, overview
-from cartlake.layers.silver import Silver
+from cartlake.functions.ids import packing
+from cartlake.layers.gold import GOLD_SPECS, ORDER_KEYS, GoldSpec, overview
+from cartlake.layers.silver import JOIN_IDS, Silver
 from cartlake.operators.keyed import union_all
 from cartlake.session import side_by_side
 from cartlake.storage.scratch import Scratch
@@ -96,9 +97,10 @@ class Branch(ABC):
         return all(gold_table(self.spark, self.root, spec).exists() for spec in GOLD_SPECS)
 
     def build_gold(self) -> None:
-        """Rebuild the four gold tables, joining items with orders only once."""
+        """Rebuild the four gold tables, joining each order with its totals only once."""
         with Scratch(self.spark, "sales") as scratch:
-            silver = Silver.from_tables(self.silver).with_subtotals(SALES_KEYS, SALES_AMOUNTS, scratch)
+            silver = Silver.from_tables(self.silver).transformed(packing(*JOIN_IDS))
+            silver = silver.with_subtotals(ORDER_KEYS, ["price"], scratch)
             side_by_side(
                 self.spark,
                 lambda spec: publish_gold(gold_table(self.spark, self.root, spec), spec.build(silver)),

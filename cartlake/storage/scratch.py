@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.session import is_local
 from cartlake.storage.files import TemporaryFolder
+from cartlake.storage.tables import dense_writer
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -35,10 +36,13 @@ class Scratch:
     def __exit__(self, *_) -> None:
         self._folder.remove()
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once into a table, which cuts lineage and gives Spark its true size."""
+    def keep(self, rows: DataFrame, dense: bool = False) -> DataFrame:
+        """Compute ``rows`` once into a table, which cuts lineage and gives Spark its true size.
+
+        A ``dense`` table is compressed like a lasting one.
+        """
         path = f"{self.path}/{uuid4().hex}"
-        rows.write.parquet(path)
+        (dense_writer(rows) if dense else rows.write).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

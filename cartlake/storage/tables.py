@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator, Sequence
 from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,10 +25,16 @@ from cartlake.storage.files import Folder
 _SNAPSHOT, _CHANGES, _AMENDMENT = "snapshot", "changes", "amendment"
 _WRITE_NAME = re.compile(rf"v(\d+)-(\d+)-({_SNAPSHOT}|{_CHANGES}|{_AMENDMENT})")
 MAX_PENDING_CHANGES = 64
+# Equal amounts of rows compress to slightly different sizes, which is no reason to rewrite a table.
+_SIZE_TOLERANCE = 1.01
 
 _BUCKET = "_bucket"
 _BUCKETS = 2**16
 _ROWS_PER_PAGE = 1_000
+# Past Parquet's own limit of 1 MB, some 30,000 ids, a column spells out every repeat, and so outgrows its rows.
+_DICTIONARY_BYTES = 8 * 2**20
+# A lookup in a clustered table reads the whole dictionary for the sake of a few pages.
+_CLUSTERED_DICTIONARY_BYTES = 2**20
 # A batch that touches more buckets than this would skip too little to be worth a filter.
 MAX_LISTED_BUCKETS = 256
 
@@ -56,6 +62,14 @@ def with_keys_of(batch: DataFrame, key: str) -> Selection:
     return lambda rows: touched(rows.where(in_buckets()) if _BUCKET in rows.columns else rows)
 
 
+def dense_writer(rows: DataFrame, dictionary_bytes: int = _DICTIONARY_BYTES) -> DataFrameWriter:
+    """A Parquet writer with Zstandard, unless the session names a codec. Snappy hardly shortens random ids."""
+    writer = rows.write.option("parquet.dictionary.page.size", dictionary_bytes)
+    if rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", None):
+        return writer
+    return writer.option("compression", "zstd").option("parquet.compression.codec.zstd.level", 1)
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer removes from joins and unions."""
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
@@ -210,10 +224,11 @@ class Table:
             )
         further = (write.attempt + 1 for write in self._attempts() if write.version == version)
         write = _Write(version, max(further, default=int(version > upcoming)), kind)
-        writer = rows.write
+        writer = dense_writer(rows)
         if self._cluster_by:
             bucketed = rows.withColumn(_BUCKET, _bucket_of(self._cluster_by[0])).hint("rebalance", _BUCKET)
-            writer = bucketed.sortWithinPartitions(_BUCKET, *self._cluster_by).write
+            clustered = bucketed.sortWithinPartitions(_BUCKET, *self._cluster_by)
+            writer = dense_writer(clustered, _CLUSTERED_DICTIONARY_BYTES)
             writer = writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._path(write))
         self._schema = self._schema or rows.schema
@@ -257,4 +272,4 @@ class KeyedTable(Table):
 
     def _needs_snapshot(self, live: list[_Write]) -> bool:
         snapshot, *changes = (self._folder.bytes_in(write.name) for write in live)
-        return len(changes) >= MAX_PENDING_CHANGES or sum(changes) > snapshot
+        return len(changes) >= MAX_PENDING_CHANGES or sum(changes) > snapshot * _SIZE_TOLERANCE

@@ -11,6 +11,7 @@ from cartlake.layers.bronze import ARRIVAL_TIME, ORIGIN, bronze_schema, row_orig
 from cartlake.layers.specs import SilverSpec
 from cartlake.operators.expectations import enforce, is_accepted, rule_counts
 from cartlake.operators.joins import lookup
+from cartlake.operators.keyed import worth_sieving
 from cartlake.session import in_parallel
 from cartlake.storage.scratch import Scratch
 from cartlake.storage.tables import KeyedTable, Selection, Table, empty_frame, empty_relation, with_keys_of
@@ -67,9 +68,10 @@ class LatestVersionFlow(CheckedFlow):
     def apply(self, batch: DataFrame, version: int) -> None:
         cleaned = self.spec.clean(batch)
         self._gate(cleaned)
+        accepted = cleaned.where(is_accepted(self.spec.rules))
         in_parallel(
             self.spark,
-            lambda: self.table.upsert(self.spec.latest(cleaned.where(is_accepted(self.spec.rules))), version),
+            lambda: self.table.upsert(self.spec.latest(accepted, sieve=worth_sieving(batch)), version),
             lambda: self.quarantine.append(self.spec.rejected(batch), version),
             lambda: self._record_counts(cleaned, version),
         )
