@@ -3,7 +3,7 @@
 from collections.abc import Callable, Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructType
 
@@ -20,12 +20,16 @@ from cartlake.datasets import (
     Dataset,
 )
 from cartlake.functions.times import utc_date
+from cartlake.operators.joins import lookup
 from cartlake.operators.keyed import union_all
 from cartlake.sources.archive import Archive
 from cartlake.sources.topic import unpack_orders
+from cartlake.storage.scratch import Scratch
 
 ARRIVAL_TIME = "arrival_time"
 ORIGIN = "struct<file: string, fields: array<string>, partition: bigint, offset: bigint>"
+# Bounds a broadcast list. Smaller reloads beyond it stay among the rows, where they merely tie with their originals.
+MAX_LISTED_RELOADS = 50_000
 
 # A function from a dataset to its bronze rows, such as ``Branch.bronze`` or ``Archive.rows``.
 Bronze = Callable[[Dataset], DataFrame]
@@ -52,6 +56,22 @@ def as_bronze(rows: DataFrame, schema: StructType) -> DataFrame:
     return stamped.selectExpr(*(name if name in stamped.columns else null for name, null in absent.items()))
 
 
+def without_reloads(bronze: DataFrame, dataset: Dataset, scratch: Scratch) -> DataFrame:
+    """Leave out the further loads of an unchanged file, which cannot alter the latest version of any key.
+
+    A file is unchanged if its name, its time, its number of rows and a 64-bit checksum of all their fields are.
+    """
+    load = [SOURCE_FILE, FILE_TIME, INGESTION_TIME]
+    # The hash skips nulls, so it is told where they are. Its halves can be summed without overflow.
+    digest = F.xxhash64(*dataset.columns, *map(F.isnull, dataset.columns))
+    halves = F.shiftright(digest, 32), F.shiftright(F.shiftleft(digest, 32), 32)
+    loads = bronze.groupBy(*load).agg(F.count("*").alias("rows"), F.array(*map(F.sum, halves)).alias("checksum"))
+    alike = Window.partitionBy(SOURCE_FILE, FILE_TIME, "rows", "checksum").orderBy(INGESTION_TIME)
+    reloads = loads.withColumn("place", F.row_number().over(alike)).where("place > 1")
+    listed = scratch.keep(reloads.orderBy(F.desc("rows")).limit(MAX_LISTED_RELOADS).select(*load))
+    return lookup(bronze, F.broadcast(listed), load, "left_anti")
+
+
 def landed_on(days: Collection[date]) -> Column:
     """Whether a row came from a file that landed on one of these UTC days; never null."""
     return utc_date(FILE_TIME).isin(*days).eqNullSafe(True)

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlake.functions.ids import packing, unpacking
 from cartlake.operators.joins import has_key, lookup, split_by_keys
 
 # Up to this many rows, shuffling them all costs less than the further jobs of a sieve.
@@ -92,17 +93,26 @@ def upsert_latest(target: DataFrame, source: DataFrame, keys: Sequence[str], seq
 
 
 def upsert_replace(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], sequence: Sequence[str] = ()
+    target: DataFrame, source: DataFrame, keys: Sequence[str], sequence: Sequence[str] = (), sieve: bool = False
 ) -> DataFrame:
     """Put the latest ``source`` row of each key in place of the row in ``target``, however new that is.
 
     As in SQL's MERGE, a key that holds a null matches nothing. Choosing among the source's rows and
     matching them with the target take one shuffle together.
+
+    A ``sieve``, for stored tables, matches the bare keys first. Where ``source`` has exactly one row of a key,
+    that row takes its place without a shuffle of either version.
     """
     stored = target.where(has_key(keys)).withColumn("_incoming", F.lit(False))
     versions = stored.unionByName(source.withColumn("_incoming", F.lit(True)))
-    merged = latest_per_key(versions, keys, ["_incoming", *sequence], target.columns)
-    return merged.unionByName(target.where(~has_key(keys)))
+    settled = target.where(~has_key(keys))
+    if sieve:
+        ids = [name for name, kind in versions.dtypes if name in keys and kind == "string"]
+        offers = versions.transform(packing(*ids)).groupBy(*keys).agg(F.count_if("_incoming").alias("_offers"))
+        unsettled = offers.where("_offers != 1").transform(unpacking(*ids))
+        versions, others = _sieved(versions, keys, unsettled.select(F.hash(*keys).alias(_KEY_HASH)))
+        settled = settled.unionByName(others.where("_incoming").drop("_incoming"))
+    return latest_per_key(versions, keys, ["_incoming", *sequence], target.columns).unionByName(settled)
 
 
 def newest_group(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.datasets import ALL_DATASETS, CORE_DATASETS, Dataset
-from cartlake.layers.bronze import as_bronze, bronze_schema
+from cartlake.layers.bronze import as_bronze, bronze_schema, without_reloads
 from cartlake.layers.specs import BATCH_SPECS
 from cartlake.operators.keyed import latest_per_key, upsert_replace, worth_sieving
 from cartlake.plans.branch import Branch
 from cartlake.session import side_by_side
 from cartlake.sources.base import FileSource
 from cartlake.storage.files import Folder
+from cartlake.storage.scratch import Scratch
 from cartlake.storage.tables import Table
 
 SILVER_TIME = "_silver_time"
@@ -57,15 +58,18 @@ class BatchBranch(Branch):
         self.name_tables("silver", datasets)
 
     def _merge_silver(self, dataset: Dataset) -> None:
-        spec, table = BATCH_SPECS[dataset], self.silver_table(dataset)
-        versions = spec.accepted(self.bronze(dataset)).select(*spec.version_columns)
-        versions = versions.withColumn(SILVER_TIME, F.current_timestamp())
-        if table.exists():
-            stored = table.read().select(*versions.columns)
-            table.overwrite(spec.derive(upsert_replace(stored, versions, spec.keys, spec.sequence)))
-        else:
-            sieve = worth_sieving(self.bronze(dataset))
-            table.create(spec.derive(latest_per_key(versions, spec.keys, spec.sequence, sieve=sieve)))
+        spec, table, bronze = BATCH_SPECS[dataset], self.silver_table(dataset), self.bronze(dataset)
+        sieve = worth_sieving(bronze)
+        with Scratch(self.spark, "reloads") as scratch:
+            if sieve and not self.bronze_table(dataset).is_compact():
+                bronze = without_reloads(bronze, dataset, scratch)
+            versions = spec.accepted(bronze).select(*spec.version_columns)
+            versions = versions.withColumn(SILVER_TIME, F.current_timestamp())
+            if table.exists():
+                stored = table.read().select(*versions.columns)
+                table.overwrite(spec.derive(upsert_replace(stored, versions, spec.keys, spec.sequence, sieve)))
+            else:
+                table.create(spec.derive(latest_per_key(versions, spec.keys, spec.sequence, sieve=sieve)))
 
     def bronze_table(self, dataset: Dataset) -> Table:
         """Where a dataset's bronze rows are stored."""
