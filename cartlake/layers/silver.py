@@ -39,6 +39,7 @@ class Silver:
     read: Callable[[Dataset, Sequence[str]], DataFrame]
     stored_subtotals: DataFrame | None = None
     unsold_orders: DataFrame | None = None
+    stored_sales: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, table: Callable[[Dataset], DataFrame]) -> "Silver":
@@ -92,8 +93,14 @@ class Silver:
 
     def sales(self, *columns: str) -> DataFrame:
         """The items of delivered orders, with columns of the item and of its order."""
+        if self.stored_sales is not None and set(columns) <= set(self.stored_sales.columns):
+            return self.stored_sales.select(*columns)
         return self._of_delivered_orders(ORDER_ITEMS, columns)
 
+    def with_sales(self, columns: Sequence[str], scratch: Scratch) -> "Silver":
+        """The same tables, with these columns of ``sales`` joined once and stored."""
+        return replace(self, stored_sales=scratch.keep(self.sales(*columns), dense=True))
+
     def settled_payments(self, *columns: str) -> DataFrame:
         """The payments of delivered orders, with columns of the payment and of its order."""
         return self._of_delivered_orders(ORDER_PAYMENTS, columns)

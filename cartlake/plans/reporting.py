@@ -8,27 +8,35 @@ from pyspark.sql import functions as F
 
 from cartlake.analytics import buyers, logistics, orders, products, revenue
 from cartlake.datasets import CORE_DATASETS
-from cartlake.layers.silver import Silver
+from cartlake.functions.ids import packing, unpacking
+from cartlake.layers.silver import BUYER, JOIN_IDS, PURCHASE_MONTH, Silver
 from cartlake.models.delivery import late_probabilities
 from cartlake.models.queries import TRAINING_CUTOFF
 from cartlake.operators.keyed import union_all
 from cartlake.plans.stream import StreamBranch
 from cartlake.session import side_by_side
+from cartlake.storage.scratch import Scratch
 from cartlake.storage.tables import Table
 
+_PACKED_IDS = (*JOIN_IDS, BUYER)
+
 
 class Report(NamedTuple):
-    """How a report is built, and the column whose sum serves as its control total."""
+    """How a report is built, and the column whose sum serves as its control total.
+
+    It is built over packed ids, except for the ``sorted_ids``, whose order matters to it.
+    """
 
     build: Callable[[Silver], DataFrame]
     control: str
+    sorted_ids: tuple[str, ...] = ()
 
 
 REPORTS = {
     "order_fact_table": Report(orders.order_facts, "item_count"),
     "revenue_cube": Report(revenue.cube, "order_count"),
-    "category_top_products": Report(products.top_products, "item_count"),
-    "product_abc_classes": Report(products.abc_classes, "revenue_cents"),
+    "category_top_products": Report(products.top_products, "item_count", ("product_id",)),
+    "product_abc_classes": Report(products.abc_classes, "revenue_cents", ("product_id",)),
     "buyer_rfm_scores": Report(lambda silver: buyers.rfm_scores(buyers.buyer_measures(silver)), "spend_cents"),
     "buyer_cohort_retention": Report(buyers.cohort_retention, "active_buyers"),
     "delivery_performance_by_state": Report(logistics.delivery_performance, "late_count"),
@@ -36,6 +44,8 @@ REPORTS = {
     "order_payment_reconciliation": Report(orders.payment_mismatches, "difference_cents"),
     "late_delivery_model": Report(lambda silver: late_probabilities(silver, TRAINING_CUTOFF), "is_late"),
 }
+# These start from the same join of items with orders. Storing it pays only when all of them are built.
+_SALES_REPORTS = {"revenue_cube", "category_top_products", "product_abc_classes"}
 
 
 def stored_silver(spark: SparkSession, stream_dir: str) -> Silver:
@@ -51,11 +61,17 @@ def build_reports(spark: SparkSession, stream_dir: str, output_dir: str, names:
     """Overwrite one table per named report, and return the ``row_count`` and ``control_total`` of each as stored."""
     if unknown := set(names) - set(REPORTS):
         raise ValueError(f"unknown reports {sorted(unknown)}; choose from {list(REPORTS)}")
-    silver = stored_silver(spark, stream_dir)
+    silver = stored_silver(spark, stream_dir).transformed(packing(*_PACKED_IDS))
 
     def build(name: str) -> DataFrame:
-        stored = Table(spark, f"{output_dir}/{name}").overwrite(REPORTS[name].build(silver))
-        total = F.zeroifnull(F.sum(F.col(REPORTS[name].control).cast("bigint")))
+        report = REPORTS[name]
+        rows = report.build(silver.transformed(unpacking(*report.sorted_ids)))
+        rows = rows.transform(unpacking(*set(_PACKED_IDS).difference(report.sorted_ids)))
+        stored = Table(spark, f"{output_dir}/{name}").overwrite(rows)
+        total = F.zeroifnull(F.sum(F.col(report.control).cast("bigint")))
         return stored.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"), total.alias("control_total"))
 
-    return union_all(side_by_side(spark, build, dict.fromkeys(names)))
+    with Scratch(spark, "sales") as scratch:
+        if _SALES_REPORTS.issubset(names):
+            silver = silver.with_sales([*JOIN_IDS, PURCHASE_MONTH, "price"], scratch)
+        return union_all(side_by_side(spark, build, dict.fromkeys(names)))
