@@ -39,6 +39,10 @@ def worth_sieving(rows: DataFrame) -> bool:
     return not rows.select().offset(SIEVE_ABOVE_ROWS).isEmpty()
 
 
+def _text_keys(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    return [name for name, kind in rows.dtypes if name in keys and kind == "string"]
+
+
 def _sieved(rows: DataFrame, keys: Sequence[str], hashes: DataFrame) -> list[DataFrame]:
     """The rows whose key may have one of these hashes, and the others. A key's rows stay together."""
     parts = split_by_keys(rows.withColumn(_KEY_HASH, F.hash(*keys)), hashes, _KEY_HASH)
@@ -69,7 +73,10 @@ def latest_per_key(
         return _pick_per_key(rows, keys, sequence, columns, F.max)
     repeated = rows.groupBy(F.hash(*keys).alias(_KEY_HASH)).count().where("count > 1")
     rivals, alone = _sieved(rows, keys, repeated)
-    return _pick_per_key(rivals, keys, sequence, columns, F.max).unionByName(alone.select(*columns))
+    # Only keys are packed: the other columns break ties, and must keep their order.
+    ids = _text_keys(rows, keys)
+    winners = _pick_per_key(rivals.transform(packing(*ids)), keys, sequence, columns, F.max)
+    return winners.transform(unpacking(*ids)).unionByName(alone.select(*columns))
 
 
 def earliest_per_key(
@@ -107,7 +114,7 @@ def upsert_replace(
     versions = stored.unionByName(source.withColumn("_incoming", F.lit(True)))
     settled = target.where(~has_key(keys))
     if sieve:
-        ids = [name for name, kind in versions.dtypes if name in keys and kind == "string"]
+        ids = _text_keys(versions, keys)
         offers = versions.transform(packing(*ids)).groupBy(*keys).agg(F.count_if("_incoming").alias("_offers"))
         unsettled = offers.where("_offers != 1").transform(unpacking(*ids))
         versions, others = _sieved(versions, keys, unsettled.select(F.hash(*keys).alias(_KEY_HASH)))

@@ -55,6 +55,9 @@ class LandingFolder:
 
     Spark cannot split a file whose values may hold line breaks. Turn ``multiline`` off for exports
     without any, and one huge file is read by many tasks.
+
+    For compressed exports, give the ``codec_suffix`` that follows the ending, such as ``.gz``. Only files with it are
+    then read, and they are never unpacked to disk. Spark cannot split a gzip file either.
     """
 
     spark: SparkSession
@@ -62,6 +65,7 @@ class LandingFolder:
     multiline: bool = True
     max_files_per_batch: int | None = None
     headers: Mapping[str, Sequence[str] | Mapping[str, str]] = field(default_factory=dict)
+    codec_suffix: str = ""
 
     def rows(self, dataset: Dataset) -> DataFrame:
         """The records of all files of a dataset."""
@@ -78,16 +82,20 @@ class LandingFolder:
             return Feed(self._by_fixed_header(reader, dataset))
         return Feed(self._paths(reader, dataset), lambda paths: self._by_own_headers(paths, dataset))
 
+    def ending(self, dataset: Dataset) -> str:
+        """How the names of a dataset's files end in this folder."""
+        return dataset.file_ending + self.codec_suffix
+
     def _by_fixed_header(self, reader: Reader, dataset: Dataset) -> DataFrame:
         header = self.headers[dataset.name]
-        reader = reader.options(enforceSchema=False, pathGlobFilter=f"*{dataset.file_ending}")
+        reader = reader.options(enforceSchema=False, pathGlobFilter=f"*{self.ending(dataset)}")
         names = header.values() if isinstance(header, Mapping) else header
         records = self._scan(self._csv(reader), self.folder, text_schema(header))
         return _by_name(records, dict(zip(header, names)), dataset)
 
     def _paths(self, reader: Reader, dataset: Dataset) -> DataFrame:
-        reader = reader.format("binaryFile").options(pathGlobFilter=f"*{dataset.file_ending}", recursiveFileLookup=True)
-        return reader.schema(_LISTING).load(self.folder).select("path")
+        reader = reader.options(pathGlobFilter=f"*{self.ending(dataset)}", recursiveFileLookup=True)
+        return reader.format("binaryFile").schema(_LISTING).load(self.folder).select("path")
 
     def _by_own_headers(self, files: DataFrame, dataset: Dataset) -> DataFrame:
         """One scan for each distinct header. Only the listing, which any scan starts from, is collected."""

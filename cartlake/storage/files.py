@@ -1,6 +1,7 @@
 """The few file system calls that the DataFrame API lacks, through the session's Hadoop client."""
 
 import re
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -18,7 +19,8 @@ class Folder:
     """A folder on HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop
+        self._new_path = self._hadoop.fs.Path
         location = self._new_path(str(path))
         self._fs = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(location).toString()
@@ -63,10 +65,17 @@ class Folder:
             if name.startswith("part-") and not self._fs.rename(self._at(name), target._at(name)):
                 raise OSError(f"could not move {name} from {self.path} to {target.path}")
 
+    @cached_property
+    def _codecs(self):
+        return self._hadoop.io.compress.CompressionCodecFactory(self._fs.getConf())
+
     def head_of(self, path: str, size: int) -> bytes:
-        """The first bytes of a file on the same file system."""
-        stream = self._fs.open(self._new_path(path))
+        """The first bytes of a file on the same file system, decompressed if its name ends in a codec's suffix."""
+        location = self._new_path(path)
+        stream = self._fs.open(location)
         try:
+            if codec := self._codecs.getCodec(location):
+                stream = codec.createInputStream(stream)
             return bytes(stream.readNBytes(size))
         finally:
             stream.close()

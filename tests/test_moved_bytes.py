@@ -105,6 +105,16 @@ def test_a_sieve_picks_the_same_versions(spark, monkeypatch):
     assert_rows(latest_per_key(rows, ["a", "b"], ["sequence"], sieve=True), expected)
 
 
+def test_rivals_travel_under_packed_keys_and_break_ties_by_their_text(spark, tmp_path):
+    key = F.md5((F.col("id") % 100_000).cast("string")).alias("key")
+    buyer = F.when(F.col("id") < 100_000, "9" * 32).otherwise("a").alias("buyer")
+    rows = Table(spark, tmp_path).append(spark.range(400_000, numPartitions=4).select(key, buyer))
+    winners = latest_per_key(rows, ["key"], sieve=True)
+    whole = shuffled_by(spark, latest_per_key(rows, ["key"]).collect)
+    assert shuffled_by(spark, winners.collect) < whole * 1.1
+    assert_rows(winners, [(hex_id(n), "a") for n in range(100_000)])
+
+
 def test_lines_without_a_rival_reach_silver_unshuffled(spark, tmp_path):
     lines = [line(n) for n in range(110_000)]
     archive = Archive(spark, write_archive(tmp_path / "archive", raw_order_items=[*lines, line(7) | {"price": "6"}]))

@@ -1,5 +1,6 @@
 """The landing folder and the topic. Credentials and broken text are made up for the tests."""
 
+import gzip
 import json
 from itertools import product
 
@@ -41,6 +42,19 @@ def test_files_from_spreadsheets_are_read(spark, tmp_path, multiline):
     assert_rows(rows.select(*CATEGORY_NAMES.columns), [("a", "b")])
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize("fixed", [True, False])
+def test_gzipped_exports_are_read_by_their_header(spark, tmp_path, multiline, fixed):
+    header = ["x" * 600, *reversed(CATEGORY_NAMES.columns)]
+    text = f"{','.join(header)}\n,b,a\n".encode()
+    (tmp_path / f"{CATEGORY_NAMES.file_ending}.gz").write_bytes(gzip.compress(text[:9]) + gzip.compress(text[9:]))
+    (tmp_path / CATEGORY_NAMES.file_ending).write_bytes(text.replace(b",b,a", b",d,c"))
+    headers = {CATEGORY_NAMES.name: header} if fixed else {}
+    for suffix, row in {".gz": ("a", "b"), "": ("c", "d")}.items():
+        landing = LandingFolder(spark, str(tmp_path), multiline, headers=headers, codec_suffix=suffix)
+        assert_rows(landing.rows(CATEGORY_NAMES).select(*CATEGORY_NAMES.columns), [row])
+
+
 def test_partition_folders_override_a_files_name_and_time(spark, tmp_path):
     write_csv(tmp_path, "landed=1000001/origin=old%252Fshop%25201.csv/0_orders_dataset.csv", ORDERS, [order("a")])
     rows = PartitionedLandingFolder(spark, str(tmp_path)).rows(ORDERS)
